@@ -3,18 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swellframe.jobs.layers import FACT
 from swellframe.plans import hourly, silver
-from swellframe.plans.hourly import HOURLY_MEASURES, SPOT_HOUR
+from swellframe.plans.hourly import SCORED_COLUMNS, SPOT_HOUR
 from swellframe.sources.table import MissingTableError
 from swellframe.sources.warehouse import Warehouse
 from swellframe.sources.weather_csv import parse_lines
 
 SCORED_HOURS = "fact_scored_hours"
 
+_MEASURES = ("temperature_2m_celsius", "precipitation_1h_mm")
+_SCORED_FROM_WEATHER = ("session_potential_score", "is_no_rain")
 
-def store_scored_hours(warehouse: Warehouse, hours: DataFrame) -> None:
-    """Store ``hourly.scored_hours`` as the table that late weather updates."""
-    warehouse.table(SCORED_HOURS).replace(hours.withColumn("refreshed", F.lit(False)))
+
+def store_scored_hours(warehouse: Warehouse, hours: DataFrame, tag: str | None = None) -> None:
+    """Store the scores of ``hourly.scored_hours``, with what it takes to work them out again."""
+    kept = [*SCORED_COLUMNS, "daylight_duration_hours", "has_weather", "false AS refreshed"]
+    warehouse.table(SCORED_HOURS).replace(hours.selectExpr(*kept), tag)
+
+
+def follow_fact(warehouse: Warehouse) -> None:
+    """Start the stored scores afresh from the fact, unless they stem from its current version."""
+    fact = warehouse.table(FACT)
+    hours, origin = fact.read(), f"fact-{fact.version().number}"
+    if not warehouse.table(SCORED_HOURS).has_tag(origin):
+        store_scored_hours(warehouse, hours, origin)
 
 
 def upsert_late_weather(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -23,10 +36,11 @@ def upsert_late_weather(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     Only the partitions that the files touch are rewritten, and they are published together.
     """
     table = warehouse.table(SCORED_HOURS)
-    if not table.exists():
+    version = table.version()
+    if version is None:
         raise MissingTableError(f"store the scored hours at {table.path} first")
     arrivals = silver.weather_readings(parse_lines(lines).withColumnRenamed("line_id", "record_id"))
-    table.upsert(hourly.first_in_hour(arrivals, HOURLY_MEASURES["weather"]), fill_weather)
+    table.upsert(hourly.first_in_hour(arrivals, _MEASURES), fill_weather, version.tag)
     return table.read()
 
 
@@ -35,12 +49,13 @@ def fill_weather(hours: DataFrame, weather: DataFrame) -> DataFrame:
 
     Weather that an hour already has always wins, even if it is all nulls.
     """
-    measures = HOURLY_MEASURES["weather"]
-    offered = weather.select(*SPOT_HOUR, F.struct(*measures).alias("late"))
+    offered = weather.select(*SPOT_HOUR, F.struct(*_MEASURES).alias("late"))
     takes_it = "(NOT has_weather AND late IS NOT NULL)"
     updates = {
-        **{name: F.expr(f"IF({takes_it}, late.{name}, {name})") for name in measures},
+        **{name: F.expr(f"IF({takes_it}, late.{name}, {name})") for name in _MEASURES},
         **{name: F.expr(f"{name} OR {takes_it}") for name in ("has_weather", "refreshed")},
     }
     filled = hours.join(offered, list(SPOT_HOUR), "left").withColumns(updates)
-    return hourly.with_scores(filled).select(*hours.columns)
+    scores = hourly.score_columns()
+    rescored = filled.withColumns({name: scores[name] for name in _SCORED_FROM_WEATHER})
+    return rescored.select(*hours.columns)

@@ -14,7 +14,7 @@ from swellframe.config import DEFAULT_SETTINGS, Settings, Thresholds
 from swellframe.functions.times import date_of
 from swellframe.jobs.storing import Failures, require_success, store_tables
 from swellframe.operators.frames import stack
-from swellframe.plans import condition_marts, hourly, marts, sessions, silver, star
+from swellframe.plans import condition_marts, marts, sessions, silver, star
 from swellframe.plans.star import DIMENSION_KEYS, Star
 from swellframe.sources.inputs import ALL_SERIES
 from swellframe.sources.warehouse import Warehouse
@@ -82,14 +82,14 @@ def build_fact(
 
     def fact() -> DataFrame:
         dimensions = warehouse.read(DIMENSION_KEYS).values()
-        return star.fact_surf_conditions(hourly.scored_hours(series), *dimensions)
+        return star.fact_surf_conditions(series, *dimensions)
 
     require_success(store_tables(warehouse, {FACT: fact}, run_id))
 
 
-def build_gold(warehouse: Warehouse, series: Mapping[str, DataFrame] | None = None) -> None:
-    """Store the star schema of the given series, by default of the stored silver tables."""
-    series = series or read_silver(warehouse)
+def build_gold(warehouse: Warehouse) -> None:
+    """Store the star schema of the stored silver tables. An error names any that are missing."""
+    series = read_silver(warehouse)
     build_dimensions(warehouse, series)
     build_fact(warehouse, series)
 

@@ -43,17 +43,25 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``known``; null equals null.
 
-    The known keys are made distinct first, so any number of copies of one key cost one row each
-    per task in the shuffle.
+    ``rows`` are read twice, so cache them, and should have few rows per key. ``known`` is first
+    cut down to their keys: if Spark finds those small enough to broadcast, as it will for a
+    routine increment, the large side is never shuffled.
     """
-    taken = known.select([F.col(key).alias(f"_known_{key}") for key in keys]).distinct()
-    same_key = " AND ".join(f"{key} <=> _known_{key}" for key in keys)
-    return rows.join(taken, F.expr(same_key), "left_anti")
+    same_key = F.expr(" AND ".join(f"{key} <=> _known_{key}" for key in keys))
+    taken = (
+        known.selectExpr(*(f"{key} AS _known_{key}" for key in keys))
+        .join(rows.select(*keys), same_key, "left_semi")
+        .distinct()
+    )
+    return rows.join(taken, same_key, "left_anti")
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for several actions. Lost blocks are recomputed from lineage."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

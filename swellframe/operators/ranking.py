@@ -52,15 +52,18 @@ def number_in_blocks(
     order: Ordering,
     keys: Sequence[str] = (),
     numbering: Callable[[], Column] = F.row_number,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Number (or, with ``F.rank``, rank) each key's rows from 1, block by block in parallel.
 
     ``block`` must never fall as ``order`` advances, as a date does under a timestamp. Each block
     is sorted on its own and shifted by the number of rows in earlier blocks; only those counts
-    meet in one task. Keys and blocks must not be null.
+    meet in one task. Keys and blocks must not be null. Counting takes a second pass over ``rows``,
+    or over ``counted`` if that is a cheaper frame with as many rows in each block.
     """
     blocked = rows.withColumn("_block", block)
-    offsets = block_offsets(blocked, keys, "_block", F.count("*"))
+    sized = blocked if counted is None else counted.withColumn("_block", block)
+    offsets = block_offsets(sized, keys, "_block", F.count("*"))
     in_block = numbering().over(Window.partitionBy(*keys, "_block").orderBy(*order))
     return blocked.join(offsets, [*keys, "_block"], "left").select(
         *rows.columns, (in_block + F.col("block_offset")).alias(name)

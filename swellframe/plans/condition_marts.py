@@ -19,6 +19,17 @@ from swellframe.plans import conditions
 from swellframe.plans.conditions import EXCELLENT, GOOD, IDEAL, with_surf_classes
 from swellframe.plans.hourly import SPOT_HOUR
 
+# All that these marts read of the fact.
+FACT_COLUMNS = (
+    *SPOT_HOUR,
+    "rating_score",
+    "wave_height_avg_m",
+    "wind_speed_10m_ms",
+    "temperature_2m_celsius",
+    "precipitation_1h_mm",
+    "session_potential_score",
+)
+
 
 def _pct_excellent() -> Column:
     return percent_where(F.col("surf_quality") == EXCELLENT).alias("pct_excellent")

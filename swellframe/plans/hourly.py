@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swellframe.functions import scores
 from swellframe.functions.cases import flag
 from swellframe.functions.times import UTC, date_of, hour_start
-from swellframe.plans.silver import PRECEDENCE
+from swellframe.operators.ranking import first_per_key
+from swellframe.plans.silver import PRECEDENCE, precedence_of
 
 SPOT_HOUR = ("spot_id", "datetime_utc")
 
@@ -39,6 +40,16 @@ HOURLY_MEASURES = {
 }
 SCORES = ("surf_quality_index", "session_potential_score")
 FLAGS = ("is_good_surf", "is_surfable_size", "is_good_wind", "is_no_rain")
+SCORED_COLUMNS = (
+    *SPOT_HOUR,
+    "rating_score",
+    "wave_height_avg_m",
+    "wind_speed_kph",
+    "temperature_2m_celsius",
+    "precipitation_1h_mm",
+    *SCORES,
+    *FLAGS,
+)
 GOOD_WIND_KPH = 20
 
 _PRIMARY_SWELL_NAMES = {
@@ -64,6 +75,13 @@ def first_in_hour(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
+def _first_row_in_hour(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """``first_in_hour`` by sorting: twice as fast for many measures, but never optimized away."""
+    hours = readings.withColumn("hour", hour_start("datetime_utc"))
+    firsts = first_per_key(hours, ["spot_id", "hour"], ["datetime_utc", *precedence_of(readings)])
+    return firsts.selectExpr("spot_id", "hour AS datetime_utc", *measures)
+
+
 def with_daylight(hours: DataFrame, sunlight: DataFrame, zone: str = UTC) -> DataFrame:
     """Add the length of the day whose local date equals the hour's date in ``zone``."""
     order = PRECEDENCE if PRECEDENCE in sunlight.columns else "date_utc"
@@ -74,17 +92,22 @@ def with_daylight(hours: DataFrame, sunlight: DataFrame, zone: str = UTC) -> Dat
     return dated.join(days, ["spot_id", "date_local"], "left").drop("date_local")
 
 
-def hourly_conditions(series: Mapping[str, DataFrame], zone: str = UTC) -> DataFrame:
-    """One wide row per spot and hour that has a surf reading; other series are null if absent.
+def hourly_conditions(
+    series: Mapping[str, DataFrame], wide: bool = False, zone: str = UTC
+) -> DataFrame:
+    """One row per spot and hour that has a surf reading; the other series are null if absent.
 
     ``series`` holds the silver tables or ``silver.readings``. Each hourly series is shuffled
     once, on the spot and hour, and all the joins reuse that partitioning. ``has_weather`` tells
     an hour without a weather reading from one whose reading is all nulls.
+
+    ``wide`` changes only the plan. Set it when most columns will be used, as when storing them.
     """
+    pick = _first_row_in_hour if wide else first_in_hour
     firsts = {}
     for name, measures in HOURLY_MEASURES.items():
         available = set(series[name].columns)
-        firsts[name] = first_in_hour(series[name], [each for each in measures if each in available])
+        firsts[name] = pick(series[name], [each for each in measures if each in available])
     firsts["swells"] = firsts["swells"].withColumnsRenamed(_PRIMARY_SWELL_NAMES)
     firsts["weather"] = firsts["weather"].withColumn("has_weather", F.lit(True))
 
@@ -93,31 +116,29 @@ def hourly_conditions(series: Mapping[str, DataFrame], zone: str = UTC) -> DataF
     return with_daylight(hours, series["sunlight"], zone)
 
 
-def with_scores(hours: DataFrame) -> DataFrame:
-    """Add, or bring up to date, the two scores and four flags of each hour. None is ever null."""
-    return hours.withColumns(
-        {
-            "surf_quality_index": scores.surf_quality_index(
-                rating="rating_score",
-                swell_height="primary_swell_height_m",
-                swell_period="primary_swell_period_s",
-                tide="tide_height_m",
-            ),
-            "session_potential_score": scores.session_potential(
-                wave="wave_height_avg_m",
-                wind="wind_speed_kph",
-                temperature="temperature_2m_celsius",
-                rain="precipitation_1h_mm",
-                daylight="daylight_duration_hours",
-            ),
-            "is_good_surf": flag("rating_score >= 4"),
-            "is_surfable_size": flag("wave_height_avg_m >= 1"),
-            "is_good_wind": flag(f"wind_speed_kph <= {GOOD_WIND_KPH}"),
-            "is_no_rain": flag("precipitation_1h_mm = 0"),
-        }
-    )
-
-
-def scored_hours(series: Mapping[str, DataFrame]) -> DataFrame:
+def score_columns() -> dict[str, Column]:
+    """The two scores and four flags of an hour, from its conditions. None is ever null."""
+    return {
+        "surf_quality_index": scores.surf_quality_index(
+            rating="rating_score",
+            swell_height="primary_swell_height_m",
+            swell_period="primary_swell_period_s",
+            tide="tide_height_m",
+        ),
+        "session_potential_score": scores.session_potential(
+            wave="wave_height_avg_m",
+            wind="wind_speed_kph",
+            temperature="temperature_2m_celsius",
+            rain="precipitation_1h_mm",
+            daylight="daylight_duration_hours",
+        ),
+        "is_good_surf": flag("rating_score >= 4"),
+        "is_surfable_size": flag("wave_height_avg_m >= 1"),
+        "is_good_wind": flag(f"wind_speed_kph <= {GOOD_WIND_KPH}"),
+        "is_no_rain": flag("precipitation_1h_mm = 0"),
+    }
+
+
+def scored_hours(series: Mapping[str, DataFrame], wide: bool = False) -> DataFrame:
     """The hourly conditions with their scores: what the fact holds, less its id and keys."""
-    return with_scores(hourly_conditions(series))
+    return hourly_conditions(series, wide).withColumns(score_columns())

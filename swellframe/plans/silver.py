@@ -31,7 +31,6 @@ _SWELL_MEASURES = {
     "power": "swell_power",
     "impact": "impact",
 }
-_TALLEST_FIRST = "height_m IS NULL AS unmeasured, -height_m AS shortness, slot"
 _SUN_EVENTS = ("dawn", "sunrise", "sunset", "dusk")
 _BY_DELIVERY = f"struct(record_id) AS {PRECEDENCE}"
 _SPOT_AND_TIME = (
@@ -131,10 +130,11 @@ def swell_candidates(bronze: DataFrame) -> DataFrame:
 
     For uses that need only the dominant swell, this saves gathering each record's components.
     """
+    tallest_first = "height_m IS NULL AS unmeasured, -height_m AS shortness, slot"
     return bronze.selectExpr(
         *_SPOT_AND_TIME,
         *(f"{source} AS swell_1_{suffix}" for suffix, source in _SWELL_MEASURES.items()),
-        f"struct(record_id, {_TALLEST_FIRST}) AS {PRECEDENCE}",
+        f"struct(record_id, {tallest_first}) AS {PRECEDENCE}",
     )
 
 
@@ -154,10 +154,11 @@ def stg_swells(bronze: DataFrame, ranks: int = RANKED_SWELLS) -> DataFrame:
 
 
 def _swell_records(bronze: DataFrame, ranks: int) -> DataFrame:
-    # The set holds the few components of one record. Copies vanish in it before the shuffle.
-    component = f"struct({_TALLEST_FIRST}, {', '.join(_SWELL_MEASURES.values())})"
+    # The set holds the few components of one record, and copies vanish in it before the shuffle.
+    # Sorted downwards, it starts with the tallest; ties go to the lower slot and nulls come last.
+    component = "struct(height_m, -slot, period_s, direction_deg, swell_power, impact)"
     return bronze.groupBy("record_id", "spot_id", "epoch_s").agg(
-        F.expr(f"slice(sort_array(collect_set({component})), 1, {ranks}) AS ranked")
+        F.expr(f"slice(sort_array(collect_set({component}), false), 1, {ranks}) AS ranked")
     )
 
 
@@ -259,12 +260,18 @@ def clean(series: str, bronze: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return cleaners[series](bronze)
 
 
+def precedence_of(rows: DataFrame) -> list[str]:
+    """The sort keys that decide between readings of one instant; none for a silver table."""
+    if PRECEDENCE not in rows.columns:
+        return []
+    return [f"{PRECEDENCE}.{part}" for part in rows.schema[PRECEDENCE].dataType.names]
+
+
 def one_per_time(rows: DataFrame) -> DataFrame:
     """Settle any competition left among readings; a silver table passes through as it is."""
-    if PRECEDENCE not in rows.columns:
-        return rows
-    order = [f"{PRECEDENCE}.{part}" for part in rows.schema[PRECEDENCE].dataType.names]
-    return first_per_key(rows, ["spot_id", "datetime_utc"], order).drop(PRECEDENCE)
+    if order := precedence_of(rows):
+        return first_per_key(rows, ["spot_id", "datetime_utc"], order).drop(PRECEDENCE)
+    return rows
 
 
 def readings(

@@ -241,15 +241,23 @@ def with_keys(
 
 
 def fact_surf_conditions(
-    hours: DataFrame, dates: DataFrame, swells: DataFrame, weathers: DataFrame
+    series: Mapping[str, DataFrame], dates: DataFrame, swells: DataFrame, weathers: DataFrame
 ) -> DataFrame:
-    """Scored hours with their keys and a gapless ``fact_id`` in order of time, then spot.
+    """The scored hours with their keys and a gapless ``fact_id`` in order of time, then spot.
 
     ``FACT_COLUMNS`` come first. The remaining hourly measures follow, so that every mart and
     model can be built from the stored fact without going back to silver.
     """
+    hours = scored_hours(series, wide=True)
+    surf_hours = series["surf"].select(
+        "spot_id", times.hour_start("datetime_utc").alias("datetime_utc")
+    )
     numbered = number_in_blocks(
-        hours, "fact_id", block=times.date_of("datetime_utc"), order=["datetime_utc", "spot_id"]
+        hours,
+        "fact_id",
+        block=times.date_of("datetime_utc"),
+        order=["datetime_utc", "spot_id"],
+        counted=surf_hours.distinct(),
     )
     others = [column for column in hours.columns if column not in FACT_COLUMNS]
     return with_keys(numbered, dates, swells, weathers).select(*FACT_COLUMNS, *others)

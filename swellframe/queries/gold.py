@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.plans import conditions, hourly, silver, star
-from swellframe.plans.hourly import FLAGS, SCORES, SPOT_HOUR
+from swellframe.plans.hourly import SPOT_HOUR
 from swellframe.queries.shared import hours_of
 from swellframe.sources.inputs import read_bronze, read_input
 
@@ -38,27 +38,20 @@ def dim_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven series side by side, one row per spot and surf hour."""
     series = silver.readings(read_bronze(spark, data_dir), swell_power=True)
-    return hourly.hourly_conditions(series).drop("has_weather")
+    return hourly.hourly_conditions(series, wide=True).drop("has_weather")
 
 
 def scored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spot and hour scored for surf quality and session potential, with four flags."""
-    return hours_of(spark, data_dir).select(
-        *SPOT_HOUR,
-        "rating_score",
-        "wave_height_avg_m",
-        "wind_speed_kph",
-        "temperature_2m_celsius",
-        "precipitation_1h_mm",
-        *SCORES,
-        *FLAGS,
-    )
+    return hours_of(spark, data_dir).select(*hourly.SCORED_COLUMNS)
 
 
 def fact_surf_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly fact: measures, scores, three dimension keys and a gapless id in time order."""
-    series = silver.readings(read_bronze(spark, data_dir), swell_power=True)
-    fact = star.fact_surf_conditions(hourly.scored_hours(series), *star.dimensions(series))
+    bronze = read_bronze(spark, data_dir)
+    series = silver.readings(bronze)
+    with_power = series | {"swells": silver.swell_readings(bronze["swells"])}
+    fact = star.fact_surf_conditions(with_power, *star.dimensions(series))
     return fact.select(*star.FACT_COLUMNS)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.config import LOCAL_ZONE
 from swellframe.plans import condition_marts, marts, sessions, summaries
-from swellframe.queries.shared import hours_of, star_of
+from swellframe.plans.hourly import SCORED_COLUMNS
+from swellframe.queries.shared import hours_of, reusable_star, star_of
 
 _VERDICTS = ("weather_insight", "recommendation")
 
@@ -88,7 +89,7 @@ def summary_by_weather_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_theory_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether rain brings calmer wind, and surf as good as dry weather does."""
-    gold = star_of(spark, data_dir)
+    gold = reusable_star(spark, data_dir, *SCORED_COLUMNS, "weather_key")
     return summaries.rain_theory_check(
         marts.mart_rain_analysis(gold.fact),
         marts.mart_weather_insights(gold.fact, gold.dim_weather),
@@ -97,7 +98,7 @@ def rain_theory_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ideal weather classes, the swells to hunt and the premium months."""
-    gold = star_of(spark, data_dir)
+    gold = reusable_star(spark, data_dir, *SCORED_COLUMNS, "swell_key")
     return summaries.mart_highlights(
         gold.dim_weather,
         marts.mart_swell_patterns(gold.fact, gold.dim_swell),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.plans import hourly, silver, star
 from swellframe.sources.inputs import read_bronze
+from swellframe.sources.scratch import materialize
 
 
 def series_of(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -19,3 +20,19 @@ def hours_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_of(spark: SparkSession, data_dir: str) -> star.Star:
     """The star schema of a data folder, as one lazy plan."""
     return star.unnumbered_star(series_of(spark, data_dir))
+
+
+def reusable_star(spark: SparkSession, data_dir: str, *fact_columns: str) -> star.Star:
+    """A star schema for several marts to share, so that bronze is aligned only once.
+
+    The given columns of the fact are stored in the shared scratch space, and so are the swell and
+    weather dimensions if their keys are among them.
+    """
+    series = series_of(spark, data_dir)
+    dates, swells, weathers = star.dimensions(series)
+    if "swell_key" in fact_columns:
+        swells = materialize(swells, "dim-swell")
+    if "weather_key" in fact_columns:
+        weathers = materialize(weathers, "dim-weather")
+    fact = star.with_keys(hourly.scored_hours(series), dates, swells, weathers)
+    return star.Star(materialize(fact.select(*fact_columns), "fact"), dates, swells, weathers)

@@ -11,42 +11,39 @@ from swellframe.streaming.tides import TideIngest
 from swellframe.streaming.trackers import BigSwellSpells, LatestConditions, WindWindows
 
 
-def _fresh(kind: type[StreamJob], spark: SparkSession) -> StreamJob:
+def _replayed(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    fixed = {table: read_input(spark, data_dir, table) for table in kind.fixed_inputs}
+    streams = [replay(spark, data_dir, table, columns) for table, columns in kind.inputs.items()]
     # Each batch of a replay spans years, so daily partitions would only multiply the files.
-    return kind(spark, scratch_folder(spark, "stream"), grain="year")
-
-
-def _replayed(job: StreamJob, data_dir: str) -> DataFrame:
-    streams = [replay(job.spark, data_dir, table, columns) for table, columns in job.inputs.items()]
+    job = kind(spark, scratch_folder(spark, "stream"), grain="year", fixed=fixed)
     return job.catch_up(*streams)
 
 
 def stream_tide_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated tide table, built up as overlapping responses land."""
-    return _replayed(_fresh(TideIngest, spark), data_dir).drop("record_pos")
+    return _replayed(TideIngest, spark, data_dir).drop("record_pos")
 
 
 def stream_hazard_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Safety alerts for gales, downpours and heavy seas, raised as weather readings arrive."""
-    return _replayed(_fresh(HazardAlerts, spark), data_dir)
+    return _replayed(HazardAlerts, spark, data_dir)
 
 
 def stream_ideal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per spot and hour in which the surf and weather streams show ideal conditions."""
-    return _replayed(_fresh(IdealAlerts, spark), data_dir)
+    return _replayed(IdealAlerts, spark, data_dir)
 
 
 def stream_wind_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean wind and peak gusts per spot over sliding six-hour windows."""
-    return _replayed(_fresh(WindWindows, spark), data_dir).drop("speed_sum", "speed_count")
+    return _replayed(WindWindows, spark, data_dir).drop("speed_sum", "speed_count")
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of each spot's newest weather and sea state."""
-    spots = read_input(spark, data_dir, "spots")
-    return _replayed(LatestConditions(spark, scratch_folder(spark, "stream"), spots), data_dir)
+    return _replayed(LatestConditions, spark, data_dir)
 
 
 def stream_big_swell_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Big-swell readings grouped into spells, so that one swell makes one alert."""
-    return _replayed(_fresh(BigSwellSpells, spark), data_dir)
+    return _replayed(BigSwellSpells, spark, data_dir)

@@ -41,13 +41,17 @@ class Version:
 
     number: int
     tag: str | None
+    grain: Grain
     schema: dict
     folders: list[str]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``, partitioned by the UTC ``grain`` of ``time_column`` if there is one."""
+    """A table at ``path``, partitioned by the UTC ``grain`` of ``time_column`` if there is one.
+
+    A stored table keeps the grain that it was written with until it is replaced as a whole.
+    """
 
     spark: SparkSession
     path: str
@@ -101,7 +105,9 @@ class Table:
         """The periods that rows fall into; None, meaning all, if the table has no periods."""
         if self.time_column is None:
             return None
-        return set(rows.agg(F.collect_set(self._period)).first()[0])
+        version = self.version()
+        period = self._period(version.grain if version else self.grain)
+        return set(rows.agg(F.collect_set(period)).first()[0])
 
     def replace(
         self, rows: DataFrame, tag: str | None = None, periods: Collection[int] | None = None
@@ -117,7 +123,9 @@ class Table:
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored. A key must always fall into the same period."""
-        return without_keys(rows, self.read(self.periods_of(rows), like=rows), keys)
+        if not self.exists():
+            return rows
+        return without_keys(rows, self.read(self.periods_of(rows)), keys)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str], tag: str | None = None) -> None:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing."""
@@ -156,30 +164,33 @@ class Table:
     def _options(self) -> dict[str, str]:
         return TEXT_OPTIONS if self.file_format in ("csv", "json") else {}
 
-    @property
-    def _period(self) -> Column:
+    def _period(self, grain: Grain) -> Column:
         day = date_of(self.time_column)
         digits = F.year(day).cast("long") * 10_000 + F.month(day) * 100 + F.day(day)
-        return F.floor(digits / 10 ** _DIGITS_DROPPED[self.grain])
+        return F.floor(digits / 10 ** _DIGITS_DROPPED[grain])
 
     def _publish(self, rows: DataFrame, tag: str | None, keep: Callable[[str], bool]) -> None:
         before = self.version()
         kept = [folder for folder in before.folders if keep(folder)] if before else []
         schema = _extended(StructType.fromJson(before.schema), rows.schema) if kept else rows.schema
         number = before.number + 1 if before else 1
-        after = Version(number, tag, schema.jsonValue(), kept + self._write(rows))
+        grain = before.grain if kept else self.grain
+        after = Version(number, tag, grain, schema.jsonValue(), kept + self._write(rows, grain))
         versions = Folder(self.spark, f"{self.path}/versions")
         versions.create_text(f"{number:012d}.json", json.dumps(asdict(after)))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, grain: Grain) -> list[str]:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
         if self.time_column is None:
             rows.write.save(path, self.file_format, **self._options)
             return [folder]
-        # Rebalancing gives each period few files of even size, and splits a period that is large.
-        clustered = rows.withColumn(_PERIOD, self._period).hint("rebalance", _PERIOD)
-        clustered.write.save(path, self.file_format, partitionBy=_PERIOD, **self._options)
+        rows = rows.withColumn(_PERIOD, self._period(grain))
+        if grain != "year":
+            # Left alone, every task would write a small file into each of many periods.
+            # Rebalancing gives a period few files of even size, and splits one that is large.
+            rows = rows.hint("rebalance", _PERIOD)
+        rows.write.save(path, self.file_format, partitionBy=_PERIOD, **self._options)
         written = Folder(self.spark, path).names()
         return [f"{folder}/{name}" for name in written if name.startswith(f"{_PERIOD}=")]
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,9 +62,12 @@ class Warehouse:
     grain: Grain = "month"
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared scratch space, gone when the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+    def temporary(cls, spark: SparkSession, grain: Grain = "year") -> Self:
+        """An empty warehouse in the shared scratch space, gone when the application ends.
+
+        Tables that are written once and read whole gain nothing from fine partitions.
+        """
+        return cls(spark, scratch_folder(spark, "warehouse"), grain)
 
     def table(self, name: str) -> Table:
         """The table of that name, whether or not it has been stored."""

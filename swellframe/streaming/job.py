@@ -24,10 +24,12 @@ class StreamJob(ABC):
 
     Attributes:
         inputs: The input tables that the job reads as streams, with the columns that it needs.
+        fixed_inputs: The input tables that it needs whole, passed by name in ``fixed``.
         time_column: The column by which the output is partitioned, if any.
     """
 
     inputs: ClassVar[Mapping[str, Sequence[str]]]
+    fixed_inputs: ClassVar[Sequence[str]] = ()
     time_column: ClassVar[str | None] = "datetime_utc"
 
     def __init__(
@@ -36,11 +38,13 @@ class StreamJob(ABC):
         folder: str,
         settings: Settings = DEFAULT_SETTINGS,
         grain: Grain = "day",
+        fixed: Mapping[str, DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.settings = settings
         self.grain = grain
+        self.fixed = {name: (fixed or {})[name] for name in self.fixed_inputs}
         self.output = self.table("output", self.time_column)
 
     def table(self, name: str, time_column: str | None) -> Table:

@@ -1,6 +1,6 @@
 """Running pictures of the sea that later readings revise: wind windows, a board, swell spells."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swellframe.functions.times import HOUR, plus_seconds
@@ -26,7 +26,8 @@ class WindWindows(StreamJob):
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         counted = self.table("counted", "datetime_utc")
-        with cached(counted.missing(batch, ["record_id"]).distinct()) as fresh:
+        records = batch.distinct()
+        with cached(records), cached(counted.missing(records, ["record_id"])) as fresh:
             # The totals go first: once a record is marked as counted, a retry would leave it out.
             if not self.output.has_tag(tag):
                 self.output.upsert(_as_windows(fresh), _add_up_windows, tag)
@@ -76,17 +77,15 @@ class LatestConditions(StreamJob):
             "significant_wave_height_m",
         )
     }
+    fixed_inputs = ("spots",)
     time_column = None
 
-    def __init__(self, spark: SparkSession, folder: str, spots: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self.spots = spots.select("spot_id", "spot_name", "region_name")
-
     def prepare(self, weather: DataFrame) -> DataFrame:
         return weather.select(*self.inputs["bronze_weather"])
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        named = self.spots.join(_newest(batch), "spot_id", "right")
+        names = self.fixed["spots"].select("spot_id", "spot_name", "region_name")
+        named = names.join(_newest(batch), "spot_id", "right")
         self.output.upsert(named, lambda stored, arrived: _newest(stored.unionByName(arrived)), tag)
 
 
