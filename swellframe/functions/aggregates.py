@@ -22,6 +22,12 @@ def correlation(x: str, y: str) -> Column:
     return F.when(varies, ratio)
 
 
-def listed(value: Column | str, separator: str = ", ") -> Column:
-    """A group's distinct values in rising order, as text. For columns with few possible values."""
-    return F.array_join(F.sort_array(F.collect_set(value)).cast("array<string>"), separator)
+def listed_months(month: str) -> Column:
+    """A group's distinct month numbers as text, like '1, 2, 11'.
+
+    They are gathered as bits of one number, because ``collect_set`` would take the whole
+    aggregation out of generated code.
+    """
+    seen = f"bit_or(shiftleft(1, int({month})))"
+    months = ", ".join(f"IF(getbit({seen}, {each}) = 1, '{each}', NULL)" for each in range(1, 13))
+    return F.expr(f"concat_ws(', ', {months})")

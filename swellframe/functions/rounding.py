@@ -2,7 +2,8 @@
 
 A sum of doubles differs in its last bits from one run to the next, which is enough to flip a
 rank, a label or a final digit. Figures are therefore settled at six decimals before they are
-compared or rounded for display.
+compared or rounded for display. This is plain arithmetic on doubles, because Spark's ``round``
+turns every value into text and a ``BigDecimal`` first.
 """
 
 from collections.abc import Mapping
@@ -12,22 +13,36 @@ from pyspark.sql import functions as F
 
 SETTLED_PLACES = 6
 
+# ``rint`` sends halves to the even number. A stretch by a few last bits sends them away from zero.
+_PAST_HALVES = 1 + 5e-16
+
 
 def settled(value: Column | str) -> Column:
     """The value at six decimals, safe to compare and rank."""
-    return F.round(value, SETTLED_PLACES)
+    return _as_decimal(_millionths(value), SETTLED_PLACES)
 
 
 def half_up(value: Column | str, places: int) -> Column:
     """The settled value with halves rounded away from zero: 71.55 gives 71.6."""
-    return F.round(settled(value), places)
+    units = _millionths(value) / 10.0 ** (SETTLED_PLACES - places)
+    return _as_decimal(F.rint(units * _PAST_HALVES), places)
 
 
 def half_even(value: Column | str, places: int) -> Column:
     """The settled value with halves rounded to the even digit: 71.25 gives 71.2."""
-    return F.bround(settled(value), places)
+    return _as_decimal(F.rint(_millionths(value) / 10.0 ** (SETTLED_PLACES - places)), places)
 
 
 def for_display(places: Mapping[str, int]) -> dict[str, Column]:
     """Arguments for ``withColumns`` that round each named column half up."""
     return {name: half_up(name, digits) for name, digits in places.items()}
+
+
+def _millionths(value: Column | str) -> Column:
+    number = F.expr(value) if isinstance(value, str) else value
+    return F.rint(number * (10.0**SETTLED_PLACES * _PAST_HALVES))
+
+
+def _as_decimal(units: Column, places: int) -> Column:
+    # Adding zero turns -0.0 into 0.0.
+    return units / 10.0**places + 0.0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from swellframe.config import DEFAULT_SETTINGS, Settings, Thresholds
 from swellframe.functions.times import date_of
-from swellframe.jobs.storing import Failures, require_success, store_tables
+from swellframe.jobs.storing import Builders, Failures, require_success, store_tables
 from swellframe.operators.frames import stack
 from swellframe.plans import condition_marts, marts, sessions, silver, star
 from swellframe.plans.star import DIMENSION_KEYS, Star
@@ -99,6 +99,15 @@ def read_star(warehouse: Warehouse) -> Star:
     return Star(*warehouse.read([FACT, *DIMENSION_KEYS]).values())
 
 
+def condition_mart_builders(fact: DataFrame, settings: Settings) -> Builders:
+    """The enabled marts that follow the thresholds in the settings. They need no dimension."""
+    return {
+        name: partial(mart, fact, settings.thresholds)
+        for name, mart in CONDITION_MARTS.items()
+        if name in settings.marts.enabled()
+    }
+
+
 def build_marts(
     warehouse: Warehouse,
     gold: Star,
@@ -106,13 +115,9 @@ def build_marts(
     run_id: str | None = None,
 ) -> Failures:
     """Store the marts that the settings enable. One that fails is returned, and stops no other."""
-
-    def mart(name: str) -> DataFrame:
-        if name in CONDITION_MARTS:
-            return CONDITION_MARTS[name](gold.fact, settings.thresholds)
-        return ANALYSIS_MARTS[name](gold)
-
-    builders = {name: partial(mart, name) for name in settings.marts.enabled()}
+    enabled = settings.marts.enabled()
+    analyses = {name: partial(mart, gold) for name, mart in ANALYSIS_MARTS.items() if name in enabled}
+    builders = {**analyses, **condition_mart_builders(gold.fact, settings)}
     return store_tables(warehouse, builders, run_id)
 
 

@@ -14,6 +14,7 @@ from swellframe.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+Builders = Mapping[str, Callable[[], DataFrame]]
 Failures = dict[str, BaseException]
 
 
@@ -42,9 +43,7 @@ def side_by_side(spark: SparkSession, tasks: Mapping[str, Callable[[], object]])
     return failures
 
 
-def store_tables(
-    warehouse: Warehouse, builders: Mapping[str, Callable[[], DataFrame]], run_id: str | None
-) -> Failures:
+def store_tables(warehouse: Warehouse, builders: Builders, run_id: str | None = None) -> Failures:
     """Replace each table with what its builder returns, unless this run has stored it already."""
 
     def store(name: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from swellframe.operators.frames import union_all
 from swellframe.operators.ranking import first_per_key
-from swellframe.plans.hourly import SPOT_HOUR, first_in_hour
+from swellframe.plans.hourly import align_hourly, first_in_hour
 from swellframe.sources.scratch import materialize
 
 KPH_PER_MS = 3.6
@@ -27,9 +27,9 @@ _SPOT_FACTS = ("spot_id", "pair_count", "mean_abs_difference", "pivot")
 
 def wind_pairs(wind: DataFrame, weather: DataFrame) -> DataFrame:
     """Both providers' speeds in km/h per spot and hour: ``x`` from weather, ``y`` from wind."""
+    speeds = first_in_hour(wind, ["wind_speed_kph"]), first_in_hour(weather, ["wind_speed_10m_ms"])
     return (
-        first_in_hour(wind, ["wind_speed_kph"])
-        .join(first_in_hour(weather, ["wind_speed_10m_ms"]), list(SPOT_HOUR))
+        align_hourly(*speeds, how="inner")
         .selectExpr("spot_id", f"{KPH_PER_MS} * wind_speed_10m_ms AS x", "wind_speed_kph AS y")
         .dropna()
     )

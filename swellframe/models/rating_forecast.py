@@ -8,6 +8,9 @@ from swellframe.functions.times import DAY, hour_of_day, month_of, plus_seconds
 from swellframe.models.features import clipped, feature_vector, on_circle
 from swellframe.plans.hourly import SPOT_HOUR
 
+# The series that the examples need.
+SERIES = ("surf", "rating", "weather")
+
 _KNOWN_NOW = (
     "wave_height_avg_m",
     "wind_speed_10m_ms",

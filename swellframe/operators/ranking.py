@@ -17,16 +17,20 @@ def top_per_key(
     rows per task, however many it has. (It does so for limits up to the setting
     ``spark.sql.optimizer.windowGroupLimitThreshold``, by default 1000.)
     """
-    numbered = rows.withColumn(
-        position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    )
-    leading = numbered.where(f"{position} <= {count}")
+    leading = _numbered(rows, keys, order, position).where(f"{position} <= {count}")
     return leading.withColumn(position, F.expr(f"bigint({position})"))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:
-    """The whole first row of each key. Unlike ``dropDuplicates``, the choice is repeatable."""
-    return top_per_key(rows, keys, order, 1, "_position").drop("_position")
+    """The whole first row of each key, of which each task shuffles only its own candidate.
+
+    Unlike with ``dropDuplicates``, the choice is repeatable.
+    """
+    return _numbered(rows, keys, order, "_position").where("_position = 1").drop("_position")
+
+
+def _numbered(rows: DataFrame, keys: Sequence[str], order: Ordering, name: str) -> DataFrame:
+    return rows.select("*", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).alias(name))
 
 
 def rank_highest(value: Column | str, within: Sequence[str] = ()) -> Column:

@@ -10,11 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swellframe.functions.times import DAY, time_block
+from swellframe.operators.counting import partial_runs
 
 BLOCK_SECONDS = 32 * DAY
 
 Combiners = Mapping[str, Callable[[str], Column]]
 
+# A number of seconds, or a SQL expression that works it out from the keys.
+Seconds = int | str
+
 
 def with_previous(
     rows: DataFrame,
@@ -45,7 +49,7 @@ def with_previous(
 def merge_spans(
     spans: DataFrame,
     keys: Sequence[str],
-    max_gap_seconds: int,
+    max_gap_seconds: Seconds,
     combine: Combiners,
     block_seconds: int = BLOCK_SECONDS,
 ) -> DataFrame:
@@ -72,14 +76,44 @@ def merge_spans(
     return _merge_within(regrouped, groups, max_gap_seconds, combine).drop("_block")
 
 
+def find_gaps(rows: DataFrame, keys: Sequence[str], time: str, step_seconds: Seconds) -> DataFrame:
+    """Each key's pairs of neighbouring times, cut to whole seconds, that are over a step apart.
+
+    Times that follow each other by exactly one step collapse into spans before the first
+    shuffle, so the work after the scan grows with the irregularities rather than with the rows.
+    """
+    phased = rows.selectExpr(
+        *keys,
+        f"unix_seconds({time}) AS _second",
+        f"pmod(unix_seconds({time}), {step_seconds}) AS _phase",
+    )
+    steps = F.expr(f"(_second - _phase) DIV {step_seconds}")
+    spans = partial_runs(phased, [*keys, "_phase"], steps).selectExpr(
+        *keys,
+        f"timestamp_seconds(first * {step_seconds} + _phase) AS start_utc",
+        f"timestamp_seconds(last * {step_seconds} + _phase) AS end_utc",
+    )
+    runs = merge_spans(spans, keys, step_seconds, combine={})
+    return (
+        with_previous(runs, keys, "start_utc", "end_utc", name="gap_start")
+        .where("gap_start IS NOT NULL")
+        .selectExpr(
+            *keys,
+            "gap_start",
+            "start_utc AS gap_end",
+            "unix_seconds(start_utc) - unix_seconds(gap_start) AS gap_seconds",
+        )
+    )
+
+
 def _merge_within(
-    spans: DataFrame, groups: Sequence[str], max_gap_seconds: int, combine: Combiners
+    spans: DataFrame, groups: Sequence[str], max_gap_seconds: Seconds, combine: Combiners
 ) -> DataFrame:
     in_time = Window.partitionBy(*groups).orderBy("start_utc")
     reach = F.max("end_utc").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     gap = F.unix_seconds("start_utc") - F.unix_seconds(reach)
     return (
-        spans.withColumn("_breaks", gap > max_gap_seconds)
+        spans.withColumn("_breaks", gap > F.expr(str(max_gap_seconds)))
         .withColumn("_run", F.count_if("_breaks").over(in_time))
         .groupBy(*groups, "_run")
         .agg(

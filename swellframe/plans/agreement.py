@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from swellframe.functions.aggregates import correlation
 from swellframe.functions.cases import band, band_if_known
 from swellframe.functions.times import hour_of_day, month_name, month_of
-from swellframe.plans.hourly import SPOT_HOUR, first_in_hour
+from swellframe.plans.hourly import SPOT_HOUR, align_hourly, first_in_hour
 
 # The rating words on each step of the scale from 1 to 4 that both sources are put on.
 RATING_SCALE = {
@@ -19,8 +19,10 @@ RATING_SCALE = {
 
 def harmonize_ratings(rating: DataFrame, weather: DataFrame) -> DataFrame:
     """Both sources' view of each hour on one scale; null where a source has nothing to say."""
-    pairs = first_in_hour(rating, ["rating_category"]).join(
-        first_in_hour(weather, ["significant_wave_height_m"]), list(SPOT_HOUR)
+    pairs = align_hourly(
+        first_in_hour(rating, ["rating_category"]),
+        first_in_hour(weather, ["significant_wave_height_m"]),
+        how="inner",
     )
     wording = {f"IN {words}": step for step, words in RATING_SCALE.items()}
     by_words = band("lower(replace(rating_category, '_', ' '))", wording)

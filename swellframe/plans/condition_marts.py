@@ -17,18 +17,11 @@ from swellframe.functions.rounding import settled
 from swellframe.operators.ranking import rank_highest
 from swellframe.plans import conditions
 from swellframe.plans.conditions import EXCELLENT, GOOD, IDEAL, with_surf_classes
-from swellframe.plans.hourly import SPOT_HOUR
-
-# All that these marts read of the fact.
-FACT_COLUMNS = (
-    *SPOT_HOUR,
-    "rating_score",
-    "wave_height_avg_m",
-    "wind_speed_10m_ms",
-    "temperature_2m_celsius",
-    "precipitation_1h_mm",
-    "session_potential_score",
-)
+from swellframe.plans.hourly import POTENTIAL_MEASURES, POTENTIAL_SERIES, SPOT_HOUR
+
+# All that these marts need of the hourly conditions.
+SERIES = (*POTENTIAL_SERIES, "rating")
+MEASURES = (*POTENTIAL_MEASURES, "rating_score", "wind_speed_10m_ms")
 
 
 def _pct_excellent() -> Column:

@@ -6,6 +6,9 @@ from swellframe.config import DEFAULT_THRESHOLDS, Conditions, Rain, SeaHeight, T
 from swellframe.functions.cases import band_if_known, first_match, flag
 from swellframe.plans.hourly import SPOT_HOUR
 
+# The series that ``with_surf_classes`` needs.
+CLASS_SERIES = ("surf", "weather")
+
 EXCELLENT = "Excelente"
 GOOD = "Bom"
 IDEAL = "Ideais"

@@ -18,9 +18,14 @@ from swellframe.operators.ranking import rank_highest, top_per_key
 from swellframe.plans.conditions import with_surf_classes
 from swellframe.plans.hourly import SPOT_HOUR
 
+# The series that these reports need.
+SERIES = ("surf", "rating", "weather")
+
 FIRST_HOUR = 6
 EXCELLENT_RATING = 4
 GOOD_RATING = 3
+HORIZON = timedelta(hours=48)
+OUTLOOK_DAYS = 7
 
 
 def _daytime(hours: DataFrame, last_hour: int, zone: str) -> DataFrame:
@@ -95,7 +100,7 @@ def surfable_hours_detail(
 def upcoming_surfable_hours(
     hours: DataFrame,
     now: datetime,
-    horizon: timedelta = timedelta(hours=48),
+    horizon: timedelta = HORIZON,
     per_spot: int = 20,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     zone: str = UTC,
@@ -122,7 +127,7 @@ def upcoming_surfable_hours(
 def weekly_outlook(
     detail: DataFrame,
     today: date,
-    days: int = 7,
+    days: int = OUTLOOK_DAYS,
     excellent_only: bool = False,
     weekend_only: bool = False,
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """All seven series side by side, one row per spot and UTC hour, and the scores of each hour."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +10,11 @@ from swellframe.functions import scores
 from swellframe.functions.cases import flag
 from swellframe.functions.times import UTC, date_of, hour_start
 from swellframe.operators.ranking import first_per_key
-from swellframe.plans.silver import PRECEDENCE, precedence_of
+from swellframe.plans.silver import precedence_of
 
 SPOT_HOUR = ("spot_id", "datetime_utc")
 
-# The silver columns that each hourly series contributes. Surf comes first: it decides which
-# hours exist.
+# The silver columns that each hourly series contributes.
 HOURLY_MEASURES = {
     "surf": ("wave_height_avg_m", "wave_height_max_m", "wave_height_min_m", "wave_height_range_m"),
     "rating": ("rating_score", "rating_category", "rating_description_pt"),
@@ -52,6 +51,25 @@ SCORED_COLUMNS = (
 )
 GOOD_WIND_KPH = 20
 
+# The series that each of the two scores needs, and the measures that it takes from them.
+QUALITY_SERIES = ("surf", "rating", "swells", "tides")
+QUALITY_MEASURES = (
+    "rating_score",
+    "primary_swell_height_m",
+    "primary_swell_period_s",
+    "tide_height_m",
+)
+POTENTIAL_SERIES = ("surf", "wind", "weather", "sunlight")
+POTENTIAL_MEASURES = (
+    "wave_height_avg_m",
+    "wind_speed_kph",
+    "temperature_2m_celsius",
+    "precipitation_1h_mm",
+    "daylight_duration_hours",
+)
+
+_SPOT_DAY = ("spot_id", "date_local")
+_DAYLIGHT = "daylight_duration_hours"
 _PRIMARY_SWELL_NAMES = {
     "swell_1_height_m": "primary_swell_height_m",
     "swell_1_period_s": "primary_swell_period_s",
@@ -63,57 +81,52 @@ def first_in_hour(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The measures of each spot's earliest reading in each UTC hour, nulls included.
 
     Readings of the same instant are told apart by their ``precedence``, if they still have one.
-    This is an aggregate, so repeated readings collapse before the shuffle, and the optimizer
-    knows the result is unique: it drops a series, scan and all, that a query does not use.
+    Each task sends only its own first reading of an hour through the shuffle.
     """
-    competing = PRECEDENCE in readings.columns
-    order = F.expr(f"struct(datetime_utc, {PRECEDENCE}.*)" if competing else "datetime_utc")
-    return (
-        readings.withColumns({"_order": order, "datetime_utc": hour_start("datetime_utc")})
-        .groupBy(*SPOT_HOUR)
-        .agg(*(F.expr(f"min_by({measure}, _order) AS {measure}") for measure in measures))
-    )
-
-
-def _first_row_in_hour(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """``first_in_hour`` by sorting: twice as fast for many measures, but never optimized away."""
     hours = readings.withColumn("hour", hour_start("datetime_utc"))
     firsts = first_per_key(hours, ["spot_id", "hour"], ["datetime_utc", *precedence_of(readings)])
     return firsts.selectExpr("spot_id", "hour AS datetime_utc", *measures)
 
 
+def align_hourly(spine: DataFrame, *others: DataFrame, how: str = "left") -> DataFrame:
+    """Join results of ``first_in_hour`` on the spot and hour.
+
+    They are partitioned and sorted by that key already, so a merge join needs neither a shuffle
+    nor a sort, and beats a broadcast at any size.
+    """
+    for series in others:
+        spine = spine.join(series.hint("merge"), list(SPOT_HOUR), how)
+    return spine
+
+
 def with_daylight(hours: DataFrame, sunlight: DataFrame, zone: str = UTC) -> DataFrame:
     """Add the length of the day whose local date equals the hour's date in ``zone``."""
-    order = PRECEDENCE if PRECEDENCE in sunlight.columns else "date_utc"
-    days = sunlight.groupBy("spot_id", "date_local").agg(
-        F.min_by("daylight_duration_hours", order).alias("daylight_duration_hours")
-    )
+    days = first_per_key(sunlight, _SPOT_DAY, precedence_of(sunlight) or ["date_utc"])
     dated = hours.withColumn("date_local", date_of("datetime_utc", zone))
-    return dated.join(days, ["spot_id", "date_local"], "left").drop("date_local")
+    return dated.join(days.select(*_SPOT_DAY, _DAYLIGHT), list(_SPOT_DAY), "left").drop("date_local")
 
 
-def hourly_conditions(
-    series: Mapping[str, DataFrame], wide: bool = False, zone: str = UTC
-) -> DataFrame:
+def hourly_conditions(series: Mapping[str, DataFrame], zone: str = UTC) -> DataFrame:
     """One row per spot and hour that has a surf reading; the other series are null if absent.
 
     ``series`` holds the silver tables or ``silver.readings``. Each hourly series is shuffled
     once, on the spot and hour, and all the joins reuse that partitioning. ``has_weather`` tells
     an hour without a weather reading from one whose reading is all nulls.
-
-    ``wide`` changes only the plan. Set it when most columns will be used, as when storing them.
+    Any series but surf may be left out, which saves its scan and shuffle.
     """
-    pick = _first_row_in_hour if wide else first_in_hour
     firsts = {}
     for name, measures in HOURLY_MEASURES.items():
-        available = set(series[name].columns)
-        firsts[name] = pick(series[name], [each for each in measures if each in available])
-    firsts["swells"] = firsts["swells"].withColumnsRenamed(_PRIMARY_SWELL_NAMES)
-    firsts["weather"] = firsts["weather"].withColumn("has_weather", F.lit(True))
+        if name in series:
+            available = [each for each in measures if each in series[name].columns]
+            firsts[name] = first_in_hour(series[name], available)
+    if "weather" in firsts:
+        firsts["weather"] = firsts["weather"].withColumn("has_weather", F.lit(True))
 
-    hours = reduce(lambda left, right: left.join(right, list(SPOT_HOUR), "left"), firsts.values())
-    hours = hours.withColumn("has_weather", flag("has_weather"))
-    return with_daylight(hours, series["sunlight"], zone)
+    hours = align_hourly(firsts.pop("surf"), *firsts.values())
+    if "weather" in series:
+        hours = hours.withColumn("has_weather", flag("has_weather"))
+    hours = hours.withColumnsRenamed(_PRIMARY_SWELL_NAMES)
+    return with_daylight(hours, series["sunlight"], zone) if "sunlight" in series else hours
 
 
 def score_columns() -> dict[str, Column]:
@@ -139,6 +152,22 @@ def score_columns() -> dict[str, Column]:
     }
 
 
-def scored_hours(series: Mapping[str, DataFrame], wide: bool = False) -> DataFrame:
+def with_scores(hours: DataFrame) -> DataFrame:
+    """Add the scores and flags to hourly conditions.
+
+    A measure that the hours lack gets a placeholder. The optimizer removes it if the result does
+    not depend on it, and otherwise it fails the query rather than pass for a missing reading.
+    """
+    measures = [_PRIMARY_SWELL_NAMES.get(each, each) for each in chain(*HOURLY_MEASURES.values())]
+    placeholders = [
+        f"double(raise_error('{measure} was left out of the hourly conditions')) AS {measure}"
+        for measure in (*measures, _DAYLIGHT)
+        if measure not in hours.columns
+    ]
+    complete = hours.selectExpr("*", *placeholders) if placeholders else hours
+    return complete.withColumns(score_columns())
+
+
+def scored_hours(series: Mapping[str, DataFrame]) -> DataFrame:
     """The hourly conditions with their scores: what the fact holds, less its id and keys."""
-    return hourly_conditions(series, wide).withColumns(score_columns())
+    return with_scores(hourly_conditions(series))

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swellframe.functions.aggregates import listed, percent_where
+from swellframe.functions.aggregates import listed_months, percent_where
 from swellframe.functions.cases import band, first_match, translate
 from swellframe.functions.rounding import for_display, settled
 from swellframe.functions.times import UTC, hour_of_day, month_of
@@ -95,9 +95,7 @@ def mart_best_surf_times(fact: DataFrame, by: Sequence[str] = (), zone: str = UT
         rank_highest(settled("avg_surf_quality"), by).alias("rank_by_quality"),
         settled(combined).alias("combined_score"),
     ).withColumn("recommendation", band("combined_score", advice, "Melhor Descansar"))
-    return _display(ranked, {"avg_wave_height": 2}).sortWithinPartitions(
-        *by, F.desc("combined_score"), "hour_of_day"
-    )
+    return _display(ranked, {"avg_wave_height": 2})
 
 
 def mart_rain_analysis(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -147,6 +145,7 @@ def mart_swell_patterns(
     patterns = (
         with_dimension(fact, dim_swell, "swell_key", *SWELL_LABELS[:4])
         .withColumn("session_classification", first_match(sessions, "Sessão Fraca"))
+        .withColumn("month", month_of("datetime_utc"))
         .groupBy(*by, *SWELL_PATTERN_LABELS)
         .agg(
             F.count("*").alias("total_occurrences"),
@@ -154,7 +153,7 @@ def mart_swell_patterns(
             percent_where("is_good_surf").alias("success_rate_pct"),
             F.count_if("is_good_surf").alias("epic_sessions"),
             F.expr("avg(surf_quality_index) * log10(count(*) + 1) AS preference_score"),
-            listed(month_of("datetime_utc")).alias("best_months"),
+            listed_months("month").alias("best_months"),
         )
         .where(F.col("total_occurrences") >= min_hours)
     )
@@ -202,9 +201,7 @@ def mart_seasonal_insights(fact: DataFrame, by: Sequence[str] = (), zone: str =
         first_match(ratings, "Mês Fraco").alias("month_rating"),
         first_match(strategies, "Seja Seletivo").alias("monthly_strategy"),
     )
-    return _display(ranked, {"avg_wave_height": 2, "biggest_waves": 2}).sortWithinPartitions(
-        *by, "quality_rank", "month"
-    )
+    return _display(ranked, {"avg_wave_height": 2, "biggest_waves": 2})
 
 
 def mart_weather_insights(

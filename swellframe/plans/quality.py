@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from swellframe.functions.cases import first_match
 from swellframe.functions.rounding import settled
 from swellframe.functions.times import DAY, HOUR, date_of, time_block
+from swellframe.operators.counting import DISTINCT, partial_distinct_counts
 from swellframe.operators.frames import stack
 from swellframe.operators.quantiles import exact_quantiles
-from swellframe.operators.series import with_previous
+from swellframe.operators.series import find_gaps
 from swellframe.plans.hourly import SPOT_HOUR
 from swellframe.sources.inputs import reading_time
 from swellframe.sources.warehouse import layer_of
@@ -21,7 +22,8 @@ from swellframe.sources.warehouse import layer_of
 class Expectations:
     """What a table should satisfy: a unique ``key``, and named conditions on each row.
 
-    A row on which a condition cannot be judged, because of a null, passes.
+    The key ends with a time, a date or a whole number that is never null. A row on which a
+    condition cannot be judged, because of a null, passes.
     """
 
     key: tuple[str, ...]
@@ -35,7 +37,7 @@ _BEARING = {"bearing_range": "direction_deg BETWEEN 0 AND 360"}
 EXPECTATIONS = {
     "bronze_rating": Expectations(_READING, {"rating_range": "rating_value BETWEEN 0 AND 5"}),
     "bronze_surf": Expectations(_READING, {"min_not_above_max": "surf_min <= surf_max"}),
-    "bronze_swells": Expectations((*_READING, "slot"), _BEARING),
+    "bronze_swells": Expectations(("spot_id", "slot", "epoch_s"), _BEARING),
     "bronze_wind": Expectations(_READING, _BEARING),
     "bronze_tides": Expectations(_READING),
     "bronze_sunlight": Expectations(("spot_id", "midnight"), {"sun_order": "sunrise < sunset"}),
@@ -64,6 +66,13 @@ EXPECTATIONS = {
     ),
 }
 
+# For each type that a key can end with: what makes it a whole number, and its usual step.
+_AS_STEPS = {
+    "bigint": ("bigint", HOUR),
+    "timestamp": ("unix_micros", HOUR * 1_000_000),
+    "date": ("unix_date", 1),
+}
+
 # The measure that best shows a spike in each hourly series.
 MAIN_MEASURES = {
     "rating": "rating_value",
@@ -93,9 +102,15 @@ def check_table(rows: DataFrame, expected: Expectations, spots: DataFrame | None
         for name, condition in expected.conditions.items()
     ]
     tests = [expected.key_test, *expected.conditions]
-    counts = rows.groupBy(*expected.key).agg(
-        F.expr("count(*) AS rows_checked"), F.expr(f"count(*) - 1 AS {tests[0]}"), *breaches
-    )
+    *leading, last = expected.key
+    whole, step = _AS_STEPS[dict(rows.dtypes)[last]]
+    counts = partial_distinct_counts(
+        rows,
+        [*leading, F.expr(f"{whole}({last}) % {step}")],
+        F.expr(f"{whole}({last}) DIV {step}"),
+        F.expr("count(*) AS rows_checked"),
+        *breaches,
+    ).withColumn(expected.key_test, F.expr(f"rows_checked - {DISTINCT}"))
     if spots is not None and "spot_id" in expected.key:
         counts = (
             counts.groupBy("spot_id")
@@ -166,44 +181,36 @@ def series_coverage(bronze: Mapping[str, DataFrame]) -> DataFrame:
         )
         for series, rows in bronze.items()
     }
-    present = F.count_distinct(time_block("at", HOUR))
-    spanned = time_block(F.max("at"), HOUR) - time_block(F.min("at"), HOUR) + 1
-    figures = [
+    series = ["table_name", "spot_id"]
+    stretches = partial_distinct_counts(
+        _by_table(readings),
+        series,
+        time_block("at", HOUR),
         F.count("*").alias("row_count"),
         F.min("at").alias("first_time"),
         F.max("at").alias("last_time"),
-        present.alias("hours_present"),
-        (spanned - present).alias("hours_missing"),
         F.max("value").alias("max_value"),
-    ]
-    return _by_table(readings).groupBy("table_name", "spot_id").agg(*figures)
+    )
+    spanned = time_block(F.max("last_time"), HOUR) - time_block(F.min("first_time"), HOUR) + 1
+    return stretches.groupBy(*series).agg(
+        F.sum("row_count").alias("row_count"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum(DISTINCT).alias("hours_present"),
+        (spanned - F.sum(DISTINCT)).alias("hours_missing"),
+        F.max("max_value").alias("max_value"),
+    )
 
 
 def series_gaps(bronze: Mapping[str, DataFrame]) -> DataFrame:
     """Every pair of neighbouring readings more than an hour (for sunlight, a day) apart."""
-    seconds = {
-        series: rows.select("spot_id", F.unix_seconds(reading_time(series)).alias("second"))
+    times = {
+        series: rows.select("spot_id", reading_time(series).alias("at"))
         for series, rows in bronze.items()
     }
-    times = (
-        _by_table(seconds)
-        .selectExpr("table_name", "spot_id", "timestamp_seconds(second) AS gap_end")
-        .distinct()
-    )
     step = f"IF(table_name = 'bronze_sunlight', {DAY}, {HOUR})"
-    return (
-        with_previous(times, ["spot_id", "table_name"], "gap_end", "gap_end", name="gap_start")
-        .withColumn("gap_seconds", F.unix_seconds("gap_end") - F.unix_seconds("gap_start"))
-        .where(f"gap_seconds > {step}")
-        .selectExpr(
-            "table_name",
-            "spot_id",
-            "gap_start",
-            "gap_end",
-            "gap_seconds",
-            f"gap_seconds DIV {step} - 1 AS missing_steps",
-        )
-    )
+    gaps = find_gaps(_by_table(times), ["table_name", "spot_id"], "at", step)
+    return gaps.withColumn("missing_steps", F.expr(f"gap_seconds DIV {step} - 1"))
 
 
 def series_outliers(

@@ -130,7 +130,7 @@ def swell_candidates(bronze: DataFrame) -> DataFrame:
 
     For uses that need only the dominant swell, this saves gathering each record's components.
     """
-    tallest_first = "height_m IS NULL AS unmeasured, -height_m AS shortness, slot"
+    tallest_first = "coalesce(-height_m, double('inf')) AS shortness, slot"
     return bronze.selectExpr(
         *_SPOT_AND_TIME,
         *(f"{source} AS swell_1_{suffix}" for suffix, source in _SWELL_MEASURES.items()),
@@ -282,12 +282,13 @@ def readings(
     Duplicates are left in, because picking each hour's first reading removes them in the same
     shuffle. Total swell power needs a shuffle of the largest table, so it comes only on request.
     """
-    return {
-        "rating": rating_readings(bronze["rating"]),
-        "surf": surf_readings(bronze["surf"]),
-        "swells": (swell_readings if swell_power else swell_candidates)(bronze["swells"]),
-        "wind": wind_readings(bronze["wind"], zone),
-        "tides": tide_readings(bronze["tides"]),
-        "weather": weather_readings(bronze["weather"]),
-        "sunlight": sunlight_readings(bronze["sunlight"], zone),
+    readers = {
+        "rating": rating_readings,
+        "surf": surf_readings,
+        "swells": swell_readings if swell_power else swell_candidates,
+        "wind": partial(wind_readings, zone=zone),
+        "tides": tide_readings,
+        "weather": weather_readings,
+        "sunlight": partial(sunlight_readings, zone=zone),
     }
+    return {series: readers[series](rows) for series, rows in bronze.items()}

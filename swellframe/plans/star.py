@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from swellframe.functions import labels, scores, times
 from swellframe.functions.rounding import half_up
 from swellframe.operators.ranking import number_in_blocks
-from swellframe.plans.hourly import FLAGS, SCORES, SPOT_HOUR, first_in_hour, scored_hours
+from swellframe.plans.hourly import (
+    FLAGS,
+    SCORES,
+    SPOT_HOUR,
+    align_hourly,
+    first_in_hour,
+    scored_hours,
+)
 from swellframe.plans.silver import one_per_time
 
 SWELL_LABELS = (
@@ -31,6 +38,18 @@ WEATHER_LABELS = (
     "pressure_category",
     "precipitation_category",
 )
+
+# The hourly measures that those labels are worked out from.
+SWELL_MEASURES = ("primary_swell_height_m", "primary_swell_period_s", "primary_swell_direction_deg")
+WEATHER_MEASURES = (
+    "wind_speed_kph",
+    "wind_direction_deg",
+    "temperature_2m_celsius",
+    "pressure_msl_hpa",
+    "precipitation_1h_mm",
+)
+
+DIMENSION_SERIES = ("surf", "swells", "wind", "weather")
 DIMENSION_KEYS = {"dim_date": "date_key", "dim_swell": "swell_key", "dim_weather": "weather_key"}
 FACT_COLUMNS = (
     "fact_id",
@@ -164,7 +183,7 @@ def weather_hour_classes(wind: DataFrame, weather: DataFrame) -> DataFrame:
     skies = first_in_hour(
         weather, ["temperature_2m_celsius", "precipitation_1h_mm", "pressure_msl_hpa"]
     )
-    paired = winds.join(skies, list(SPOT_HOUR)).where(
+    paired = align_hourly(winds, skies, how="inner").where(
         "wind_speed_kph IS NOT NULL AND temperature_2m_celsius IS NOT NULL"
     )
     score = scores.weather_score(
@@ -215,9 +234,7 @@ def with_swell_key(
 
     Matching on fewer than all five labels repeats an hour for every class that fits.
     """
-    labelled = with_swell_labels(
-        hours, "primary_swell_height_m", "primary_swell_period_s", "primary_swell_direction_deg"
-    )
+    labelled = with_swell_labels(hours, *SWELL_MEASURES)
     keys = F.broadcast(swells.select(*match_on, "swell_key"))
     return labelled.join(keys, list(match_on), "left").drop(*SWELL_LABELS)
 
@@ -248,7 +265,7 @@ def fact_surf_conditions(
     ``FACT_COLUMNS`` come first. The remaining hourly measures follow, so that every mart and
     model can be built from the stored fact without going back to silver.
     """
-    hours = scored_hours(series, wide=True)
+    hours = scored_hours(series)
     surf_hours = series["surf"].select(
         "spot_id", times.hour_start("datetime_utc").alias("datetime_utc")
     )
@@ -272,12 +289,6 @@ def dimensions(series: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame, D
     )
 
 
-def unnumbered_star(series: Mapping[str, DataFrame]) -> Star:
-    """The star schema as one lazy plan, without the shuffle that ``fact_id`` costs."""
-    around = dimensions(series)
-    return Star(with_keys(scored_hours(series), *around), *around)
-
-
 def with_dimension(fact: DataFrame, dimension: DataFrame, key: str, *columns: str) -> DataFrame:
     """Add columns of the swell or weather dimension, dropping the hours that have no such key."""
     return fact.join(F.broadcast(dimension.select(key, *columns)), key)

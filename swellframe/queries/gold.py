@@ -38,7 +38,7 @@ def dim_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven series side by side, one row per spot and surf hour."""
     series = silver.readings(read_bronze(spark, data_dir), swell_power=True)
-    return hourly.hourly_conditions(series, wide=True).drop("has_weather")
+    return hourly.hourly_conditions(series).drop("has_weather")
 
 
 def scored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def fact_surf_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_surf_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spot and hour's class of surf quality and of general conditions."""
-    return conditions.with_surf_classes(hours_of(spark, data_dir)).select(
+    return conditions.with_surf_classes(hours_of(spark, data_dir, conditions.CLASS_SERIES)).select(
         *SPOT_HOUR,
         "wave_height_avg_m",
         "wind_speed_10m_ms",

@@ -1,18 +1,33 @@
 """The analysis marts, the threshold-driven marts, and the digests of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swellframe.config import LOCAL_ZONE
-from swellframe.plans import condition_marts, marts, sessions, summaries
-from swellframe.plans.hourly import SCORED_COLUMNS
-from swellframe.queries.shared import hours_of, reusable_star, star_of
+from swellframe.plans import condition_marts, marts, sessions, star, summaries
+from swellframe.plans.conditions import CLASS_SERIES
+from swellframe.plans.hourly import POTENTIAL_SERIES, QUALITY_MEASURES, QUALITY_SERIES
+from swellframe.queries import gold
+from swellframe.queries.shared import hours_of, stored_hours
+from swellframe.sources.inputs import HOURLY_SERIES
 
 _VERDICTS = ("weather_insight", "recommendation")
 
 
+def _swell_mart(spark: SparkSession, data_dir: str, hours: DataFrame) -> DataFrame:
+    classes = gold.dim_swell(spark, data_dir)
+    return marts.mart_swell_patterns(star.with_swell_key(hours, classes), classes)
+
+
+def _weather_mart(spark: SparkSession, data_dir: str, hours: DataFrame) -> DataFrame:
+    classes = gold.dim_weather(spark, data_dir)
+    return marts.mart_weather_insights(star.with_weather_key(hours, classes), classes)
+
+
 def mart_best_surf_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UTC hours of the day, ranked for surfing over all spots."""
-    return marts.mart_best_surf_times(hours_of(spark, data_dir))
+    ranked = marts.mart_best_surf_times(hours_of(spark, data_dir))
+    return ranked.orderBy(F.desc("combined_score"), "hour_of_day")
 
 
 def best_local_hours_by_spot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,54 +42,52 @@ def mart_rain_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_swell_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of swell give the best sessions, and how often."""
-    gold = star_of(spark, data_dir)
-    return marts.mart_swell_patterns(gold.fact, gold.dim_swell)
+    return _swell_mart(spark, data_dir, hours_of(spark, data_dir))
 
 
 def mart_seasonal_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar months ranked by quality, success and wave size, with a strategy for each."""
-    return marts.mart_seasonal_insights(hours_of(spark, data_dir))
+    return marts.mart_seasonal_insights(hours_of(spark, data_dir)).orderBy("quality_rank", "month")
 
 
 def session_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surfer, board, session and warning that go with each spot and hour."""
-    return sessions.session_profiles(hours_of(spark, data_dir))
+    return sessions.session_profiles(hours_of(spark, data_dir, HOURLY_SERIES))
 
 
 def mart_session_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spot and hour scored for beginners and experts, with a verdict and a priority."""
-    return sessions.mart_session_recommendations(hours_of(spark, data_dir))
-
-
-def _weather_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    gold = star_of(spark, data_dir)
-    return marts.mart_weather_insights(gold.fact, gold.dim_weather)
+    return sessions.mart_session_recommendations(hours_of(spark, data_dir, HOURLY_SERIES))
 
 
 def mart_weather_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of rain, wind, warmth and pressure, ranked by the surf that they bring."""
-    return _weather_mart(spark, data_dir).drop(*_VERDICTS)
+    return _weather_mart(spark, data_dir, hours_of(spark, data_dir)).drop(*_VERDICTS)
 
 
 def weather_combo_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which weather combinations to seek or avoid, and why."""
     figures = ("quality_rank", "avg_surf_quality", "success_rate_pct")
-    return _weather_mart(spark, data_dir).select(*marts.WEATHER_COMBO_LABELS, *figures, *_VERDICTS)
+    combos = _weather_mart(spark, data_dir, hours_of(spark, data_dir, HOURLY_SERIES))
+    return combos.select(*marts.WEATHER_COMBO_LABELS, *figures, *_VERDICTS)
 
 
 def summary_by_time_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-hours mart summed up by period of the day."""
-    return summaries.summary_by_time_period(mart_best_surf_times(spark, data_dir))
+    hours = hours_of(spark, data_dir, QUALITY_SERIES)
+    return summaries.summary_by_time_period(marts.mart_best_surf_times(hours))
 
 
 def summary_by_swell_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The swell patterns summed up by the direction that the swell comes from."""
-    return summaries.summary_by_swell_direction(mart_swell_patterns(spark, data_dir))
+    hours = hours_of(spark, data_dir, QUALITY_SERIES)
+    return summaries.summary_by_swell_direction(_swell_mart(spark, data_dir, hours))
 
 
 def summary_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly mart summed up by season."""
-    return summaries.summary_by_season(mart_seasonal_insights(spark, data_dir))
+    hours = hours_of(spark, data_dir, QUALITY_SERIES)
+    return summaries.summary_by_season(marts.mart_seasonal_insights(hours))
 
 
 def summary_by_surfer_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,58 +97,63 @@ def summary_by_surfer_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_by_weather_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather mart summed up by wind effect and by thermal comfort."""
-    return summaries.summary_by_weather_factor(_weather_mart(spark, data_dir))
+    hours = hours_of(spark, data_dir, HOURLY_SERIES)
+    return summaries.summary_by_weather_factor(_weather_mart(spark, data_dir, hours))
 
 
 def rain_theory_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether rain brings calmer wind, and surf as good as dry weather does."""
-    gold = reusable_star(spark, data_dir, *SCORED_COLUMNS, "weather_key")
+    hours = stored_hours(
+        hours_of(spark, data_dir, HOURLY_SERIES), *QUALITY_MEASURES, *star.WEATHER_MEASURES
+    )
     return summaries.rain_theory_check(
-        marts.mart_rain_analysis(gold.fact),
-        marts.mart_weather_insights(gold.fact, gold.dim_weather),
+        marts.mart_rain_analysis(hours), _weather_mart(spark, data_dir, hours)
     )
 
 
 def mart_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ideal weather classes, the swells to hunt and the premium months."""
-    gold = reusable_star(spark, data_dir, *SCORED_COLUMNS, "swell_key")
+    hours = stored_hours(
+        hours_of(spark, data_dir, QUALITY_SERIES), *QUALITY_MEASURES, *star.SWELL_MEASURES
+    )
     return summaries.mart_highlights(
-        gold.dim_weather,
-        marts.mart_swell_patterns(gold.fact, gold.dim_swell),
-        marts.mart_seasonal_insights(gold.fact),
+        gold.dim_weather(spark, data_dir),
+        _swell_mart(spark, data_dir, hours),
+        marts.mart_seasonal_insights(hours),
     )
 
 
 def good_condition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all hours with good surf, surfable size, good wind and no rain."""
-    return summaries.good_condition_shares(hours_of(spark, data_dir))
+    hours = hours_of(spark, data_dir, ("surf", "rating", "wind", "weather"))
+    return summaries.good_condition_shares(hours)
 
 
 def mart_rain_surf_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the surf is excellent in each configured rain band."""
-    return condition_marts.mart_rain_surf_analysis(hours_of(spark, data_dir))
+    return condition_marts.mart_rain_surf_analysis(hours_of(spark, data_dir, CLASS_SERIES))
 
 
 def mart_surf_quality_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar months ranked by their share of excellent surf."""
-    return condition_marts.mart_surf_quality_trends(hours_of(spark, data_dir))
+    return condition_marts.mart_surf_quality_trends(hours_of(spark, data_dir, CLASS_SERIES))
 
 
 def mart_ideal_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spot and hour marked ideal or not, with its score, date and period of the day."""
-    return condition_marts.mart_ideal_conditions(hours_of(spark, data_dir))
+    return condition_marts.mart_ideal_conditions(hours_of(spark, data_dir, POTENTIAL_SERIES))
 
 
 def mart_wind_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean surf rating in each configured wind band."""
-    return condition_marts.mart_wind_analysis(hours_of(spark, data_dir))
+    return condition_marts.mart_wind_analysis(hours_of(spark, data_dir, (*CLASS_SERIES, "rating")))
 
 
 def mart_seasonal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's share of excellent surf and its mean temperature, waves and wind."""
-    return condition_marts.mart_seasonal_patterns(hours_of(spark, data_dir))
+    return condition_marts.mart_seasonal_patterns(hours_of(spark, data_dir, CLASS_SERIES))
 
 
 def mart_surf_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each hour of perfect, excellent, big or good surf, with totals per type."""
-    return condition_marts.mart_surf_alerts(hours_of(spark, data_dir))
+    return condition_marts.mart_surf_alerts(hours_of(spark, data_dir, POTENTIAL_SERIES))

@@ -6,7 +6,8 @@ from swellframe.models import calibration, features, good_surf
 from swellframe.models import rating_forecast as forecast
 from swellframe.models import swell_regimes as regimes
 from swellframe.plans import silver
-from swellframe.queries.shared import hours_of, star_of
+from swellframe.plans.star import DIMENSION_SERIES
+from swellframe.queries.shared import hours_of, star_around
 from swellframe.sources.inputs import read_input
 from swellframe.sources.scratch import materialize, scratch_folder
 
@@ -17,7 +18,8 @@ def _model_path(spark: SparkSession) -> str:
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wind, pressure, wave and calendar features of each hour, with the good-surf label."""
-    return features.forecast_features(star_of(spark, data_dir))
+    hours = hours_of(spark, data_dir, (*DIMENSION_SERIES, "rating"))
+    return features.forecast_features(star_around(spark, data_dir, hours))
 
 
 def good_surf_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def good_surf_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the first two years to predict the rating a day ahead, and predict the rest."""
-    pairs = materialize(forecast.examples(hours_of(spark, data_dir)), "examples")
+    pairs = materialize(forecast.examples(hours_of(spark, data_dir, forecast.SERIES)), "examples")
     earlier, later = features.split_at(pairs, features.TRAINING_ENDS)
     return forecast.predict(later, forecast.train(earlier, _model_path(spark)))
 

@@ -1,10 +1,11 @@
 """Reports for surfers and surf schools: when and where to go, and how far to trust the sources."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.plans import agreement, daytime, ideal_hours, sessions, silver, spots
+from swellframe.plans.hourly import QUALITY_SERIES
 from swellframe.queries import marts
 from swellframe.queries.shared import hours_of
 from swellframe.sources.inputs import read_input
@@ -22,8 +23,8 @@ def latest_go_surf_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def surf_school_day_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many daylight hours of each spot and day suit a lesson, and which is best."""
     sunlight = silver.stg_sunlight(read_input(spark, data_dir, "bronze_sunlight"))
-    recommendations = marts.mart_session_recommendations(spark, data_dir)
-    return sessions.surf_school_day_plan(recommendations, sunlight)
+    hours = hours_of(spark, data_dir, ("surf", "wind", "weather"))
+    return sessions.surf_school_day_plan(sessions.mart_session_recommendations(hours), sunlight)
 
 
 def top_ideal_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,19 +54,20 @@ def ideal_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surfable_hours_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dawn, morning and afternoon ranked by rating, with a boost for the early hours."""
-    return daytime.surfable_hours_summary(hours_of(spark, data_dir))
+    return daytime.surfable_hours_summary(hours_of(spark, data_dir, daytime.SERIES))
 
 
 def surfable_hours_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated daytime hour with its period and boosted score."""
-    return daytime.surfable_hours_detail(hours_of(spark, data_dir))
+    return daytime.surfable_hours_detail(hours_of(spark, data_dir, daytime.SERIES))
 
 
 def upcoming_surfable_hours(
     spark: SparkSession, data_dir: str, now: datetime = LAST_WINDOW_OPENS
 ) -> DataFrame:
     """Each spot's next twenty daytime hours within 48 hours of ``now``."""
-    return daytime.upcoming_surfable_hours(hours_of(spark, data_dir), now)
+    ahead = (now, now + daytime.HORIZON + timedelta(hours=1))
+    return daytime.upcoming_surfable_hours(hours_of(spark, data_dir, daytime.SERIES, ahead), now)
 
 
 def weekly_outlook(
@@ -76,7 +78,10 @@ def weekly_outlook(
     weekend_only: bool = False,
 ) -> DataFrame:
     """The coming week's surfable hours, marking those that are excellent or on a weekend."""
-    detail = daytime.surfable_hours_detail(hours_of(spark, data_dir))
+    # A day to spare on either side covers the local dates in any time zone.
+    midnight = datetime.combine(today, time(), UTC)
+    week = (midnight - timedelta(days=1), midnight + timedelta(days=daytime.OUTLOOK_DAYS + 2))
+    detail = daytime.surfable_hours_detail(hours_of(spark, data_dir, ("surf", "rating"), week))
     return daytime.weekly_outlook(
         detail, today, excellent_only=excellent_only, weekend_only=weekend_only
     )
@@ -90,7 +95,8 @@ def spot_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def where_to_surf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best spots of each region on each day."""
-    return spots.where_to_surf(hours_of(spark, data_dir), read_input(spark, data_dir, "spots"))
+    hours = hours_of(spark, data_dir, QUALITY_SERIES)
+    return spots.where_to_surf(hours, read_input(spark, data_dir, "spots"))
 
 
 def source_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

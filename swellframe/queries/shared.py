@@ -1,38 +1,35 @@
-"""The starting points that many queries share. The optimizer prunes what a query leaves unused."""
+"""The starting points that many queries share."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.plans import hourly, silver, star
-from swellframe.sources.inputs import read_bronze
+from swellframe.sources.inputs import ALL_SERIES, Span, read_bronze
 from swellframe.sources.scratch import materialize
 
 
-def series_of(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The typed readings of all seven series in a data folder."""
-    return silver.readings(read_bronze(spark, data_dir))
-
-
-def hours_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored hours of a data folder, with all hourly measures."""
-    return hourly.scored_hours(series_of(spark, data_dir))
+def hours_of(
+    spark: SparkSession,
+    data_dir: str,
+    series: Sequence[str] = ALL_SERIES,
+    during: Span | None = None,
+) -> DataFrame:
+    """The scored hours of a data folder, from only the series and the time that a query needs."""
+    return hourly.scored_hours(silver.readings(read_bronze(spark, data_dir, series, during)))
 
 
-def star_of(spark: SparkSession, data_dir: str) -> star.Star:
-    """The star schema of a data folder, as one lazy plan."""
-    return star.unnumbered_star(series_of(spark, data_dir))
+def stored_hours(hours: DataFrame, *measures: str) -> DataFrame:
+    """Scored hours for several marts to share, so that bronze is aligned only once.
 
+    The given measures are stored in the shared scratch space, and scored again as they are read.
+    """
+    kept = hours.select(*hourly.SPOT_HOUR, *dict.fromkeys(measures))
+    return hourly.with_scores(materialize(kept, "hours"))
 
-def reusable_star(spark: SparkSession, data_dir: str, *fact_columns: str) -> star.Star:
-    """A star schema for several marts to share, so that bronze is aligned only once.
 
-    The given columns of the fact are stored in the shared scratch space, and so are the swell and
-    weather dimensions if their keys are among them.
-    """
-    series = series_of(spark, data_dir)
-    dates, swells, weathers = star.dimensions(series)
-    if "swell_key" in fact_columns:
-        swells = materialize(swells, "dim-swell")
-    if "weather_key" in fact_columns:
-        weathers = materialize(weathers, "dim-weather")
-    fact = star.with_keys(hourly.scored_hours(series), dates, swells, weathers)
-    return star.Star(materialize(fact.select(*fact_columns), "fact"), dates, swells, weathers)
+def star_around(spark: SparkSession, data_dir: str, hours: DataFrame) -> star.Star:
+    """Scored hours keyed to a data folder's dimensions, without the shuffle for ``fact_id``."""
+    bronze = read_bronze(spark, data_dir, star.DIMENSION_SERIES)
+    dimensions = star.dimensions(silver.readings(bronze))
+    return star.Star(star.with_keys(hours, *dimensions), *dimensions)

@@ -3,7 +3,9 @@
 A data folder holds one Parquet file or folder per table, named ``<table>.parquet``.
 """
 
+import math
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +52,8 @@ SCHEMAS = {
 HOURLY_SERIES = ("rating", "surf", "swells", "wind", "tides", "weather")
 ALL_SERIES = (*HOURLY_SERIES, "sunlight")
 
+Span = tuple[datetime, datetime]
+
 
 def input_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder."""
@@ -62,14 +66,32 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_bronze(
-    spark: SparkSession, data_dir: str, series: Iterable[str] = ALL_SERIES
+    spark: SparkSession,
+    data_dir: str,
+    series: Iterable[str] = ALL_SERIES,
+    during: Span | None = None,
 ) -> dict[str, DataFrame]:
-    """Scan the bronze tables of a data folder, keyed by the name of the series."""
-    return {name: read_input(spark, data_dir, f"bronze_{name}") for name in series}
+    """Scan the bronze tables of a data folder, keyed by the name of the series.
+
+    ``during`` keeps the readings from one instant to another. It is compared with the stored time
+    column itself, which lets Parquet skip the row groups of other times.
+    """
+    tables = {name: read_input(spark, data_dir, f"bronze_{name}") for name in series}
+    if during is None:
+        return tables
+    epochs = [math.floor(instant.timestamp()) for instant in during]
+    return {
+        name: rows.where(rows[time_column(name)].between(*(during if name == "weather" else epochs)))
+        for name, rows in tables.items()
+    }
+
+
+def time_column(series: str) -> str:
+    """The bronze column with a reading's time: an instant for weather, else epoch seconds."""
+    return {"weather": "validdate", "sunlight": "midnight"}.get(series, "epoch_s")
 
 
 def reading_time(series: str) -> Column:
     """The instant that a bronze row of a series is about."""
-    if series == "weather":
-        return F.col("validdate")
-    return F.timestamp_seconds("midnight" if series == "sunlight" else "epoch_s")
+    stored = F.col(time_column(series))
+    return stored if series == "weather" else F.timestamp_seconds(stored)

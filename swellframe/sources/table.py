@@ -25,7 +25,7 @@ from swellframe.functions.times import date_of
 from swellframe.operators.frames import cached, no_rows, without_keys
 from swellframe.sources.files import TEXT_OPTIONS, Folder
 
-Grain = Literal["year", "month", "day"]
+Grain = Literal["whole", "year", "month", "day"]
 
 _PERIOD = "period"
 _DIGITS_DROPPED = {"year": 4, "month": 2, "day": 0}
@@ -50,6 +50,7 @@ class Version:
 class Table:
     """A table at ``path``, partitioned by the UTC ``grain`` of ``time_column`` if there is one.
 
+    The grain 'whole' makes no partitions, for a table that is always read and rewritten whole.
     A stored table keeps the grain that it was written with until it is replaced as a whole.
     """
 
@@ -99,15 +100,16 @@ class Table:
     def periods(self) -> set[int]:
         """The periods that hold rows."""
         version = self.version()
-        return {_period_of(folder) for folder in version.folders} if version else set()
+        folders = version.folders if version else []
+        return {_period_of(folder) for folder in folders if f"/{_PERIOD}=" in folder}
 
     def periods_of(self, rows: DataFrame) -> set[int] | None:
         """The periods that rows fall into; None, meaning all, if the table has no periods."""
-        if self.time_column is None:
-            return None
         version = self.version()
-        period = self._period(version.grain if version else self.grain)
-        return set(rows.agg(F.collect_set(period)).first()[0])
+        grain = version.grain if version else self.grain
+        if self.time_column is None or grain == "whole":
+            return None
+        return {period for (period,) in rows.select(self._period(grain)).distinct().collect()}
 
     def replace(
         self, rows: DataFrame, tag: str | None = None, periods: Collection[int] | None = None
@@ -182,7 +184,7 @@ class Table:
     def _write(self, rows: DataFrame, grain: Grain) -> list[str]:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
-        if self.time_column is None:
+        if self.time_column is None or grain == "whole":
             rows.write.save(path, self.file_format, **self._options)
             return [folder]
         rows = rows.withColumn(_PERIOD, self._period(grain))

@@ -62,10 +62,10 @@ class Warehouse:
     grain: Grain = "month"
 
     @classmethod
-    def temporary(cls, spark: SparkSession, grain: Grain = "year") -> Self:
+    def temporary(cls, spark: SparkSession, grain: Grain = "whole") -> Self:
         """An empty warehouse in the shared scratch space, gone when the application ends.
 
-        Tables that are written once and read whole gain nothing from fine partitions.
+        Tables that are written once and read whole gain nothing from partitions.
         """
         return cls(spark, scratch_folder(spark, "warehouse"), grain)
 
