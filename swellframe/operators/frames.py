@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,19 +41,24 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``known``; null equals null.
+    """The rows whose key does not occur in ``known``, whose copies collapse before the shuffle."""
+    unknown = rows.join(known.select(*keys).distinct(), list(keys), "left_anti")
+    return unknown.select(*rows.columns)
 
-    ``rows`` are read twice, so cache them, and should have few rows per key. ``known`` is first
-    cut down to their keys: if Spark finds those small enough to broadcast, as it will for a
-    routine increment, the large side is never shuffled.
+
+def narrowed_to(
+    large: DataFrame, small: DataFrame, area: Sequence[Column | str], max_areas: int = 1_000_000
+) -> DataFrame:
+    """``large`` without rows that cannot match ``small``, because no row there shares their area.
+
+    This keeps most of a stored table out of the shuffle that compares it with an increment. The
+    increment's areas are counted and then broadcast as 8-byte hashes. If there are more than
+    ``max_areas``, ``large`` is returned whole. ``small`` is read twice, so cache it.
     """
-    same_key = F.expr(" AND ".join(f"{key} <=> _known_{key}" for key in keys))
-    taken = (
-        known.selectExpr(*(f"{key} AS _known_{key}" for key in keys))
-        .join(rows.select(*keys), same_key, "left_semi")
-        .distinct()
-    )
-    return rows.join(taken, same_key, "left_anti")
+    areas = small.select(F.xxhash64(*area).alias("_area")).distinct()
+    if areas.count() > max_areas:
+        return large
+    return large.join(F.broadcast(areas), F.xxhash64(*area) == F.col("_area"), "left_semi")
 
 
 @contextmanager

@@ -217,19 +217,35 @@ def series_outliers(
     readings: DataFrame, measures: Sequence[str] = OUTLIER_MEASURES, reach: float = 1.5
 ) -> DataFrame:
     """The values more than ``reach`` interquartile ranges outside their own spot's quartiles."""
-    values = readings.unpivot(list(SPOT_HOUR), list(measures), "measure", "measure_value")
-    series = ["spot_id", "measure"]
-    quartiles = exact_quantiles(values, series, "measure_value", {"first": 0.25, "third": 0.75})
+    values = readings.select(*SPOT_HOUR, F.array(*measures).alias("values")).dropna(subset="spot_id")
+    series = ["spot_id", "place"]
+    long_form = F.posexplode_outer("values").alias("place", "measure_value")
+    quartiles = exact_quantiles(
+        values.select("spot_id", long_form), series, "measure_value", {"first": 0.25, "third": 0.75}
+    )
     margin = reach * (F.col("third") - F.col("first"))
-    fences = quartiles.select(
-        *series,
+    fence = F.struct(
         settled(F.col("first") - margin).alias("lower_fence"),
         settled(F.col("third") + margin).alias("upper_fence"),
     )
+    # One row of fences per spot, so that the readings are joined before they are multiplied.
+    fences = quartiles.groupBy("spot_id").agg(
+        F.array(
+            *(F.max(F.when(F.col("place") == place, fence)) for place in range(len(measures)))
+        ).alias("fences")
+    )
     sides = {"measure_value < lower_fence": "low", "measure_value > upper_fence": "high"}
     return (
-        values.join(fences, series)
-        .select(*values.columns, "lower_fence", "upper_fence", first_match(sides).alias("side"))
+        values.join(fences, "spot_id")
+        .select("*", long_form)
+        .select(
+            *SPOT_HOUR,
+            F.lit(list(measures))[F.col("place")].alias("measure"),
+            "measure_value",
+            F.expr("fences[place].lower_fence AS lower_fence"),
+            F.expr("fences[place].upper_fence AS upper_fence"),
+        )
+        .withColumn("side", first_match(sides))
         .where("side IS NOT NULL")
     )
 

@@ -145,36 +145,31 @@ def dominant_swells(bronze: DataFrame) -> DataFrame:
 
 def swell_readings(bronze: DataFrame, ranks: int = RANKED_SWELLS) -> DataFrame:
     """One row per delivered record, with its tallest components side by side. Batch only."""
-    return _spread(_swell_records(bronze, ranks), ranks)
-
-
-def stg_swells(bronze: DataFrame, ranks: int = RANKED_SWELLS) -> DataFrame:
-    """Per spot and time, the tallest swells side by side and the power that they add up to."""
-    return _spread(_first_delivered(_swell_records(bronze, ranks)), ranks).drop(PRECEDENCE)
-
-
-def _swell_records(bronze: DataFrame, ranks: int) -> DataFrame:
     # The set holds the few components of one record, and copies vanish in it before the shuffle.
     # Sorted downwards, it starts with the tallest; ties go to the lower slot and nulls come last.
     component = "struct(height_m, -slot, period_s, direction_deg, swell_power, impact)"
-    return bronze.groupBy("record_id", "spot_id", "epoch_s").agg(
-        F.expr(f"slice(sort_array(collect_set({component}), false), 1, {ranks}) AS ranked")
+    records = bronze.groupBy("record_id", "spot_id", "epoch_s").agg(
+        F.expr(f"sort_array(collect_set({component}), false) AS ranked")
     )
-
-
-def _spread(records: DataFrame, ranks: int) -> DataFrame:
-    places = range(1, ranks + 1)
-    wide = records.selectExpr(
+    power = " + ".join(f"coalesce(get(ranked, {place}).swell_power, 0)" for place in range(ranks))
+    return records.selectExpr(
         *_SPOT_AND_TIME,
         *(
-            f"get(ranked, {place - 1}).{source} AS swell_{place}_{suffix}"
-            for place in places
+            f"get(ranked, {place}).{source} AS swell_{place + 1}_{suffix}"
+            for place in range(ranks)
             for suffix, source in _SWELL_MEASURES.items()
         ),
+        f"{power} AS total_swell_power",
         _BY_DELIVERY,
     )
-    power = " + ".join(f"coalesce(swell_{place}_power, 0)" for place in places)
-    return wide.withColumns({**_primary_swell_labels(), "total_swell_power": F.expr(power)})
+
+
+def stg_swells(bronze: DataFrame, ranks: int = RANKED_SWELLS) -> DataFrame:
+    """Per spot and time, the tallest swells side by side and the power that they add up to."""
+    swells = one_per_time(swell_readings(bronze, ranks))
+    *measures, power = swells.columns
+    classes = [label.alias(name) for name, label in _primary_swell_labels().items()]
+    return swells.select(*measures, *classes, power)
 
 
 def _primary_swell_labels() -> dict[str, Column]:

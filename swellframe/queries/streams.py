@@ -14,8 +14,8 @@ from swellframe.streaming.trackers import BigSwellSpells, LatestConditions, Wind
 def _replayed(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
     fixed = {table: read_input(spark, data_dir, table) for table in kind.fixed_inputs}
     streams = [replay(spark, data_dir, table, columns) for table, columns in kind.inputs.items()]
-    # Each batch of a replay spans years, so daily partitions would only multiply the files.
-    job = kind(spark, scratch_folder(spark, "stream"), grain="year", fixed=fixed)
+    # Each batch of a replay spans years, so partitions would only multiply the files.
+    job = kind(spark, scratch_folder(spark, "stream"), grain="whole", fixed=fixed)
     return job.catch_up(*streams)
 
 

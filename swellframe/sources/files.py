@@ -5,12 +5,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# With these options, values survive a trip through CSV or JSON in any session time zone.
-TEXT_OPTIONS = {
-    "header": "true",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+# With these options, values survive a trip through CSV or JSON in any session time zone. Other
+# formats ignore them. Reading names no time pattern, because Spark's built-in parser is faster.
+READ_OPTIONS = {"header": "true", "timeZone": "UTC"}
+WRITE_OPTIONS = {
+    **READ_OPTIONS,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -20,12 +21,12 @@ def read_delimited(
     spark: SparkSession, path: str, schema: StructType | str, separator: str = ","
 ) -> DataFrame:
     """Scan CSV files that have a header. Columns are matched to the schema by position."""
-    return spark.read.options(**TEXT_OPTIONS).csv(path, schema=schema, sep=separator)
+    return spark.read.options(**READ_OPTIONS).csv(path, schema=schema, sep=separator)
 
 
 def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Write CSV files with a header into a folder that does not exist yet."""
-    rows.write.options(**TEXT_OPTIONS).csv(path, sep=separator)
+    rows.write.options(**WRITE_OPTIONS).csv(path, sep=separator)
 
 
 class Folder:

@@ -14,6 +14,7 @@ tells a retention job what it may clear. A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass
 from typing import Literal
 
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from swellframe.functions.times import date_of
 from swellframe.operators.frames import cached, no_rows, without_keys
-from swellframe.sources.files import TEXT_OPTIONS, Folder
+from swellframe.sources.files import READ_OPTIONS, WRITE_OPTIONS, Folder
 
 Grain = Literal["whole", "year", "month", "day"]
 
@@ -95,22 +96,22 @@ class Table:
         ]
         if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.load(paths, self.file_format, schema, **self._options)
-
-    def periods(self) -> set[int]:
-        """The periods that hold rows."""
-        version = self.version()
-        folders = version.folders if version else []
-        return {_period_of(folder) for folder in folders if f"/{_PERIOD}=" in folder}
+        return self.spark.read.load(paths, self.file_format, schema, **READ_OPTIONS)
 
     def periods_of(self, rows: DataFrame) -> set[int] | None:
         """The periods that rows fall into; None, meaning all, if the table has no periods."""
-        version = self.version()
-        grain = version.grain if version else self.grain
-        if self.time_column is None or grain == "whole":
+        grain = self._stored_grain()
+        if grain == "whole":
             return None
         return {period for (period,) in rows.select(self._period(grain)).distinct().collect()}
 
+    def periods_since(self, rows: DataFrame) -> set[int] | None:
+        """The stored periods from that of the earliest row on; None, meaning all, as above."""
+        reached, version = self.periods_of(rows), self.version()
+        if not reached or version is None:
+            return reached
+        return {period for period in map(_period_of, version.folders) if period >= min(reached)}
+
     def replace(
         self, rows: DataFrame, tag: str | None = None, periods: Collection[int] | None = None
     ) -> None:
@@ -131,10 +132,7 @@ class Table:
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str], tag: str | None = None) -> None:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing."""
-        if not self.exists():
-            self.append(rows, tag)
-            return
-        with cached(rows):
+        with self._reading_twice(rows):
             self.append(self.missing(rows, keys), tag)
 
     def upsert(
@@ -144,7 +142,7 @@ class Table:
         tag: str | None = None,
     ) -> set[int] | None:
         """Rewrite the periods that ``changes`` touch as ``merge(stored, changes)``; return them."""
-        with cached(changes):
+        with self._reading_twice(changes):
             periods = self.periods_of(changes)
             self.replace(merge(self.read(periods, like=changes), changes), tag, periods)
         return periods
@@ -162,9 +160,15 @@ class Table:
         written = Folder(self.spark, f"{self.path}/data")
         return [f"{written.path}/{name}" for name in written.names() if name not in used]
 
-    @property
-    def _options(self) -> dict[str, str]:
-        return TEXT_OPTIONS if self.file_format in ("csv", "json") else {}
+    def _stored_grain(self) -> Grain:
+        if self.time_column is None:
+            return "whole"
+        version = self.version()
+        return version.grain if version else self.grain
+
+    def _reading_twice(self, rows: DataFrame) -> AbstractContextManager:
+        """Cache rows if their periods have to be looked up before they are written."""
+        return nullcontext() if self._stored_grain() == "whole" else cached(rows)
 
     def _period(self, grain: Grain) -> Column:
         day = date_of(self.time_column)
@@ -185,14 +189,14 @@ class Table:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
         if self.time_column is None or grain == "whole":
-            rows.write.save(path, self.file_format, **self._options)
+            rows.write.save(path, self.file_format, **WRITE_OPTIONS)
             return [folder]
         rows = rows.withColumn(_PERIOD, self._period(grain))
         if grain != "year":
             # Left alone, every task would write a small file into each of many periods.
             # Rebalancing gives a period few files of even size, and splits one that is large.
             rows = rows.hint("rebalance", _PERIOD)
-        rows.write.save(path, self.file_format, partitionBy=_PERIOD, **self._options)
+        rows.write.save(path, self.file_format, partitionBy=_PERIOD, **WRITE_OPTIONS)
         written = Folder(self.spark, path).names()
         return [f"{folder}/{name}" for name in written if name.startswith(f"{_PERIOD}=")]
 

@@ -1,12 +1,11 @@
 """Alerts that are raised once and never withdrawn: hazards, and hours of ideal conditions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swellframe.functions.times import date_of, hour_start
+from swellframe.functions.times import DAY, HOUR, date_of, hour_of_day, time_block
 from swellframe.operators.frames import union_all
 from swellframe.plans import conditions
-from swellframe.plans.hourly import SPOT_HOUR
 from swellframe.streaming.job import StreamJob
 
 
@@ -46,7 +45,11 @@ class HazardAlerts(StreamJob):
 
 
 class IdealAlerts(StreamJob):
-    """An alert for each spot and hour, as soon as both streams have shown ideal conditions."""
+    """An alert for each spot and hour, as soon as both streams have shown ideal conditions.
+
+    The job remembers two masks per spot and UTC day, with a bit for each hour in which the waves
+    and the weather have qualified.
+    """
 
     inputs = {
         "bronze_surf": ("spot_id", "epoch_s", "surf_min", "surf_max"),
@@ -58,28 +61,51 @@ class IdealAlerts(StreamJob):
         good_waves = (
             surf.withColumn("wave_height_avg_m", F.expr("(surf_min + surf_max) / 2"))
             .where(conditions.ideal_waves(limits))
-            .selectExpr("spot_id", "timestamp_seconds(epoch_s) AS datetime_utc", "true AS waves")
+            .select("spot_id", *_day_and_bit(F.timestamp_seconds("epoch_s"), "waves"))
         )
         good_weather = (
             weather.withColumnRenamed("precip_1h_mm", "precipitation_1h_mm")
             .where(conditions.ideal_weather(limits))
-            .selectExpr("spot_id", "validdate AS datetime_utc", "true AS weather")
+            .select("spot_id", *_day_and_bit(F.col("validdate"), "weather"))
         )
-        signals = union_all([good_waves, good_weather])
-        return signals.withColumn("datetime_utc", hour_start("datetime_utc"))
+        return union_all([good_waves, good_weather])
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        signals = self.table("signals", "datetime_utc")
-        touched = signals.upsert(batch, _either_side, tag)
-        local_date = date_of("datetime_utc", self.settings.time_zone)
-        ideal = signals.read(touched).where("waves AND weather")
-        alerts = ideal.select(*SPOT_HOUR, local_date.alias("date_local"))
-        self.output.append_missing(alerts, SPOT_HOUR, tag)
+        signals = self.table("signals", "day_start")
+        # The alerts go first: once the signals are stored, a retry would take them for announced.
+        if not self.output.has_tag(tag):
+            stored = signals.read(signals.periods_of(batch), like=batch)
+            local_date = date_of("datetime_utc", self.settings.time_zone)
+            self.output.append(_newly_ideal(stored, batch).withColumn("date_local", local_date), tag)
+        signals.upsert(batch, _either_side, tag)
+
+
+def _day_and_bit(instant: Column, side: str) -> list[Column]:
+    return [
+        F.timestamp_seconds(time_block(instant, DAY) * DAY).alias("day_start"),
+        F.pow(2, hour_of_day(instant)).cast("int").alias(side),
+    ]
 
 
 def _either_side(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return (
         stored.unionByName(arrived)
-        .groupBy(*SPOT_HOUR)
-        .agg(F.bool_or("waves").alias("waves"), F.bool_or("weather").alias("weather"))
+        .groupBy("spot_id", "day_start")
+        .agg(F.bit_or("waves").alias("waves"), F.bit_or("weather").alias("weather"))
+    )
+
+
+def _newly_ideal(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The hours that both sides show as ideal now, and did not before."""
+    fresh = "bit_or(waves) & bit_or(weather) & ~coalesce(bit_or(announced), 0) AS fresh"
+    return (
+        union_all([stored.withColumn("announced", F.expr("waves & weather")), arrived])
+        .groupBy("spot_id", "day_start")
+        .agg(F.expr(fresh))
+        .where("fresh <> 0")
+        .selectExpr("*", "explode(sequence(0, 23)) AS hour")
+        .where("getbit(fresh, hour) = 1")
+        .selectExpr(
+            "spot_id", f"timestamp_seconds(unix_seconds(day_start) + hour * {HOUR}) AS datetime_utc"
+        )
     )

@@ -26,8 +26,7 @@ class WindWindows(StreamJob):
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         counted = self.table("counted", "datetime_utc")
-        records = batch.distinct()
-        with cached(records), cached(counted.missing(records, ["record_id"])) as fresh:
+        with cached(counted.missing(batch.dropDuplicates(["record_id"]), ["record_id"])) as fresh:
             # The totals go first: once a record is marked as counted, a retry would leave it out.
             if not self.output.has_tag(tag):
                 self.output.upsert(_as_windows(fresh), _add_up_windows, tag)
@@ -124,10 +123,9 @@ class BigSwellSpells(StreamJob):
 
     def _extend(self, times: DataFrame, fresh: DataFrame, tag: str) -> None:
         # A spell that ended three hours before the batch's earliest reading cannot change.
-        reached = self.output.periods_of(
+        still_open = self.output.periods_since(
             times.select(plus_seconds("end_utc", -SPELL_BREAK_SECONDS).alias("end_utc"))
         )
-        still_open = {each for each in self.output.periods() if reached and each >= min(reached)}
         spells = merge_spans(
             union_all([self.output.read(still_open, like=times), times, fresh]),
             keys=["spot_id"],
