@@ -1,7 +1,6 @@
 """All seven series side by side, one row per spot and UTC hour, and the scores of each hour."""
 
 from collections.abc import Mapping, Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +67,14 @@ POTENTIAL_MEASURES = (
     "daylight_duration_hours",
 )
 
+_INPUTS = {
+    "surf_quality_index": QUALITY_MEASURES,
+    "session_potential_score": POTENTIAL_MEASURES,
+    "is_good_surf": ("rating_score",),
+    "is_surfable_size": ("wave_height_avg_m",),
+    "is_good_wind": ("wind_speed_kph",),
+    "is_no_rain": ("precipitation_1h_mm",),
+}
 _SPOT_DAY = ("spot_id", "date_local")
 _DAYLIGHT = "daylight_duration_hours"
 _PRIMARY_SWELL_NAMES = {
@@ -153,19 +160,14 @@ def score_columns() -> dict[str, Column]:
 
 
 def with_scores(hours: DataFrame) -> DataFrame:
-    """Add the scores and flags to hourly conditions.
+    """Add each score and flag whose measures the hourly conditions have.
 
-    A measure that the hours lack gets a placeholder. The optimizer removes it if the result does
-    not depend on it, and otherwise it fails the query rather than pass for a missing reading.
+    So a series that was left out never passes for missing readings: what needs it is absent too.
     """
-    measures = [_PRIMARY_SWELL_NAMES.get(each, each) for each in chain(*HOURLY_MEASURES.values())]
-    placeholders = [
-        f"double(raise_error('{measure} was left out of the hourly conditions')) AS {measure}"
-        for measure in (*measures, _DAYLIGHT)
-        if measure not in hours.columns
-    ]
-    complete = hours.selectExpr("*", *placeholders) if placeholders else hours
-    return complete.withColumns(score_columns())
+    measures = set(hours.columns)
+    return hours.withColumns(
+        {name: score for name, score in score_columns().items() if {*_INPUTS[name]} <= measures}
+    )
 
 
 def scored_hours(series: Mapping[str, DataFrame]) -> DataFrame:

@@ -251,33 +251,40 @@ def with_weather_key(
 
 
 def with_keys(
-    hours: DataFrame, dates: DataFrame, swells: DataFrame, weathers: DataFrame
+    hours: DataFrame, dates: DataFrame, swells: DataFrame, weathers: DataFrame, matched: int = 5
 ) -> DataFrame:
-    """Add all three dimension keys. No hour is added or lost."""
-    return with_weather_key(with_swell_key(with_date_key(hours, dates), swells), weathers)
+    """Add all three dimension keys. With all five labels ``matched``, no hour is added or lost."""
+    keyed = with_swell_key(with_date_key(hours, dates), swells, SWELL_LABELS[:matched])
+    return with_weather_key(keyed, weathers, WEATHER_LABELS[:matched])
 
 
 def fact_surf_conditions(
-    series: Mapping[str, DataFrame], dates: DataFrame, swells: DataFrame, weathers: DataFrame
+    series: Mapping[str, DataFrame],
+    dates: DataFrame,
+    swells: DataFrame,
+    weathers: DataFrame,
+    fan_out: bool = False,
 ) -> DataFrame:
     """The scored hours with their keys and a gapless ``fact_id`` in order of time, then spot.
 
     ``FACT_COLUMNS`` come first. The remaining hourly measures follow, so that every mart and
     model can be built from the stored fact without going back to silver.
+
+    ``fan_out`` matches swell and weather on their first three labels only, and so repeats an hour
+    for every class that fits. That weighs hours unevenly, and is only for comparison with a fact
+    that was built that way.
     """
     hours = scored_hours(series)
-    surf_hours = series["surf"].select(
-        "spot_id", times.hour_start("datetime_utc").alias("datetime_utc")
-    )
-    numbered = number_in_blocks(
-        hours,
-        "fact_id",
-        block=times.date_of("datetime_utc"),
-        order=["datetime_utc", "spot_id"],
-        counted=surf_hours.distinct(),
-    )
-    others = [column for column in hours.columns if column not in FACT_COLUMNS]
-    return with_keys(numbered, dates, swells, weathers).select(*FACT_COLUMNS, *others)
+    day, order = times.date_of("datetime_utc"), ["datetime_utc", "spot_id"]
+    if fan_out:
+        keyed = with_keys(hours, dates, swells, weathers, matched=3)
+        fact = number_in_blocks(keyed, "fact_id", day, [*order, "swell_key", "weather_key"])
+    else:
+        # The surf series alone tells how many hours each day has.
+        surf_hours = first_in_hour(series["surf"], measures=[])
+        numbered = number_in_blocks(hours, "fact_id", day, order, counted=surf_hours)
+        fact = with_keys(numbered, dates, swells, weathers)
+    return fact.select(*FACT_COLUMNS, *(each for each in hours.columns if each not in FACT_COLUMNS))
 
 
 def dimensions(series: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:

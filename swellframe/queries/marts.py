@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from swellframe.config import LOCAL_ZONE
 from swellframe.plans import condition_marts, marts, sessions, star, summaries
 from swellframe.plans.conditions import CLASS_SERIES
-from swellframe.plans.hourly import POTENTIAL_SERIES, QUALITY_MEASURES, QUALITY_SERIES
+from swellframe.plans.hourly import (
+    POTENTIAL_MEASURES,
+    POTENTIAL_SERIES,
+    QUALITY_MEASURES,
+    QUALITY_SERIES,
+)
 from swellframe.queries import gold
 from swellframe.queries.shared import hours_of, stored_hours
 from swellframe.sources.inputs import HOURLY_SERIES
@@ -14,6 +19,12 @@ from swellframe.sources.inputs import HOURLY_SERIES
 _VERDICTS = ("weather_insight", "recommendation")
 
 
+def _without_weather(hours: DataFrame) -> DataFrame:
+    """Null weather figures, which spare reading three series for a digest that ignores them."""
+    ignored = ("session_potential_score", "wind_speed_kph", "temperature_2m_celsius")
+    return hours.selectExpr("*", *(f"double(NULL) AS {name}" for name in ignored))
+
+
 def _swell_mart(spark: SparkSession, data_dir: str, hours: DataFrame) -> DataFrame:
     classes = gold.dim_swell(spark, data_dir)
     return marts.mart_swell_patterns(star.with_swell_key(hours, classes), classes)
@@ -68,25 +79,25 @@ def mart_weather_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_combo_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which weather combinations to seek or avoid, and why."""
     figures = ("quality_rank", "avg_surf_quality", "success_rate_pct")
-    combos = _weather_mart(spark, data_dir, hours_of(spark, data_dir, HOURLY_SERIES))
+    combos = _weather_mart(spark, data_dir, hours_of(spark, data_dir))
     return combos.select(*marts.WEATHER_COMBO_LABELS, *figures, *_VERDICTS)
 
 
 def summary_by_time_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-hours mart summed up by period of the day."""
-    hours = hours_of(spark, data_dir, QUALITY_SERIES)
+    hours = _without_weather(hours_of(spark, data_dir, QUALITY_SERIES))
     return summaries.summary_by_time_period(marts.mart_best_surf_times(hours))
 
 
 def summary_by_swell_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The swell patterns summed up by the direction that the swell comes from."""
-    hours = hours_of(spark, data_dir, QUALITY_SERIES)
+    hours = _without_weather(hours_of(spark, data_dir, QUALITY_SERIES))
     return summaries.summary_by_swell_direction(_swell_mart(spark, data_dir, hours))
 
 
 def summary_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly mart summed up by season."""
-    hours = hours_of(spark, data_dir, QUALITY_SERIES)
+    hours = _without_weather(hours_of(spark, data_dir, QUALITY_SERIES))
     return summaries.summary_by_season(marts.mart_seasonal_insights(hours))
 
 
@@ -97,15 +108,13 @@ def summary_by_surfer_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_by_weather_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather mart summed up by wind effect and by thermal comfort."""
-    hours = hours_of(spark, data_dir, HOURLY_SERIES)
-    return summaries.summary_by_weather_factor(_weather_mart(spark, data_dir, hours))
+    return summaries.summary_by_weather_factor(mart_weather_insights(spark, data_dir))
 
 
 def rain_theory_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether rain brings calmer wind, and surf as good as dry weather does."""
-    hours = stored_hours(
-        hours_of(spark, data_dir, HOURLY_SERIES), *QUALITY_MEASURES, *star.WEATHER_MEASURES
-    )
+    measures = (*QUALITY_MEASURES, *POTENTIAL_MEASURES, *star.WEATHER_MEASURES)
+    hours = stored_hours(hours_of(spark, data_dir), *measures)
     return summaries.rain_theory_check(
         marts.mart_rain_analysis(hours), _weather_mart(spark, data_dir, hours)
     )
@@ -113,9 +122,8 @@ def rain_theory_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ideal weather classes, the swells to hunt and the premium months."""
-    hours = stored_hours(
-        hours_of(spark, data_dir, QUALITY_SERIES), *QUALITY_MEASURES, *star.SWELL_MEASURES
-    )
+    measures = (*QUALITY_MEASURES, *star.SWELL_MEASURES, "wave_height_avg_m")
+    hours = _without_weather(stored_hours(hours_of(spark, data_dir, QUALITY_SERIES), *measures))
     return summaries.mart_highlights(
         gold.dim_weather(spark, data_dir),
         _swell_mart(spark, data_dir, hours),

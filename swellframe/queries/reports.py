@@ -24,7 +24,7 @@ def surf_school_day_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many daylight hours of each spot and day suit a lesson, and which is best."""
     sunlight = silver.stg_sunlight(read_input(spark, data_dir, "bronze_sunlight"))
     hours = hours_of(spark, data_dir, ("surf", "wind", "weather"))
-    return sessions.surf_school_day_plan(sessions.mart_session_recommendations(hours), sunlight)
+    return sessions.surf_school_day_plan(hours, sunlight)
 
 
 def top_ideal_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def weekly_outlook(
     # A day to spare on either side covers the local dates in any time zone.
     midnight = datetime.combine(today, time(), UTC)
     week = (midnight - timedelta(days=1), midnight + timedelta(days=daytime.OUTLOOK_DAYS + 2))
-    detail = daytime.surfable_hours_detail(hours_of(spark, data_dir, ("surf", "rating"), week))
+    detail = daytime.surfable_hours_detail(hours_of(spark, data_dir, daytime.SERIES, week))
     return daytime.weekly_outlook(
         detail, today, excellent_only=excellent_only, weekend_only=weekend_only
     )

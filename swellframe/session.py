@@ -4,6 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default INT96, this type has statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A run has several hundred distinct pieces of generated code; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # One application has one user, so its streams and batch jobs can share compiled classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column costs a dozen calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     app_name: str = "swellframe",
@@ -11,14 +25,5 @@ def build_session(
     conf: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a session, leaving cluster sizing to ``spark-submit`` unless ``conf`` sets it."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.sql.session.timeZone": "UTC",
-            # Unlike the default INT96, this type has statistics, so time filters skip row groups.
-            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            **(conf or {}),
-        }
-    )
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -11,11 +11,11 @@ Readers see the old contents or the new, never a mixture. Nothing is deleted; ``
 tells a retention job what it may clear. A table has one writer at a time.
 """
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager, nullcontext
-from dataclasses import asdict, dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,7 @@ from swellframe.operators.frames import cached, no_rows, without_keys
 from swellframe.sources.files import READ_OPTIONS, WRITE_OPTIONS, Folder
 
 Grain = Literal["whole", "year", "month", "day"]
+FileFormat = Literal["parquet", "csv", "json"]
 
 _PERIOD = "period"
 _DIGITS_DROPPED = {"year": 4, "month": 2, "day": 0}
@@ -36,7 +37,7 @@ class MissingTableError(LookupError):
     """A table that a job needs has never been stored."""
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Version:
     """One published state of a table. ``tag`` names the run or batch that made it."""
 
@@ -47,7 +48,7 @@ class Version:
     folders: list[str]
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Table:
     """A table at ``path``, partitioned by the UTC ``grain`` of ``time_column`` if there is one.
 
@@ -59,7 +60,7 @@ class Table:
     path: str
     time_column: str | None = None
     grain: Grain = "month"
-    file_format: str = "parquet"
+    file_format: FileFormat = "parquet"
 
     def version(self) -> Version | None:
         """The latest published state; None if there is none."""
@@ -116,13 +117,15 @@ class Table:
         self, rows: DataFrame, tag: str | None = None, periods: Collection[int] | None = None
     ) -> None:
         """Store rows in place of the whole table, or in place of the given periods."""
-        self._publish(
-            rows, tag, keep=lambda folder: periods is not None and _period_of(folder) not in periods
-        )
+        if periods is None:
+            self._publish(rows, tag, self.grain, keep=lambda folder: False)
+        else:
+            grain = self._stored_grain()
+            self._publish(rows, tag, grain, keep=lambda folder: _period_of(folder) not in periods)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows without rewriting any. Columns that only one side has are null on the other."""
-        self._publish(rows, tag, keep=lambda folder: True)
+        self._publish(rows, tag, self._stored_grain(), keep=lambda folder: True)
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored. A key must always fall into the same period."""
@@ -140,12 +143,12 @@ class Table:
         changes: DataFrame,
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         tag: str | None = None,
-    ) -> set[int] | None:
-        """Rewrite the periods that ``changes`` touch as ``merge(stored, changes)``; return them."""
+    ) -> None:
+        """Rewrite the periods that ``changes`` touch as ``merge(stored, changes)``."""
+        as_stored = dataclasses.replace(self, grain=self._stored_grain())
         with self._reading_twice(changes):
             periods = self.periods_of(changes)
-            self.replace(merge(self.read(periods, like=changes), changes), tag, periods)
-        return periods
+            as_stored.replace(merge(self.read(periods, like=changes), changes), tag, periods)
 
     def compact(self) -> None:
         """Rewrite the many small files that appends leave behind as few large ones."""
@@ -175,15 +178,16 @@ class Table:
         digits = F.year(day).cast("long") * 10_000 + F.month(day) * 100 + F.day(day)
         return F.floor(digits / 10 ** _DIGITS_DROPPED[grain])
 
-    def _publish(self, rows: DataFrame, tag: str | None, keep: Callable[[str], bool]) -> None:
+    def _publish(
+        self, rows: DataFrame, tag: str | None, grain: Grain, keep: Callable[[str], bool]
+    ) -> None:
         before = self.version()
         kept = [folder for folder in before.folders if keep(folder)] if before else []
         schema = _extended(StructType.fromJson(before.schema), rows.schema) if kept else rows.schema
         number = before.number + 1 if before else 1
-        grain = before.grain if kept else self.grain
         after = Version(number, tag, grain, schema.jsonValue(), kept + self._write(rows, grain))
         versions = Folder(self.spark, f"{self.path}/versions")
-        versions.create_text(f"{number:012d}.json", json.dumps(asdict(after)))
+        versions.create_text(f"{number:012d}.json", json.dumps(dataclasses.asdict(after)))
 
     def _write(self, rows: DataFrame, grain: Grain) -> list[str]:
         folder = f"data/{uuid.uuid4().hex}"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from swellframe.sources.files import Folder
 from swellframe.sources.inputs import ALL_SERIES
 from swellframe.sources.scratch import scratch_folder
-from swellframe.sources.table import Grain, MissingTableError, Table
+from swellframe.sources.table import FileFormat, Grain, MissingTableError, Table
 
 # A table's layer follows from the first word of its name; the rest are audit tables.
 LAYERS = {"bronze": "bronze", "stg": "silver", "dim": "gold", "fact": "gold", "mart": "mart"}
@@ -39,7 +39,7 @@ HOURLY_TABLES = frozenset(
 )
 
 # The tables that people and other tools open directly. All others are Parquet.
-TEXT_TABLES = {"bronze_weather": "csv", "run_summary": "json"}
+TEXT_TABLES: dict[str, FileFormat] = {"bronze_weather": "csv", "run_summary": "json"}
 
 # Columns that identify a delivered record, in the order that decides which one came first.
 _DELIVERY_ORDER = ("fetch_id", "record_id", "record_pos", "line_id")
