@@ -148,6 +148,13 @@ def _stream(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     job.start(*streams, interval=args.every).awaitTermination()
 
 
+def _compact(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Merge a table's small files, and list the folders that it no longer uses."""
+    table = _warehouse(spark, args).table(args.table)
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
+
+
 def _sql(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Run a SQL statement over the stored tables."""
     _warehouse(spark, args).register_views()
@@ -223,7 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--skip-bronze", action="store_true", help="start from the stored bronze")
     run.add_argument("--skip-transform", action="store_true", help="build no silver, gold or marts")
     run.add_argument("--skip-tests", action="store_true", help="run no data tests")
-    run.add_argument("--stop-after", choices=etl.STAGES, default="summary", help="last stage to run")
+    run.add_argument("--stop-after", choices=etl.STAGES, default="summary", help="the last stage")
     run.add_argument("--resume", metavar="RUN_ID", help="finish the run with this id")
 
     fetching = add("fetch", _fetch, data, stored, window)
@@ -246,6 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int, default=1_000)
 
+    add("compact", _compact, stored).add_argument("table")
     add("sql", _sql, stored, output).add_argument("statement")
     query = add("query", _query, data, output)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")

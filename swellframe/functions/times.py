@@ -16,12 +16,19 @@ UTC = "UTC"
 SATURDAY_AND_SUNDAY = (6, 0)
 
 _MICROS = 1_000_000
+_LAST_EPOCH = (2**63 - 1) // _MICROS - DAY
 
 
 def _shifted(instant: Column | str, zone: str) -> Column | str:
     return instant if zone == UTC else F.from_utc_timestamp(instant, zone)
 
 
+def instant_of(epoch: str) -> Column:
+    """Epoch seconds as an instant; null, not an error, if no timestamp can hold them."""
+    fits = f"{epoch} BETWEEN -{_LAST_EPOCH} AND {_LAST_EPOCH}"
+    return F.expr(f"timestamp_seconds(IF({fits}, {epoch}, NULL))")
+
+
 def time_block(instant: Column | str, seconds: int) -> Column:
     """Number of the fixed-length stretch of time, counted from the epoch, that holds an instant."""
     return F.floor(F.unix_seconds(instant) / seconds)

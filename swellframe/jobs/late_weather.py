@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from swellframe.jobs.layers import FACT
 from swellframe.plans import hourly, silver
 from swellframe.plans.hourly import SCORED_COLUMNS, SPOT_HOUR
+from swellframe.sources.scratch import materialize
 from swellframe.sources.table import MissingTableError
 from swellframe.sources.warehouse import Warehouse
 from swellframe.sources.weather_csv import parse_lines
@@ -40,7 +41,8 @@ def upsert_late_weather(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     if version is None:
         raise MissingTableError(f"store the scored hours at {table.path} first")
     arrivals = silver.weather_readings(parse_lines(lines).withColumnRenamed("line_id", "record_id"))
-    table.upsert(hourly.first_in_hour(arrivals, _MEASURES), fill_weather, version.tag)
+    weather = materialize(hourly.first_in_hour(arrivals, _MEASURES), "late-weather")
+    table.upsert(weather, fill_weather, version.tag)
     return table.read()
 
 

@@ -8,7 +8,6 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from swellframe.config import DEFAULT_SETTINGS, Settings, Thresholds
 from swellframe.functions.times import date_of
@@ -116,7 +115,9 @@ def build_marts(
 ) -> Failures:
     """Store the marts that the settings enable. One that fails is returned, and stops no other."""
     enabled = settings.marts.enabled()
-    analyses = {name: partial(mart, gold) for name, mart in ANALYSIS_MARTS.items() if name in enabled}
+    analyses = {
+        name: partial(mart, gold) for name, mart in ANALYSIS_MARTS.items() if name in enabled
+    }
     builders = {**analyses, **condition_mart_builders(gold.fact, settings)}
     return store_tables(warehouse, builders, run_id)
 

@@ -60,4 +60,5 @@ def store_tables(warehouse: Warehouse, builders: Builders, run_id: str | None =
 def require_success(failures: Failures) -> None:
     """Raise if anything failed, for stages that later ones depend on."""
     if failures:
-        raise BuildError(f"could not store {', '.join(failures)}") from next(iter(failures.values()))
+        first_error = next(iter(failures.values()))
+        raise BuildError(f"could not store {', '.join(failures)}") from first_error

@@ -1,7 +1,7 @@
 """A forecast of each spot's surf rating one day ahead, from what is known now."""
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swellframe.functions.times import DAY, hour_of_day, month_of, plus_seconds
@@ -37,21 +37,26 @@ _SHRINKAGE = 0.2
 
 
 def examples(hours: DataFrame) -> DataFrame:
-    """Pairs of rated hours a day apart: the later rating with the earlier hour's conditions."""
-    rated = hours.where("rating_score IS NOT NULL")
-    day_before = rated.select(
-        "spot_id",
-        plus_seconds("datetime_utc", DAY).alias("datetime_utc"),
-        F.col("rating_score").alias("previous_rating"),
-        *_KNOWN_NOW,
-    )
-    outcomes = rated.select(
-        *SPOT_HOUR,
-        F.col("rating_score").alias("actual_rating"),
-        hour_of_day("datetime_utc").alias("hour_of_day"),
-        month_of("datetime_utc").alias("month_of_year"),
+    """Pairs of rated hours a day apart: the later rating with the earlier hour's conditions.
+
+    The window over a spot's hour of the day has at most one row per day.
+    """
+    same_hour = Window.partitionBy("spot_id", "hour_of_day").orderBy("datetime_utc")
+    known = F.struct("datetime_utc", "rating_score", *_KNOWN_NOW)
+    return (
+        hours.where("rating_score IS NOT NULL")
+        .withColumn("hour_of_day", hour_of_day("datetime_utc"))
+        .withColumn("earlier", F.lag(known).over(same_hour))
+        .where(plus_seconds("earlier.datetime_utc", DAY) == F.col("datetime_utc"))
+        .select(
+            *SPOT_HOUR,
+            F.col("earlier.rating_score").alias("previous_rating"),
+            *(f"earlier.{measure}" for measure in _KNOWN_NOW),
+            F.col("rating_score").alias("actual_rating"),
+            "hour_of_day",
+            month_of("datetime_utc").alias("month_of_year"),
+        )
     )
-    return day_before.join(outcomes, list(SPOT_HOUR))
 
 
 def train(pairs: DataFrame, model_path: str) -> str | None:

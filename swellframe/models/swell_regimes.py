@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swellframe.operators.frames import cached
+from swellframe.sources.scratch import materialize
 
 Swell = tuple[float, float, float]
 Point = tuple[float, ...]
@@ -30,21 +30,21 @@ def swell_regimes(
 ) -> DataFrame:
     """Each regime's centre, and its number of swells in the last iteration.
 
-    An iteration is one aggregation over the cached points, of which one row per regime comes
+    An iteration is one aggregation over the stored points, of which one row per regime comes
     back. A regime that attracts no point stays where it is.
     """
     centres = {regime: _as_point(*swell) for regime, swell in enumerate(starts, start=1)}
     counts: dict[int, int] = {}
     means = ", ".join(f"sum(weight * {axis}) / sum(weight)" for axis in _AXES)
-    with cached(_weighted_points(swells)) as points:
-        for _ in range(iterations):
-            moved = (
-                points.groupBy(_nearest(centres).alias("regime"))
-                .agg(F.sum("weight").alias("members"), F.expr(f"array({means}) AS centre"))
-                .collect()
-            )
-            centres |= {row.regime: tuple(row.centre) for row in moved}
-            counts = {row.regime: row.members for row in moved}
+    points = materialize(_weighted_points(swells), "swell-points")
+    for _ in range(iterations):
+        moved = (
+            points.groupBy(_nearest(centres).alias("regime"))
+            .agg(F.sum("weight").alias("members"), F.expr(f"array({means}) AS centre"))
+            .collect()
+        )
+        centres |= {row.regime: tuple(row.centre) for row in moved}
+        counts = {row.regime: row.members for row in moved}
 
     regimes = [
         F.struct(

@@ -16,21 +16,32 @@ from swellframe.operators.ranking import block_offsets
 _BUCKETS_PER_E_FOLD = 1_000
 
 
+def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``count`` of each key's distinct non-null ``value``. Keys must not be null."""
+    return (
+        rows.select(*keys, F.col(value).cast("double").alias("value"))
+        .where(" AND ".join(f"{column} IS NOT NULL" for column in (*keys, "value")))
+        .groupBy(*keys, "value")
+        .count()
+    )
+
+
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
     """One row per key that has a value, with a column for each named quantile.
 
     Quantile p lies at position p × (n - 1) of the n sorted non-null values, counted from 0, and
-    is interpolated linearly between its neighbours. Keys must not be null.
+    is interpolated linearly between its neighbours.
     """
-    counts = (
-        rows.select(*keys, F.col(value).cast("double").alias("_value"))
-        .where(" AND ".join(f"{column} IS NOT NULL" for column in (*keys, "_value")))
-        .groupBy(*keys, "_value")
-        .count()
-        .withColumn("_bucket", _bucket(F.col("_value")))
-    )
+    return quantiles_of_counts(value_counts(rows, keys, value), keys, quantiles)
+
+
+def quantiles_of_counts(
+    counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """``exact_quantiles`` for a caller that has the ``value_counts`` already."""
+    counts = counts.withColumn("_bucket", _bucket(F.col("value")))
     positions = {name: f"({float(p)!r}D * (_total - 1))" for name, p in quantiles.items()}
     holds_a_position = " OR ".join(
         f"(ceil({at}) >= block_offset AND floor({at}) < block_offset + block_size)"
@@ -41,7 +52,7 @@ def exact_quantiles(
         .withColumn("_total", F.sum("block_size").over(Window.partitionBy(*keys)))
         .where(holds_a_position)
     )
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_value")
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("value")
     ranked = counts.join(wanted, [*keys, "_bucket"]).withColumn(
         "_through", F.col("block_offset") + F.sum("count").over(in_bucket)
     )
@@ -58,6 +69,6 @@ def _bucket(value: Column) -> Column:
 
 
 def _interpolated(position: str) -> Column:
-    below = f"min(_value) FILTER (WHERE _through > floor({position}))"
-    above = f"min(_value) FILTER (WHERE _through > ceil({position}))"
+    below = f"min(value) FILTER (WHERE _through > floor({position}))"
+    above = f"min(value) FILTER (WHERE _through > ceil({position}))"
     return F.expr(f"{below} + ({above} - {below}) * max({position} - floor({position}))")

@@ -30,7 +30,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Ordering) -> Data
 
 
 def _numbered(rows: DataFrame, keys: Sequence[str], order: Ordering, name: str) -> DataFrame:
-    return rows.select("*", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).alias(name))
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return rows.select("*", F.row_number().over(in_order).alias(name))
 
 
 def rank_highest(value: Column | str, within: Sequence[str] = ()) -> Column:

@@ -153,13 +153,17 @@ def alert_totals(alerts: DataFrame) -> DataFrame:
     )
 
 
-def mart_surf_alerts(fact: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Every alert together with the totals of its type.
+def with_alert_totals(alerts: DataFrame) -> DataFrame:
+    """Add the totals of its type to each alert. The alerts are read twice.
 
     The at most four rows of totals are joined back, because a window over the type would send
     all alerts to four tasks.
     """
-    alerts = surf_alerts(fact, thresholds)
     return alerts.join(F.broadcast(alert_totals(alerts)), "alert_type").select(
         *alerts.columns, "type_alerts", "type_avg_score"
     )
+
+
+def mart_surf_alerts(fact: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Every alert together with the totals of its type."""
+    return with_alert_totals(surf_alerts(fact, thresholds))

@@ -76,7 +76,6 @@ _INPUTS = {
     "is_no_rain": ("precipitation_1h_mm",),
 }
 _SPOT_DAY = ("spot_id", "date_local")
-_DAYLIGHT = "daylight_duration_hours"
 _PRIMARY_SWELL_NAMES = {
     "swell_1_height_m": "primary_swell_height_m",
     "swell_1_period_s": "primary_swell_period_s",
@@ -109,8 +108,9 @@ def align_hourly(spine: DataFrame, *others: DataFrame, how: str = "left") -> Dat
 def with_daylight(hours: DataFrame, sunlight: DataFrame, zone: str = UTC) -> DataFrame:
     """Add the length of the day whose local date equals the hour's date in ``zone``."""
     days = first_per_key(sunlight, _SPOT_DAY, precedence_of(sunlight) or ["date_utc"])
+    lengths = days.select(*_SPOT_DAY, "daylight_duration_hours")
     dated = hours.withColumn("date_local", date_of("datetime_utc", zone))
-    return dated.join(days.select(*_SPOT_DAY, _DAYLIGHT), list(_SPOT_DAY), "left").drop("date_local")
+    return dated.join(lengths, list(_SPOT_DAY), "left").drop("date_local")
 
 
 def hourly_conditions(series: Mapping[str, DataFrame], zone: str = UTC) -> DataFrame:
@@ -119,21 +119,22 @@ def hourly_conditions(series: Mapping[str, DataFrame], zone: str = UTC) -> DataF
     ``series`` holds the silver tables or ``silver.readings``. Each hourly series is shuffled
     once, on the spot and hour, and all the joins reuse that partitioning. ``has_weather`` tells
     an hour without a weather reading from one whose reading is all nulls.
+
     Any series but surf may be left out, which saves its scan and shuffle.
     """
-    firsts = {}
-    for name, measures in HOURLY_MEASURES.items():
-        if name in series:
-            available = [each for each in measures if each in series[name].columns]
-            firsts[name] = first_in_hour(series[name], available)
-    if "weather" in firsts:
-        firsts["weather"] = firsts["weather"].withColumn("has_weather", F.lit(True))
-
+    firsts = {
+        name: first_in_hour(series[name], [m for m in measures if m in series[name].columns])
+        for name, measures in HOURLY_MEASURES.items()
+        if name in series
+    }
+    weather = firsts.pop("weather", None)
     hours = align_hourly(firsts.pop("surf"), *firsts.values())
-    if "weather" in series:
-        hours = hours.withColumn("has_weather", flag("has_weather"))
-    hours = hours.withColumnsRenamed(_PRIMARY_SWELL_NAMES)
-    return with_daylight(hours, series["sunlight"], zone) if "sunlight" in series else hours
+    if weather is not None:
+        marked = weather.withColumn("has_weather", F.lit(True))
+        hours = align_hourly(hours, marked).withColumn("has_weather", flag("has_weather"))
+    if "sunlight" in series:
+        hours = with_daylight(hours, series["sunlight"], zone)
+    return hours.withColumnsRenamed(_PRIMARY_SWELL_NAMES)
 
 
 def score_columns() -> dict[str, Column]:

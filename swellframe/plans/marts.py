@@ -212,8 +212,9 @@ def mart_weather_insights(
     Rare combinations are left out before the ranking. ``weather_insight`` says what stands out
     about a combination, and ``recommendation`` whether to seek or avoid it.
     """
+    attributes = ("wind_direction_category", "weather_rating")
     combos = (
-        with_dimension(fact, dim_weather, "weather_key", "wind_direction_category", "weather_rating")
+        with_dimension(fact, dim_weather, "weather_key", *attributes)
         .withColumns(_weather_combo())
         .groupBy(*by, *WEATHER_COMBO_LABELS)
         .agg(

@@ -10,7 +10,7 @@ from swellframe.functions import labels
 from swellframe.functions.aggregates import correlation
 from swellframe.functions.times import date_of
 from swellframe.operators.frames import stack, union_all
-from swellframe.operators.quantiles import exact_quantiles
+from swellframe.operators.quantiles import quantiles_of_counts, value_counts
 from swellframe.operators.ranking import top_per_key
 
 Selection = Sequence[tuple[DataFrame, Sequence[str]]]
@@ -42,25 +42,36 @@ def category_counts(selection: Selection) -> DataFrame:
 
 
 def describe_measures(selection: Selection) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each chosen column."""
-    values = _long_form(selection, "double", "measure", "value")
-    # A null for every measure keeps it in the report even if its table is empty.
-    names = [column for _, columns in selection for column in columns]
-    placeholders = values.sparkSession.range(1).select(F.explode(F.lit(names)).alias("measure"))
+    """Count, mean, sample deviation, extremes and exact quartiles of each chosen column.
+
+    All figures come from one count of the distinct values. What is broadcast has one row per
+    chosen column.
+    """
+    counts = value_counts(_long_form(selection, "double", "measure", "value"), ["measure"], "value")
+    totals = counts.groupBy("measure").agg(
+        F.expr("sum(count) AS value_count"),
+        F.expr("sum(count * value) / sum(count) AS mean_value"),
+        F.expr("min(value) AS min_value"),
+        F.expr("max(value) AS max_value"),
+    )
+    variance = "try_divide(sum(count * pow(value - mean_value, 2)), sum(count) - 1)"
     moments = (
-        union_all([values, placeholders])
-        .groupBy("measure")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("std_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
+        counts.join(F.broadcast(totals), "measure")
+        .groupBy(*totals.columns)
+        .agg(F.expr(f"sqrt({variance}) AS std_value"))
     )
-    quartiles = exact_quantiles(values, ["measure"], "value", QUARTILES)
-    return moments.join(F.broadcast(quartiles), "measure", "left").select(
-        "measure", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
+    quartiles = quantiles_of_counts(counts, ["measure"], QUARTILES)
+
+    # Starting from the names keeps a measure in the report even if it has no value.
+    names = [column for _, columns in selection for column in columns]
+    figures = ("value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
+    return (
+        counts.sparkSession.range(1)
+        .select(F.explode(F.lit(names)).alias("measure"))
+        .join(F.broadcast(moments), "measure", "left")
+        .join(F.broadcast(quartiles), "measure", "left")
+        .fillna(0, ["value_count"])
+        .select("measure", *figures)
     )
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swellframe.functions.cases import first_match
@@ -217,39 +217,46 @@ def series_outliers(
     readings: DataFrame, measures: Sequence[str] = OUTLIER_MEASURES, reach: float = 1.5
 ) -> DataFrame:
     """The values more than ``reach`` interquartile ranges outside their own spot's quartiles."""
-    values = readings.select(*SPOT_HOUR, F.array(*measures).alias("values")).dropna(subset="spot_id")
-    series = ["spot_id", "place"]
-    long_form = F.posexplode_outer("values").alias("place", "measure_value")
-    quartiles = exact_quantiles(
-        values.select("spot_id", long_form), series, "measure_value", {"first": 0.25, "third": 0.75}
-    )
-    margin = reach * (F.col("third") - F.col("first"))
-    fence = F.struct(
-        settled(F.col("first") - margin).alias("lower_fence"),
-        settled(F.col("third") + margin).alias("upper_fence"),
-    )
-    # One row of fences per spot, so that the readings are joined before they are multiplied.
-    fences = quartiles.groupBy("spot_id").agg(
-        F.array(
-            *(F.max(F.when(F.col("place") == place, fence)) for place in range(len(measures)))
-        ).alias("fences")
-    )
-    sides = {"measure_value < lower_fence": "low", "measure_value > upper_fence": "high"}
+    # The join would add this filter to one side only. With it on both, they share their shuffles.
+    located = readings.where("spot_id IS NOT NULL")
+    values = located.select(*SPOT_HOUR, F.array(*measures).alias("values"))
+    sides = {"value < fences[place].lower": "low", "value > fences[place].upper": "high"}
     return (
-        values.join(fences, "spot_id")
-        .select("*", long_form)
+        values.join(_fences(values, len(measures), reach), "spot_id")
+        .select("*", _each_value())
         .select(
             *SPOT_HOUR,
-            F.lit(list(measures))[F.col("place")].alias("measure"),
-            "measure_value",
-            F.expr("fences[place].lower_fence AS lower_fence"),
-            F.expr("fences[place].upper_fence AS upper_fence"),
+            F.get(F.lit(list(measures)), "place").alias("measure"),
+            F.expr("value AS measure_value"),
+            F.expr("fences[place].lower AS lower_fence"),
+            F.expr("fences[place].upper AS upper_fence"),
+            first_match(sides).alias("side"),
         )
-        .withColumn("side", first_match(sides))
         .where("side IS NOT NULL")
     )
 
 
+def _each_value() -> Column:
+    return F.posexplode_outer("values").alias("place", "value")
+
+
+def _fences(values: DataFrame, measures: int, reach: float) -> DataFrame:
+    """One row per spot with all its fences, so that readings are joined before they multiply."""
+    quartiles = exact_quantiles(
+        values.select("spot_id", _each_value()),
+        keys=["spot_id", "place"],
+        value="value",
+        quantiles={"first": 0.25, "third": 0.75},
+    )
+    margin = reach * (F.col("third") - F.col("first"))
+    fence = F.struct(
+        settled(F.col("first") - margin).alias("lower"),
+        settled(F.col("third") + margin).alias("upper"),
+    )
+    in_order = [F.max(F.when(F.col("place") == place, fence)) for place in range(measures)]
+    return quartiles.groupBy("spot_id").agg(F.array(in_order).alias("fences"))
+
+
 def approx_monthly_coverage(bronze: Mapping[str, DataFrame], precision: int = 14) -> DataFrame:
     """Estimated spots and spot-hours of each series per UTC month, and over all months ('ALL').
 

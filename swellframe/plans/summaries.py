@@ -106,7 +106,10 @@ def compare_calm_rain_to_calm_dry(weather_insights: DataFrame) -> DataFrame:
         f"{of_best('avg_wind_speed', marts.CALM_DRY)} AS dry_wind",
         f"{of_best('avg_wind_speed', marts.CALM_RAIN)} AS wet_wind",
     )
-    verdicts = {"wet_quality >= round(0.95 * dry_quality, 6)": "confirmed", _WET_IS_CALMER: "partial"}
+    verdicts = {
+        "wet_quality >= round(0.95 * dry_quality, 6)": "confirmed",
+        _WET_IS_CALMER: "partial",
+    }
     return _judged(sides, first_match(verdicts, "not_confirmed"))
 
 

@@ -4,10 +4,9 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from swellframe.config import DEFAULT_SETTINGS, LOCAL_ZONE
-from swellframe.functions.times import date_of, wall_clock
+from swellframe.functions.times import date_of, instant_of, wall_clock
 from swellframe.jobs import backfill, bronze
 from swellframe.jobs.storing import require_success, side_by_side
 from swellframe.plans import audit
@@ -58,7 +57,7 @@ def flatten_sunlight(spark: SparkSession, data_dir: str) -> DataFrame:
         *_RECORD,
         "spot_id",
         date_of("datetime_utc", LOCAL_ZONE).alias("date_local"),
-        *(F.timestamp_seconds(epoch).alias(epoch) for epoch in feeds.SUNLIGHT.epochs),
+        *(instant_of(epoch).alias(epoch) for epoch in feeds.SUNLIGHT.epochs),
     )
 
 

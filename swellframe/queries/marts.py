@@ -15,6 +15,7 @@ from swellframe.plans.hourly import (
 from swellframe.queries import gold
 from swellframe.queries.shared import hours_of, stored_hours
 from swellframe.sources.inputs import HOURLY_SERIES
+from swellframe.sources.scratch import materialize
 
 _VERDICTS = ("weather_insight", "recommendation")
 
@@ -164,4 +165,5 @@ def mart_seasonal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_surf_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each hour of perfect, excellent, big or good surf, with totals per type."""
-    return condition_marts.mart_surf_alerts(hours_of(spark, data_dir, POTENTIAL_SERIES))
+    alerts = condition_marts.surf_alerts(hours_of(spark, data_dir, POTENTIAL_SERIES))
+    return condition_marts.with_alert_totals(materialize(alerts, "alerts"))

@@ -79,11 +79,12 @@ def read_bronze(
     tables = {name: read_input(spark, data_dir, f"bronze_{name}") for name in series}
     if during is None:
         return tables
-    epochs = [math.floor(instant.timestamp()) for instant in during]
-    return {
-        name: rows.where(rows[time_column(name)].between(*(during if name == "weather" else epochs)))
-        for name, rows in tables.items()
-    }
+    return {name: rows.where(_falls_in(name, during)) for name, rows in tables.items()}
+
+
+def _falls_in(series: str, span: Span) -> Column:
+    bounds = span if series == "weather" else [math.floor(each.timestamp()) for each in span]
+    return F.col(time_column(series)).between(*bounds)
 
 
 def time_column(series: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swellframe.functions.cases import first_match
-from swellframe.functions.times import last_second
+from swellframe.functions.times import instant_of, last_second
 from swellframe.sources.feeds import FEEDS, Feed
 
 _STRICT_JSON = {
@@ -96,8 +96,8 @@ def flatten(responses: DataFrame, *feeds: Feed) -> DataFrame:
     columns = [f"coalesce({', '.join(paths)}) AS {column}" for column, paths in sources.items()]
     return (
         rows.selectExpr(*origin, *positions, *columns)
-        .where(f"{time_column} IS NOT NULL")
-        .withColumn("datetime_utc", F.timestamp_seconds(time_column))
+        .withColumn("datetime_utc", instant_of(time_column))
+        .where("datetime_utc IS NOT NULL")
     )
 
 

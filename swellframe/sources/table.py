@@ -11,11 +11,10 @@ Readers see the old contents or the new, never a mixture. Nothing is deleted; ``
 tells a retention job what it may clear. A table has one writer at a time.
 """
 
-import dataclasses
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from dataclasses import asdict, dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,12 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swellframe.functions.times import date_of
-from swellframe.operators.frames import cached, no_rows, without_keys
+from swellframe.operators.frames import no_rows, without_keys
 from swellframe.sources.files import READ_OPTIONS, WRITE_OPTIONS, Folder
 
 Grain = Literal["whole", "year", "month", "day"]
 FileFormat = Literal["parquet", "csv", "json"]
 
+# Numbers such as 202103, at the grain of months. None stands for all periods.
+Periods = Collection[int] | None
+
 _PERIOD = "period"
 _DIGITS_DROPPED = {"year": 4, "month": 2, "day": 0}
 
@@ -37,23 +39,35 @@ class MissingTableError(LookupError):
     """A table that a job needs has never been stored."""
 
 
-@dataclasses.dataclass(frozen=True)
+@dataclass(frozen=True)
 class Version:
-    """One published state of a table. ``tag`` names the run or batch that made it."""
+    """One published state of a table: the folders that it ``kept`` and those that it ``added``.
+
+    ``tag`` names the run or batch that made it.
+    """
 
     number: int
     tag: str | None
     grain: Grain
     schema: dict
-    folders: list[str]
+    kept: list[str]
+    added: list[str]
+
+    def folders(self, periods: Periods = None) -> list[str]:
+        """The folders that hold the given periods."""
+        return [
+            folder
+            for folder in self.kept + self.added
+            if periods is None or _period_of(folder) in periods
+        ]
 
 
-@dataclasses.dataclass(frozen=True)
+@dataclass(frozen=True)
 class Table:
     """A table at ``path``, partitioned by the UTC ``grain`` of ``time_column`` if there is one.
 
     The grain 'whole' makes no partitions, for a table that is always read and rewritten whole.
-    A stored table keeps the grain that it was written with until it is replaced as a whole.
+    A stored table keeps the grain that it was written with until it is replaced.
     """
 
     spark: SparkSession
@@ -77,55 +91,50 @@ class Table:
         version = self.version() if tag is not None else None
         return version is not None and version.tag == tag
 
-    def read(
-        self, periods: Collection[int] | None = None, like: DataFrame | None = None
-    ) -> DataFrame:
-        """Scan the table, or only the given periods, such as 202103 at the grain of months.
+    def read(self, periods: Periods = None, like: DataFrame | None = None) -> DataFrame:
+        """Scan the table, or only some of its periods.
 
         A table that does not exist is an error, unless ``like`` lends it a schema to be empty in.
         """
-        version = self.version()
+        version = self._required_version() if like is None else self.version()
         if version is None:
-            if like is None:
-                raise MissingTableError(f"no table is stored at {self.path}")
             return no_rows(self.spark, like.schema)
-        schema = StructType.fromJson(version.schema)
-        paths = [
-            f"{self.path}/{folder}"
-            for folder in version.folders
-            if periods is None or _period_of(folder) in periods
-        ]
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.load(paths, self.file_format, schema, **READ_OPTIONS)
+        return self._scan(version, version.folders(periods))
+
+    def last_added(self) -> DataFrame:
+        """Scan only the rows that the latest change wrote."""
+        version = self._required_version()
+        return self._scan(version, version.added)
 
-    def periods_of(self, rows: DataFrame) -> set[int] | None:
-        """The periods that rows fall into; None, meaning all, if the table has no periods."""
-        grain = self._stored_grain()
+    def periods_of(self, rows: DataFrame) -> Periods:
+        """The periods that rows fall into. Unless the table is whole, this runs the rows' plan."""
+        grain = self._grain_after(self.version())
         if grain == "whole":
             return None
         return {period for (period,) in rows.select(self._period(grain)).distinct().collect()}
 
-    def periods_since(self, rows: DataFrame) -> set[int] | None:
-        """The stored periods from that of the earliest row on; None, meaning all, as above."""
+    def periods_since(self, rows: DataFrame) -> Periods:
+        """The stored periods from that of the earliest row on."""
         reached, version = self.periods_of(rows), self.version()
         if not reached or version is None:
             return reached
-        return {period for period in map(_period_of, version.folders) if period >= min(reached)}
+        return {period for period in map(_period_of, version.folders()) if period >= min(reached)}
 
-    def replace(
-        self, rows: DataFrame, tag: str | None = None, periods: Collection[int] | None = None
-    ) -> None:
-        """Store rows in place of the whole table, or in place of the given periods."""
-        if periods is None:
-            self._publish(rows, tag, self.grain, keep=lambda folder: False)
-        else:
-            grain = self._stored_grain()
-            self._publish(rows, tag, grain, keep=lambda folder: _period_of(folder) not in periods)
+    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Store rows in place of the whole table."""
+        self._publish(self.version(), [], rows, self._grain_after(None), tag)
+
+    def replace_periods(self, periods: Periods, rows: DataFrame, tag: str | None = None) -> None:
+        """Store rows in place of some periods, leaving the files of the others as they are."""
+        before = self.version()
+        kept = sorted({*before.folders()} - {*before.folders(periods)}) if before else []
+        self._publish(before, kept, rows, self._grain_after(before), tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows without rewriting any. Columns that only one side has are null on the other."""
-        self._publish(rows, tag, self._stored_grain(), keep=lambda folder: True)
+        before = self.version()
+        kept = before.folders() if before else []
+        self._publish(before, kept, rows, self._grain_after(before), tag)
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored. A key must always fall into the same period."""
@@ -135,8 +144,7 @@ class Table:
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str], tag: str | None = None) -> None:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing."""
-        with self._reading_twice(rows):
-            self.append(self.missing(rows, keys), tag)
+        self.append(self.missing(rows, keys), tag)
 
     def upsert(
         self,
@@ -145,65 +153,75 @@ class Table:
         tag: str | None = None,
     ) -> None:
         """Rewrite the periods that ``changes`` touch as ``merge(stored, changes)``."""
-        as_stored = dataclasses.replace(self, grain=self._stored_grain())
-        with self._reading_twice(changes):
-            periods = self.periods_of(changes)
-            as_stored.replace(merge(self.read(periods, like=changes), changes), tag, periods)
+        periods = self.periods_of(changes)
+        self.replace_periods(periods, merge(self.read(periods, like=changes), changes), tag)
 
     def compact(self) -> None:
-        """Rewrite the many small files that appends leave behind as few large ones."""
-        version = self.version()
-        if version is not None:
-            self.replace(self.read(), version.tag)
+        """Rewrite the small files of appends as few large ones. The latest change stays apart."""
+        version = self._required_version()
+        merged = self._write(self._scan(version, version.kept).hint("rebalance"), version.grain)
+        self._commit(Version(**{**asdict(version), "number": version.number + 1, "kept": merged}))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes. Ask only while no write is under way."""
         version = self.version()
-        used = {folder.split("/")[1] for folder in version.folders} if version else set()
+        used = {folder.split("/")[1] for folder in version.folders()} if version else set()
         written = Folder(self.spark, f"{self.path}/data")
         return [f"{written.path}/{name}" for name in written.names() if name not in used]
 
-    def _stored_grain(self) -> Grain:
-        if self.time_column is None:
-            return "whole"
+    def _required_version(self) -> Version:
         version = self.version()
-        return version.grain if version else self.grain
+        if version is None:
+            raise MissingTableError(f"no table is stored at {self.path}")
+        return version
 
-    def _reading_twice(self, rows: DataFrame) -> AbstractContextManager:
-        """Cache rows if their periods have to be looked up before they are written."""
-        return nullcontext() if self._stored_grain() == "whole" else cached(rows)
+    def _grain_after(self, version: Version | None) -> Grain:
+        if version is not None:
+            return version.grain
+        return "whole" if self.time_column is None else self.grain
 
     def _period(self, grain: Grain) -> Column:
         day = date_of(self.time_column)
         digits = F.year(day).cast("long") * 10_000 + F.month(day) * 100 + F.day(day)
         return F.floor(digits / 10 ** _DIGITS_DROPPED[grain])
 
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        if not folders:
+            return no_rows(self.spark, schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, self.file_format, schema, **READ_OPTIONS)
+
     def _publish(
-        self, rows: DataFrame, tag: str | None, grain: Grain, keep: Callable[[str], bool]
+        self,
+        before: Version | None,
+        kept: list[str],
+        rows: DataFrame,
+        grain: Grain,
+        tag: str | None,
     ) -> None:
-        before = self.version()
-        kept = [folder for folder in before.folders if keep(folder)] if before else []
         schema = _extended(StructType.fromJson(before.schema), rows.schema) if kept else rows.schema
         number = before.number + 1 if before else 1
-        after = Version(number, tag, grain, schema.jsonValue(), kept + self._write(rows, grain))
-        versions = Folder(self.spark, f"{self.path}/versions")
-        versions.create_text(f"{number:012d}.json", json.dumps(dataclasses.asdict(after)))
+        added = self._write(rows, grain)
+        self._commit(Version(number, tag, grain, schema.jsonValue(), kept, added))
 
     def _write(self, rows: DataFrame, grain: Grain) -> list[str]:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
-        if self.time_column is None or grain == "whole":
+        if grain == "whole":
             rows.write.save(path, self.file_format, **WRITE_OPTIONS)
             return [folder]
-        rows = rows.withColumn(_PERIOD, self._period(grain))
-        if grain != "year":
-            # Left alone, every task would write a small file into each of many periods.
-            # Rebalancing gives a period few files of even size, and splits one that is large.
-            rows = rows.hint("rebalance", _PERIOD)
-        rows.write.save(path, self.file_format, partitionBy=_PERIOD, **WRITE_OPTIONS)
+        # Left alone, every task would write a small file into each period. Rebalancing gives a
+        # period few files of even size, and splits one that is large.
+        by_period = rows.withColumn(_PERIOD, self._period(grain)).hint("rebalance", _PERIOD)
+        by_period.write.save(path, self.file_format, partitionBy=_PERIOD, **WRITE_OPTIONS)
         written = Folder(self.spark, path).names()
         return [f"{folder}/{name}" for name in written if name.startswith(f"{_PERIOD}=")]
 
+    def _commit(self, version: Version) -> None:
+        versions = Folder(self.spark, f"{self.path}/versions")
+        versions.create_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
+
 
 def _period_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])

@@ -76,7 +76,8 @@ class IdealAlerts(StreamJob):
         if not self.output.has_tag(tag):
             stored = signals.read(signals.periods_of(batch), like=batch)
             local_date = date_of("datetime_utc", self.settings.time_zone)
-            self.output.append(_newly_ideal(stored, batch).withColumn("date_local", local_date), tag)
+            alerts = _newly_ideal(stored, batch).withColumn("date_local", local_date)
+            self.output.append(alerts, tag)
         signals.upsert(batch, _either_side, tag)
 
 

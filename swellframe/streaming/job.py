@@ -51,6 +51,13 @@ class StreamJob(ABC):
         """One of the job's own tables. They belong with the checkpoint and move only with it."""
         return Table(self.spark, f"{self.folder}/{name}", time_column, self.grain)
 
+    def unseen(self, rows: DataFrame, keys: Sequence[str], time_column: str, tag: str) -> DataFrame:
+        """The rows whose key no earlier batch had. A retry of the batch gets the same answer."""
+        seen = self.table("seen", time_column)
+        if not seen.has_tag(tag):
+            seen.append_missing(rows, keys, tag)
+        return seen.last_added()
+
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The row-by-row part of the job, from one stream per entry of ``inputs``."""

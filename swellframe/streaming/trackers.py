@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swellframe.functions.times import HOUR, plus_seconds
-from swellframe.operators.frames import cached, union_all
+from swellframe.operators.frames import union_all
 from swellframe.operators.ranking import first_per_key
 from swellframe.operators.series import merge_spans
 from swellframe.plans.hourly import GOOD_WIND_KPH
@@ -25,12 +25,10 @@ class WindWindows(StreamJob):
         )
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        counted = self.table("counted", "datetime_utc")
-        with cached(counted.missing(batch.dropDuplicates(["record_id"]), ["record_id"])) as fresh:
-            # The totals go first: once a record is marked as counted, a retry would leave it out.
-            if not self.output.has_tag(tag):
-                self.output.upsert(_as_windows(fresh), _add_up_windows, tag)
-            counted.append(fresh.select("record_id", "datetime_utc"), tag)
+        if not self.output.has_tag(tag):
+            records = batch.dropDuplicates(["record_id"])
+            fresh = self.unseen(records, ["record_id"], "datetime_utc", tag)
+            self.output.upsert(_as_windows(fresh), _add_up_windows, tag)
 
 
 def _as_windows(readings: DataFrame) -> DataFrame:
@@ -111,25 +109,23 @@ class BigSwellSpells(StreamJob):
         )
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        counted = self.table("counted", "end_utc")
-        times = batch.groupBy("spot_id", "start_utc", "end_utc").agg(
+        if self.output.has_tag(tag):
+            return
+        # Any reading can raise a spell's peak, but only a new time adds to its count.
+        peaks = batch.groupBy("spot_id", "start_utc", "end_utc").agg(
             F.expr("0L AS big_times"), F.max("height_m").alias("peak_height_m")
         )
-        with cached(times), cached(counted.missing(times, ["spot_id", "end_utc"])) as fresh:
-            # Any reading can raise a spell's peak, but only a new time adds to its count.
-            if not self.output.has_tag(tag):
-                self._extend(times, fresh.withColumn("big_times", F.lit(1)), tag)
-            counted.append(fresh.select("spot_id", "end_utc"), tag)
+        times = peaks.selectExpr("spot_id", "start_utc", "end_utc", "1L AS big_times")
+        fresh = self.unseen(times, ["spot_id", "end_utc"], "end_utc", tag)
 
-    def _extend(self, times: DataFrame, fresh: DataFrame, tag: str) -> None:
         # A spell that ended three hours before the batch's earliest reading cannot change.
         still_open = self.output.periods_since(
-            times.select(plus_seconds("end_utc", -SPELL_BREAK_SECONDS).alias("end_utc"))
+            batch.select(plus_seconds("end_utc", -SPELL_BREAK_SECONDS).alias("end_utc"))
         )
         spells = merge_spans(
-            union_all([self.output.read(still_open, like=times), times, fresh]),
+            union_all([self.output.read(still_open, like=peaks), peaks, fresh]),
             keys=["spot_id"],
             max_gap_seconds=SPELL_BREAK_SECONDS - 1,
             combine={"big_times": F.sum, "peak_height_m": F.max},
         )
-        self.output.replace(spells, tag, still_open)
+        self.output.replace_periods(still_open, spells, tag)

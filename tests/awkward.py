@@ -128,8 +128,8 @@ def _deliveries(random: Random, times: list[int]) -> Iterator[tuple[dict, int]]:
 
 def _readings(random: Random, table: str) -> Iterator[dict]:
     for delivery, time in _deliveries(random, _HOURS):
-        validdate = instant(time + random.choice((0, 0, 0, 0.25)))
-        yield {**delivery, "epoch_s": time, "validdate": validdate, **_drawn(random, _MEASURES[table])}
+        when = {"epoch_s": time, "validdate": instant(time + random.choice((0, 0, 0, 0.25)))}
+        yield {**delivery, **when, **_drawn(random, _MEASURES[table])}
 
 
 def _components(random: Random) -> Iterator[dict]:
@@ -175,15 +175,21 @@ def _record(random: Random, feed: str) -> dict | None:
         return None
     time = random.choice(_HOURS[40:60] + _HOURS[-45:-36])
     component = {"height": (0, 1.5), "period": (10,), "direction": (180,), "power": (7,)}
+    waves = {"min": 1, "max": 1.5, "plus": True, "raw": {"min": 0.9}}
     fields = {
-        "rating": {"rating": (None, {}, {"key": "ÉPIC \"x\"", "value": 4}, {"value": 2.5})},
-        "surf": {"surf": ({"min": 1, "max": 1.5, "plus": True, "raw": {"min": 0.9}}, {"raw": None})},
+        "rating": {"rating": (None, {}, {"key": 'ÉPIC "x"', "value": 4}, {"value": 2.5})},
+        "surf": {"surf": (waves, {"raw": None})},
         "swells": {
             "power": (0, 500),
             "utcOffset": (-3, -2),
             "swells": (None, [], [_drawn(random, component) for _ in range(3)], [None, {}]),
         },
-        "wind": {"speed": (5, 20.5), "gust": (None, 30), "direction": (270,), "directionType": ("",)},
+        "wind": {
+            "speed": (5, 20.5),
+            "gust": (None, 30),
+            "direction": (270,),
+            "directionType": ("",),
+        },
         "tides": {"type": ("LOW",), "height": (-0.5, 1)},
         "sunlight": {"sunrise": (time + HOUR,), "sunset": (None, time + 12 * HOUR + 1)},
     }

@@ -26,10 +26,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.driver.memory": "4g",
-            # The tables are too small to repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from swellframe.sources.inputs import SCHEMAS, input_path
+from swellframe.sources.inputs import ALL_SERIES, SCHEMAS, input_path
 
 _TYPES = {
     "bigint": pa.int64(),
@@ -60,6 +60,11 @@ def input_rows(spark: SparkSession, table: str, *rows: Mapping) -> DataFrame:
     return frame(spark, SCHEMAS[table], numbered)
 
 
+def bronze_tables(spark: SparkSession, **rows: Sequence[Mapping]) -> dict[str, DataFrame]:
+    """All seven bronze series. Those that are not given are empty."""
+    return {name: input_rows(spark, f"bronze_{name}", *rows.get(name, [])) for name in ALL_SERIES}
+
+
 def payload(fetch_id: int, feed: str, records: object, **changes: object) -> dict:
     """A good landed response with the given records."""
     return {

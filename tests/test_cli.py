@@ -27,10 +27,11 @@ def test_a_run_followed_by_repairs_and_reports(command, warehouse, tmp_path, cap
     assert command("run", "--data", first, "--skip-transform", "--skip-tests") == 0
     assert not warehouse.table("stg_surf").exists()
 
-    retried = data_folder(tmp_path, "retried", payload(3, "wind", [{"timestamp": START, "speed": 9}]))
-    assert command("repair", "--data", retried) == 0
+    retry = data_folder(tmp_path, "retry", payload(3, "wind", [{"timestamp": START, "speed": 9}]))
+    assert command("repair", "--data", retry) == 0
     more = data_folder(tmp_path, "more", payload(4, "wind", [{"timestamp": START + HOUR}]))
     assert command("backfill", "--data", more, "--feed", "wind", "--start-date", "2021-08-31") == 0
+    assert command("compact", "bronze_wind") == 0
     assert values(warehouse.table("bronze_wind").read(), "fetch_id") == [3, 4]
 
     assert command("run", "--data", first, "--skip-bronze", "--stop-after", "fact") == 0

@@ -83,7 +83,8 @@ def test_wall_clock_keeps_fractions_of_a_second(spark):
 @pytest.mark.parametrize(
     ("rule", "expected"),
     [
-        (labels.wave_size, {0.6: "Meio Metrinho", 0.61: "Meio Metro", 5: "Gigante", None: "Gigante"}),
+        (labels.wave_size, {0.6: "Meio Metrinho", 0.61: "Meio Metro", 4.99: "2 Conto"}),
+        (labels.wave_size, {5: "Gigante", None: "Gigante"}),
         (labels.swell_size, {0.49: "Muito Pequeno", 0.5: "Pequeno", 2: "Muito Grande"}),
         (labels.swell_sector, {45: "Norte", 46: "Leste", 135.5: "Norte", 315: "Oeste"}),
         (labels.wind_sector, {45: "Norte", 135.5: "Oeste", 315: "Norte", 361: "Oeste"}),

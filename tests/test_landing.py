@@ -48,7 +48,8 @@ def test_a_body_must_be_json_as_a_whole(spark, keep_records):
         input_rows(spark, "feed_payloads", *landed), keep_records=keep_records
     )
     assert values(judged, "failure_kind", "fetch_id") == list(verdicts.values())
-    assert values(judged, "row_count", "fetch_id") == [0 if kind else 2 for kind in verdicts.values()]
+    counts = values(judged, "row_count", "fetch_id")
+    assert counts == [0 if kind else 2 for kind in verdicts.values()]
 
 
 def test_a_value_of_the_wrong_type_costs_only_itself(spark):
@@ -63,7 +64,8 @@ def test_positions_are_counted_before_records_are_dropped(spark):
     records = [{}, {"timestamp": last + 1}, None, {"timestamp": last}]
     landed = input_rows(spark, "feed_payloads", payload(1, "tides", records))
     rows = payloads.read_records(landed, feeds.TIDES)
-    assert values(payloads.clip_to_end_date(rows, date(2022, 12, 31), LOCAL_ZONE), "record_pos") == [3]
+    kept = payloads.clip_to_end_date(rows, date(2022, 12, 31), LOCAL_ZONE)
+    assert values(kept, "record_pos") == [3]
 
 
 def test_an_unknown_feed_is_refused():
@@ -95,7 +97,8 @@ def test_archived_bodies_come_back_unchanged_and_the_latest_wins(spark, tmp_path
 def test_three_years_take_69_windows_per_feed(spark):
     plan = plan_windows(input_rows(spark, "spots", {}, {}), date(2020, 1, 1), date(2022, 12, 31))
     tides = tuples(plan.where("feed = 'tides'"), "start_date", "window_days")
-    assert (plan.count(), tides[0], tides[-1]) == (414, (date(2020, 1, 1), 17), (date(2022, 12, 24), 17))
+    assert plan.count() == 6 * 69
+    assert (tides[0], tides[-1]) == ((date(2020, 1, 1), 17), (date(2022, 12, 24), 17))
 
 
 def test_every_planned_window_lands_whatever_the_provider_answers(spark, tmp_path):
@@ -104,7 +107,7 @@ def test_every_planned_window_lands_whatever_the_provider_answers(spark, tmp_pat
             raise TimeoutError(f"no answer from {url}")
         return (429, "text/html", "slow down") if "/surf?" in url else (200, "text/plain", url)
 
-    provider = Provider("https://provider.invalid/", "made up", pause_seconds=0, transport=transport)
+    provider = Provider("https://surf.invalid/", "made up", pause_seconds=0, transport=transport)
     chosen = [feeds.SURF, feeds.TIDES, feeds.WIND]
     plan = plan_windows(input_rows(spark, "spots", {}), date(2021, 1, 1), date(2021, 1, 1), chosen)
     for _ in range(2):
@@ -144,7 +147,8 @@ def test_a_weather_line_gets_its_first_fault(spark):
 def test_weather_files_are_read_line_by_line(spark, tmp_path):
     folder = tmp_path / "spot_id=7"
     folder.mkdir()
-    (folder / "a.csv").write_bytes(b"validdate;x\r\n\r\nbroken\r\n2021-03-04T05:00:00Z;1.5;;;;;;;\r\n")
+    text = b"validdate;x\r\n\r\nbroken\r\n2021-03-04T05:00:00Z;1.5;;;;;;;\r\n"
+    (folder / "a.csv").write_bytes(text)
     lines = weather_csv.read_weather_files(spark, str(tmp_path))
     rejected = weather_csv.rejected_lines(lines)
     assert tuples(rejected.drop("line_id")) == [(7, "a.csv", 3, "field_count", "broken\r")]

@@ -10,8 +10,16 @@ from swellframe.jobs import backfill, bronze, late_weather
 from swellframe.jobs.storing import BuildError
 from swellframe.plans import audit, hourly, silver
 from swellframe.sources.feeds import SUNLIGHT, WIND
-from swellframe.sources.inputs import ALL_SERIES
-from tests.tables import WINDOW_START, epoch, input_rows, instant, payload, tuples, values
+from tests.tables import (
+    WINDOW_START,
+    bronze_tables,
+    epoch,
+    input_rows,
+    instant,
+    payload,
+    tuples,
+    values,
+)
 
 START = epoch("2021-08-31 03:00")
 NEXT_WINDOW = date(2021, 9, 16)
@@ -64,6 +72,13 @@ def test_a_load_in_which_everything_failed_is_still_logged_and_reported(warehous
     assert stored(warehouse, bronze.UNKNOWN_FEEDS, "feed") == [("buoys",)]
 
 
+def test_an_impossible_time_does_not_stop_a_load(warehouse, landed):
+    days = [{"midnight": 2**62}, {"midnight": -(2**62)}, {"midnight": START, "dawn": 2**62}]
+    summary = bronze.load_feeds(warehouse, landed(payload(1, "sunlight", days)), feeds=[SUNLIGHT])
+    assert tuples(summary, "rows_stored", "rows_cut") == [(1, 2)]
+    assert stored(warehouse, "bronze_sunlight", "dawn_utc") == [(None,)]
+
+
 def test_loading_twice_stores_and_logs_once(warehouse, landed):
     for _ in range(2):
         bronze.load_feeds(warehouse, landed(wind(1, {0: 5})), feeds=[WIND])
@@ -106,7 +121,8 @@ def test_sunlight_is_backfilled_by_its_midnight(warehouse, landed):
 def test_a_repair_adds_whole_records_once_even_across_a_stop(warehouse, landed, break_once):
     earlier = [swells(1, {}, status_code=500), swells(2, {0: [9]}, start_date=date(2021, 8, 15))]
     bronze.load_feeds(warehouse, landed(*earlier, wind(3, {})))
-    responses = landed(*earlier, swells(4, {0: [1], 1: [2, 3]}), swells(5, {1: [7]}), wind(6, {0: 5}))
+    retries = [swells(4, {0: [1], 1: [2, 3]}), swells(5, {1: [7]}), wind(6, {0: 5})]
+    responses = landed(*earlier, *retries)
 
     def repair():
         log = warehouse.table(bronze.LOG).read()
@@ -138,11 +154,11 @@ def test_a_strict_import_stores_nothing_and_a_lenient_one_quarantines(warehouse,
 
 
 def test_late_weather_fills_only_hours_without_any(spark, warehouse, lines, break_once):
-    given = {
-        "surf": [{"epoch_s": START + after} for after in (0, HOUR, 40 * DAY)],
-        "weather": [{"validdate": instant(START)}],
-    }
-    tables = {name: input_rows(spark, f"bronze_{name}", *given.get(name, [])) for name in ALL_SERIES}
+    tables = bronze_tables(
+        spark,
+        surf=[{"epoch_s": START + after} for after in (0, HOUR, 40 * DAY)],
+        weather=[{"validdate": instant(START)}],
+    )
     late_weather.store_scored_hours(warehouse, hourly.scored_hours(silver.readings(tables)))
     files = lines(*(f"2021-08-31T0{hour}:30:00Z;20;;;;;0;;" for hour in (3, 4, 5)))
 

@@ -59,14 +59,17 @@ def test_the_classifier_beats_wave_height_alone_on_the_later_year(spark, large_d
 def test_the_classifier_does_not_look_at_the_ratings_that_it_predicts(feature_rows, tmp_path):
     earlier, later = features.split_at(feature_rows, features.TRAINING_ENDS)
     saved = good_surf.train(earlier, str(tmp_path / "model"))
-    flipped = later.withColumns({"good_surf_flag": 1 - later.good_surf_flag, "surf_rating": later.hour_of_day})
+    flipped = later.withColumns(
+        {"good_surf_flag": 1 - later.good_surf_flag, "surf_rating": 5 - later.surf_rating}
+    )
     probabilities = values(good_surf.score(later, saved), "probability")
     assert probabilities == values(good_surf.score(flipped, saved), "probability")
     assert 0 <= probabilities[0] < probabilities[-1] <= 1
 
 
 @pytest.mark.parametrize(
-    ("training", "probability"), [("good_surf_flag = 0", 0), ("good_surf_flag = 1", 1), ("false", 0.5)]
+    ("training", "probability"),
+    [("good_surf_flag = 0", 0), ("good_surf_flag = 1", 1), ("false", 0.5)],
 )
 def test_the_classifier_with_one_class_or_none(feature_rows, tmp_path, training, probability):
     saved = good_surf.train(feature_rows.where(training), str(tmp_path / "model"))
@@ -92,7 +95,8 @@ def test_the_forecast_beats_yesterday_and_the_mean(request, spark, data):
 
 
 def test_the_forecast_stays_in_range_on_wild_ratings(spark, awkward_data):
-    assert to_pandas(models.rating_forecast(spark, awkward_data)).predicted_rating.between(0, 5).all()
+    found = to_pandas(models.rating_forecast(spark, awkward_data))
+    assert found.predicted_rating.between(0, 5).all()
 
 
 def test_without_training_the_forecast_is_yesterday(spark, tmp_path):
@@ -135,7 +139,7 @@ def test_calibration_reaches_the_least_loss_on_hard_cases(spark):
         6: (np.append(np.full(30, 7.2), 10.8), random.normal(10, 20, 31)),
     }
     unfit = {7: (x[:23], x[:23]), 8: (np.full(30, 0.1), x[:30])}
-    rows = [(spot, *pair) for spot, sides in (spots | unfit).items() for pair in zip(*sides, strict=True)]
+    rows = [(spot, *pair) for spot, xy in (spots | unfit).items() for pair in np.transpose(xy)]
     lines = calibration.fit_huber_lines(frame(spark, "spot_id bigint, x double, y double", rows))
 
     found = {line.spot_id: line for line in lines.collect()}
@@ -152,7 +156,8 @@ def test_calibration_pairs_the_first_readings_of_each_hour(spark, awkward_data):
         return hours.drop_duplicates(["spot_id", "hour"])[["spot_id", "hour", measure]]
 
     pairs = firsts("stg_wind", "wind_speed_kph").merge(firsts("stg_weather", "wind_speed_10m_ms"))
-    found = {row.spot_id: row for row in models.wind_source_calibration(spark, awkward_data).collect()}
+    lines = models.wind_source_calibration(spark, awkward_data)
+    found = {line.spot_id: line for line in lines.collect()}
     for spot, own in pairs.dropna().groupby("spot_id"):
         x, y = 3.6 * own.wind_speed_10m_ms.to_numpy(), own.wind_speed_kph.to_numpy()
         line = found.pop(spot)

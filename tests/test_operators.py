@@ -127,7 +127,10 @@ def test_merged_spans_cross_blocks(spark, max_gap, block_seconds):
 
 
 def test_gaps_with_a_step_per_key(spark):
-    pairs, groups = skewed(7, 900, lambda random: random.randrange(-99, 99) * random.choice((7, 10)))
+    def second(random):
+        return random.randrange(-99, 99) * random.choice((7, 10))
+
+    pairs, groups = skewed(7, 900, second)
     readings = frame(spark, "key int, at timestamp", [(key, instant(at)) for key, at in pairs])
     assert tuples(series.find_gaps(readings, ["key"], "at", "(key * 10)")) == [
         (key, instant(before), instant(after), after - before)
@@ -139,7 +142,14 @@ def test_gaps_with_a_step_per_key(spark):
 
 @pytest.mark.parametrize(
     ("population", "fraction", "size"),
-    [(0, 0.01, 0), (50, 0.01, 0), (150, 0.01, 2), (250, 0.01, 2), (40, 1, 40), (60_000, 0.3, 18_000)],
+    [
+        (0, 0.01, 0),
+        (50, 0.01, 0),
+        (150, 0.01, 2),
+        (250, 0.01, 2),
+        (40, 1, 40),
+        (60_000, 0.3, 18_000),
+    ],
 )
 def test_sample_has_the_exact_size(spark, population, fraction, size):
     copies = spark.range(population * 2).selectExpr("id DIV 2 AS id")

@@ -19,9 +19,8 @@ from swellframe.plans import (
 )
 from swellframe.queries.marts import best_local_hours_by_spot
 from swellframe.queries.shared import hours_of
-from swellframe.sources.inputs import ALL_SERIES
 from tests.compare import assert_same_rows
-from tests.tables import epoch, frame, input_rows, instant, tuples, utc, values
+from tests.tables import bronze_tables, epoch, frame, input_rows, instant, tuples, utc, values
 
 NOON = epoch("2021-03-06 12:00")
 
@@ -41,14 +40,10 @@ def scored(spark, *hours):
     return hourly.with_scores(frame(spark, CONDITIONS, rows))
 
 
-def bronze(spark, **rows):
-    return {name: input_rows(spark, f"bronze_{name}", *rows.get(name, [])) for name in ALL_SERIES}
-
-
 def test_only_the_six_tallest_components_of_the_first_record_count(spark):
     heights = [None, 1.0, 2.0, 2.0, 0.5, 0.4, 0.3, 0.2]
     first = [
-        {"record_id": 1, "epoch_s": NOON, "slot": slot, "height_m": height, "swell_power": 2.0**slot}
+        {"record_id": 1, "epoch_s": NOON, "slot": slot, "height_m": height, "swell_power": 2**slot}
         for slot, height in enumerate(heights)
     ]
     later = {"record_id": 2, "epoch_s": NOON, "slot": 8, "height_m": 9.0}
@@ -63,11 +58,12 @@ def test_the_tide_trend_skips_overlaps_and_spans_any_gap(spark):
     rows = ({"epoch_s": NOON + after, "height_m": height} for after, height in readings)
     tides = silver.stg_tides(input_rows(spark, "bronze_tides", *rows))
     assert values(tides, "tide_change_rate_mh", "datetime_utc") == [None, 0.5, -1.0, None]
-    assert values(tides, "tide_trend", "datetime_utc") == ["Estável", "Enchendo", "Secando", "Estável"]
+    trends = values(tides, "tide_trend", "datetime_utc")
+    assert trends == ["Estável", "Enchendo", "Secando", "Estável"]
 
 
 def test_an_hour_takes_its_earliest_reading_even_if_that_is_null(spark):
-    series = bronze(
+    series = bronze_tables(
         spark,
         surf=[{"epoch_s": NOON + 59}, {"epoch_s": NOON + HOUR}],
         wind=[
@@ -103,9 +99,10 @@ def test_the_weekend_is_saturday_and_sunday_unless_chosen_otherwise(spark):
 
 
 def test_a_swell_class_scores_its_distinct_swells_not_its_hours(spark):
+    eastern = {"slot": 0, "period_s": 8.0, "direction_deg": 90.0}
     rows = (
-        {"epoch_s": NOON + HOUR * n, "slot": 0, "height_m": h, "period_s": 8.0, "direction_deg": 90.0}
-        for n, h in enumerate([1.0, 1.0, 1.0, 1.4])
+        {**eastern, "epoch_s": NOON + HOUR * number, "height_m": height}
+        for number, height in enumerate([1.0, 1.0, 1.0, 1.4])
     )
     classes = star.dim_swell(silver.stg_swells(input_rows(spark, "bronze_swells", *rows)))
     assert tuples(classes, "swell_description", "avg_swell_score") == [
@@ -118,7 +115,7 @@ def test_a_swell_class_scores_its_distinct_swells_not_its_hours(spark):
 )
 def test_an_hour_is_repeated_only_if_keys_are_matched_on_three_labels(spark, fan_out, expected):
     hours = {NOON: 1015.0, NOON + HOUR: 1000.0}
-    tables = bronze(
+    tables = bronze_tables(
         spark,
         surf=[{"epoch_s": at} for at in hours],
         wind=[{"epoch_s": at, "speed": 5.0} for at in hours],

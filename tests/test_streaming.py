@@ -42,9 +42,9 @@ class Inbox:
         (TideIngest, "stream_tide_ingest", "output"),
         (HazardAlerts, "stream_hazard_alerts", "output"),
         (IdealAlerts, "stream_ideal_alerts", "signals"),
-        (WindWindows, "stream_wind_windows", "counted"),
+        (WindWindows, "stream_wind_windows", "output"),
         (LatestConditions, "stream_latest_conditions", "output"),
-        (BigSwellSpells, "stream_big_swell_spells", "counted"),
+        (BigSwellSpells, "stream_big_swell_spells", "output"),
     ],
 )
 def test_a_job_that_stops_twice_loses_and_repeats_nothing(
@@ -99,7 +99,8 @@ def test_an_ideal_hour_alerts_as_soon_as_its_second_half_arrives(spark, tmp_path
     inbox = Inbox(IdealAlerts(spark, str(tmp_path / "job"), grain="day"), tmp_path)
     inbox.drop("bronze_weather", [calm])
     assert tuples(inbox.catch_up()) == []
-    inbox.drop("bronze_surf", [{"spot_id": 1, "epoch_s": hour + 9, "surf_min": 0.6, "surf_max": 0.6}])
+    waves = {"spot_id": 1, "epoch_s": hour + 9, "surf_min": 0.6, "surf_max": 0.6}
+    inbox.drop("bronze_surf", [waves])
     assert tuples(inbox.catch_up()) == [(1, instant(hour), instant(hour - 3 * HOUR).date())]
 
 

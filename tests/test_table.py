@@ -63,7 +63,8 @@ def test_a_reader_keeps_the_version_that_it_opened(table, rows):
 
 
 def test_an_upsert_rewrites_only_the_periods_that_it_touches(table, rows):
-    table.replace(rows((1, "2021-01-31 23:59", "a"), (2, "2021-02-01", "a"), (3, "2021-02-02", "a")))
+    days = ("2021-01-31 23:59", "2021-02-01", "2021-02-02")
+    table.replace(rows(*((key, day, "a") for key, day in enumerate(days, start=1))))
     january = table.read([202101]).inputFiles()
     table.upsert(rows((2, "2021-02-01", "b"), (4, "2021-03-01", "b")), highest_value)
     assert values(table.read(), "value", "key") == ["a", "b", "a", "b"]
@@ -73,7 +74,8 @@ def test_an_upsert_rewrites_only_the_periods_that_it_touches(table, rows):
 
 @pytest.mark.parametrize("grain", ["whole", "year", "day"])
 def test_a_stored_table_keeps_its_grain(spark, table, rows, grain):
-    Table(spark, table.path, "at", grain).replace(rows((1, "2021-01-01", "a"), (2, "2021-06-01", "a")))
+    as_written = Table(spark, table.path, "at", grain)
+    as_written.replace(rows((1, "2021-01-01", "a"), (2, "2021-06-01", "a")))
     table.upsert(rows((2, "2021-06-01", "b")), highest_value)
     assert values(table.read(), "value", "key") == ["a", "b"]
     assert table.version().grain == grain
@@ -88,6 +90,14 @@ def test_appending_missing_rows_twice_adds_them_once(table, rows):
     assert len(table.read().inputFiles()) == 1
 
 
+def test_the_latest_change_can_be_read_on_its_own_even_after_compacting(table, rows):
+    for key in (1, 2, 3):
+        table.append(rows((key, "2021-01-01", "a")), tag=f"batch-{key}")
+    table.compact()
+    assert (values(table.read(), "key"), values(table.last_added(), "key")) == ([1, 2, 3], [3])
+    assert table.has_tag("batch-3")
+
+
 def test_an_append_may_add_columns_but_not_change_types(table, rows):
     table.replace(rows((1, "2021-01-01", "a")))
     table.append(rows((2, "2021-01-01", "b")).withColumnRenamed("value", "note"))
