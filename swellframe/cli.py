@@ -10,6 +10,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from typing import get_args
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,9 @@ from swellframe.plans import audit
 from swellframe.queries.catalog import QUERIES
 from swellframe.session import build_session
 from swellframe.sources.feeds import FEED_NAMES, FEEDS, Feed, feed_named
-from swellframe.sources.inputs import input_path, read_input
+from swellframe.sources.inputs import input_path, read_bronze, read_input
 from swellframe.sources.provider import Provider
-from swellframe.sources.table import MissingTableError
+from swellframe.sources.table import Grain, MissingTableError
 from swellframe.sources.warehouse import Warehouse
 from swellframe.sources.weather_csv import read_weather_files
 from swellframe.streaming import alerts, tides, trackers
@@ -92,6 +93,8 @@ def _fetch(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 def _bronze(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Load the landed responses into bronze; with a start date, add just that window."""
     warehouse, payloads = _warehouse(spark, args), read_input(spark, args.data, "feed_payloads")
+    if settings.archive_responses:
+        bronze.archive_of(warehouse).add(payloads)
     if args.start_date is None:
         _show(bronze.load_feeds(warehouse, payloads, settings, _feeds(args)))
         return
@@ -100,6 +103,13 @@ def _bronze(spark: SparkSession, settings: Settings, args: Namespace) -> None:
         logger.info("%s has %d rows from %s", feed.name, rows.count(), args.start_date)
 
 
+def _adopt(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Replace bronze and the log with copies of those in the data folder."""
+    warehouse = _warehouse(spark, args)
+    backfill.adopt(warehouse, read_bronze(spark, args.data))
+    warehouse.table(bronze.LOG).replace(read_input(spark, args.data, "ingestion_log"))
+
+
 def _weather(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Import weather files into bronze, and quarantine the faulty lines."""
     bronze.import_weather(_warehouse(spark, args), _lines(spark, args), settings, args.strict)
@@ -212,7 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--config", help="TOML file with settings")
     stored.add_argument(
         "--grain",
-        choices=("year", "month", "day"),
+        choices=get_args(Grain),
         default="month",
         help="time in one partition of a table that is written anew (default: month)",
     )
@@ -239,6 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--pause", type=float, default=2.0, help="seconds after each request")
 
     add("bronze", _bronze, data, stored, window)
+    add("adopt", _adopt, data, stored)
     weather = add("weather", _weather, lines, stored)
     weather.add_argument("--strict", action="store_true", help="fail on an unreadable time")
     add("late-weather", _late_weather, lines, stored)

@@ -1,18 +1,16 @@
 """Queries over what has just landed: provider responses and weather files."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.config import DEFAULT_SETTINGS, LOCAL_ZONE
 from swellframe.functions.times import date_of, instant_of, wall_clock
 from swellframe.jobs import backfill, bronze
-from swellframe.jobs.storing import require_success, side_by_side
 from swellframe.plans import audit
 from swellframe.sources import feeds
 from swellframe.sources.archive import Archive
-from swellframe.sources.inputs import read_input
+from swellframe.sources.inputs import read_bronze, read_input
 from swellframe.sources.payloads import clip_to_end_date, parse_responses, read_records
 from swellframe.sources.scratch import scratch_folder
 from swellframe.sources.warehouse import Warehouse
@@ -114,11 +112,7 @@ def windows_to_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_failed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a copy of the bronze tables from new responses, and report on each failed window."""
     warehouse = Warehouse.temporary(spark)
-
-    def copy(feed: feeds.Feed) -> None:
-        backfill.adopt(warehouse, feed, read_input(spark, data_dir, f"bronze_{feed.name}"))
-
-    require_success(side_by_side(spark, {feed.name: partial(copy, feed) for feed in feeds.FEEDS}))
+    backfill.adopt(warehouse, read_bronze(spark, data_dir, feeds.FEED_NAMES))
     failed = windows_to_reload(spark, data_dir).where("reason = 'failed'")
     log = read_input(spark, data_dir, "ingestion_log")
     return backfill.repair_windows(warehouse, failed, _payloads(spark, data_dir), log)
@@ -127,7 +121,7 @@ def repair_failed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _backfilled(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     existing = read_input(spark, data_dir, f"bronze_{feed.name}")
-    backfill.adopt(warehouse, feed, backfill.distinct_readings(existing, feed))
+    backfill.adopt(warehouse, {feed.name: backfill.distinct_readings(existing, feed)})
     return backfill.backfill(warehouse, _payloads(spark, data_dir), feed)
 
 

@@ -45,6 +45,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._fs.exists(self._hadoop_path(self._location, name))
+
     def read_text(self, name: str) -> str:
         """The contents of a small file."""
         stream = self._fs.open(self._hadoop_path(self._location, name))

@@ -13,16 +13,19 @@ tells a retention job what it may clear. A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
-from typing import Literal
+from dataclasses import dataclass
+from itertools import count
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swellframe.functions.times import date_of
-from swellframe.operators.frames import no_rows, without_keys
+from swellframe.operators.frames import conform, no_rows, without_keys
 from swellframe.sources.files import READ_OPTIONS, WRITE_OPTIONS, Folder
 
 Grain = Literal["whole", "year", "month", "day"]
@@ -39,8 +42,7 @@ class MissingTableError(LookupError):
     """A table that a job needs has never been stored."""
 
 
-@dataclass(frozen=True)
-class Version:
+class Version(NamedTuple):
     """One published state of a table: the folders that it ``kept`` and those that it ``added``.
 
     ``tag`` names the run or batch that made it.
@@ -79,8 +81,14 @@ class Table:
     def version(self) -> Version | None:
         """The latest published state; None if there is none."""
         versions = Folder(self.spark, f"{self.path}/versions")
-        names = [name for name in versions.names() if name.endswith(".json")]
-        return Version(**json.loads(versions.read_text(names[-1]))) if names else None
+
+        def is_free(number: int) -> bool:
+            return not versions.has(_file_of(number))
+
+        # Versions count from 1 without gaps, so a search spares listing a stream's many thousands.
+        bound = next(2**power for power in count() if is_free(2**power))
+        latest = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
+        return Version(**json.loads(versions.read_text(_file_of(latest)))) if latest else None
 
     def exists(self) -> bool:
         """Whether a write has ever finished. A half-written table does not exist."""
@@ -157,10 +165,17 @@ class Table:
         self.replace_periods(periods, merge(self.read(periods, like=changes), changes), tag)
 
     def compact(self) -> None:
-        """Rewrite the small files of appends as few large ones. The latest change stays apart."""
+        """Rewrite the periods that appends have scattered over several folders.
+
+        The latest change and its tag stay as they are, so a job can still be retried afterwards.
+        """
         version = self._required_version()
-        merged = self._write(self._scan(version, version.kept).hint("rebalance"), version.grain)
-        self._commit(Version(**{**asdict(version), "number": version.number + 1, "kept": merged}))
+        folders_per_period = Counter(map(_period_of, version.kept))
+        scattered = [each for each in version.kept if folders_per_period[_period_of(each)] > 1]
+        if scattered:
+            merged = self._write(self._scan(version, scattered), version.grain)
+            kept = sorted({*version.kept, *merged} - {*scattered})
+            self._commit(version._replace(number=version.number + 1, kept=kept))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes. Ask only while no write is under way."""
@@ -200,10 +215,11 @@ class Table:
         grain: Grain,
         tag: str | None,
     ) -> None:
-        schema = _extended(StructType.fromJson(before.schema), rows.schema) if kept else rows.schema
+        if kept:
+            rows = conform(rows, _extended(StructType.fromJson(before.schema), rows.schema))
         number = before.number + 1 if before else 1
         added = self._write(rows, grain)
-        self._commit(Version(number, tag, grain, schema.jsonValue(), kept, added))
+        self._commit(Version(number, tag, grain, rows.schema.jsonValue(), kept, added))
 
     def _write(self, rows: DataFrame, grain: Grain) -> list[str]:
         folder = f"data/{uuid.uuid4().hex}"
@@ -220,11 +236,16 @@ class Table:
 
     def _commit(self, version: Version) -> None:
         versions = Folder(self.spark, f"{self.path}/versions")
-        versions.create_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
+        versions.create_text(_file_of(version.number), json.dumps(version._asdict()))
+
+
+def _file_of(version_number: int) -> str:
+    return f"{version_number:012d}.json"
 
 
-def _period_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _period_of(folder: str) -> int | None:
+    period = folder.partition(f"/{_PERIOD}=")[2]
+    return int(period) if period else None
 
 
 def _extended(stored: StructType, added: StructType) -> StructType:

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellframe.sources.files import Folder
@@ -41,8 +41,14 @@ HOURLY_TABLES = frozenset(
 # The tables that people and other tools open directly. All others are Parquet.
 TEXT_TABLES: dict[str, FileFormat] = {"bronze_weather": "csv", "run_summary": "json"}
 
-# Columns that identify a delivered record, in the order that decides which one came first.
-_DELIVERY_ORDER = ("fetch_id", "record_id", "record_pos", "line_id")
+# Columns that identify a delivered record, in the order that decides which one came first. Only
+# adopted rows have a ``record_id``, and they precede all rows that were loaded after them.
+_DELIVERY_ORDER = {
+    "record_id": "record_id IS NULL AS is_loaded, record_id",
+    "fetch_id": "fetch_id",
+    "record_pos": "record_pos",
+    "line_id": "line_id",
+}
 
 
 def layer_of(table: str) -> str:
@@ -50,6 +56,11 @@ def layer_of(table: str) -> str:
     return LAYERS.get(table.partition("_")[0], AUDIT_LAYER)
 
 
+def _delivery(rows: DataFrame) -> Column:
+    parts = [part for column, part in _DELIVERY_ORDER.items() if column in rows.columns]
+    return F.expr(f"struct({', '.join(parts)})")
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The stored tables below ``root``, at ``<root>/<layer>/<table>``.
@@ -111,9 +122,7 @@ class Warehouse:
         one running number, which would cost a pass over all the data to assign.
         """
         return {
-            name.removeprefix("bronze_"): rows.withColumn(
-                "record_id", F.struct([part for part in _DELIVERY_ORDER if part in rows.columns])
-            )
+            name.removeprefix("bronze_"): rows.withColumn("record_id", _delivery(rows))
             for name, rows in self.read(f"bronze_{one}" for one in series).items()
         }
 

@@ -55,6 +55,7 @@ class IdealAlerts(StreamJob):
         "bronze_surf": ("spot_id", "epoch_s", "surf_min", "surf_max"),
         "bronze_weather": ("spot_id", "validdate", "wind_speed_10m_ms", "precip_1h_mm"),
     }
+    time_columns = {"output": "datetime_utc", "signals": "day_start"}
 
     def prepare(self, surf: DataFrame, weather: DataFrame) -> DataFrame:
         limits = self.settings.thresholds.conditions
@@ -71,7 +72,7 @@ class IdealAlerts(StreamJob):
         return union_all([good_waves, good_weather])
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        signals = self.table("signals", "day_start")
+        signals = self.tables["signals"]
         # The alerts go first: once the signals are stored, a retry would take them for announced.
         if not self.output.has_tag(tag):
             stored = signals.read(signals.periods_of(batch), like=batch)

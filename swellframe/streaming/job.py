@@ -21,16 +21,19 @@ class StreamJob(ABC):
 
     After a stop, Spark offers the last unfinished batch again under the same tag, so ``apply``
     must have the same effect however often, and however far, it has run for that batch before.
+    The job's tables belong with its checkpoint and move only with it.
 
     Attributes:
         inputs: The input tables that the job reads as streams, with the columns that it needs.
         fixed_inputs: The input tables that it needs whole, passed by name in ``fixed``.
-        time_column: The column by which the output is partitioned, if any.
+        time_columns: The job's own tables, each with the column that partitions it, if any.
+        compact_every: The number of batches after which the tables' small files are merged.
     """
 
     inputs: ClassVar[Mapping[str, Sequence[str]]]
     fixed_inputs: ClassVar[Sequence[str]] = ()
-    time_column: ClassVar[str | None] = "datetime_utc"
+    time_columns: ClassVar[Mapping[str, str | None]] = {"output": "datetime_utc"}
+    compact_every = 100
 
     def __init__(
         self,
@@ -43,20 +46,12 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.settings = settings
-        self.grain = grain
         self.fixed = {name: (fixed or {})[name] for name in self.fixed_inputs}
-        self.output = self.table("output", self.time_column)
-
-    def table(self, name: str, time_column: str | None) -> Table:
-        """One of the job's own tables. They belong with the checkpoint and move only with it."""
-        return Table(self.spark, f"{self.folder}/{name}", time_column, self.grain)
-
-    def unseen(self, rows: DataFrame, keys: Sequence[str], time_column: str, tag: str) -> DataFrame:
-        """The rows whose key no earlier batch had. A retry of the batch gets the same answer."""
-        seen = self.table("seen", time_column)
-        if not seen.has_tag(tag):
-            seen.append_missing(rows, keys, tag)
-        return seen.last_added()
+        self.tables = {
+            name: Table(spark, f"{folder}/{name}", time_column, grain)
+            for name, time_column in self.time_columns.items()
+        }
+        self.output = self.tables["output"]
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -71,7 +66,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
+            .writeStream.foreachBatch(self._process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -81,3 +76,16 @@ class StreamJob(ABC):
         """Process everything that has arrived, and return the output table."""
         self.start(*streams).awaitTermination()
         return self.output.read()
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        self.apply(batch, f"batch-{number}")
+        if (number + 1) % self.compact_every == 0:
+            for table in self.tables.values():
+                table.compact()
+
+
+def unseen(seen: Table, rows: DataFrame, keys: Sequence[str], tag: str) -> DataFrame:
+    """The rows whose key no earlier batch had. A retry of the batch gets the same answer."""
+    if not seen.has_tag(tag):
+        seen.append_missing(rows, keys, tag)
+    return seen.last_added()

@@ -26,11 +26,12 @@ class TideIngest(StreamJob):
             "error_text",
         )
     }
+    time_columns = {"output": "datetime_utc", "set_aside": None}
 
     @property
     def set_aside(self) -> Table:
         """The tide responses that failed, with their bodies and the reason."""
-        return self.table("set_aside", None)
+        return self.tables["set_aside"]
 
     def prepare(self, payloads: DataFrame) -> DataFrame:
         responses = parse_responses(payloads, [TIDES])

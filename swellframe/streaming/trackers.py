@@ -8,7 +8,7 @@ from swellframe.operators.frames import union_all
 from swellframe.operators.ranking import first_per_key
 from swellframe.operators.series import merge_spans
 from swellframe.plans.hourly import GOOD_WIND_KPH
-from swellframe.streaming.job import StreamJob
+from swellframe.streaming.job import StreamJob, unseen
 
 SPELL_BREAK_SECONDS = 3 * HOUR
 
@@ -17,7 +17,7 @@ class WindWindows(StreamJob):
     """Mean wind and peak gust per spot over six-hour windows that start every three hours."""
 
     inputs = {"bronze_wind": ("record_id", "spot_id", "epoch_s", "speed", "gust")}
-    time_column = "window_start"
+    time_columns = {"output": "window_start", "seen": "datetime_utc"}
 
     def prepare(self, wind: DataFrame) -> DataFrame:
         return wind.selectExpr(
@@ -27,7 +27,7 @@ class WindWindows(StreamJob):
     def apply(self, batch: DataFrame, tag: str) -> None:
         if not self.output.has_tag(tag):
             records = batch.dropDuplicates(["record_id"])
-            fresh = self.unseen(records, ["record_id"], "datetime_utc", tag)
+            fresh = unseen(self.tables["seen"], records, ["record_id"], tag)
             self.output.upsert(_as_windows(fresh), _add_up_windows, tag)
 
 
@@ -75,7 +75,7 @@ class LatestConditions(StreamJob):
         )
     }
     fixed_inputs = ("spots",)
-    time_column = None
+    time_columns = {"output": None}
 
     def prepare(self, weather: DataFrame) -> DataFrame:
         return weather.select(*self.inputs["bronze_weather"])
@@ -97,7 +97,7 @@ class BigSwellSpells(StreamJob):
     """
 
     inputs = {"bronze_swells": ("spot_id", "epoch_s", "height_m")}
-    time_column = "end_utc"
+    time_columns = {"output": "end_utc", "seen": "end_utc"}
 
     def prepare(self, swells: DataFrame) -> DataFrame:
         big = swells.where(F.col("height_m") >= self.settings.thresholds.swell_height.big_wave)
@@ -116,7 +116,7 @@ class BigSwellSpells(StreamJob):
             F.expr("0L AS big_times"), F.max("height_m").alias("peak_height_m")
         )
         times = peaks.selectExpr("spot_id", "start_utc", "end_utc", "1L AS big_times")
-        fresh = self.unseen(times, ["spot_id", "end_utc"], "end_utc", tag)
+        fresh = unseen(self.tables["seen"], times, ["spot_id", "end_utc"], tag)
 
         # A spell that ended three hours before the batch's earliest reading cannot change.
         still_open = self.output.periods_since(

@@ -7,6 +7,7 @@ from swellframe.functions.times import HOUR
 from swellframe.jobs import late_weather
 from swellframe.sources.provider import Provider
 from swellframe.sources.table import Table
+from tests.compare import assert_same_rows, sql_result
 from tests.tables import epoch, payload, tuples, values, write_folder
 
 START = epoch("2021-08-31 12:00")
@@ -48,6 +49,14 @@ def test_a_run_followed_by_repairs_and_reports(command, warehouse, tmp_path, cap
     assert tuples(refreshed, "temperature_2m_celsius", "refreshed") == [(21.0, True)]
 
 
+def test_silver_can_be_built_on_adopted_bronze(command, warehouse, awkward_data):
+    where = ("--data", awkward_data, "--grain", "whole")
+    assert command("adopt", *where) == 0
+    assert command("run", *where, "--skip-bronze", "--stop-after", "silver") == 0
+    for name in ("stg_weather", "stg_swells", "stg_sunlight"):
+        assert_same_rows(warehouse.table(name).read(), sql_result(name, awkward_data))
+
+
 def test_loading_one_window_and_the_weather(command, warehouse, awkward_data):
     window = ("--feed", "tides", "--start-date", "2021-08-31")
     assert command("bronze", "--data", awkward_data, *window) == 0

@@ -52,6 +52,7 @@ def test_a_job_that_stops_twice_loses_and_repeats_nothing(
 ):
     spots = read_input(spark, awkward_data, "spots")
     job = kind(spark, str(tmp_path / "job"), grain="year", fixed={"spots": spots})
+    job.compact_every = 3
     inbox = Inbox(job, tmp_path)
 
     def drop_third(part):

@@ -90,15 +90,38 @@ def test_appending_missing_rows_twice_adds_them_once(table, rows):
     assert len(table.read().inputFiles()) == 1
 
 
-def test_the_latest_change_can_be_read_on_its_own_even_after_compacting(table, rows):
+def test_the_latest_version_is_always_found(table, rows):
+    nothing = rows().limit(0)
+    for number in range(1, 10):
+        table.append(nothing)
+        assert table.version().number == number
+
+
+def test_a_version_that_was_only_drafted_is_ignored(table, rows):
+    versions = Path(table.path, "versions")
+    versions.mkdir(parents=True)
+    (versions / ".draft-1").write_text("{")
+    assert not table.exists()
+    table.replace(rows((1, "2021-01-01", "a")))
+    assert values(table.read(), "key") == [1]
+
+
+def test_compacting_spares_tidy_periods_and_the_latest_change(table, rows):
+    table.append(rows((0, "2020-12-01", "a")))
+    december = table.read([202012]).inputFiles()
     for key in (1, 2, 3):
         table.append(rows((key, "2021-01-01", "a")), tag=f"batch-{key}")
     table.compact()
-    assert (values(table.read(), "key"), values(table.last_added(), "key")) == ([1, 2, 3], [3])
+    assert values(table.read(), "key") == [0, 1, 2, 3]
+    assert table.read([202012]).inputFiles() == december
+    assert len(table.read([202101]).inputFiles()) == 2
+    assert values(table.last_added(), "key") == [3]
     assert table.has_tag("batch-3")
 
 
-def test_an_append_may_add_columns_but_not_change_types(table, rows):
+@pytest.mark.parametrize("file_format", get_args(FileFormat))
+def test_an_append_may_add_columns_but_not_change_types(spark, tmp_path, rows, file_format):
+    table = Table(spark, str(tmp_path), "at", file_format=file_format)
     table.replace(rows((1, "2021-01-01", "a")))
     table.append(rows((2, "2021-01-01", "b")).withColumnRenamed("value", "note"))
     assert tuples(table.read(), "key", "value", "note") == [(1, "a", None), (2, None, "b")]
