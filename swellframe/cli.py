@@ -4,12 +4,13 @@ The exit status is 0 on success, 1 if a job failed and 2 for bad arguments or se
 """
 
 import argparse
+import inspect
 import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
 from typing import get_args
 
 from pyspark.errors import PySparkException
@@ -46,12 +47,30 @@ STREAM_JOBS = {
 Command = Callable[[SparkSession, Settings, Namespace], None]
 
 
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
+
+
+# The parameters that some of the ready-made queries take.
+QUERY_OPTIONS = {
+    "now": {"type": _instant, "help": "where the look ahead starts; UTC unless it has an offset"},
+    "today": {"type": date.fromisoformat, "help": "first day of the outlook"},
+    "excellent_only": {"action": "store_true", "help": "keep only excellent hours in the outlook"},
+    "weekend_only": {"action": "store_true", "help": "keep only weekends in the outlook"},
+    "fraction": {"type": float, "help": "share of the records to sample"},
+    "seed": {"type": int, "help": "seed of the sample"},
+}
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status. Settings are checked before Spark starts."""
     parser = _parser()
     args = parser.parse_args(argv)
     try:
         settings = load_settings(args.config)
+        if args.command is _query:
+            _query_options(settings, args)
     except ConfigError as error:
         parser.error(str(error))
 
@@ -172,8 +191,18 @@ def _sql(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, settings: Settings, args: Namespace) -> None:
-    """Run a ready-made query, with the default settings, over a data folder."""
-    _deliver(QUERIES[args.name](spark, args.data), args)
+    """Run a ready-made query over a data folder."""
+    _deliver(QUERIES[args.name](spark, args.data, **_query_options(settings, args)), args)
+
+
+def _query_options(settings: Settings, args: Namespace) -> dict[str, object]:
+    """The options given for a query. One that it does not take is refused, not ignored."""
+    given = {name: getattr(args, name) for name in QUERY_OPTIONS if hasattr(args, name)}
+    if args.config:
+        given["settings"] = settings
+    if unknown := given.keys() - inspect.signature(QUERIES[args.name]).parameters:
+        raise ConfigError(f"{args.name} takes no {', '.join(sorted(unknown))}")
+    return given
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -203,7 +232,6 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="swellframe", description=__doc__)
-    parser.set_defaults(config=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def shared() -> argparse.ArgumentParser:
@@ -268,4 +296,7 @@ def _parser() -> argparse.ArgumentParser:
     add("sql", _sql, stored, output).add_argument("statement")
     query = add("query", _query, data, output)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--config", help="TOML file with settings, for a query that has thresholds")
+    for name, details in QUERY_OPTIONS.items():
+        query.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **details)
     return parser

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swellframe.config import DEFAULT_SETTINGS, Settings
 from swellframe.plans import conditions, hourly, silver, star
 from swellframe.plans.hourly import SPOT_HOUR
 from swellframe.queries.shared import hours_of
@@ -55,9 +56,12 @@ def fact_surf_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.select(*star.FACT_COLUMNS)
 
 
-def classify_surf_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_surf_quality(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each spot and hour's class of surf quality and of general conditions."""
-    return conditions.with_surf_classes(hours_of(spark, data_dir, conditions.CLASS_SERIES)).select(
+    hours = hours_of(spark, data_dir, conditions.CLASS_SERIES)
+    return conditions.with_surf_classes(hours, settings.thresholds).select(
         *SPOT_HOUR,
         "wave_height_avg_m",
         "wind_speed_10m_ms",

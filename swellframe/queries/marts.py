@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellframe.config import LOCAL_ZONE
+from swellframe.config import DEFAULT_SETTINGS, LOCAL_ZONE, Settings
 from swellframe.plans import condition_marts, marts, sessions, star, summaries
 from swellframe.plans.conditions import CLASS_SERIES
 from swellframe.plans.hourly import (
@@ -138,32 +138,50 @@ def good_condition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.good_condition_shares(hours)
 
 
-def mart_rain_surf_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_rain_surf_analysis(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """How often the surf is excellent in each configured rain band."""
-    return condition_marts.mart_rain_surf_analysis(hours_of(spark, data_dir, CLASS_SERIES))
+    hours = hours_of(spark, data_dir, CLASS_SERIES)
+    return condition_marts.mart_rain_surf_analysis(hours, settings.thresholds)
 
 
-def mart_surf_quality_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_surf_quality_trends(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The calendar months ranked by their share of excellent surf."""
-    return condition_marts.mart_surf_quality_trends(hours_of(spark, data_dir, CLASS_SERIES))
+    hours = hours_of(spark, data_dir, CLASS_SERIES)
+    return condition_marts.mart_surf_quality_trends(hours, settings.thresholds)
 
 
-def mart_ideal_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_ideal_conditions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every spot and hour marked ideal or not, with its score, date and period of the day."""
-    return condition_marts.mart_ideal_conditions(hours_of(spark, data_dir, POTENTIAL_SERIES))
+    hours = hours_of(spark, data_dir, POTENTIAL_SERIES)
+    return condition_marts.mart_ideal_conditions(hours, settings.thresholds)
 
 
-def mart_wind_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_wind_analysis(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The mean surf rating in each configured wind band."""
-    return condition_marts.mart_wind_analysis(hours_of(spark, data_dir, (*CLASS_SERIES, "rating")))
+    hours = hours_of(spark, data_dir, (*CLASS_SERIES, "rating"))
+    return condition_marts.mart_wind_analysis(hours, settings.thresholds)
 
 
-def mart_seasonal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_seasonal_patterns(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each season's share of excellent surf and its mean temperature, waves and wind."""
-    return condition_marts.mart_seasonal_patterns(hours_of(spark, data_dir, CLASS_SERIES))
+    hours = hours_of(spark, data_dir, CLASS_SERIES)
+    return condition_marts.mart_seasonal_patterns(hours, settings.thresholds)
 
 
-def mart_surf_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_surf_alerts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """An alert for each hour of perfect, excellent, big or good surf, with totals per type."""
-    alerts = condition_marts.surf_alerts(hours_of(spark, data_dir, POTENTIAL_SERIES))
+    hours = hours_of(spark, data_dir, POTENTIAL_SERIES)
+    alerts = condition_marts.surf_alerts(hours, settings.thresholds)
     return condition_marts.with_alert_totals(materialize(alerts, "alerts"))

@@ -4,9 +4,10 @@ from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swellframe.config import DEFAULT_SETTINGS, Settings
 from swellframe.plans import agreement, daytime, ideal_hours, sessions, silver, spots
 from swellframe.plans.hourly import QUALITY_SERIES
-from swellframe.queries import marts
+from swellframe.queries.marts import mart_ideal_conditions, mart_session_recommendations
 from swellframe.queries.shared import hours_of
 from swellframe.sources.inputs import read_input
 from swellframe.sources.scratch import materialize
@@ -17,7 +18,7 @@ LAST_WINDOW_OPENS = datetime(2022, 12, 24, 9, tzinfo=UTC)
 
 def latest_go_surf_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spot's ten latest go-surf hours, or its five best hours if it never had one."""
-    return sessions.latest_go_surf_sessions(marts.mart_session_recommendations(spark, data_dir))
+    return sessions.latest_go_surf_sessions(mart_session_recommendations(spark, data_dir))
 
 
 def surf_school_day_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,29 +28,39 @@ def surf_school_day_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.surf_school_day_plan(hours, sunlight)
 
 
-def top_ideal_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_ideal_days(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each spot's ten best days, judged by their ideal hours."""
-    return ideal_hours.top_ideal_days(marts.mart_ideal_conditions(spark, data_dir))
+    return ideal_hours.top_ideal_days(mart_ideal_conditions(spark, data_dir, settings))
 
 
-def weekend_vs_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekend_vs_weekday(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Conditions on weekends against those on weekdays."""
-    return ideal_hours.weekend_vs_weekday(marts.mart_ideal_conditions(spark, data_dir))
+    return ideal_hours.weekend_vs_weekday(mart_ideal_conditions(spark, data_dir, settings))
 
 
-def score_by_period_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_by_period_of_day(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Conditions in each of the four periods of the day."""
-    return ideal_hours.score_by_period_of_day(marts.mart_ideal_conditions(spark, data_dir))
+    return ideal_hours.score_by_period_of_day(mart_ideal_conditions(spark, data_dir, settings))
 
 
-def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_over_year(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each month's mean score against that of twelve observed months earlier."""
-    return ideal_hours.year_over_year(marts.mart_ideal_conditions(spark, data_dir))
+    return ideal_hours.year_over_year(mart_ideal_conditions(spark, data_dir, settings))
 
 
-def ideal_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def ideal_session_windows(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Consecutive ideal hours joined into sessions that a surfer can plan around."""
-    return ideal_hours.ideal_session_windows(marts.mart_ideal_conditions(spark, data_dir))
+    return ideal_hours.ideal_session_windows(mart_ideal_conditions(spark, data_dir, settings))
 
 
 def surfable_hours_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +74,15 @@ def surfable_hours_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upcoming_surfable_hours(
-    spark: SparkSession, data_dir: str, now: datetime = LAST_WINDOW_OPENS
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = LAST_WINDOW_OPENS,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Each spot's next twenty daytime hours within 48 hours of ``now``."""
     ahead = (now, now + daytime.HORIZON + timedelta(hours=1))
-    return daytime.upcoming_surfable_hours(hours_of(spark, data_dir, daytime.SERIES, ahead), now)
+    hours = hours_of(spark, data_dir, daytime.SERIES, ahead)
+    return daytime.upcoming_surfable_hours(hours, now, thresholds=settings.thresholds)
 
 
 def weekly_outlook(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swellframe.config import DEFAULT_SETTINGS, Settings
 from swellframe.plans import conditions, silver
 from swellframe.sources.inputs import read_input
 
@@ -41,12 +42,16 @@ def stg_sunlight(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.stg_sunlight(read_input(spark, data_dir, "bronze_sunlight"))
 
 
-def classify_weather_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_weather_measures(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The band of every measure of each weather reading."""
-    return conditions.classify_weather_measures(stg_weather(spark, data_dir))
+    return conditions.classify_weather_measures(stg_weather(spark, data_dir), settings.thresholds)
 
 
-def classify_swell_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_swell_measures(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The bands of each dominant swell, and whether it is of quality, big or surfable."""
     dominant = silver.dominant_swells(read_input(spark, data_dir, "bronze_swells"))
-    return conditions.classify_swell_measures(dominant)
+    return conditions.classify_swell_measures(dominant, settings.thresholds)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swellframe.config import DEFAULT_SETTINGS, Settings
 from swellframe.sources.inputs import read_input
 from swellframe.sources.scratch import scratch_folder
 from swellframe.streaming.alerts import HazardAlerts, IdealAlerts
@@ -11,27 +12,35 @@ from swellframe.streaming.tides import TideIngest
 from swellframe.streaming.trackers import BigSwellSpells, LatestConditions, WindWindows
 
 
-def _replayed(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+def _replayed(
+    kind: type[StreamJob], spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     fixed = {table: read_input(spark, data_dir, table) for table in kind.fixed_inputs}
     streams = [replay(spark, data_dir, table, columns) for table, columns in kind.inputs.items()]
     # Each batch of a replay spans years, so partitions would only multiply the files.
-    job = kind(spark, scratch_folder(spark, "stream"), grain="whole", fixed=fixed)
+    job = kind(spark, scratch_folder(spark, "stream"), settings, grain="whole", fixed=fixed)
     return job.catch_up(*streams)
 
 
-def stream_tide_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tide_ingest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The deduplicated tide table, built up as overlapping responses land."""
-    return _replayed(TideIngest, spark, data_dir).drop("record_pos")
+    return _replayed(TideIngest, spark, data_dir, settings).drop("record_pos")
 
 
-def stream_hazard_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hazard_alerts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Safety alerts for gales, downpours and heavy seas, raised as weather readings arrive."""
-    return _replayed(HazardAlerts, spark, data_dir)
+    return _replayed(HazardAlerts, spark, data_dir, settings)
 
 
-def stream_ideal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ideal_alerts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """One alert per spot and hour in which the surf and weather streams show ideal conditions."""
-    return _replayed(IdealAlerts, spark, data_dir)
+    return _replayed(IdealAlerts, spark, data_dir, settings)
 
 
 def stream_wind_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +53,8 @@ def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(LatestConditions, spark, data_dir)
 
 
-def stream_big_swell_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_big_swell_spells(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Big-swell readings grouped into spells, so that one swell makes one alert."""
-    return _replayed(BigSwellSpells, spark, data_dir)
+    return _replayed(BigSwellSpells, spark, data_dir, settings)

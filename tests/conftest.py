@@ -19,7 +19,8 @@ from tests.tables import write_folder
 def spark() -> Iterator[SparkSession]:
     session = build_session(
         "swellframe-tests",
-        "local[*]",
+        # As on a cluster, a task that fails gets another attempt.
+        "local[*,2]",
         {
             # A zone that is 45 minutes off the hour exposes any reliance on the session's clock.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

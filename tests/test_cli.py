@@ -1,5 +1,7 @@
 """The command line, in the order in which a team would use it."""
 
+from datetime import date
+
 import pytest
 
 from swellframe import cli
@@ -8,7 +10,7 @@ from swellframe.jobs import late_weather
 from swellframe.sources.provider import Provider
 from swellframe.sources.table import Table
 from tests.compare import assert_same_rows, sql_result
-from tests.tables import epoch, payload, tuples, values, write_folder
+from tests.tables import epoch, payload, tuples, utc, values, write_folder
 
 START = epoch("2021-08-31 12:00")
 
@@ -98,6 +100,25 @@ def test_a_query_can_be_saved(spark, awkward_data, tmp_path):
     assert values(spark.read.parquet(output), "date_key")[:2] == [1, 2]
 
 
+def test_a_query_takes_its_own_options_and_no_others(spark, awkward_data, tmp_path):
+    def saved(name, *options):
+        output = str(tmp_path / name)
+        assert cli.main(["query", name, "--data", awkward_data, "--output", output, *options]) == 0
+        return spark.read.parquet(output)
+
+    outlook = saved("weekly_outlook", "--today", "2021-12-30", "--weekend-only")
+    assert set(values(outlook, "date_br")) == {date(2022, 1, 1), date(2022, 1, 2)}
+    upcoming = saved("upcoming_surfable_hours", "--now", "2021-08-31T07:30-03:00")
+    assert values(upcoming, "datetime_utc")[0] == utc("2021-08-31 11:00")
+
+    settings = tmp_path / "settings.toml"
+    settings.write_text("thresholds.wind.windy = 1000")
+    classes = saved("classify_weather_measures", "--config", str(settings))
+    assert set(values(classes, "is_windy")) == {False}
+    with pytest.raises(SystemExit, match="2"):
+        saved("dim_date", "--seed", "1")
+
+
 def test_a_job_that_fails_ends_with_status_1(command, tmp_path):
     assert command("run", "--data", str(tmp_path / "nowhere")) == 1
     assert command("marts") == 1

@@ -90,7 +90,9 @@ def test_archived_bodies_come_back_unchanged_and_the_latest_wins(spark, tmp_path
     checksum = hashlib.sha256(body.encode()).hexdigest()
     kept = tuples(archive.bodies(), "fetch_id", "body", "hash_sha256", "is_intact")
     assert kept == [(1, body, checksum, True)]
-    files = (tmp_path / "bodies" / "feed=wind" / "start_date=2021-08-31").glob("*.gz")
+    (folder,) = values(archive.manifest.read(), "raw_file")
+    assert folder == "bodies/feed=wind/start_date=2021-08-31"
+    files = (tmp_path / folder).glob("*.gz")
     assert body in [json.loads(gzip.decompress(file.read_bytes()))["body"] for file in files]
 
 

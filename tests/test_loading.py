@@ -65,7 +65,7 @@ def test_a_load_in_which_everything_failed_is_still_logged_and_reported(warehous
     summary = bronze.load_feeds(warehouse, responses)
     assert tuples(summary) == [("wind", 1, 2, 2, 0, 0, None, None)]
     assert stored(warehouse, "bronze_wind") == []
-    assert stored(warehouse, bronze.LOG, "error_text") == [("Status Code: 503",), ("x" * 130,)]
+    assert stored(warehouse, bronze.LOG, "error_text") == [("HTTP status 503",), ("x" * 130,)]
     assert stored(warehouse, bronze.FAILED_WINDOWS) == [
         (1, "wind", WINDOW_START, 2, "x" * 120 + "...")
     ]

@@ -115,10 +115,13 @@ def test_failed_tide_responses_are_set_aside(spark, tmp_path):
     assert tuples(job.set_aside.read(), "failure_kind", "body") == [("bad_json", broken["body"])]
 
 
-def test_a_replay_delivers_every_row_in_several_batches(spark, awkward_data, tmp_path):
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_in_several_batches(spark, awkward_data, tmp_path, files):
+    wind = read_input(spark, awkward_data, "bronze_wind")
+    wind.repartition(files).write.parquet(input_path(str(tmp_path), "bronze_wind"))
     sizes = []
-    stream = replay(spark, awkward_data, "bronze_wind", ["record_id"])
+    stream = replay(spark, str(tmp_path), "bronze_wind", ["record_id"])
     writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
-    assert len(sizes) == 3
-    assert sum(sizes) == read_input(spark, awkward_data, "bronze_wind").count()
+    checkpoint = str(tmp_path / "checkpoint")
+    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    assert (len(sizes), sum(sizes)) == (3, wind.count())

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from typing import get_args
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from swellframe.functions.times import wall_clock
@@ -54,6 +55,18 @@ def test_a_broken_write_leaves_the_old_rows(table, rows, change):
     assert table.has_tag("first")
 
 
+def test_tasks_that_die_after_writing_leave_no_rows_behind(spark, tmp_path):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    numbers = spark.range(50_000, numPartitions=2)
+    table = Table(spark, str(tmp_path))
+    table.replace(numbers.mapInArrow(dying_once, numbers.schema))
+    assert values(table.read(), "id") == list(range(50_000))
+
+
 def test_a_reader_keeps_the_version_that_it_opened(table, rows):
     table.replace(rows((1, "2021-01-01", "old")))
     before = table.read()
