@@ -25,6 +25,7 @@ from swellframe.session import build_session
 from swellframe.sources.feeds import FEED_NAMES, FEEDS, Feed, feed_named
 from swellframe.sources.inputs import input_path, read_bronze, read_input
 from swellframe.sources.provider import Provider
+from swellframe.sources.response_files import read_response_files
 from swellframe.sources.table import Grain, MissingTableError
 from swellframe.sources.warehouse import Warehouse
 from swellframe.sources.weather_csv import read_weather_files
@@ -111,7 +112,7 @@ def _fetch(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 
 def _bronze(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Load the landed responses into bronze; with a start date, add just that window."""
-    warehouse, payloads = _warehouse(spark, args), read_input(spark, args.data, "feed_payloads")
+    warehouse, payloads = _warehouse(spark, args), _payloads(spark, args)
     if settings.archive_responses:
         bronze.archive_of(warehouse).add(payloads)
     if args.start_date is None:
@@ -143,14 +144,14 @@ def _late_weather(spark: SparkSession, settings: Settings, args: Namespace) -> N
 
 def _backfill(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Add the landed readings that bronze lacks, leaving stored ones as they are."""
-    payloads = read_input(spark, args.data, "feed_payloads")
+    payloads = _payloads(spark, args)
     for feed in _feeds(args):
         backfill.backfill(_warehouse(spark, args), payloads, feed, args.start_date)
 
 
 def _repair(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Repair the windows that the log shows as failed, from newly landed responses."""
-    warehouse, payloads = _warehouse(spark, args), read_input(spark, args.data, "feed_payloads")
+    warehouse, payloads = _warehouse(spark, args), _payloads(spark, args)
     log = warehouse.table(bronze.LOG).read()
     _show(backfill.repair_windows(warehouse, audit.failed_windows(log), payloads, log))
 
@@ -213,9 +214,15 @@ def _feeds(args: Namespace) -> Sequence[Feed]:
     return [feed_named(args.feed)] if args.feed else FEEDS
 
 
+def _payloads(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.files:
+        return read_response_files(spark, args.files, args.spot_id)
+    return read_input(spark, args.data, "feed_payloads")
+
+
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.files:
-        return read_weather_files(spark, args.files)
+        return read_weather_files(spark, args.files, args.spot_id)
     return read_input(spark, args.data, "weather_lines")
 
 
@@ -257,10 +264,11 @@ def _parser() -> argparse.ArgumentParser:
     window = shared()
     window.add_argument("--feed", choices=FEED_NAMES, help="only this feed")
     window.add_argument("--start-date", type=date.fromisoformat, help="only this window")
-    lines = shared()
-    origin = lines.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--data", help="folder with the table weather_lines")
-    origin.add_argument("--files", help="folder with spot_id=<id>/<name>.csv")
+    landed = shared()
+    origin = landed.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--data", help="folder with the input tables")
+    origin.add_argument("--files", help="folder with the landed files, below spot_id=<id> or not")
+    landed.add_argument("--spot-id", type=int, default=0, help="for files below no spot_id=<id>")
     output = shared()
     output.add_argument("--output", help="write Parquet to this new folder instead of printing")
 
@@ -276,13 +284,13 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--connections", type=int, default=2, help="requests open at once")
     fetching.add_argument("--pause", type=float, default=2.0, help="seconds after each request")
 
-    add("bronze", _bronze, data, stored, window)
+    add("bronze", _bronze, landed, stored, window)
     add("adopt", _adopt, data, stored)
-    weather = add("weather", _weather, lines, stored)
+    weather = add("weather", _weather, landed, stored)
     weather.add_argument("--strict", action="store_true", help="fail on an unreadable time")
-    add("late-weather", _late_weather, lines, stored)
-    add("backfill", _backfill, data, stored, window)
-    add("repair", _repair, data, stored)
+    add("late-weather", _late_weather, landed, stored)
+    add("backfill", _backfill, landed, stored, window)
+    add("repair", _repair, landed, stored)
 
     marts = add("marts", _marts, stored)
     marts.add_argument("--name", choices=[*layers.CONDITION_MARTS, *layers.ANALYSIS_MARTS])

@@ -54,7 +54,8 @@ def mart_rain_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_swell_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of swell give the best sessions, and how often."""
-    return _swell_mart(spark, data_dir, hours_of(spark, data_dir))
+    patterns = _swell_mart(spark, data_dir, hours_of(spark, data_dir))
+    return patterns.orderBy(F.desc("preference_score"), *marts.SWELL_PATTERN_LABELS)
 
 
 def mart_seasonal_insights(spark: SparkSession, data_dir: str) -> DataFrame:

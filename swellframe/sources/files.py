@@ -2,7 +2,8 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # With these options, values survive a trip through CSV or JSON in any session time zone. Other
@@ -29,6 +30,12 @@ def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:
     rows.write.options(**WRITE_OPTIONS).csv(path, sep=separator)
 
 
+def spot_in_path(path: str, otherwise: int) -> Column:
+    """The id in a path's ``spot_id=<id>`` folder, for landed files that do not name their spot."""
+    named = F.regexp_extract(path, "/spot_id=(-?[0-9]+)/", 1).try_cast("bigint")
+    return F.coalesce(named, F.lit(otherwise))
+
+
 class Folder:
     """A folder on any file system that Spark can reach, such as HDFS or an object store."""
 

@@ -19,6 +19,7 @@ from swellframe.sources import feeds, payloads, weather_csv
 from swellframe.sources.archive import Archive
 from swellframe.sources.inputs import read_input
 from swellframe.sources.provider import Provider
+from swellframe.sources.response_files import read_response_files
 from tests.compare import assert_same_rows, sql_result
 from tests.tables import epoch, input_rows, payload, tuples, utc, values
 
@@ -96,6 +97,40 @@ def test_archived_bodies_come_back_unchanged_and_the_latest_wins(spark, tmp_path
     assert body in [json.loads(gzip.decompress(file.read_bytes()))["body"] for file in files]
 
 
+def test_response_files_are_checked_against_their_manifests(spark, tmp_path):
+    body = GOOD.replace(" ", "\r\n").replace("{}", '{"directionType": "é"}')
+    packed = gzip.compress(body.encode())
+    files = {
+        "wind/start=2020-01-01": packed,
+        "spot_id=-7/wind/start=2020-01-01": packed,
+        "spot_id=8/wind/start=2020-01-01": gzip.compress(b"{}"),
+        "spot_id=9/wind/start=2020-01-01": packed[:20],
+        "spot_id=10/wind/start=2020-01-01": None,
+    }
+    for number, (place, content) in enumerate(files.items()):
+        manifest = {
+            "entity": "wind",
+            "start_date": "2020-01-01",
+            "saved_at_utc": f"1970-01-01T00:00:00.00000{number}+00:00",
+            "status_code": 200,
+            "hash_sha256": hashlib.sha256(body.encode()).hexdigest(),
+        }
+        (tmp_path / place).mkdir(parents=True)
+        (tmp_path / place / "response.meta.json").write_text(json.dumps(manifest, indent=2))
+        if content:
+            (tmp_path / place / "response.json.gz").write_bytes(content)
+
+    landed = read_response_files(spark, str(tmp_path), spot_id=5)
+    assert landed.dtypes == input_rows(spark, "feed_payloads").dtypes
+    assert tuples(payloads.parse_responses(landed), "fetch_id", "spot_id", "body", "status") == [
+        (0, 5, body, "success"),
+        (1, -7, body, "success"),
+        (2, 8, None, "failure"),
+        (3, 9, None, "failure"),
+        (4, 10, None, "failure"),
+    ]
+
+
 def test_three_years_take_69_windows_per_feed(spark):
     plan = plan_windows(input_rows(spark, "spots", {}, {}), date(2020, 1, 1), date(2022, 12, 31))
     tides = tuples(plan.where("feed = 'tides'"), "start_date", "window_days")
