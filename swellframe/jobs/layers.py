@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from swellframe.config import DEFAULT_SETTINGS, Settings, Thresholds
 from swellframe.functions.times import date_of
@@ -127,7 +128,9 @@ def gold_report(gold: Star) -> DataFrame:
     dimensions = {name: getattr(gold, name) for name in DIMENSION_KEYS}
     linked = gold.fact
     for name, key in DIMENSION_KEYS.items():
-        linked = linked.join(dimensions[name].selectExpr(key, f"true AS {name}"), key, "left")
+        keys = dimensions[name].selectExpr(key, f"true AS {name}")
+        # One class can hold most hours, and the vocabulary bounds the number of classes.
+        linked = linked.join(keys if name == "dim_date" else F.broadcast(keys), key, "left")
     links = linked.selectExpr(
         *(f"count({name}) AS {name}" for name in dimensions),
         f"count_if({' AND '.join(dimensions)}) AS {FACT}",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swellframe.functions import scores
 from swellframe.functions.cases import flag
-from swellframe.functions.times import UTC, date_of, hour_start
+from swellframe.functions.times import HOUR, UTC, date_of, hour_start
 from swellframe.operators.ranking import first_per_key
 from swellframe.plans.silver import precedence_of
 
@@ -75,7 +75,7 @@ _INPUTS = {
     "is_good_wind": ("wind_speed_kph",),
     "is_no_rain": ("precipitation_1h_mm",),
 }
-_SPOT_DAY = ("spot_id", "date_local")
+_LARGEST_UTC_OFFSET_HOURS = 14
 _PRIMARY_SWELL_NAMES = {
     "swell_1_height_m": "primary_swell_height_m",
     "swell_1_period_s": "primary_swell_period_s",
@@ -95,30 +95,39 @@ def first_in_hour(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def align_hourly(spine: DataFrame, *others: DataFrame, how: str = "left") -> DataFrame:
-    """Join results of ``first_in_hour`` on the spot and hour.
+    """Join series that have one row per spot and hour.
 
-    They are partitioned and sorted by that key already, so a merge join needs neither a shuffle
-    nor a sort, and beats a broadcast at any size.
+    ``first_in_hour`` leaves them partitioned and sorted by that key, so a merge join needs
+    neither a shuffle nor a sort, and nothing that grows with the data is ever broadcast.
     """
     for series in others:
         spine = spine.join(series.hint("merge"), list(SPOT_HOUR), how)
     return spine
 
 
-def with_daylight(hours: DataFrame, sunlight: DataFrame, zone: str = UTC) -> DataFrame:
-    """Add the length of the day whose local date equals the hour's date in ``zone``."""
-    days = first_per_key(sunlight, _SPOT_DAY, precedence_of(sunlight) or ["date_utc"])
-    lengths = days.select(*_SPOT_DAY, "daylight_duration_hours")
-    dated = hours.withColumn("date_local", date_of("datetime_utc", zone))
-    return dated.join(lengths, list(_SPOT_DAY), "left").drop("date_local")
+def daylight_by_hour(sunlight: DataFrame, zone: str = UTC) -> DataFrame:
+    """Each day's length, for every hour whose date in ``zone`` equals the day's local date.
+
+    Spreading these narrow rows over the hours is cheaper than shuffling the wide hours by date.
+    """
+    order = precedence_of(sunlight)
+    days = first_per_key(sunlight, ["spot_id", "date_local"], order) if order else sunlight
+    reach = 0 if zone == UTC else _LARGEST_UTC_OFFSET_HOURS
+    start = f"timestamp_seconds((unix_date(date_local) * 24L + hour) * {HOUR})"
+    return (
+        days.selectExpr("*", f"explode(sequence({-reach}, {23 + reach})) AS hour")
+        .withColumn("datetime_utc", F.expr(start))
+        .where(date_of("datetime_utc", zone) == F.col("date_local"))
+        .select(*SPOT_HOUR, "daylight_duration_hours")
+    )
 
 
 def hourly_conditions(series: Mapping[str, DataFrame], zone: str = UTC) -> DataFrame:
     """One row per spot and hour that has a surf reading; the other series are null if absent.
 
-    ``series`` holds the silver tables or ``silver.readings``. Each hourly series is shuffled
-    once, on the spot and hour, and all the joins reuse that partitioning. ``has_weather`` tells
-    an hour without a weather reading from one whose reading is all nulls.
+    ``series`` holds the silver tables or ``silver.readings``. Each is shuffled once on the spot
+    and hour, and all the joins reuse that partitioning. ``has_weather`` tells an hour without a
+    weather reading from one whose reading is all nulls.
 
     Any series but surf may be left out, which saves its scan and shuffle.
     """
@@ -133,7 +142,7 @@ def hourly_conditions(series: Mapping[str, DataFrame], zone: str = UTC) -> DataF
         marked = weather.withColumn("has_weather", F.lit(True))
         hours = align_hourly(hours, marked).withColumn("has_weather", flag("has_weather"))
     if "sunlight" in series:
-        hours = with_daylight(hours, series["sunlight"], zone)
+        hours = align_hourly(hours, daylight_by_hour(series["sunlight"], zone))
     return hours.withColumnsRenamed(_PRIMARY_SWELL_NAMES)
 
 

@@ -79,6 +79,22 @@ def test_an_hour_takes_its_earliest_reading_even_if_that_is_null(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("zone", "first_hour", "hours"),
+    [
+        ("UTC", "2018-11-04 00:00", 24),
+        (LOCAL_ZONE, "2018-11-04 03:00", 23),
+        ("Pacific/Kiritimati", "2018-11-03 10:00", 24),
+    ],
+)
+def test_a_day_lends_its_length_to_the_hours_of_its_date(spark, zone, first_hour, hours):
+    day = {"midnight": epoch("2018-11-04 03:00"), "sunrise": 0, "sunset": 13 * HOUR}
+    sunlight = silver.stg_sunlight(input_rows(spark, "bronze_sunlight", day))
+    assert tuples(hourly.daylight_by_hour(sunlight, zone)) == [
+        (1, instant(epoch(first_hour) + HOUR * number), 13.0) for number in range(hours)
+    ]
+
+
 def test_a_series_that_was_left_out_cannot_pass_for_missing_readings(spark, awkward_data):
     hours = hours_of(spark, awkward_data, hourly.QUALITY_SERIES)
     assert "surf_quality_index" in hours.columns

@@ -55,9 +55,10 @@ def shuffled_rows(rows):
         ("classify_surf_quality", 2),
         ("source_consistency", 2),
         ("mart_session_recommendations", 6),
+        ("scored_hours", 8),
     ],
 )
-def test_each_series_is_shuffled_once_and_stays_in_the_jvm(plan_of, name, shuffles):
+def test_row_level_queries_shuffle_little_and_stay_in_the_jvm(plan_of, name, shuffles):
     plan = plan_of(name)
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == shuffles
     assert not re.search("SinglePartition|Broadcast|Cartesian|Python", plan)
