@@ -66,15 +66,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add a small file that appears whole or not at all. An existing one is never replaced."""
-        draft = self._hadoop_path(self._location, f".draft-{uuid.uuid4().hex}")
-        final = self._hadoop_path(self._location, name)
-        stream = self._fs.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._hadoop_path(self._location, draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
-            raise FileExistsError(f"{self.path}/{name} already exists")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that no other entry has."""
+        before, after = (self._hadoop_path(self._location, each) for each in (name, new_name))
+        if self._fs.exists(after) or not self._fs.rename(before, after):
+            raise FileExistsError(f"{self.path}/{new_name} already exists")
 
     def create_temporary(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""
