@@ -8,7 +8,7 @@ and an empty table passes through as an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellframe.llm.bpe import Tokenizer, decode_tokens, encode_texts
+from swellframe.llm.bpe import Tokenizer, round_trip
 from swellframe.llm.decontamination import drop_contaminated
 from swellframe.llm.exact_dedup import drop_exact_copies
 from swellframe.llm.jaccard_join import drop_near_copies
@@ -45,13 +45,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``lossless`` says whether the ids decode to the very bytes of the text.
     """
-    tokenizer = Tokenizer.load()
-    texts = docs.select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
-    return decode_tokens(encode_texts(texts, tokenizer), tokenizer).select(
+    return round_trip(docs, Tokenizer.load()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
-        (F.sha2("decoded", 256) == F.col("digest")).alias("lossless"),
+        (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("lossless"),
     )
 
 

@@ -121,6 +121,17 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, ids_col: str = "token_i
     return with_results(rows, ids, partial(_decode_all, tokenizer), {"decoded": "binary"})
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text") -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, in one Python worker instead of two."""
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = _encode_all(tokenizer, texts)
+        return ids + _decode_all(tokenizer, *ids)
+
+    types = {"token_ids": "array<int>", "decoded": "binary"}
+    return with_results(docs, whole_text(docs[text_col]), there_and_back, types)
+
+
 def _encode_all(tokenizer: Tokenizer, texts: pa.Array) -> list[pa.Array]:
     encoded = [np.array(tokenizer.encode(text), np.int32) for text in texts.to_pylist()]
     return [pa.array(encoded, pa.list_(pa.int32()))]

@@ -8,7 +8,7 @@ chosen by a checksum of their ids, and marks them so that its accuracy can be me
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellframe.llm.bpe import Tokenizer, decode_tokens, encode_texts
+from swellframe.llm.bpe import Tokenizer, round_trip
 from swellframe.llm.captures import page_inventory, page_records
 from swellframe.llm.decontamination import find_contamination
 from swellframe.llm.exact_dedup import DedupStream
@@ -84,10 +84,8 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with checksums of their ids and of what these decode to."""
-    tokenizer = Tokenizer.load()
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return decode_tokens(encoded, tokenizer).select(
+    return round_trip(read_table(spark, data_dir, "documents"), Tokenizer.load()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
