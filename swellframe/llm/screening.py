@@ -6,7 +6,7 @@ out of the index. This is the only step that shuffles something for every docume
 travel packed: about two bytes per shingle and band.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import pairwise
 
@@ -21,14 +21,18 @@ from swellframe.llm.segments import Similarity
 _SUBSETS_PER_BUCKET = 2_000_000
 _SHARED = -1
 _BANDS = {"own": False, "lower": True}
-_BAND_TYPE = "struct<holder: long, segments: long, any_partner: long, smaller_partner: long>"
+_BAND_TYPE = "struct<holder:long, top:long, segments:long, any_partner:long, smaller_partner:long>"
+
+# A packet lists signatures in runs, with each run's holder and length.
+_PACKET = {"signatures": np.uint32, "holders": np.int64, "lengths": np.int32}
 
 
 def describe_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace each row's ``text`` by the ``digest`` and ``size`` of its set, and by its two bands.
 
-    ``own`` and ``lower`` hold the set's short name in that band (``holder``), its number of
-    ``segments``, and the most differences from ``any_partner`` and from a ``smaller_partner`` there.
+    ``own`` and ``lower`` hold the set's short name in that band (``holder``), the band's ``top``
+    size and number of ``segments``, and the most differences that the set can have from
+    ``any_partner`` and from a ``smaller_partner`` there.
     """
 
     def describe(texts: pa.Array) -> list[pa.Array]:
@@ -40,6 +44,7 @@ def describe_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
             largest = top if lower else similarity.largest_partner(sizes)
             fields = {
                 "holder": _holders(digests, lower),
+                "top": top,
                 "segments": similarity.segment_counts(sizes, lower),
                 "any_partner": similarity.max_difference(sizes, largest),
                 "smaller_partner": similarity.max_difference(sizes, np.minimum(sizes, top)),
@@ -53,19 +58,19 @@ def describe_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def possibly_linked(sets: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Those of the distinct ``sets`` of ``docs`` that have too few private subsets in a band."""
-    subsets = sets.agg(F.sum(F.col("own.segments") + F.col("lower.segments"))).first()[0] or 0
-    buckets = max(subsets // _SUBSETS_PER_BUCKET, docs.sparkSession.sparkContext.defaultParallelism)
+    bands = sets.select("digest", F.inline(F.array(*_BANDS))).where(F.col("segments") > 0)
+    # Bands share no signature, so each has buckets of its own, and a set is spread over few.
+    volumes = bands.groupBy("top").agg(F.sum("segments")).collect()
+    buckets = {top: max(subsets // _SUBSETS_PER_BUCKET, 1) for top, subsets in volumes}
+    schema = ", ".join(["bucket long", *(f"{name} binary" for name in _PACKET)])
     private = (
         docs.select("text")
-        .mapInArrow(
-            partial(_packets, similarity, buckets), "bucket long, signatures binary, holders binary"
-        )
+        .mapInArrow(partial(_packets, similarity, buckets), schema)
         .groupBy("bucket")
         .applyInArrow(_count_private, "holder long, private long")
         .groupBy("holder")
         .agg(F.sum("private").alias("private"))
     )
-    bands = sets.select("digest", F.inline(F.array(*_BANDS))).where(F.col("segments") > 0)
     named = bands.groupBy("holder").agg(
         F.collect_list("digest").alias("digests"), F.max("any_partner").alias("any_partner")
     )
@@ -82,38 +87,44 @@ def _holders(digests: list[bytes], lower: bool) -> np.ndarray:
 
 
 def _packets(
-    similarity: Similarity, buckets: int, batches: Iterator[pa.RecordBatch]
+    similarity: Similarity, buckets: Mapping[int, int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row per slice of texts and bucket, in which even the hottest signature occurs once."""
     for texts in slices(batch.column(0) for batch in batches):
         sets = similarity.hashed_sets(texts)
-        digests, signatures, holders = sets.digests(), [], []
+        digests, subsets = sets.digests(), []
         for lower in _BANDS.values():
-            cut = similarity.cut(sets, lower)
-            signatures.append(cut.signature[cut.filled])
-            holders.append(_holders(digests, lower)[cut.owner[cut.filled]])
-        signatures, holders = _sole_holders(np.concatenate(signatures), np.concatenate(holders))
-        bucket = (signatures >> np.uint64(32)).view(np.int64) % buckets
-        order = np.lexsort((holders, bucket))
-        # The bucket stands for the upper half. A collision only makes a subset look shared.
-        bucket, halves, holders = bucket[order], signatures[order].astype(np.uint32), holders[order]
-        starts = run_starts(bucket)
-        spans = list(pairwise([*starts, len(bucket)]))
-        yield pa.record_batch(
-            {
-                "bucket": bucket[starts],
-                "signatures": pa.array([halves[a:b].tobytes() for a, b in spans], pa.binary()),
-                "holders": pa.array([holders[a:b].tobytes() for a, b in spans], pa.binary()),
-            }
-        )
+            cut, tops = similarity.cut(sets, lower), similarity.band_tops(sets.sizes(), lower)
+            owner, signature = cut.owner[cut.filled], cut.signature[cut.filled]
+            counts = np.array([buckets.get(top, 1) for top in tops.tolist()])
+            bucket = tops[owner] << 30 | (signature >> np.uint64(32)).view(np.int64) % counts[owner]
+            # Half a signature does within a bucket: a collision only makes a subset look shared.
+            subsets.append((bucket, signature.astype(np.uint32), _holders(digests, lower)[owner]))
+        bucket, signatures, holders = map(np.concatenate, zip(*subsets, strict=True))
+        order = np.argsort(bucket)
+        members = (order[a:b] for a, b in pairwise([*run_starts(bucket[order]), len(order)]))
+        if rows := [{"bucket": bucket[i[0]], **_pack(signatures[i], holders[i])} for i in members]:
+            yield pa.RecordBatch.from_pylist(rows)
+
+
+def _pack(signatures: np.ndarray, holders: np.ndarray) -> dict[str, bytes]:
+    signatures, holders = _sole_holders(signatures, holders)
+    parts = signatures[np.argsort(holders)], *np.unique(holders, return_counts=True)
+    return {
+        name: part.astype(kind).tobytes()
+        for (name, kind), part in zip(_PACKET.items(), parts, strict=True)
+    }
 
 
 def _count_private(packets: pa.Table) -> pa.Table:
-    signatures = utf8_bytes(packets["signatures"].combine_chunks())[0].view(np.uint32)
-    holders = utf8_bytes(packets["holders"].combine_chunks())[0].view(np.int64)
-    _, holders = _sole_holders(signatures, holders)
-    holders, counts = np.unique(holders[holders != _SHARED], return_counts=True)
-    return pa.table({"holder": holders, "private": counts})
+    signatures, holders, lengths = (
+        utf8_bytes(packets[name].combine_chunks())[0].view(kind) for name, kind in _PACKET.items()
+    )
+    names, numbers = np.unique(holders, return_inverse=True)
+    numbers = np.where(holders == _SHARED, _SHARED, numbers).astype(np.int32)
+    _, sole = _sole_holders(signatures, np.repeat(numbers, lengths))
+    private = np.bincount(sole[sole != _SHARED], minlength=len(names))
+    return pa.table({"holder": names, "private": private})
 
 
 def _sole_holders(signatures: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Once the rows are in shared storage, nothing reads the shuffles that led to them again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split the hot keys of a join even where that costs a later step its partitioning.
