@@ -31,11 +31,14 @@ def parse_responses(
     ``keep_records`` the records are only counted, which is quicker.
     """
     fields = {feed.name: feed.record if keep_records else _outline(feed) for feed in feeds}
-    read = payloads.where(F.col("feed").isin(*fields)).withColumns(
+    marked = payloads.withColumn("_hash", F.xxhash64("body")).withColumn(
+        "_mark", F.expr("""concat('{"mark":', _hash, '}')""")
+    )
+    read = marked.where(F.col("feed").isin(*fields)).withColumns(
         {
             f"_{name}": F.when(
                 F.col("feed") == name,
-                _read_body(f"struct<data: struct<{name}: array<struct<{record}>>>>"),
+                _read_body(f"struct<mark: long, data: struct<{name}: array<struct<{record}>>>>"),
             )
             for name, record in fields.items()
         }
@@ -45,7 +48,7 @@ def parse_responses(
         "_untyped", F.when(~F.col("_fits"), _read_body("string"))
     )
     parsed = checked.withColumn(
-        "is_json", F.expr(f"_fits OR coalesce({_is_whole('_untyped')}, false)")
+        "is_json", F.expr(f"_fits OR coalesce({_is_whole('_untyped', ' = _mark')}, false)")
     ).withColumns({f"{name}_records": _records(name, record) for name, record in fields.items()})
 
     failures = {
@@ -115,28 +118,30 @@ def clip_to_end_date(records: DataFrame, end_date: date, zone: str) -> DataFrame
 def _read_body(document_type: str) -> Column:
     """Parse the body inside an envelope.
 
-    On its own, Spark's parser stops after the first value and overlooks whatever follows. Inside
-    the envelope, a body that is empty, cut off or followed by more text cannot come out as one
-    document with the closing mark intact.
+    On its own, Spark's parser stops after the first value and overlooks whatever follows. Here the
+    body must come out as the one element between two marks. The marks hold the body's own hash, so
+    a body that closes the envelope itself cannot supply them.
     """
-    envelope = F.expr("""concat('{"documents":[', body, '],"closed":true}')""")
-    schema = f"documents array<{document_type}>, closed boolean, misfit string"
-    return F.from_json(envelope, schema, _STRICT_JSON)
+    envelope = F.expr("""concat('{"documents":[', _mark, ',', body, ',', _mark, ']}')""")
+    return F.from_json(envelope, f"documents array<{document_type}>, misfit string", _STRICT_JSON)
 
 
-def _is_whole(envelope: str) -> str:
-    return (
-        f"{envelope}.misfit IS NULL AND {envelope}.closed AND array_size({envelope}.documents) = 1"
-    )
+def _is_whole(envelope: str, is_mark: str = ".mark = _hash") -> str:
+    marks = " AND ".join(f"get({envelope}.documents, {place}){is_mark}" for place in (0, 2))
+    return f"{envelope}.misfit IS NULL AND array_size({envelope}.documents) = 3 AND {marks}"
 
 
 def _records(name: str, record: str) -> Column:
     # Valid JSON with a part of the wrong type is read again, slowly but value by value, so that
-    # the one part becomes null instead of the whole array.
+    # the one part becomes null instead of the whole array. That reader refuses a repeated key, and
+    # such a body is read record by record instead.
+    as_texts = f"from_json(body, 'data struct<{name}: array<string>>').data.{name}"
     return F.expr(
-        f"""CASE WHEN status_code = 200 AND _fits THEN _{name}.documents[0].data.{name}
-                 WHEN status_code = 200 AND is_json THEN try_variant_get(
-                     try_parse_json(body), '$.data.{name}', 'array<struct<{record}>>')
+        f"""CASE WHEN status_code = 200 AND _fits THEN _{name}.documents[1].data.{name}
+                 WHEN status_code = 200 AND is_json THEN coalesce(
+                     try_variant_get(
+                         try_parse_json(body), '$.data.{name}', 'array<struct<{record}>>'),
+                     transform({as_texts}, each -> from_json(each, 'struct<{record}>')))
             END"""
     )
 
