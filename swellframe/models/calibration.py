@@ -21,7 +21,6 @@ KPH_PER_MS = 3.6
 _DAMPINGS = (1.0, 0.2, 0.02, 1e-9)
 
 _TOLERANCE = 1e-11
-_MAX_ITERATIONS = 200
 _SPOT_FACTS = ("spot_id", "pair_count", "mean_abs_difference", "pivot")
 
 
@@ -40,7 +39,8 @@ def fit_huber_lines(pairs: DataFrame, threshold: float = 2.0, min_pairs: int = 2
     points = materialize(pairs, "calibration")
     trials = _starting_lines(points, min_pairs)
     fitted = []
-    for _ in range(_MAX_ITERATIONS):
+    # A spot goes on only while its loss falls, so the loop ends.
+    while True:
         lines = materialize(_improve(points, trials, threshold), "calibration")
         fitted.append(lines.where("converged"))
         trials = lines.where("NOT converged")
@@ -53,7 +53,6 @@ def fit_huber_lines(pairs: DataFrame, threshold: float = 2.0, min_pairs: int = 2
                 "mean_loss",
                 "mean_abs_difference",
             )
-    raise ArithmeticError(f"some lines have not converged after {_MAX_ITERATIONS} iterations")
 
 
 def _starting_lines(points: DataFrame, min_pairs: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from swellframe.config import LOCAL_ZONE
 from swellframe.functions import labels
-from swellframe.functions.times import HOUR, date_of, wall_clock
+from swellframe.functions.times import HOUR, date_of, instant_of, wall_clock
 from swellframe.operators.ranking import first_per_key
 from swellframe.operators.series import with_previous
 
@@ -208,8 +208,12 @@ def stg_tides(bronze: DataFrame) -> DataFrame:
 
 
 def sunlight_readings(bronze: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The sun's day in UTC and local time, with its length, solar noon and season."""
-    days = bronze.withColumns(
+    """The sun's day in UTC and local time, with its length, solar noon and season.
+
+    A time that no timestamp can hold counts as unknown, also in what is derived from it.
+    """
+    possible = bronze.withColumns({at: F.unix_seconds(instant_of(at)) for at in _SUN_EVENTS})
+    days = possible.withColumns(
         {
             "date_local": date_of(F.timestamp_seconds("midnight"), zone),
             **{f"{at}_local": wall_clock(F.timestamp_seconds(at), zone) for at in _SUN_EVENTS},
