@@ -17,6 +17,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 from itertools import count
 from typing import Literal, NamedTuple
 
@@ -121,12 +122,23 @@ class Table:
             return None
         return {period for (period,) in rows.select(self._period(grain)).distinct().collect()}
 
-    def periods_since(self, rows: DataFrame) -> Periods:
-        """The stored periods from that of the earliest row on."""
-        reached, version = self.periods_of(rows), self.version()
-        if not reached or version is None:
-            return reached
-        return {period for period in map(_period_of, version.folders()) if period >= min(reached)}
+    def periods_between(self, first: date, last: date) -> Periods:
+        """The stored periods that hold any of the UTC dates from ``first`` to ``last``."""
+        version = self.version()
+        if version is None or version.grain == "whole":
+            return None
+        low, high = (
+            (day.year * 10_000 + day.month * 100 + day.day) // 10 ** _DIGITS_DROPPED[version.grain]
+            for day in (first, last)
+        )
+        return {period for period in map(_period_of, version.folders()) if low <= period <= high}
+
+    def read_between(self, first: date, last: date) -> DataFrame:
+        """The rows of some UTC dates, from their own periods only; all, without a time column."""
+        rows = self.read(self.periods_between(first, last))
+        if self.time_column is None:
+            return rows
+        return rows.where(date_of(self.time_column).between(first.isoformat(), last.isoformat()))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Store rows in place of the whole table."""
@@ -164,16 +176,18 @@ class Table:
         periods = self.periods_of(changes)
         self.replace_periods(periods, merge(self.read(periods, like=changes), changes), tag)
 
-    def compact(self) -> None:
+    def compact(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Rewrite the periods that appends have scattered over several folders.
 
-        The latest change and its tag stay as they are, so a job can still be retried afterwards.
+        ``fold`` may merge their rows on the way. The latest change and its tag stay as they are,
+        so a job can still be retried afterwards.
         """
         version = self._required_version()
         folders_per_period = Counter(map(_period_of, version.kept))
         scattered = [each for each in version.kept if folders_per_period[_period_of(each)] > 1]
         if scattered:
-            merged = self._write(self._scan(version, scattered), version.grain)
+            rows = self._scan(version, scattered)
+            merged = self._write(fold(rows) if fold else rows, version.grain)
             kept = sorted({*version.kept, *merged} - {*scattered})
             self._commit(version._replace(number=version.number + 1, kept=kept))
 

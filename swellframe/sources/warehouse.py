@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -126,9 +127,15 @@ class Warehouse:
             for name, rows in self.read(f"bronze_{one}" for one in series).items()
         }
 
-    def register_views(self) -> list[str]:
-        """Make every stored table available to ``spark.sql`` under its name."""
-        tables = self.read(self.names())
-        for name, rows in tables.items():
+    def register_views(self, first: date | None = None, last: date | None = None) -> list[str]:
+        """Make every stored table available to ``spark.sql`` under its name.
+
+        With a ``first`` or ``last`` UTC date, the hourly tables show only those days, and the files
+        of other periods are not even listed.
+        """
+        names = self.names()
+        for name in names:
+            table, span = self.table(name), (first or date.min, last or date.max)
+            rows = table.read_between(*span) if first or last else table.read()
             rows.createOrReplaceTempView(name)
-        return list(tables)
+        return names

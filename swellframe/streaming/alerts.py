@@ -44,6 +44,11 @@ class HazardAlerts(StreamJob):
         self.output.append_missing(batch.distinct(), ["record_id", "hazard"], tag)
 
 
+def _either_side(signals: DataFrame) -> DataFrame:
+    masks = (F.bit_or(side).alias(side) for side in ("waves", "weather"))
+    return signals.groupBy("spot_id", "day_start").agg(*masks)
+
+
 class IdealAlerts(StreamJob):
     """An alert for each spot and hour, as soon as both streams have shown ideal conditions.
 
@@ -56,6 +61,7 @@ class IdealAlerts(StreamJob):
         "bronze_weather": ("spot_id", "validdate", "wind_speed_10m_ms", "precip_1h_mm"),
     }
     time_columns = {"output": "datetime_utc", "signals": "day_start"}
+    folds = {"signals": _either_side}
 
     def prepare(self, surf: DataFrame, weather: DataFrame) -> DataFrame:
         limits = self.settings.thresholds.conditions
@@ -79,7 +85,8 @@ class IdealAlerts(StreamJob):
             local_date = date_of("datetime_utc", self.settings.time_zone)
             alerts = _newly_ideal(stored, batch).withColumn("date_local", local_date)
             self.output.append(alerts, tag)
-        signals.upsert(batch, _either_side, tag)
+        if not signals.has_tag(tag):
+            signals.append(_either_side(batch), tag)
 
 
 def _day_and_bit(instant: Column, side: str) -> list[Column]:
@@ -89,19 +96,12 @@ def _day_and_bit(instant: Column, side: str) -> list[Column]:
     ]
 
 
-def _either_side(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(arrived)
-        .groupBy("spot_id", "day_start")
-        .agg(F.bit_or("waves").alias("waves"), F.bit_or("weather").alias("weather"))
-    )
-
-
 def _newly_ideal(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The hours that both sides show as ideal now, and did not before."""
-    fresh = "bit_or(waves) & bit_or(weather) & ~coalesce(bit_or(announced), 0) AS fresh"
+    announced = "bit_or(IF(is_old, waves, NULL)) & bit_or(IF(is_old, weather, NULL))"
+    fresh = f"bit_or(waves) & bit_or(weather) & ~coalesce({announced}, 0) AS fresh"
     return (
-        union_all([stored.withColumn("announced", F.expr("waves & weather")), arrived])
+        union_all([stored.withColumn("is_old", F.lit(True)), arrived])
         .groupBy("spot_id", "day_start")
         .agg(F.expr(fresh))
         .where("fresh <> 0")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from swellframe.sources.inputs import SCHEMAS, input_path, read_input
 from swellframe.sources.scratch import scratch_folder
 
+_MAX_ROWS_PER_FILE = 5_000_000
+
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """Stream the files that appear in a folder, with the declared schema of an input table."""
@@ -17,18 +19,33 @@ def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int) ->
 
 
 def replay(
-    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    columns: Sequence[str],
+    max_rows: int = 500_000_000,
+    min_batches: int = 3,
 ) -> DataFrame:
-    """Stream all of a stored input table in about ``batches`` batches.
+    """Stream all of a stored input table, with at most ``max_rows`` in a batch however large it is.
 
-    A table of many files is read where it lies. One of too few is first cut into more, in the
-    shared scratch space, keeping only the given columns.
+    A table that would fit into fewer still comes in about ``min_batches`` batches. A batch is made
+    of whole files, so files that are too large for it are first cut up, in the shared scratch space
+    and with only the given columns.
     """
-    stored = read_input(spark, data_dir, table)
-    folder, files = input_path(data_dir, table), len(stored.inputFiles())
-    if files < batches:
+    stored, folder = read_input(spark, data_dir, table), input_path(data_dir, table)
+    files, rows, largest = _file_sizes(stored)
+    per_batch = min(max_rows, math.ceil(rows / min_batches))
+    if largest > per_batch:
         folder = f"{scratch_folder(spark, 'replay')}/{table}"
-        rows_per_file = math.ceil(stored.count() / batches)
-        stored.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        largest = min(per_batch, _MAX_ROWS_PER_FILE)
+        stored.select(*columns).write.option("maxRecordsPerFile", largest).parquet(folder)
         files = len(spark.read.schema(stored.schema).parquet(folder).inputFiles())
-    return watch(spark, folder, table, math.ceil(files / batches)).select(*columns)
+    files_per_batch = min(math.ceil(files / min_batches), max_rows // max(largest, 1))
+    return watch(spark, folder, table, files_per_batch).select(*columns)
+
+
+def _file_sizes(stored: DataFrame) -> tuple[int, int, float]:
+    """A table's numbers of files and rows, and the most rows in a file; infinite if it is empty."""
+    sizes = stored.groupBy("_metadata.file_path").count()
+    files, rows, largest = sizes.selectExpr("count(*)", "sum(count)", "max(count)").first()
+    return files, rows or 0, largest or math.inf

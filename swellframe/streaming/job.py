@@ -1,12 +1,12 @@
 """What all streaming jobs share: a folder, a checkpoint and exactly-once batches.
 
 Readings can arrive months late and none may be dropped, so there is no watermark that would let
-Spark expire operator state. The jobs therefore keep their memory in time-partitioned tables, of
-which a batch reads and rewrites only the periods that it touches.
+Spark expire operator state. The jobs therefore keep their memory in time-partitioned tables. A batch
+appends only its own reduced changes, which are folded together when a table is read or compacted.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +27,14 @@ class StreamJob(ABC):
         inputs: The input tables that the job reads as streams, with the columns that it needs.
         fixed_inputs: The input tables that it needs whole, passed by name in ``fixed``.
         time_columns: The job's own tables, each with the column that partitions it, if any.
+        folds: For each table of changes, how any of its rows merge into fewer.
         compact_every: The number of batches after which the tables' small files are merged.
     """
 
     inputs: ClassVar[Mapping[str, Sequence[str]]]
     fixed_inputs: ClassVar[Sequence[str]] = ()
     time_columns: ClassVar[Mapping[str, str | None]] = {"output": "datetime_utc"}
+    folds: ClassVar[Mapping[str, Callable[[DataFrame], DataFrame]]] = {}
     compact_every = 100
 
     def __init__(
@@ -73,15 +75,20 @@ class StreamJob(ABC):
         )
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process everything that has arrived, and return the output table."""
+        """Process everything that has arrived, and return the ``current`` result."""
         self.start(*streams).awaitTermination()
-        return self.output.read()
+        return self.current()
+
+    def current(self) -> DataFrame:
+        """The result as of the last finished batch. Readers use this, not the bare table."""
+        rows = self.output.read()
+        return self.folds["output"](rows) if "output" in self.folds else rows
 
     def _process(self, batch: DataFrame, number: int) -> None:
         self.apply(batch, f"batch-{number}")
         if (number + 1) % self.compact_every == 0:
-            for table in self.tables.values():
-                table.compact()
+            for name, table in self.tables.items():
+                table.compact(self.folds.get(name))
 
 
 def unseen(seen: Table, rows: DataFrame, keys: Sequence[str], tag: str) -> DataFrame:

@@ -11,6 +11,10 @@ from swellframe.sources.table import Table
 from swellframe.streaming.job import StreamJob
 
 
+def _earliest_fetch(readings: DataFrame) -> DataFrame:
+    return first_per_key(readings, ["spot_id", "datetime_utc"], ["fetch_id", "record_pos"])
+
+
 class TideIngest(StreamJob):
     """One tide reading per spot and time. The earliest fetch wins, even if it arrives last."""
 
@@ -27,6 +31,7 @@ class TideIngest(StreamJob):
         )
     }
     time_columns = {"output": "datetime_utc", "set_aside": None}
+    folds = {"output": _earliest_fetch}
 
     @property
     def set_aside(self) -> Table:
@@ -44,9 +49,5 @@ class TideIngest(StreamJob):
             readings = clip_to_end_date(
                 flatten(batch, TIDES), self.settings.end_date, self.settings.time_zone
             ).select("spot_id", "datetime_utc", "tide_type", "height_m", "fetch_id", "record_pos")
-            self.output.upsert(readings, _earliest_fetch, tag)
-
-
-def _earliest_fetch(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    both = stored.unionByName(arrived)
-    return first_per_key(both, ["spot_id", "datetime_utc"], ["fetch_id", "record_pos"])
+            if not self.output.has_tag(tag):
+                self.output.append(_earliest_fetch(readings), tag)

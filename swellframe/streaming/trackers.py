@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swellframe.functions.times import HOUR, plus_seconds
+from swellframe.functions.times import HOUR
 from swellframe.operators.frames import union_all
 from swellframe.operators.ranking import first_per_key
 from swellframe.operators.series import merge_spans
@@ -13,11 +13,23 @@ from swellframe.streaming.job import StreamJob, unseen
 SPELL_BREAK_SECONDS = 3 * HOUR
 
 
+def _add_up_windows(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("spot_id", "window_start", "window_end").agg(
+        F.sum("readings").alias("readings"),
+        F.sum("good_wind_readings").alias("good_wind_readings"),
+        F.try_divide(F.sum("speed_sum"), F.sum("speed_count")).alias("avg_speed_kph"),
+        F.max("max_gust_kph").alias("max_gust_kph"),
+        F.sum("speed_sum").alias("speed_sum"),
+        F.sum("speed_count").alias("speed_count"),
+    )
+
+
 class WindWindows(StreamJob):
     """Mean wind and peak gust per spot over six-hour windows that start every three hours."""
 
     inputs = {"bronze_wind": ("record_id", "spot_id", "epoch_s", "speed", "gust")}
     time_columns = {"output": "window_start", "seen": "datetime_utc"}
+    folds = {"output": _add_up_windows}
 
     def prepare(self, wind: DataFrame) -> DataFrame:
         return wind.selectExpr(
@@ -28,7 +40,7 @@ class WindWindows(StreamJob):
         if not self.output.has_tag(tag):
             records = batch.dropDuplicates(["record_id"])
             fresh = unseen(self.tables["seen"], records, ["record_id"], tag)
-            self.output.upsert(_as_windows(fresh), _add_up_windows, tag)
+            self.output.append(_add_up_windows(_as_windows(fresh)), tag)
 
 
 def _as_windows(readings: DataFrame) -> DataFrame:
@@ -45,21 +57,6 @@ def _as_windows(readings: DataFrame) -> DataFrame:
     )
 
 
-def _add_up_windows(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return (
-        union_all([stored, arrived])
-        .groupBy("spot_id", "window_start", "window_end")
-        .agg(
-            F.sum("readings").alias("readings"),
-            F.sum("good_wind_readings").alias("good_wind_readings"),
-            F.try_divide(F.sum("speed_sum"), F.sum("speed_count")).alias("avg_speed_kph"),
-            F.max("max_gust_kph").alias("max_gust_kph"),
-            F.sum("speed_sum").alias("speed_sum"),
-            F.sum("speed_count").alias("speed_count"),
-        )
-    )
-
-
 class LatestConditions(StreamJob):
     """A board with each spot's newest weather record. A late, older record changes nothing."""
 
@@ -90,6 +87,11 @@ def _newest(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["spot_id"], [F.desc("validdate"), "record_id"])
 
 
+def _merge_spells(spells: DataFrame) -> DataFrame:
+    combine = {"big_times": F.sum, "peak_height_m": F.max}
+    return merge_spans(spells, ["spot_id"], SPELL_BREAK_SECONDS - 1, combine)
+
+
 class BigSwellSpells(StreamJob):
     """Spells of big swell, which end after three hours without a big reading.
 
@@ -98,6 +100,7 @@ class BigSwellSpells(StreamJob):
 
     inputs = {"bronze_swells": ("spot_id", "epoch_s", "height_m")}
     time_columns = {"output": "end_utc", "seen": "end_utc"}
+    folds = {"output": _merge_spells}
 
     def prepare(self, swells: DataFrame) -> DataFrame:
         big = swells.where(F.col("height_m") >= self.settings.thresholds.swell_height.big_wave)
@@ -117,15 +120,4 @@ class BigSwellSpells(StreamJob):
         )
         times = peaks.selectExpr("spot_id", "start_utc", "end_utc", "1L AS big_times")
         fresh = unseen(self.tables["seen"], times, ["spot_id", "end_utc"], tag)
-
-        # A spell that ended three hours before the batch's earliest reading cannot change.
-        still_open = self.output.periods_since(
-            batch.select(plus_seconds("end_utc", -SPELL_BREAK_SECONDS).alias("end_utc"))
-        )
-        spells = merge_spans(
-            union_all([self.output.read(still_open, like=peaks), peaks, fresh]),
-            keys=["spot_id"],
-            max_gap_seconds=SPELL_BREAK_SECONDS - 1,
-            combine={"big_times": F.sum, "peak_height_m": F.max},
-        )
-        self.output.replace_periods(still_open, spells, tag)
+        self.output.append(_merge_spells(union_all([peaks, fresh])), tag)

@@ -11,7 +11,7 @@ from swellframe.streaming.arrivals import replay, watch
 from swellframe.streaming.tides import TideIngest
 from swellframe.streaming.trackers import BigSwellSpells, LatestConditions, WindWindows
 from tests.compare import assert_same_rows, sql_result
-from tests.tables import arrow_table, epoch, instant, payload, tuples
+from tests.tables import arrow_table, epoch, instant, payload, tuples, write_folder
 
 
 class Inbox:
@@ -125,3 +125,13 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, awkward_data, tmp
     checkpoint = str(tmp_path / "checkpoint")
     writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
     assert (len(sizes), sum(sizes)) == (3, wind.count())
+
+
+def test_batches_are_bounded_and_write_only_what_they_bring(spark, tmp_path):
+    wind = [{"record_id": n, "spot_id": 1, "epoch_s": n * 6 * HOUR} for n in range(200)]
+    data_dir = write_folder(tmp_path / "data", {"bronze_wind": wind})
+    job = WindWindows(spark, str(tmp_path / "job"), grain="whole")
+    stream = replay(spark, data_dir, "bronze_wind", job.inputs["bronze_wind"], max_rows=20)
+    assert job.catch_up(stream).count() == 400
+    writes = (tmp_path / "job" / "output" / "data").iterdir()
+    assert [pq.read_table(folder).num_rows for folder in writes] == [40] * 10

@@ -1,5 +1,6 @@
 """Stored tables: publishing, partitions, and what is left when a write breaks off."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from typing import get_args
@@ -82,7 +83,7 @@ def test_an_upsert_rewrites_only_the_periods_that_it_touches(table, rows):
     table.upsert(rows((2, "2021-02-01", "b"), (4, "2021-03-01", "b")), highest_value)
     assert values(table.read(), "value", "key") == ["a", "b", "a", "b"]
     assert table.read([202101]).inputFiles() == january
-    assert table.periods_since(rows((0, "2021-02-28", ""))) == {202102, 202103}
+    assert table.periods_between(date(2021, 2, 28), date.max) == {202102, 202103}
 
 
 @pytest.mark.parametrize("grain", ["whole", "year", "day"])
