@@ -93,7 +93,9 @@ def _run(spark: SparkSession, settings: Settings, args: Namespace) -> None:
         *(["tests"] if args.skip_tests else []),
     ]
     warehouse = _warehouse(spark, args)
-    etl.run_etl(warehouse, args.data, settings, args.resume, skip, args.stop_after)
+    weather = args.weather_files or f"{args.files}/weather"
+    landed = args.data or etl.LandedFiles(args.files, weather, args.spot_id)
+    etl.run_etl(warehouse, landed, settings, args.resume, skip, args.stop_after)
     summary = warehouse.table(etl.SUMMARY)
     if args.stop_after == "summary" and summary.exists():
         _show(summary.read())
@@ -116,7 +118,9 @@ def _bronze(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     if settings.archive_responses:
         bronze.archive_of(warehouse).add(payloads)
     if args.start_date is None:
-        _show(bronze.load_feeds(warehouse, payloads, settings, _feeds(args)))
+        summary = warehouse.table(bronze.LOAD_SUMMARY)
+        summary.replace(bronze.load_feeds(warehouse, payloads, settings, _feeds(args)))
+        _show(summary.read(), whole_in=bronze.LOAD_SUMMARY)
         return
     for feed in _feeds(args):
         rows = bronze.load_window(warehouse, payloads, feed, args.start_date, settings)
@@ -136,10 +140,13 @@ def _weather(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 
 
 def _late_weather(spark: SparkSession, settings: Settings, args: Namespace) -> None:
-    """Fill the stored hourly scores that have no weather from files that came late."""
-    warehouse = _warehouse(spark, args)
+    """Fill the stored hours that have no weather from files that came late."""
+    warehouse, lines = _warehouse(spark, args), _lines(spark, args)
     late_weather.follow_fact(warehouse)
-    _show(late_weather.upsert_late_weather(warehouse, _lines(spark, args)).where("refreshed"))
+    hours = late_weather.upsert_late_weather(warehouse, lines)
+    _show(hours.where("refreshed"), whole_in=late_weather.SCORED_HOURS)
+    if not args.scores_only:
+        late_weather.carry_into_gold(warehouse, lines)
 
 
 def _backfill(spark: SparkSession, settings: Settings, args: Namespace) -> None:
@@ -153,7 +160,8 @@ def _repair(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Repair the windows that the log shows as failed, from newly landed responses."""
     warehouse, payloads = _warehouse(spark, args), _payloads(spark, args)
     log = warehouse.table(bronze.LOG).read()
-    _show(backfill.repair_windows(warehouse, audit.failed_windows(log), payloads, log))
+    report = backfill.repair_windows(warehouse, audit.failed_windows(log), payloads, log)
+    _show(report, whole_in=backfill.REPAIR_REPORT)
 
 
 def _marts(spark: SparkSession, settings: Settings, args: Namespace) -> None:
@@ -187,7 +195,7 @@ def _compact(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Run a SQL statement over the stored tables."""
-    _warehouse(spark, args).register_views()
+    _warehouse(spark, args).register_views(args.since, args.until)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -226,8 +234,10 @@ def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_input(spark, args.data, "weather_lines")
 
 
-def _show(rows: DataFrame) -> None:
+def _show(rows: DataFrame, whole_in: str | None = None) -> None:
     rows.show(50, truncate=False)
+    if whole_in:
+        logger.info("all rows are stored in the table %s", whole_in)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -272,7 +282,8 @@ def _parser() -> argparse.ArgumentParser:
     output = shared()
     output.add_argument("--output", help="write Parquet to this new folder instead of printing")
 
-    run = add("run", _run, data, stored)
+    run = add("run", _run, landed, stored)
+    run.add_argument("--weather-files", help="with --files: their folder (default: FILES/weather)")
     run.add_argument("--skip-bronze", action="store_true", help="start from the stored bronze")
     run.add_argument("--skip-transform", action="store_true", help="build no silver, gold or marts")
     run.add_argument("--skip-tests", action="store_true", help="run no data tests")
@@ -288,7 +299,8 @@ def _parser() -> argparse.ArgumentParser:
     add("adopt", _adopt, data, stored)
     weather = add("weather", _weather, landed, stored)
     weather.add_argument("--strict", action="store_true", help="fail on an unreadable time")
-    add("late-weather", _late_weather, landed, stored)
+    late = add("late-weather", _late_weather, landed, stored)
+    late.add_argument("--scores-only", action="store_true", help="leave silver and gold alone")
     add("backfill", _backfill, landed, stored, window)
     add("repair", _repair, landed, stored)
 
@@ -301,7 +313,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=1_000)
 
     add("compact", _compact, stored).add_argument("table")
-    add("sql", _sql, stored, output).add_argument("statement")
+    sql = add("sql", _sql, stored, output)
+    sql.add_argument("statement")
+    sql.add_argument("--since", type=date.fromisoformat, help="read no hour of an earlier UTC date")
+    sql.add_argument("--until", type=date.fromisoformat, help="read no hour of a later UTC date")
     query = add("query", _query, data, output)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--config", help="TOML file with settings, for a query that has thresholds")

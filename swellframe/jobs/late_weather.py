@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swellframe.jobs.layers import FACT
+from swellframe.functions.times import hour_start
+from swellframe.jobs.layers import FACT, build_gold
+from swellframe.operators.frames import without_keys
 from swellframe.plans import hourly, silver
 from swellframe.plans.hourly import SCORED_COLUMNS, SPOT_HOUR
 from swellframe.sources.scratch import materialize
@@ -40,12 +42,31 @@ def upsert_late_weather(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     version = table.version()
     if version is None:
         raise MissingTableError(f"store the scored hours at {table.path} first")
-    arrivals = silver.weather_readings(parse_lines(lines).withColumnRenamed("line_id", "record_id"))
-    weather = materialize(hourly.first_in_hour(arrivals, _MEASURES), "late-weather")
+    weather = materialize(hourly.first_in_hour(_arrivals(lines), _MEASURES), "late-weather")
     table.upsert(weather, fill_weather, version.tag)
     return table.read()
 
 
+def carry_into_gold(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Add late readings for hours without any to silver, and store the star schema again.
+
+    Marts that are built afterwards then see them. All of gold is rewritten, because a new class of
+    weather renumbers the keys. Bronze is not changed, so a later full run needs the files too.
+    """
+    table = warehouse.table("stg_weather")
+    late = materialize(silver.one_per_time(_arrivals(lines)), "late-weather")
+    late, stored = (
+        rows.withColumn("hour", hour_start("datetime_utc"))
+        for rows in (late, table.read(table.periods_of(late)))
+    )
+    table.append(without_keys(late, stored, ["spot_id", "hour"]).drop("hour"))
+    build_gold(warehouse)
+
+
+def _arrivals(lines: DataFrame) -> DataFrame:
+    return silver.weather_readings(parse_lines(lines).withColumnRenamed("line_id", "record_id"))
+
+
 def fill_weather(hours: DataFrame, weather: DataFrame) -> DataFrame:
     """Give hours without a weather reading the new one, and score them again.
 

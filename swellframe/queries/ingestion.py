@@ -4,12 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellframe.config import DEFAULT_SETTINGS, LOCAL_ZONE
+from swellframe.config import DEFAULT_SETTINGS, Settings
 from swellframe.functions.times import date_of, instant_of, wall_clock
 from swellframe.jobs import backfill, bronze
 from swellframe.plans import audit
 from swellframe.sources import feeds
-from swellframe.sources.archive import Archive
+from swellframe.sources.archive import Archive, with_archive_place
 from swellframe.sources.inputs import read_bronze, read_input
 from swellframe.sources.payloads import clip_to_end_date, parse_responses, read_records
 from swellframe.sources.scratch import scratch_folder
@@ -23,9 +23,11 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "feed_payloads")
 
 
-def _records(spark: SparkSession, data_dir: str, *wanted: feeds.Feed) -> DataFrame:
+def _records(
+    spark: SparkSession, data_dir: str, settings: Settings, *wanted: feeds.Feed
+) -> DataFrame:
     records = read_records(_payloads(spark, data_dir), *wanted)
-    return clip_to_end_date(records, DEFAULT_SETTINGS.end_date, LOCAL_ZONE)
+    return clip_to_end_date(records, settings.end_date, settings.time_zone)
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,48 +35,60 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.fetch_outcomes(parse_responses(_payloads(spark, data_dir), keep_records=False))
 
 
-def flatten_hourly_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_hourly_feeds(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The rating, surf, wind and tide records in one typed table, from one pass over the bodies."""
     hourly = (feeds.RATING, feeds.SURF, feeds.WIND, feeds.TIDES)
     measures = [column for feed in hourly for column in feed.measures]
-    return _records(spark, data_dir, *hourly).select(
+    return _records(spark, data_dir, settings, *hourly).select(
         *_RECORD, "spot_id", "feed", "datetime_utc", *measures
     )
 
 
-def flatten_swell_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_swell_components(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """One row per swell component, with the time, offset and power of its record."""
-    return _records(spark, data_dir, feeds.SWELLS).select(
+    return _records(spark, data_dir, settings, feeds.SWELLS).select(
         *_RECORD, "slot", "spot_id", "epoch_s", "datetime_utc", *feeds.SWELLS.measures
     )
 
 
-def flatten_sunlight(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_sunlight(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The daily sunlight records, with their five times as instants."""
-    return _records(spark, data_dir, feeds.SUNLIGHT).select(
+    return _records(spark, data_dir, settings, feeds.SUNLIGHT).select(
         *_RECORD,
         "spot_id",
-        date_of("datetime_utc", LOCAL_ZONE).alias("date_local"),
+        date_of("datetime_utc", settings.time_zone).alias("date_local"),
         *(instant_of(epoch).alias(epoch) for epoch in feeds.SUNLIGHT.epochs),
     )
 
 
-def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Load all six feeds into bronze, and report per feed and spot what was stored or cut."""
-    return bronze.load_feeds(Warehouse.temporary(spark), _payloads(spark, data_dir))
+    return bronze.load_feeds(Warehouse.temporary(spark), _payloads(spark, data_dir), settings)
 
 
 def bronze_single_window(
-    spark: SparkSession, data_dir: str, feed: str = "wind", start_date: date = date(2021, 8, 31)
+    spark: SparkSession,
+    data_dir: str,
+    feed: str = "wind",
+    start_date: date = date(2021, 8, 31),
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Load one window of one feed into bronze, and return its stored rows."""
     chosen = feeds.feed_named(feed)
-    payloads = _payloads(spark, data_dir)
-    return bronze.load_window(Warehouse.temporary(spark), payloads, chosen, start_date).select(
+    warehouse, payloads = Warehouse.temporary(spark), _payloads(spark, data_dir)
+    return bronze.load_window(warehouse, payloads, chosen, start_date, settings).select(
         *_RECORD,
         "spot_id",
         "datetime_utc",
-        wall_clock("datetime_utc", LOCAL_ZONE).alias("datetime_local"),
+        wall_clock("datetime_utc", settings.time_zone).alias("datetime_local"),
         *chosen.measures,
     )
 
@@ -86,6 +100,16 @@ def archive_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.manifest.read().drop("fetched_at", "saved_at")
 
 
+def fetch_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and log the responses, then follow each logged fetch to the body of its window."""
+    warehouse, payloads = Warehouse.temporary(spark), _payloads(spark, data_dir)
+    archive = bronze.archive_of(warehouse)
+    archive.add(payloads)
+    responses = parse_responses(payloads, keep_records=False)
+    bronze.log_outcomes(warehouse, with_archive_place(responses))
+    return audit.fetch_audit_trail(warehouse.table(bronze.LOG).read(), archive.bodies())
+
+
 def ingestion_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the ingestion log after adding the fetches that it did not know."""
     warehouse = Warehouse.temporary(spark)
@@ -102,18 +126,22 @@ def ingestion_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def windows_to_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def windows_to_reload(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The planned windows of the logged spots that failed or were never tried."""
     log = read_input(spark, data_dir, "ingestion_log")
-    plan = audit.plan_windows(log, DEFAULT_SETTINGS.start_date, DEFAULT_SETTINGS.end_date)
+    plan = audit.plan_windows(log, settings.start_date, settings.end_date)
     return audit.windows_to_reload(plan, log)
 
 
-def repair_failed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_failed_windows(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Repair a copy of the bronze tables from new responses, and report on each failed window."""
     warehouse = Warehouse.temporary(spark)
     backfill.adopt(warehouse, read_bronze(spark, data_dir, feeds.FEED_NAMES))
-    failed = windows_to_reload(spark, data_dir).where("reason = 'failed'")
+    failed = windows_to_reload(spark, data_dir, settings).where("reason = 'failed'")
     log = read_input(spark, data_dir, "ingestion_log")
     return backfill.repair_windows(warehouse, failed, _payloads(spark, data_dir), log)
 

@@ -1,5 +1,6 @@
 """Making small tables by hand, and reading results back as plain Python values."""
 
+import gzip
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime
@@ -80,6 +81,18 @@ def payload(fetch_id: int, feed: str, records: object, **changes: object) -> dic
     }
 
 
+def land_response(root: Path, spot_id: int, feed: str, records: object) -> Path:
+    """Land a good response and its manifest as files, all at one instant; returns their folder."""
+    folder = root / f"spot_id={spot_id}" / feed / f"start={WINDOW_START}"
+    folder.mkdir(parents=True)
+    manifest = {"entity": feed, "start_date": WINDOW_START, "saved_at_utc": "2023-01-05T00:00:00Z"}
+    manifest = json.dumps({**manifest, "status_code": 200}, default=str)
+    (folder / "response.meta.json").write_text(manifest)
+    body = payload(0, feed, records)["body"]
+    (folder / "response.json.gz").write_bytes(gzip.compress(body.encode()))
+    return folder
+
+
 def write_folder(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     """Write a data folder. The input tables that are not given are empty."""
     folder.mkdir(exist_ok=True)

@@ -10,7 +10,7 @@ from swellframe.jobs import late_weather
 from swellframe.sources.provider import Provider
 from swellframe.sources.table import Table
 from tests.compare import assert_same_rows, sql_result
-from tests.tables import epoch, payload, tuples, utc, values, write_folder
+from tests.tables import epoch, land_response, payload, tuples, utc, values, write_folder
 
 START = epoch("2021-08-31 12:00")
 
@@ -49,6 +49,18 @@ def test_a_run_followed_by_repairs_and_reports(command, warehouse, tmp_path, cap
     assert command("late-weather", "--files", str(files.parent)) == 0
     refreshed = warehouse.table(late_weather.SCORED_HOURS).read()
     assert tuples(refreshed, "temperature_2m_celsius", "refreshed") == [(21.0, True)]
+    assert command("marts", "--name", "mart_best_surf_times") == 0
+    assert values(warehouse.table("mart_best_surf_times").read(), "avg_temperature") == [21.0]
+
+
+def test_a_run_straight_from_landed_files(command, warehouse, tmp_path):
+    files = tmp_path / "files"
+    land_response(files, 1, "surf", [{"timestamp": START, "surf": {"min": 1, "max": 2}}])
+    (files / "weather").mkdir()
+    (files / "weather" / "august.csv").write_text("2021-08-31T12:00:00Z;21;;;;;0;;\n")
+    assert command("run", "--files", str(files), "--spot-id", "1", "--stop-after", "fact") == 0
+    fact = warehouse.table("fact_surf_conditions").read()
+    assert tuples(fact, "wave_height_avg_m", "temperature_2m_celsius") == [(1.5, 21.0)]
 
 
 def test_silver_can_be_built_on_adopted_bronze(command, warehouse, awkward_data):

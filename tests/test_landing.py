@@ -12,16 +12,27 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from swellframe.config import LOCAL_ZONE
+from swellframe.jobs import bronze
 from swellframe.jobs.fetch import fetch_windows
 from swellframe.plans.audit import plan_windows
-from swellframe.queries.ingestion import archive_payloads
+from swellframe.queries.ingestion import archive_payloads, fetch_audit_trail
 from swellframe.sources import feeds, payloads, weather_csv
 from swellframe.sources.archive import Archive
 from swellframe.sources.inputs import read_input
 from swellframe.sources.provider import Provider
 from swellframe.sources.response_files import read_response_files
 from tests.compare import assert_same_rows, sql_result
-from tests.tables import epoch, input_rows, payload, tuples, utc, values
+from tests.tables import (
+    WINDOW_START,
+    epoch,
+    input_rows,
+    land_response,
+    payload,
+    tuples,
+    utc,
+    values,
+    write_folder,
+)
 
 GOOD = '{"data": {"wind": [{"timestamp": 1}, {}]}}'
 
@@ -36,6 +47,10 @@ def test_a_body_must_be_json_as_a_whole(spark, keep_records):
         f"{GOOD}, {GOOD}": "bad_json",
         GOOD.replace('"', "'"): "bad_json",
         GOOD.replace("1", "NaN"): "bad_json",
+        GOOD + '],"x":[1': "bad_json",
+        GOOD + '],"closed":true} <html>': "bad_json",
+        '1],"documents":[{},' + GOOD: "bad_json",
+        '{"a":1,"a":2,"data":{"wind":[7,{"timestamp":5}]}}': None,
         " ": "bad_json",
         None: "bad_json",
         "null": "no_records",
@@ -112,6 +127,7 @@ def test_response_files_are_checked_against_their_manifests(spark, tmp_path):
             "entity": "wind",
             "start_date": "2020-01-01",
             "saved_at_utc": f"1970-01-01T00:00:00.00000{number}+00:00",
+            "fetch_id": number,
             "status_code": 200,
             "hash_sha256": hashlib.sha256(body.encode()).hexdigest(),
         }
@@ -121,7 +137,7 @@ def test_response_files_are_checked_against_their_manifests(spark, tmp_path):
             (tmp_path / place / "response.json.gz").write_bytes(content)
 
     landed = read_response_files(spark, str(tmp_path), spot_id=5)
-    assert landed.dtypes == input_rows(spark, "feed_payloads").dtypes
+    assert landed.drop("raw_file").dtypes == input_rows(spark, "feed_payloads").dtypes
     assert tuples(payloads.parse_responses(landed), "fetch_id", "spot_id", "body", "status") == [
         (0, 5, body, "success"),
         (1, -7, body, "success"),
@@ -192,3 +208,45 @@ def test_weather_files_are_read_line_by_line(spark, tmp_path):
     assert tuples(weather_csv.parse_lines(lines), "spot_id", "validdate", "t_2m_c") == [
         (7, utc("2021-03-04 05:00"), 1.5)
     ]
+
+
+def test_every_landed_response_is_logged_under_an_id_of_its_own(spark, warehouse, tmp_path):
+    def land(spot_id):
+        return land_response(tmp_path / "in", spot_id, "wind", [{"timestamp": epoch("2021-09-01")}])
+
+    def load():
+        landed = read_response_files(spark, str(tmp_path / "in"))
+        return values(bronze.load_window(warehouse, landed, feeds.WIND, WINDOW_START), "spot_id")
+
+    land(1)
+    assert load() == [1]
+    land(2)
+    (land(3) / "response.meta.json").unlink()
+    (land(4) / "response.meta.json").write_text('{"entity": "wi')
+    assert load() == [1, 2]
+    log = warehouse.table(bronze.LOG).read()
+    unreadable = "The manifest is missing or unreadable"
+    assert values(log, "error_text", "spot_id") == [None, None, unreadable, unreadable]
+    assert values(log, "raw_file")[2].endswith("spot_id=3/wind/start=2021-08-31/response.json.gz")
+
+
+@pytest.mark.parametrize("padded", ["a+b.csv", "é.csv"])
+def test_weather_files_count_in_the_order_of_their_names_not_sizes(spark, tmp_path, padded):
+    for name, degrees in {"a+b.csv": 11, "é.csv": 22}.items():
+        padding = "\n" * 500 * (name == padded)
+        (tmp_path / name).write_text(f"{padding}2021-03-04T05:00:00Z;{degrees};;;;;;;\n")
+    lines = weather_csv.read_weather_files(spark, str(tmp_path))
+    assert values(weather_csv.parse_lines(lines), "t_2m_c", "line_id") == [11.0, 22.0]
+    assert set(values(lines, "file_name")) == {"a+b.csv", "é.csv"}
+
+
+def test_each_logged_fetch_leads_to_the_body_of_its_window(spark, tmp_path):
+    latest = payload(2, "wind", [], status_code=500)
+    landed = [payload(1, "wind", [{}]), latest, payload(3, "wind", [{}], content_type="text/html")]
+    trail = fetch_audit_trail(spark, write_folder(tmp_path, {"feed_payloads": landed}))
+    checksum = hashlib.sha256(latest["body"].encode()).hexdigest()
+    assert tuples(trail, "fetch_id", "link_state", "archived_fetch_id", "hash_sha256") == [
+        (1, "superseded", 2, checksum),
+        (2, "archived", 2, checksum),
+        (3, "not_archived", None, None),
+    ]

@@ -5,10 +5,13 @@ from pathlib import Path
 
 import pytest
 
+from swellframe.config import Settings
 from swellframe.functions.times import DAY, HOUR
 from swellframe.jobs import backfill, bronze, late_weather
 from swellframe.jobs.storing import BuildError
 from swellframe.plans import audit, hourly, silver
+from swellframe.queries.builds import full_etl_run
+from swellframe.queries.ingestion import flatten_hourly_feeds
 from swellframe.sources.feeds import SUNLIGHT, WIND
 from tests.tables import (
     WINDOW_START,
@@ -19,6 +22,7 @@ from tests.tables import (
     payload,
     tuples,
     values,
+    write_folder,
 )
 
 START = epoch("2021-08-31 03:00")
@@ -171,3 +175,40 @@ def test_late_weather_fills_only_hours_without_any(spark, warehouse, lines, brea
         hours = late_weather.upsert_late_weather(warehouse, files)
         assert values(hours, "session_potential_score", "datetime_utc") == [15.0, 40.0, 15.0]
         assert values(hours, "refreshed", "datetime_utc") == [False, True, False]
+
+
+def test_an_impossible_time_does_not_stop_a_whole_run(spark, tmp_path):
+    days = [{"midnight": START, "dawn": 2**62, "sunrise": 1_600_000_000_000_000, "sunset": START}]
+    data_dir = write_folder(tmp_path, {"feed_payloads": [payload(1, "sunlight", days)]})
+    sizes = dict(tuples(full_etl_run(spark, data_dir), "table_name", "row_count"))
+    assert (len(sizes), sizes["stg_sunlight"]) == (17, 1)
+
+
+def test_a_repair_stores_its_whole_report(warehouse, landed):
+    failures = (wind(spot, {}, spot_id=spot, status_code=500) for spot in range(60))
+    bronze.load_feeds(warehouse, landed(*failures), Settings(archive_responses=True), [WIND])
+    log = warehouse.table(bronze.LOG).read()
+    assert set(values(log, "raw_file")) == {"bodies/feed=wind/start_date=2021-08-31"}
+    backfill.repair_windows(warehouse, audit.failed_windows(log), landed(wind(99, {0: 5})), log)
+    outcomes = stored(warehouse, backfill.REPAIR_REPORT, "outcome")
+    assert outcomes == [("not_refetched",)] * 59 + [("repaired",)]
+
+
+def test_reading_a_window_or_some_days_opens_only_their_periods(spark, warehouse, landed):
+    def periods(rows):
+        return {Path(file).parent.name for file in rows.inputFiles()}
+
+    december = wind(2, {100 * 24: 7, 110 * 24: 8}, start_date=date(2021, 12, 5))
+    bronze.load_feeds(warehouse, landed(december), feeds=[WIND])
+    window = bronze.load_window(warehouse, landed(wind(1, {0: 5})), WIND, WINDOW_START)
+    assert periods(window) == {"period=202108"}
+    warehouse.register_views(first=date(2021, 12, 15))
+    days = spark.table("bronze_wind")
+    assert (periods(days), values(days, "speed")) == ({"period=202112"}, [8.0])
+
+
+def test_the_end_date_of_a_query_can_be_moved(spark, tmp_path):
+    data_dir = write_folder(tmp_path, {"feed_payloads": [wind(1, {0: 5, 600 * 24: 6})]})
+    assert values(flatten_hourly_feeds(spark, data_dir), "speed") == [5.0]
+    later = Settings(end_date=date(2023, 12, 31))
+    assert values(flatten_hourly_feeds(spark, data_dir, later), "speed") == [5.0, 6.0]
