@@ -1,12 +1,17 @@
 """Picking, ranking and numbering rows without sending a large group to one task."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swellframe.functions.cases import band
+
 Ordering = Sequence[Column | str]
 
+_MAX_RANGES = 1_000
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Ordering, count: int, position: str
@@ -58,6 +63,7 @@ def number_in_blocks(
     keys: Sequence[str] = (),
     numbering: Callable[[], Column] = F.row_number,
     counted: DataFrame | None = None,
+    part: Column | None = None,
 ) -> DataFrame:
     """Number (or, with ``F.rank``, rank) each key's rows from 1, block by block in parallel.
 
@@ -65,11 +71,34 @@ def number_in_blocks(
     is sorted on its own and shifted by the number of rows in earlier blocks; only those counts
     meet in one task. Keys and blocks must not be null. Counting takes a second pass over ``rows``,
     or over ``counted`` if that is a cheaper frame with as many rows in each block.
+
+    ``part`` cuts the blocks further, and must never fall within one. The parts' counts are summed
+    block by block first, so there is still only one count per block in that one task.
+    """
+    cuts = {"_block": block} if part is None else {"_block": block, "_part": part}
+    sized, size = (rows if counted is None else counted).withColumns(cuts), F.count("*")
+    if part is None:
+        offsets = block_offsets(sized, keys, "_block", size)
+    else:
+        parts = block_offsets(sized, [*keys, "_block"], "_part", size)
+        blocks = block_offsets(parts, keys, "_block", F.sum("block_size"))
+        offsets = parts.withColumnRenamed("block_offset", "_within").join(blocks, [*keys, "_block"])
+        offsets = offsets.selectExpr(*keys, *cuts, "block_offset + _within AS block_offset")
+    in_block = numbering().over(Window.partitionBy(*keys, *cuts).orderBy(*order))
+    placed = rows.withColumns(cuts).join(offsets, [*keys, *cuts], "left")
+    return placed.select(*rows.columns, (in_block + F.col("block_offset")).alias(name))
+
+
+def value_range(rows: DataFrame, column: str, values_per_range: int) -> Column:
+    """The number of the range that a value lies in, for ranges of about equally many values.
+
+    The bounds are quantiles of the distinct values, so it does not matter how sparse these are.
     """
-    blocked = rows.withColumn("_block", block)
-    sized = blocked if counted is None else counted.withColumn("_block", block)
-    offsets = block_offsets(sized, keys, "_block", F.count("*"))
-    in_block = numbering().over(Window.partitionBy(*keys, "_block").orderBy(*order))
-    return blocked.join(offsets, [*keys, "_block"], "left").select(
-        *rows.columns, (in_block + F.col("block_offset")).alias(name)
-    )
+    shares = ", ".join(f"{number / _MAX_RANGES}D" for number in range(_MAX_RANGES))
+    figures = "count(*)", f"percentile_approx({column}, array({shares}))"
+    count, quantiles = rows.select(column).distinct().selectExpr(*figures).first()
+    ranges = min(math.ceil(count / values_per_range), _MAX_RANGES)
+    bounds = [quantiles[number * _MAX_RANGES // ranges] for number in range(1, ranges)]
+    if not bounds:
+        return F.lit(0)
+    return band(column, {f"<= {bound}": n for n, bound in enumerate(bounds)}, len(bounds))

@@ -25,13 +25,10 @@ def exact_sample(rows: DataFrame, key: str, fraction: float, seed: int) -> DataF
 
     for last_bucket, count in histogram:
         if wanted <= count:
-            in_bucket = Window.partitionBy("_bucket").orderBy("_draw", key)
-            return (
-                drawn.where(F.col("_bucket") <= last_bucket)
-                .dropDuplicates([key])
-                .withColumn("_place", F.row_number().over(in_bucket))
-                .where(f"_bucket < {last_bucket} OR _place <= {wanted}")
-                .select(*rows.columns)
-            )
+            chosen = drawn.where(F.col("_bucket") <= last_bucket).dropDuplicates([key])
+            place = F.row_number().over(Window.partitionBy("_bucket").orderBy("_draw", key))
+            last = chosen.where(F.col("_bucket") == last_bucket).withColumn("_place", place)
+            rest = last.where(F.col("_place") <= wanted).drop("_place")
+            return chosen.where(F.col("_bucket") < last_bucket).union(rest).select(*rows.columns)
         wanted -= count
     return rows.limit(0)

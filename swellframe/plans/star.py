@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from swellframe.functions import labels, scores, times
 from swellframe.functions.rounding import half_up
-from swellframe.operators.ranking import number_in_blocks
+from swellframe.operators.ranking import number_in_blocks, value_range
 from swellframe.plans.hourly import (
     FLAGS,
     SCORES,
@@ -49,6 +49,8 @@ WEATHER_MEASURES = (
     "precipitation_1h_mm",
 )
 
+SPOTS_PER_SORT = 100_000
+
 DIMENSION_SERIES = ("surf", "swells", "wind", "weather")
 DIMENSION_KEYS = {"dim_date": "date_key", "dim_swell": "swell_key", "dim_weather": "weather_key"}
 FACT_COLUMNS = (
@@ -275,14 +277,16 @@ def fact_surf_conditions(
     that was built that way.
     """
     hours = scored_hours(series)
-    day, order = times.date_of("datetime_utc"), ["datetime_utc", "spot_id"]
+    # Spots grow while the time span does not, so even one hour is sorted in several parts.
+    hour, spots = F.col("datetime_utc"), value_range(series["surf"], "spot_id", SPOTS_PER_SORT)
     if fan_out:
         keyed = with_keys(hours, dates, swells, weathers, matched=3)
-        fact = number_in_blocks(keyed, "fact_id", day, [*order, "swell_key", "weather_key"])
+        order = ["spot_id", "swell_key", "weather_key"]
+        fact = number_in_blocks(keyed, "fact_id", hour, order, part=spots)
     else:
-        # The surf series alone tells how many hours each day has.
-        surf_hours = first_in_hour(series["surf"], measures=[])
-        numbered = number_in_blocks(hours, "fact_id", day, order, counted=surf_hours)
+        # The surf series alone tells how many rows each part has.
+        surf = first_in_hour(series["surf"], measures=[])
+        numbered = number_in_blocks(hours, "fact_id", hour, ["spot_id"], counted=surf, part=spots)
         fact = with_keys(numbered, dates, swells, weathers)
     return fact.select(*FACT_COLUMNS, *(each for each in hours.columns if each not in FACT_COLUMNS))
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swellframe.config import DEFAULT_SETTINGS, Settings
 from swellframe.plans import conditions, hourly, silver, star
 from swellframe.plans.hourly import SPOT_HOUR
-from swellframe.queries.shared import hours_of
+from swellframe.queries.shared import hours_of, shared_series
 from swellframe.sources.inputs import read_bronze, read_input
 
 
@@ -49,10 +49,8 @@ def scored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_surf_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly fact: measures, scores, three dimension keys and a gapless id in time order."""
-    bronze = read_bronze(spark, data_dir)
-    series = silver.readings(bronze)
-    with_power = series | {"swells": silver.swell_readings(bronze["swells"])}
-    fact = star.fact_surf_conditions(with_power, *star.dimensions(series))
+    series = shared_series(spark, data_dir, swell_power=True)
+    fact = star.fact_surf_conditions(series, *star.dimensions(series))
     return fact.select(*star.FACT_COLUMNS)
 
 

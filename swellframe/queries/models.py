@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from swellframe.models import calibration, features, good_surf
 from swellframe.models import rating_forecast as forecast
 from swellframe.models import swell_regimes as regimes
-from swellframe.plans import silver
+from swellframe.plans import hourly, silver
 from swellframe.plans.star import DIMENSION_SERIES
-from swellframe.queries.shared import hours_of, star_around
+from swellframe.queries.shared import hours_of, shared_series, star_around
 from swellframe.sources.inputs import read_input
 from swellframe.sources.scratch import materialize, scratch_folder
 
@@ -18,8 +18,8 @@ def _model_path(spark: SparkSession) -> str:
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wind, pressure, wave and calendar features of each hour, with the good-surf label."""
-    hours = hours_of(spark, data_dir, (*DIMENSION_SERIES, "rating"))
-    return features.forecast_features(star_around(spark, data_dir, hours))
+    series = shared_series(spark, data_dir, (*DIMENSION_SERIES, "rating"))
+    return features.forecast_features(star_around(series, hourly.scored_hours(series)))
 
 
 def good_surf_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """The starting points that many queries share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swellframe.jobs.storing import require_success, side_by_side
 from swellframe.plans import hourly, silver, star
 from swellframe.sources.inputs import ALL_SERIES, Span, read_bronze
 from swellframe.sources.scratch import materialize
@@ -28,8 +30,30 @@ def stored_hours(hours: DataFrame, *measures: str) -> DataFrame:
     return hourly.with_scores(materialize(kept, "hours"))
 
 
-def star_around(spark: SparkSession, data_dir: str, hours: DataFrame) -> star.Star:
-    """Scored hours keyed to a data folder's dimensions, without the shuffle for ``fact_id``."""
-    bronze = read_bronze(spark, data_dir, star.DIMENSION_SERIES)
-    dimensions = star.dimensions(silver.readings(bronze))
+def shared_series(
+    spark: SparkSession,
+    data_dir: str,
+    series: Sequence[str] = ALL_SERIES,
+    shared: Sequence[str] = star.DIMENSION_SERIES,
+    swell_power: bool = False,
+) -> dict[str, DataFrame]:
+    """``silver.readings`` for a dimension and the hours to share, so that bronze is scanned once.
+
+    The ``shared`` series are reduced to their hourly measures and to one row per time, and are
+    stored in the shared scratch space.
+    """
+    readings = silver.readings(read_bronze(spark, data_dir, series), swell_power=swell_power)
+
+    def reduce(name: str) -> None:
+        rows = silver.one_per_time(readings[name])
+        measures = [each for each in hourly.HOURLY_MEASURES[name] if each in rows.columns]
+        readings[name] = materialize(rows.select(*hourly.SPOT_HOUR, *measures), name)
+
+    require_success(side_by_side(spark, {name: partial(reduce, name) for name in shared}))
+    return readings
+
+
+def star_around(series: Mapping[str, DataFrame], hours: DataFrame) -> star.Star:
+    """Scored hours keyed to the dimensions of their series, without the shuffle for ``fact_id``."""
+    dimensions = star.dimensions(series)
     return star.Star(star.with_keys(hours, *dimensions), *dimensions)
