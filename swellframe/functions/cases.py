@@ -7,6 +7,7 @@ the fallback unless a rule says otherwise.
 import operator
 from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,17 @@ from pyspark.sql import functions as F
 Outcome = str | int | float | None
 
 
+class Scale(NamedTuple):
+    """The arguments of a ``band``, for a rule whose outcomes must also be listed."""
+
+    bands: Mapping[str, Outcome]
+    otherwise: Outcome
+
+    def outcomes(self) -> list[Outcome]:
+        """Everything that the rule can give."""
+        return [*self.bands.values(), self.otherwise]
+
+
 def _literal(value: Outcome) -> str:
     if value is None:
         return "NULL"

@@ -9,7 +9,7 @@ cannot drift apart.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from swellframe.functions.cases import band, first_match, translate
+from swellframe.functions.cases import Scale, band, first_match, translate
 
 # The provider's rating keys in Portuguese.
 RATING_NAMES = {
@@ -39,6 +39,49 @@ WIND_SECTORS = {
 # Sea level, in m, at which the waves break well.
 FAVOURABLE_TIDE = "BETWEEN 0.2 AND 1.2"
 
+# The classes that the silver layer derives.
+WAVE_SIZES = Scale(
+    {
+        "<= 0.6": "Meio Metrinho",
+        "< 1": "Meio Metro",
+        "< 1.5": "Meio Metrão",
+        "< 2": "Um Metro",
+        "< 5": "2 Conto",
+    },
+    "Gigante",
+)
+SWELL_SIZES = Scale(
+    {
+        "< 0.5": "Muito Pequeno",
+        "< 1": "Pequeno",
+        "< 1.5": "Médio",
+        "< 2": "Grande",
+        "< 3": "Muito Grande",
+    },
+    "Gigante",
+)
+SWELL_DIRECTIONS = Scale(SWELL_SECTORS, "Norte")
+TIDE_LEVELS = Scale(
+    {
+        "< -0.5": "Maré Muito Baixa",
+        "< 0": "Maré Baixa",
+        "< 0.5": "Maré Média Baixa",
+        "< 1": "Maré Média",
+        "< 1.5": "Maré Média Alta",
+        "< 2": "Maré Alta",
+    },
+    "Maré Muito Alta",
+)
+TIDE_SUITABILITIES = Scale({FAVOURABLE_TIDE: "Favorável"}, "Desfavorável")
+TIDE_TRENDS = Scale({"> 0": "Enchendo", "< 0": "Secando"}, "Estável")
+DAY_LENGTHS = Scale(
+    {"< 10": "Dia Curto", "< 12": "Dia Normal", "< 14": "Dia Longo"}, "Dia Muito Longo"
+)
+SURF_LIGHTS = Scale({"> 11": "Bom para Surf"}, "Limitado para Surf")
+SEASONS = Scale(
+    {"IN (12, 1, 2)": "Verão", "IN (3, 4, 5)": "Outono", "IN (6, 7, 8)": "Inverno"}, "Primavera"
+)
+
 
 def rating_name(key: str) -> Column:
     """Portuguese name of a rating key; any other key passes through."""
@@ -47,31 +90,17 @@ def rating_name(key: str) -> Column:
 
 def wave_size(height: str) -> Column:
     """Size of the biggest waves at the beach."""
-    sizes = {
-        "<= 0.6": "Meio Metrinho",
-        "< 1": "Meio Metro",
-        "< 1.5": "Meio Metrão",
-        "< 2": "Um Metro",
-        "< 5": "2 Conto",
-    }
-    return band(height, sizes, "Gigante")
+    return band(height, *WAVE_SIZES)
 
 
 def swell_size(height: str) -> Column:
     """Size of a swell in open water."""
-    sizes = {
-        "< 0.5": "Muito Pequeno",
-        "< 1": "Pequeno",
-        "< 1.5": "Médio",
-        "< 2": "Grande",
-        "< 3": "Muito Grande",
-    }
-    return band(height, sizes, "Gigante")
+    return band(height, *SWELL_SIZES)
 
 
 def swell_sector(bearing: str) -> Column:
     """Where a swell comes from."""
-    return band(bearing, SWELL_SECTORS, "Norte")
+    return band(bearing, *SWELL_DIRECTIONS)
 
 
 def swell_period(period: str) -> Column:
@@ -107,42 +136,32 @@ def swell_rating(score: str) -> Column:
 
 def tide_level(height: str) -> Column:
     """How high the water stands."""
-    levels = {
-        "< -0.5": "Maré Muito Baixa",
-        "< 0": "Maré Baixa",
-        "< 0.5": "Maré Média Baixa",
-        "< 1": "Maré Média",
-        "< 1.5": "Maré Média Alta",
-        "< 2": "Maré Alta",
-    }
-    return band(height, levels, "Maré Muito Alta")
+    return band(height, *TIDE_LEVELS)
 
 
 def tide_suitability(height: str) -> Column:
     """Whether the sea level suits surfing."""
-    return band(height, {FAVOURABLE_TIDE: "Favorável"}, "Desfavorável")
+    return band(height, *TIDE_SUITABILITIES)
 
 
 def tide_trend(change: str) -> Column:
     """Whether the water is rising, falling or neither."""
-    return band(change, {"> 0": "Enchendo", "< 0": "Secando"}, "Estável")
+    return band(change, *TIDE_TRENDS)
 
 
 def day_length(hours: str) -> Column:
     """Length of the day from sunrise to sunset."""
-    lengths = {"< 10": "Dia Curto", "< 12": "Dia Normal", "< 14": "Dia Longo"}
-    return band(hours, lengths, "Dia Muito Longo")
+    return band(hours, *DAY_LENGTHS)
 
 
 def surf_light(hours: str) -> Column:
     """Whether the day is long enough not to limit surfing."""
-    return band(hours, {"> 11": "Bom para Surf"}, "Limitado para Surf")
+    return band(hours, *SURF_LIGHTS)
 
 
 def season(month: str) -> Column:
     """Southern-hemisphere season of a month."""
-    seasons = {"IN (12, 1, 2)": "Verão", "IN (3, 4, 5)": "Outono", "IN (6, 7, 8)": "Inverno"}
-    return band(month, seasons, "Primavera")
+    return band(month, *SEASONS)
 
 
 def season_outlook(month: str) -> Column:

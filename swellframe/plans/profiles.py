@@ -18,7 +18,7 @@ Selection = Sequence[tuple[DataFrame, Sequence[str]]]
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def _long_form(selection: Selection, kind: str, name: str, value: str) -> DataFrame:
+def long_form(selection: Selection, kind: str, name: str, value: str) -> DataFrame:
     """The chosen columns of several tables, as one row per cell."""
     return union_all(
         rows.select([F.col(column).cast(kind) for column in columns]).unpivot([], None, name, value)
@@ -29,7 +29,7 @@ def _long_form(selection: Selection, kind: str, name: str, value: str) -> DataFr
 def category_counts(selection: Selection) -> DataFrame:
     """How often each non-null value occurs in the chosen text columns, and its share of them."""
     counts = (
-        _long_form(selection, "string", "column_name", "label")
+        long_form(selection, "string", "column_name", "label")
         .where("label IS NOT NULL")
         .groupBy("column_name", "label")
         .agg(F.count("*").alias("frequency"))
@@ -41,13 +41,43 @@ def category_counts(selection: Selection) -> DataFrame:
     )
 
 
+def class_counts(selection: Selection, vocabulary: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``category_counts`` in which a label of the ``vocabulary`` that never occurs counts 0."""
+    counts = category_counts(selection)
+    listed = [[column, label] for column, names in vocabulary.items() for label in names]
+    expected = (
+        counts.sparkSession.range(1)
+        .select(F.explode(F.lit(listed)).alias("entry"))
+        .selectExpr("entry[0] AS column_name", "entry[1] AS label")
+    )
+    return counts.join(expected, expected.columns, "full").fillna(0, ["frequency", "share_pct"])
+
+
+def combination_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often each combination of values occurs in some columns, leaving out any with a null."""
+    return rows.dropna(subset=list(columns)).groupBy(*columns).agg(F.count("*").alias("frequency"))
+
+
+def rating_cross_counts(bronze: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """The provider's rating keys against their values, as stored and after cleaning."""
+    pair = ["rating_key", "rating_value"]
+    renamed = cleaned.selectExpr(
+        "rating_category AS rating_key", "double(rating_score) AS rating_value", "*"
+    )
+    layers = {
+        "silver": combination_counts(renamed, [*pair, "rating_description_pt"]),
+        "bronze": combination_counts(bronze, pair),
+    }
+    return stack(layers, "layer")
+
+
 def describe_measures(selection: Selection) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each chosen column.
 
     All figures come from one count of the distinct values. What is broadcast has one row per
     chosen column.
     """
-    counts = value_counts(_long_form(selection, "double", "measure", "value"), ["measure"], "value")
+    counts = value_counts(long_form(selection, "double", "measure", "value"), ["measure"], "value")
     totals = counts.groupBy("measure").agg(
         F.expr("sum(count) AS value_count"),
         F.expr("sum(count * value) / sum(count) AS mean_value"),

@@ -1,14 +1,31 @@
 """Spots compared with each other, overall and day by day within a region."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swellframe.functions.aggregates import percent_where
+from swellframe.functions.aggregates import correlation, percent_where
 from swellframe.functions.rounding import settled
 from swellframe.functions.times import UTC, date_of, hour_of_day
 from swellframe.operators.ranking import number_in_blocks, top_per_key
 from swellframe.plans.hourly import FLAGS
 
+# The hourly measures that are correlated with each other.
+_WEATHER_MEASURES = (
+    "wind_speed_10m_ms",
+    "temperature_2m_celsius",
+    "pressure_msl_hpa",
+    "precipitation_1h_mm",
+)
+_SEA_MEASURES = (
+    "rating_score",
+    "wave_height_avg_m",
+    "primary_swell_height_m",
+    "significant_wave_height_m",
+    "mean_wave_period_s",
+)
+
 
 def spot_scores(fact: DataFrame, spots: DataFrame) -> DataFrame:
     """Each spot's mean scores and shares of good conditions, with its entry in the catalog."""
@@ -61,3 +78,40 @@ def where_to_surf(fact: DataFrame, spots: DataFrame, best: int = 3, zone: str =
         "avg_surf_quality",
         "spots_compared",
     )
+
+
+def daily_summary(fact: DataFrame, sunlight: DataFrame, zone: str) -> DataFrame:
+    """Waves, weather and surf quality of each spot and local day, with its earliest best hour."""
+    days = fact.groupBy("spot_id", date_of("datetime_utc", zone).alias("date_local")).agg(
+        F.count("*").alias("hours_count"),
+        F.count_if("is_good_surf").alias("good_surf_hours"),
+        F.avg("wave_height_avg_m").alias("avg_wave_height"),
+        F.max("wave_height_max_m").alias("max_wave_height"),
+        F.avg("wind_speed_kph").alias("avg_wind_speed"),
+        F.max("wind_gust_kph").alias("max_wind_gust"),
+        F.min("temperature_2m_celsius").alias("min_temperature"),
+        F.max("temperature_2m_celsius").alias("max_temperature"),
+        settled(F.sum("precipitation_1h_mm")).alias("total_rain_mm"),
+        F.avg("surf_quality_index").alias("avg_surf_quality"),
+        F.avg("session_potential_score").alias("avg_session_potential"),
+        F.expr("min(struct(-surf_quality_index, datetime_utc)).datetime_utc AS best_hour_utc"),
+    )
+    light = sunlight.select("spot_id", "date_local", "daylight_duration_hours")
+    return days.join(light, ["spot_id", "date_local"], "left")
+
+
+def weather_sea_correlations(hours: DataFrame) -> DataFrame:
+    """Per spot, how each weather measure goes with each sea measure, over the hours with both."""
+    pairs = ", ".join(
+        f"struct('{weather}' AS weather_measure, '{sea}' AS sea_measure,"
+        f" double({weather}) AS x, double({sea}) AS y)"
+        for weather, sea in product(_WEATHER_MEASURES, _SEA_MEASURES)
+    )
+    return (
+        hours.selectExpr("spot_id", f"inline(array({pairs}))")
+        .groupBy("spot_id", "weather_measure", "sea_measure")
+        .agg(
+            F.expr("count(x, y) AS pair_count"),
+            F.round(correlation("x", "y"), 12).alias("correlation"),
+        )
+    )

@@ -1,21 +1,25 @@
 """The analysis marts, the threshold-driven marts, and the digests of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellframe.config import DEFAULT_SETTINGS, LOCAL_ZONE, Settings
-from swellframe.plans import condition_marts, marts, sessions, star, summaries
+from swellframe.plans import condition_marts, marts, sessions, silver, spots, star, summaries
 from swellframe.plans.conditions import CLASS_SERIES
 from swellframe.plans.hourly import (
     POTENTIAL_MEASURES,
     POTENTIAL_SERIES,
     QUALITY_MEASURES,
     QUALITY_SERIES,
+    scored_hours,
 )
 from swellframe.queries import gold
-from swellframe.queries.shared import hours_of, stored_hours
-from swellframe.sources.inputs import HOURLY_SERIES
+from swellframe.queries.shared import hours_of, shared_series, stored_hours
+from swellframe.sources.inputs import ALL_SERIES, HOURLY_SERIES, read_input
 from swellframe.sources.scratch import materialize
+from swellframe.sources.warehouse import Warehouse
 
 _VERDICTS = ("weather_insight", "recommendation")
 
@@ -26,8 +30,14 @@ def _without_weather(hours: DataFrame) -> DataFrame:
     return hours.selectExpr("*", *(f"double(NULL) AS {name}" for name in ignored))
 
 
-def _swell_mart(spark: SparkSession, data_dir: str, hours: DataFrame) -> DataFrame:
-    classes = gold.dim_swell(spark, data_dir)
+def _hours_and_swell_classes(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = ALL_SERIES
+) -> tuple[DataFrame, DataFrame]:
+    series = shared_series(spark, data_dir, names, shared=["swells"])
+    return scored_hours(series), star.dim_swell(series["swells"])
+
+
+def _swell_mart(hours: DataFrame, classes: DataFrame) -> DataFrame:
     return marts.mart_swell_patterns(star.with_swell_key(hours, classes), classes)
 
 
@@ -49,12 +59,13 @@ def best_local_hours_by_spot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_rain_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surf quality and wind in each band of rainfall."""
-    return marts.mart_rain_analysis(hours_of(spark, data_dir))
+    bands = marts.mart_rain_analysis(hours_of(spark, data_dir))
+    return bands.orderBy("quality_rank", "rain_category")
 
 
 def mart_swell_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of swell give the best sessions, and how often."""
-    patterns = _swell_mart(spark, data_dir, hours_of(spark, data_dir))
+    patterns = _swell_mart(*_hours_and_swell_classes(spark, data_dir))
     return patterns.orderBy(F.desc("preference_score"), *marts.SWELL_PATTERN_LABELS)
 
 
@@ -63,6 +74,14 @@ def mart_seasonal_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.mart_seasonal_insights(hours_of(spark, data_dir)).orderBy("quality_rank", "month")
 
 
+def mart_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one summary of waves, weather and surf quality per spot and local day."""
+    sunlight = silver.stg_sunlight(read_input(spark, data_dir, "bronze_sunlight"))
+    mart = Warehouse.temporary(spark).table("mart_daily_summary")
+    mart.replace(spots.daily_summary(hours_of(spark, data_dir), sunlight, LOCAL_ZONE))
+    return mart.read()
+
+
 def session_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surfer, board, session and warning that go with each spot and hour."""
     return sessions.session_profiles(hours_of(spark, data_dir, HOURLY_SERIES))
@@ -75,7 +94,8 @@ def mart_session_recommendations(spark: SparkSession, data_dir: str) -> DataFram
 
 def mart_weather_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of rain, wind, warmth and pressure, ranked by the surf that they bring."""
-    return _weather_mart(spark, data_dir, hours_of(spark, data_dir)).drop(*_VERDICTS)
+    combos = _weather_mart(spark, data_dir, hours_of(spark, data_dir)).drop(*_VERDICTS)
+    return combos.orderBy("quality_rank", *marts.WEATHER_COMBO_LABELS)
 
 
 def weather_combo_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +113,8 @@ def summary_by_time_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_by_swell_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The swell patterns summed up by the direction that the swell comes from."""
-    hours = _without_weather(hours_of(spark, data_dir, QUALITY_SERIES))
-    return summaries.summary_by_swell_direction(_swell_mart(spark, data_dir, hours))
+    hours, classes = _hours_and_swell_classes(spark, data_dir, QUALITY_SERIES)
+    return summaries.summary_by_swell_direction(_swell_mart(_without_weather(hours), classes))
 
 
 def summary_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +145,11 @@ def rain_theory_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ideal weather classes, the swells to hunt and the premium months."""
     measures = (*QUALITY_MEASURES, *star.SWELL_MEASURES, "wave_height_avg_m")
-    hours = _without_weather(stored_hours(hours_of(spark, data_dir, QUALITY_SERIES), *measures))
+    hours, classes = _hours_and_swell_classes(spark, data_dir, QUALITY_SERIES)
+    hours = _without_weather(stored_hours(hours, *measures))
     return summaries.mart_highlights(
         gold.dim_weather(spark, data_dir),
-        _swell_mart(spark, data_dir, hours),
+        _swell_mart(hours, classes),
         marts.mart_seasonal_insights(hours),
     )
 

@@ -1,13 +1,23 @@
 """Data tests, health reports and descriptive statistics."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from swellframe.config import DEFAULT_SETTINGS, Settings
+from swellframe.functions import labels
+from swellframe.functions.cases import translate
+from swellframe.jobs.bronze import build_bronze
+from swellframe.jobs.storing import require_success, store_tables
 from swellframe.operators.sampling import exact_sample
-from swellframe.plans import audit, profiles, quality, silver
+from swellframe.plans import audit, changes, hourly, profiles, quality, sessions, silver, star
+from swellframe.queries.shared import shared_series
 from swellframe.sources.feeds import FEED_NAMES
 from swellframe.sources.files import read_delimited, write_delimited
 from swellframe.sources.inputs import ALL_SERIES, HOURLY_SERIES, read_bronze, read_input
 from swellframe.sources.scratch import scratch_folder
+from swellframe.sources.warehouse import Warehouse
 
 
 def _bronze(spark: SparkSession, data_dir: str, series: str) -> DataFrame:
@@ -73,18 +83,78 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the readings spread over the classes that the silver layer derives."""
+    """How the readings spread over the classes that the silver layer derives, empty ones too."""
     derived = {
-        "rating": ["rating_description_pt"],
-        "surf": ["wave_size_category"],
-        "tides": ["tide_category", "surf_condition", "tide_trend"],
-        "sunlight": ["daylight_category", "surf_light_condition", "season"],
+        "rating": {"rating_description_pt": list(labels.RATING_NAMES.values())},
+        "surf": {"wave_size_category": labels.WAVE_SIZES.outcomes()},
+        "swells": {
+            "primary_swell_category": labels.SWELL_SIZES.outcomes(),
+            "primary_swell_direction": labels.SWELL_DIRECTIONS.outcomes(),
+        },
+        "tides": {
+            "tide_category": labels.TIDE_LEVELS.outcomes(),
+            "surf_condition": labels.TIDE_SUITABILITIES.outcomes(),
+            "tide_trend": labels.TIDE_TRENDS.outcomes(),
+        },
+        "sunlight": {
+            "daylight_category": labels.DAY_LENGTHS.outcomes(),
+            "surf_light_condition": labels.SURF_LIGHTS.outcomes(),
+            "season": labels.SEASONS.outcomes(),
+        },
     }
-    return profiles.category_counts(
-        [(_silver(spark, data_dir, series), columns) for series, columns in derived.items()]
+    return profiles.class_counts(
+        [(_silver(spark, data_dir, series), list(columns)) for series, columns in derived.items()],
+        {column: names for columns in derived.values() for column, names in columns.items()},
     )
 
 
+def gold_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each session verdict and alert occurs, and each class of the three dimensions."""
+    series = shared_series(spark, data_dir, HOURLY_SERIES)
+    dates, swells, weathers = star.dimensions(series)
+    advice = sessions.mart_session_recommendations(hourly.scored_hours(series))
+    tables = {
+        "mart_session_recommendations": (advice, ["final_recommendation", "special_alert"]),
+        "dim_date": (dates, ["season", "surf_season"]),
+        "dim_swell": (swells, ["swell_quality", "surf_potential"]),
+        "dim_weather": (weathers, ["weather_rating"]),
+    }
+    homes = {column: name for name, (_, columns) in tables.items() for column in columns}
+    counts = profiles.category_counts(list(tables.values()))
+    return counts.select(translate("column_name", homes).alias("table_name"), "*")
+
+
+def rating_cross_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider's rating keys counted against their values, before and after cleaning."""
+    stored = _bronze(spark, data_dir, "rating")
+    return profiles.rating_cross_counts(stored, silver.stg_rating(stored))
+
+
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far forecasts move when the same time is fetched again, by spot and days of lead."""
+    return changes.forecast_revisions(read_bronze(spark, data_dir, changes.FORECAST_MEASURES))
+
+
+def landed_data_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The distributions of what has just landed, compared with those of the stored history."""
+    payloads, lines = (read_input(spark, data_dir, t) for t in ("feed_payloads", "weather_lines"))
+    trial = Warehouse.temporary(spark)
+    build_bronze(trial, payloads, lines, settings)
+
+    def measured(bronze: Mapping[str, DataFrame]) -> profiles.Selection:
+        def cleaned(series: str) -> DataFrame:
+            rows = silver.clean(series, bronze[series], settings.time_zone)
+            return rows.select(changes.DRIFT_MEASURES[series])
+
+        copies = Warehouse.temporary(spark)
+        require_success(store_tables(copies, {name: partial(cleaned, name) for name in bronze}))
+        return [(rows, rows.columns) for rows in copies.read(bronze).values()]
+
+    return changes.data_drift(measured(read_bronze(spark, data_dir)), measured(trial.bronze()))
+
+
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics and quartiles of the main silver measures."""
     measures = {

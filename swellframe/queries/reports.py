@@ -65,7 +65,8 @@ def ideal_session_windows(
 
 def surfable_hours_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dawn, morning and afternoon ranked by rating, with a boost for the early hours."""
-    return daytime.surfable_hours_summary(hours_of(spark, data_dir, daytime.SERIES))
+    periods = daytime.surfable_hours_summary(hours_of(spark, data_dir, daytime.SERIES))
+    return periods.orderBy("ranking_periodo", "periodo_surfavel")
 
 
 def surfable_hours_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +126,9 @@ def source_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the two sources agree, by month and hour of the day."""
     return agreement.source_correlation(source_consistency(spark, data_dir))
+
+
+def weather_sea_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly wind, warmth, pressure and rain go with waves and the rating at each spot."""
+    hours = hours_of(spark, data_dir, ("surf", "rating", "swells", "weather"))
+    return spots.weather_sea_correlations(hours)

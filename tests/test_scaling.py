@@ -6,11 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from swellframe.functions.times import HOUR
-from swellframe.plans import hourly, quality, sessions, silver
+from swellframe.operators.ranking import value_range
+from swellframe.plans import hourly, quality, sessions, silver, star
+from swellframe.queries import shared
 from swellframe.queries.catalog import QUERIES
 from swellframe.sources import feeds, payloads
 from swellframe.sources.inputs import read_input
+from swellframe.sources.scratch import materialize
 from swellframe.streaming.arrivals import watch
+from tests.tables import bronze_tables
 
 
 @pytest.fixture
@@ -75,7 +79,32 @@ def test_what_grows_with_the_data_is_neither_broadcast_nor_gathered(plan_of, nam
 def test_the_fact_broadcasts_only_the_two_bounded_dimensions(plan_of):
     plan = plan_of("fact_surf_conditions")
     assert len(re.findall(r"\(\d+\) BroadcastExchange", plan)) == 2
-    assert re.search(r"row_number\(\) windowspecdefinition\(_block#\d+, datetime_utc", plan)
+    assert re.search(r"row_number\(\) windowspecdefinition\(_block#\d+, [^)]*spot_id", plan)
+
+
+def test_one_crowded_hour_is_numbered_in_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(star, "SPOTS_PER_SORT", 10)
+    spots = [(-7) ** (n % 20) + n for n in range(40)]
+    surf = [{"spot_id": spot, "epoch_s": HOUR} for spot in spots]
+    surf += [{"spot_id": max(spots), "epoch_s": 0}, {"spot_id": min(spots), "epoch_s": 2 * HOUR}]
+    series = silver.readings(bronze_tables(spark, surf=surf), swell_power=True)
+    parts = series["surf"].groupBy(value_range(series["surf"], "spot_id", 10)).count()
+    assert values(parts, "count") == [10, 10, 11, 11]
+    fact = star.fact_surf_conditions(series, *star.dimensions(series))
+    in_order = [max(spots), *sorted(spots), min(spots)]
+    assert tuples(fact, "fact_id", "spot_id") == list(enumerate(in_order, start=1))
+
+
+@pytest.mark.parametrize(
+    "name", ["fact_surf_conditions", "mart_swell_patterns", "forecast_features"]
+)
+def test_the_largest_table_is_scanned_once(plan_of, monkeypatch, name):
+    def explained(rows, purpose):
+        rows.explain("formatted")
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(shared, "materialize", explained)
+    assert len(re.findall("Location: .*bronze_swells", plan_of(name))) == 1
 
 
 def test_a_query_scans_only_the_columns_that_it_needs(plan_of):
