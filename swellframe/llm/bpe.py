@@ -1,9 +1,10 @@
 """Byte-level BPE as a tree reduction over a monoid of encoded stretches of text.
 
-A text is halved until the parts are short. Each part is encoded by itself, and neighbours are joined
-by encoding a window around their seam again, which grows until the tokens outside it provably stay
-as they are. Joining is associative and has the empty text as its identity, so the result equals the
-encoding of the whole text wherever the cuts fall, and no step sees more than a leaf or a window.
+A text is halved until the parts are short. Each part is encoded by itself, and neighbours are
+joined by encoding a window around their seam again, which grows until the tokens outside it
+provably stay as they are. Joining is associative and has the empty text as its identity, so the
+result equals the encoding of the whole text wherever the cuts fall, and no step sees more than a
+leaf or a window.
 
 The tokens beyond an edge of the window stay if two things hold there:
 
@@ -11,7 +12,8 @@ The tokens beyond an edge of the window stay if two things hold there:
    pattern finds, except by dividing one of them.
 2. The window's new encoding has the same outermost token as before. A piece's tokens are its BPE
    encoding exactly if each two neighbours are the encoding of their own bytes (Berglund and van der
-   Merwe, "Formalizing BPE Tokenization", 2023), and now each two are neighbours in a valid encoding.
+   Merwe, "Formalizing BPE Tokenization", 2023), and now each two are neighbours in a valid
+   encoding.
 """
 
 import base64
@@ -45,7 +47,7 @@ class Tokenizer:
 
     @classmethod
     def load(cls, name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> "Tokenizer":
-        """Read a rank file from ``folder``, by default ``$TOKENIZER_DIR``. Executors need no copy."""
+        """Read a rank file from ``folder``, by default ``$TOKENIZER_DIR``, on this machine."""
         with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as lines:
             entries = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
@@ -71,7 +73,8 @@ class Tokenizer:
         if end - start <= self.leaf_size:
             return self._leaves.encode_ordinary(text[start:end])
         seam = (start + end) // 2
-        return self._join(text, seam, self._encode(text, start, seam), self._encode(text, seam, end))
+        halves = self._encode(text, start, seam), self._encode(text, seam, end)
+        return self._join(text, seam, *halves)
 
     def _join(self, text: str, seam: int, left: list[int], right: list[int]) -> list[int]:
         """Join the encodings of the stretches that end and begin at ``seam``."""

@@ -19,8 +19,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     A capture is a response, revisit or resource record. A request or metadata record belongs to it
     if either names the other, and metadata also if it is linked with the capture's request. The
     links are resolved on ids alone, so a payload is shuffled once. ``records`` needs the columns
-    ``record_id``, ``record_type`` and ``concurrent_to``; all its columns go into the nested records,
-    so drop those that are not needed first.
+    ``record_id``, ``record_type`` and ``concurrent_to``; all its columns go into the nested
+    records, so drop those that are not needed first.
 
     A request or metadata record that belongs to no capture gets a row with a null ``response``, and
     so does one without an id. Repeated request and metadata records count once, while a repeated
@@ -50,6 +50,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
     owners = direct.unionByName(through_request).distinct()
 
+    def all_of(kind: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("type") == kind, F.col("record"))))
+
     companions = (
         rows.where(~is_capture)
         .join(owners, "id", "left")
@@ -57,12 +60,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
             F.coalesce("capture_id", "id").alias("capture_id"),
             F.when(F.col("id").isNull(), F.col("record")).alias("nameless"),
         )
-        .agg(
-            *(
-                F.sort_array(F.collect_set(F.when(F.col("type") == kind, F.col("record")))).alias(name)
-                for kind, name in _COMPANION_TYPES.items()
-            )
-        )
+        .agg(*(all_of(kind).alias(name) for kind, name in _COMPANION_TYPES.items()))
     )
     return captures.join(companions, "capture_id", "full").select(
         "capture_id",
@@ -139,9 +137,9 @@ def page_inventory(records: DataFrame) -> DataFrame:
     """What an archive of ``page_records`` holds for each page, measured on the stored payloads.
 
     Returns:
-        Per capture: ``page_id`` as text, ``payload_bytes``, ``payload_digest``, ``record_type``, and
-        ``refers_to``, the page that stores a revisit's payload. A revisit has that payload's size
-        and digest, or nulls if the archive lacks it.
+        Per capture: ``page_id`` as text, ``payload_bytes``, ``payload_digest``, ``record_type``,
+        and ``refers_to``, the page that stores a revisit's payload. A revisit has that payload's
+        size and digest, or nulls if the archive lacks it.
     """
     has_payload = F.col("record_type") == "response"
     fields = F.when(F.col("record_type") == "metadata", F.col("payload").cast("string"))

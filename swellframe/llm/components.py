@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swellframe.llm.tables import stored
@@ -31,15 +31,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, round_number: int) -> DataFrame:
-    ranked_ends = [
-        F.struct(
-            (F.xxhash64(end, F.lit(round_number)) if round_number % 2 else F.col(end)).alias("rank"),
-            F.col(end).alias("id"),
-        )
-        for end in ("a", "b")
-    ]
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(end, F.lit(round_number)) if round_number % 2 else F.col(end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("id"))
+
     offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("offer")
+        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer")
     )
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
 

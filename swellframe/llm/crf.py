@@ -33,9 +33,8 @@ class Chain(NamedTuple):
     def _messages(
         self, features: Features, items: np.ndarray, first: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        scores = np.stack(
-            [np.bincount(features.items, row[features.slots], features.count) for row in self.weights]
-        )
+        present = (row[features.slots] for row in self.weights)
+        scores = np.stack([np.bincount(features.items, row, features.count) for row in present])
         evidence = np.exp(scores - scores.max(axis=0)).astype(np.float32).take(items, axis=1)
         step = np.exp(self.transitions).astype(np.float32)
         last = np.roll(first, -1)

@@ -63,9 +63,9 @@ def extract_main_text(
 ) -> DataFrame:
     """Add each whole page's main ``text`` (see ``main_text``), without a shuffle.
 
-    A null page counts as empty, and a page without main text gives the empty text. Broken or cut-off
-    markup is read as far as it makes sense. Every row is kept, repeated ones too, and an input
-    column named ``text`` is replaced.
+    A null page counts as empty, and a page without main text gives the empty text. Broken or
+    cut-off markup is read as far as it makes sense. Every row is kept, repeated ones too, and an
+    input column named ``text`` is replaced.
     """
     extract = partial(_extract_all, window, surge)
     return with_results(pages, whole_text(pages[html_col]), extract, {"text": "string"})
@@ -160,7 +160,7 @@ class _Stripper(HTMLParser):
             self._in_article = context.in_article
 
     def _separate(self, inner: _Context, outer: _Context) -> None:
-        """Layout leaves a blank line and an article's edge a full dive; within one, nothing does."""
+        """Outside articles, layout leaves a blank line. An article's edge leaves a full dive."""
         if inner.tag in _LAYOUT or inner.tag in _TEXT_BLOCKS:
             self._end_line()
         if inner.tag in _LAYOUT and not outer.in_article and not outer.skipped:

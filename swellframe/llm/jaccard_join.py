@@ -13,10 +13,10 @@ Similarity Joins" (PVLDB 9(4), 2015), laid out as Spark jobs:
    differences, and takes those with the shortest lists, which passes over boilerplate.
 4. Whatever the chosen lists hold is verified exactly (``tiles``).
 
-Texts have A-Z lower-cased, are split at ASCII white space, and are used whole whatever their length.
-A text of too few words is one shingle. A null, empty or blank text has no shingle and no link. A pair
-exactly at the threshold is linked. Ids only name the results, so they may be null or repeated. Other
-columns are ignored, and an empty table gives no rows.
+Texts have A-Z lower-cased, are split at ASCII white space, and are used whole whatever their
+length. A text of too few words is one shingle. A null, empty or blank text has no shingle and no
+link. A pair exactly at the threshold is linked. Ids only name the results, so they may be null or
+repeated. Other columns are ignored, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator
@@ -137,8 +137,8 @@ def _index(docs: DataFrame, id_col: str, text_col: str, similarity: Similarity)
     sets = rows.where(F.col("size") > 0).groupBy("digest", "size", "own", "lower").agg(least)
     sets = stored(sets, "sets")
     doubtful = stored(possibly_linked(sets, docs, similarity), "doubtful")
-    with_texts = docs.join(broadcast_if_small(doubtful, 200_000), F.col("key") == F.col("least.key"))
-    indexed = with_texts.drop("key").distinct()
+    doubtful = broadcast_if_small(doubtful, 200_000)
+    indexed = docs.join(doubtful, F.col("key") == F.col("least.key")).drop("key").distinct()
     indexed = stored(indexed.withColumn("set_id", F.monotonically_increasing_id()), "indexed")
     postings = stored(_shared_postings(indexed, similarity), "postings")
     return _Index(rows.select("key", "digest", "size"), sets, indexed, postings)
@@ -246,8 +246,8 @@ def _routes(index: _Index, crowds: DataFrame) -> DataFrame:
     )
     lookups = _allocated_lookups(index).withColumn("asks", F.lit(True))
     entries = lookups.unionByName(listings.withColumn("asks", F.lit(False)))
-    entries = entries.select("set_id", F.xxhash64("signature", "of_deletions").alias("list"), "asks")
-    entries = stored(entries.join(blocks, "set_id"), "entries")
+    list_id = F.xxhash64("signature", "of_deletions").alias("list")
+    entries = stored(entries.select("set_id", list_id, "asks").join(blocks, "set_id"), "entries")
 
     # Whole crowds are matched with blocks first, so a crowd's members never meet one another.
     party = ["list", "asks", "crowd"]

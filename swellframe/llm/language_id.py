@@ -2,8 +2,9 @@
 
 A word is described by its affixes, its byte n-grams and the lexicons that list it. Training texts
 have one language each, so runs of their words are spliced into code-switched sequences, from which
-the transitions learn what a change of language costs. Forward-backward gives each word a probability
-per language; a document's language is the one with the largest expected share of its words.
+the transitions learn what a change of language costs. Forward-backward gives each word a
+probability per language; a document's language is the one with the largest expected share of its
+words.
 """
 
 from dataclasses import dataclass

@@ -145,7 +145,8 @@ def _measure(lines: pa.Array, lengths: np.ndarray, offsets: np.ndarray) -> np.nd
     def total(per_distinct_word: np.ndarray) -> np.ndarray:
         return group_sums(per_distinct_word[codes], word_offsets)
 
-    kinds = [group_sums(np.isin(data, list(kind)), byte_offsets) for kind in _CHARACTER_KINDS.values()]
+    of_kind = (np.isin(data, list(members)) for members in _CHARACTER_KINDS.values())
+    kinds = [group_sums(each, byte_offsets) for each in of_kind]
     word_bytes = np.diff(byte_offsets)
     pairs = np.sort(line << 32 | codes)
     distinct_words = np.bincount(pairs[run_starts(pairs)] >> 32, minlength=len(lines))

@@ -38,7 +38,7 @@ from swellframe.llm.tables import stored
 
 END = ""
 
-# The end token is always the first symbol of the alphabet. Other tokens and sequences may be absent.
+# The end token is always the first symbol of the alphabet. Whatever is not frequent is absent.
 _END_SYMBOL, _ABSENT = 0, -1
 
 
@@ -48,7 +48,7 @@ class Level(NamedTuple):
     Attributes:
         keys: Per sequence, the number of its context times the alphabet's size, plus its symbol.
         log_next: Per sequence, the log10 probability of its last word after its context.
-        log_rest: Per context, what any other word's log10 probability gains over that in the suffix.
+        log_rest: Per context, what any other word's log10 probability gains over the suffix's.
         retained: Per context, whether it is a node of the tree.
     """
 
@@ -103,7 +103,7 @@ def fit_suffix_tree(
     texts = docs.select(whole_text(docs[text_col]).alias("text"))
     counted = texts.mapInArrow(_count_tokens, "token string, count long")
     vocabulary = stored(counted.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
-    n_tokens, n_distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     frequent = F.col("count") >= max(min_count, math.ceil(min_share * n_tokens))
     letters = vocabulary.where(frequent | (F.col("token") == END)).toArrow().sort_by("token")
     alphabet, counts = letters["token"].combine_chunks(), [letters["count"].to_numpy()]
@@ -211,7 +211,7 @@ def _walk(
 def _extensions(
     symbols: np.ndarray, alphabet_size: int, ends: np.ndarray, numbers: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Ends and keys of the sequences, one word longer, whose prefix and suffix are both frequent."""
+    """Ends and keys of the sequences, one word longer, whose prefix and suffix are frequent."""
     extends = np.flatnonzero((np.diff(ends) == 1) & (symbols[ends[:-1]] != _END_SYMBOL))
     longer_ends = ends[extends] + 1
     return longer_ends, numbers[extends] * alphabet_size + symbols[longer_ends]
@@ -249,7 +249,8 @@ def _grow(
         rest_count = seen - per_context(count)
         rest_inherited = np.maximum(1 - per_context(inherited), np.finfo(float).eps)
         scale = (rest_count / rest_inherited + prior) / (seen + prior)
-        divergence = per_context(count * np.log(probability / inherited)) + rest_count * np.log(scale)
+        divergence = per_context(count * np.log(probability / inherited))
+        divergence = divergence + rest_count * np.log(scale)
         retained = (divergence > price * per_context()) & (per_context() > 0)
         levels.append(Level(level_keys, np.log10(probability), np.log10(scale), retained))
         parents.append(parent)

@@ -1,7 +1,8 @@
 """What a text must contain if a regular expression is to match it, as a formula over trigrams.
 
-The idea is that of Cox, "Regular Expression Matching with a Trigram Index" (2012). Trigrams are three
-bytes of UTF-8 with A-Z lower-cased, so one index serves patterns with and without regard to case.
+The idea is that of Cox, "Regular Expression Matching with a Trigram Index" (2012). Trigrams are
+three bytes of UTF-8 with A-Z lower-cased, so one index serves patterns with and without regard to
+case.
 """
 
 import re

@@ -50,14 +50,16 @@ def base32_of(hexadecimal: Column) -> Column:
     """A 160-bit digest in the upper-case base 32 that WARC headers use."""
     groups = (F.conv(F.substring(hexadecimal, start, 10), 16, 32) for start in range(1, 41, 10))
     digits = F.concat(*(F.lpad(group, 8, "0") for group in groups))
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(
+        digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    )
 
 
 def write_warc(records: DataFrame, path: str, records_per_file: int = 30_000) -> None:
     """Write records as ``.warc.gz`` files, one gzip member each, into a folder that is new.
 
-    Null and absent fields are left out, a null payload is empty, and a line break in a field becomes
-    a space. Spark's own writer commits the files, so a retried task leaves no second copy.
+    Null and absent fields are left out, a null payload is empty, and a line break in a field
+    becomes a space. Spark's own writer commits the files, so a retried task leaves no second copy.
     """
     records = conform(records, RECORD_SCHEMA)
     nothing, blank_line = F.lit(b""), F.lit(_BLANK_LINE)
@@ -143,7 +145,7 @@ def _parse(pieces: Iterator[bytes]) -> Iterable[dict]:
         fields = _header_fields(header)
         named = dict(reversed(fields))
         record = {column: named.get(name.lower()) for column, name in _FIELDS.items()}
-        record["concurrent_to"] = [value for name, value in fields if name == _CONCURRENT_TO.lower()]
+        record["concurrent_to"] = [text for name, text in fields if name == _CONCURRENT_TO.lower()]
         stated = named.get("content-length", "")
         if not stated.isdecimal():
             yield {**record, "payload": b"", "fault": "no length"}

@@ -19,15 +19,18 @@ def ranks(request):
 
 
 def in_one_go(ranks):
-    encoding = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    return tiktoken.Encoding(
+        "whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 def merge_by_merge(ranks, text):
     for piece in regex.findall(SPLIT_PATTERN, text):
         parts = [bytes([byte]) for byte in piece.encode()]
         while pairs := [
-            (ranks[joined], i) for i in range(1, len(parts)) if (joined := parts[i - 1] + parts[i]) in ranks
+            (ranks[joined], i)
+            for i in range(1, len(parts))
+            if (joined := parts[i - 1] + parts[i]) in ranks
         ]:
             _, i = min(pairs)
             parts[i - 1 : i + 1] = [parts[i - 1] + parts[i]]
@@ -36,7 +39,8 @@ def merge_by_merge(ranks, text):
 
 @pytest.mark.parametrize("leaf_size", [1, 3, 16])
 def test_the_cuts_never_show(ranks, leaf_size):
-    tokenizer, whole, chance = Tokenizer(ranks, leaf_size), in_one_go(ranks), random.Random(leaf_size)
+    tokenizer, whole = Tokenizer(ranks, leaf_size), in_one_go(ranks)
+    chance = random.Random(leaf_size)
     for _ in range(1_000):
         alphabet = chance.sample(FRAGMENTS, chance.choice([1, 2, 4, 20]))
         text = "".join(chance.choices(alphabet, k=chance.randrange(50)))
@@ -62,5 +66,6 @@ def test_odd_rows_make_the_round_trip(spark):
 
 def test_decoding_odd_lists(spark):
     lists = [(1, None), (2, [64, 99_999]), (3, [64, None]), (4, [-1]), (5, [64, 127])]
-    decoded = decode_tokens(frame(spark, lists, "doc_id long, ids array<int>"), Tokenizer.load(), "ids")
-    assert [row[1] for row in tuples(decoded, "doc_id", "decoded")] == [b"", None, None, None, b"a\xc3"]
+    rows = frame(spark, lists, "doc_id long, ids array<int>")
+    decoded = tuples(decode_tokens(rows, Tokenizer.load(), "ids"), "doc_id", "decoded")
+    assert [row[1] for row in decoded] == [b"", None, None, None, b"a\xc3"]

@@ -67,7 +67,8 @@ def test_language_of_odd_rows(spark, tagger, unseen_words):
 
 
 def test_without_labels_no_language_is_named_and_no_worded_text_rejected(spark):
-    docs = frame(spark, [(1, "words", None), (2, "42", "en")], "doc_id long, text string, lang string")
+    rows = [(1, "words", None), (2, "42", "en")]
+    docs = frame(spark, rows, "doc_id long, text string, lang string")
     tagger = fit_language_tagger(docs)
     assert tuples(identify_language(docs, tagger), "lang_pred", "score") == [("und", 0.0)] * 2
     assert tuples(keep_identified(docs, tagger), "doc_id") == [(1,)]
@@ -105,7 +106,7 @@ def test_without_usable_labels_quality_is_undecided(spark):
 
 
 def test_the_sample_is_bounded_balanced_and_repeatable(spark):
-    rows = spark.range(20_000).withColumn("kind", F.when(F.col("id") < 500, "rare").otherwise("usual"))
+    rows = spark.range(20_000).selectExpr("id", "IF(id < 500, 'rare', 'usual') AS kind")
     sample = tuples(balanced_sample(rows, "kind", ["id"], 200), "kind", "id")
     assert len(sample) == 200 and 70 < sum(kind == "rare" for kind, _ in sample) < 130
     assert sample == tuples(balanced_sample(rows.repartition(3), "kind", ["id"], 200), "kind", "id")

@@ -12,7 +12,7 @@ LINKS = "".join(f'<li><a href="/{n}">Section number {n} of the site</a>' for n i
 def test_furniture_goes_and_the_whole_article_stays():
     html = f"""<!DOCTYPE html><html><head><title>Title</title><style>p {{}}</style>
     <script>var end = "</p>";</script></head><body class="sidebar-left"><header>{OTHER}</header>
-    <nav><ul>{LINKS}</ul></nav><div id="cookieBar" class="cookie-notice">{OTHER}</div><!-- {OTHER} -->
+    <nav><ul>{LINKS}</ul></nav><div class="cookie-notice">{OTHER}</div><!-- {OTHER} -->
     <article><header><h1>Hi</h1></header><p><b>{FIRST}<br><p>Of.</p><div class="ad">{OTHER}</div>
     <p>{SECOND} <a href="/x?a>b">li</a>nk</p><form>{OTHER}</form><p hidden>{OTHER}<p>End</article>
     <div>{OTHER}</div><section id="comments"><article>{OTHER * 9}</article></section>
@@ -22,7 +22,8 @@ def test_furniture_goes_and_the_whole_article_stays():
 
 def test_the_distribution_alone_finds_the_text_in_unmarked_layout():
     html = f"""<div><div>Site name</div></div><div><ul>{LINKS}</ul></div>
-    <div><div><h2>Short</h2><p>{FIRST}</p><p>Yes.</p></div><div></div><div><p>{SECOND}</p></div></div>
+    <div><div><h2>Short</h2><p>{FIRST}</p><p>Yes.</p></div><div></div>
+    <div><p>{SECOND}</p></div></div>
     <div><div>Buy things today</div></div><div><div>All rights reserved</div></div>"""
     assert main_text(html) == f"Short\n{FIRST}\nYes.\n{SECOND}"
 

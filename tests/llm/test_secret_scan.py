@@ -56,10 +56,12 @@ def test_a_query_never_rejects_a_text_that_matches():
     def pattern(depth):
         atoms = [*"aabbcC.", "abc", "[ab]", "[^a]", "[a-c]", r"\b", "(?=a)", "(?i:B)", r"\w"]
         if depth:
-            atoms += [f"(?:{pattern(depth - 1)}|{pattern(depth - 1)})", f"({pattern(depth - 1)})"] * 3
+            one, other = pattern(depth - 1), pattern(depth - 1)
+            atoms += [f"(?:{one}|{other})", f"({one})"] * 3
         repeats = [""] * 8 + ["?", "{2}", "{0}", "{1,2}", "{4}"] + ["+", "*"] * (not depth)
         return "".join(
-            f"(?:{chance.choice(atoms)}){chance.choice(repeats)}" for _ in range(chance.randint(1, 4))
+            f"(?:{chance.choice(atoms)}){chance.choice(repeats)}"
+            for _ in range(chance.randint(1, 4))
         )
 
     texts = ["".join(chance.choices("aabbcCB ", k=10)) for _ in range(150)]
@@ -74,7 +76,8 @@ def test_the_default_rules_on_odd_rows(spark):
         (2, "password: token = swallowedbythefirst API_KEY':'abcdefghijkl secret=abcdefghijk"),
         (3, f"ghp_{'Z' * 36} https://me:madeup@example.com -----BEGIN EC PRIVATE KEY-----"),
         (4, f"{prose(1, 300_000)} passwd={'x' * 12}"),
-        *[(5, None), (6, ""), (None, "f" * 16), (None, "f" * 15), (7, "tok"), (8, "en=abcdefghijkl")],
+        *[(5, None), (6, ""), (None, "f" * 16), (None, "f" * 15)],
+        *[(7, "tok"), (8, "en=abcdefghijkl")],
     ]
     rows.append(rows[0])
     found = spans_of(find_secrets(frame(spark, rows)))

@@ -34,7 +34,8 @@ class PlainTree:
             if len(gram) > 1 and count >= 3:
                 self.next.setdefault(gram[:-1], {})[gram[-1]] = count
         self.probability = cache(self._probability)
-        passed = [s for s in self.next if self._gain(s) > len(self.next[s]) * math.log(self.total) / 2]
+        price = math.log(self.total) / 2
+        passed = [s for s in self.next if self._gain(s) > len(self.next[s]) * price]
         self.states = {context[start:] for context in passed for start in range(len(context) + 1)}
 
     def _probability(self, context, word):
@@ -70,8 +71,8 @@ class PlainTree:
 def phrases(seed, count):
     """Text in which the word after 'the' depends on the third word before it."""
     chance = random.Random(seed)
-    parts = ["Waves hit the reef", "boards hit the sand", "wind", "rain", "sun", "É", prose(seed, 1)]
-    return " ".join(chance.choices(parts, k=count))
+    parts = ["Waves hit the reef", "boards hit the sand", "wind", "rain", "sun", "É"]
+    return " ".join(chance.choices([*parts, prose(seed, 1)], k=count))
 
 
 def test_scores_equal_those_of_the_plain_tree(spark):

@@ -84,8 +84,9 @@ def test_links_are_followed_in_either_direction(spark):
         *[("i", "warcinfo", []), ("j", None, [])],
     ]
     captures = assemble_captures(frame(spark, records, RECORDS))
+    ids = (f"{part}.record_id" for part in ("response", "requests", "metadata"))
     same(
-        tuples(captures, "capture_id", "response.record_id", "requests.record_id", "metadata.record_id"),
+        tuples(captures, "capture_id", *ids),
         [("r1", "r1", ["q1"], ["m1"]), ("r2", "r2", ["q2"], ["m2", "m3"]), ("r4", "r4", [], [])]
         + [("q5", None, ["q5"], []), (None, None, [None], [])],
     )
