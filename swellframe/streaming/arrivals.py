@@ -29,13 +29,13 @@ def replay(
     """Stream all of a stored input table, with at most ``max_rows`` in a batch however large it is.
 
     A table that would fit into fewer still comes in about ``min_batches`` batches. A batch is made
-    of whole files, so files that are too large for it are first cut up, in the shared scratch space
-    and with only the given columns.
+    of whole files, so a table that is one file, or has files too large for a batch, is first cut up
+    in the shared scratch space, with only the given columns.
     """
     stored, folder = read_input(spark, data_dir, table), input_path(data_dir, table)
     files, rows, largest = _file_sizes(stored)
     per_batch = min(max_rows, math.ceil(rows / min_batches))
-    if largest > per_batch:
+    if files <= 1 or largest > per_batch:
         folder = f"{scratch_folder(spark, 'replay')}/{table}"
         largest = min(per_batch, _MAX_ROWS_PER_FILE)
         stored.select(*columns).write.option("maxRecordsPerFile", largest).parquet(folder)
@@ -44,8 +44,8 @@ def replay(
     return watch(spark, folder, table, files_per_batch).select(*columns)
 
 
-def _file_sizes(stored: DataFrame) -> tuple[int, int, float]:
-    """A table's numbers of files and rows, and the most rows in a file; infinite if it is empty."""
+def _file_sizes(stored: DataFrame) -> tuple[int, int, int]:
+    """A table's numbers of files and rows, and the most rows in one file."""
     sizes = stored.groupBy("_metadata.file_path").count()
     files, rows, largest = sizes.selectExpr("count(*)", "sum(count)", "max(count)").first()
-    return files, rows or 0, largest or math.inf
+    return files, rows or 0, largest or 0

@@ -1,8 +1,9 @@
 """What all streaming jobs share: a folder, a checkpoint and exactly-once batches.
 
 Readings can arrive months late and none may be dropped, so there is no watermark that would let
-Spark expire operator state. The jobs therefore keep their memory in time-partitioned tables. A batch
-appends only its own reduced changes, which are folded together when a table is read or compacted.
+Spark expire operator state. The jobs therefore keep their memory in time-partitioned tables. A
+batch appends only its own reduced changes, which are folded together when a table is read or
+compacted.
 """
 
 from abc import ABC, abstractmethod

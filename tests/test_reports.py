@@ -49,7 +49,7 @@ def test_rain_bands_include_their_upper_bounds_and_share_tied_ranks(spark):
 
 def test_a_swell_pattern_needs_ten_hours(spark):
     sectors = {1: "Sul", 2: "Leste"}
-    kinds = [(key, "Médio", sector, "Período Médio", "Swell Bom") for key, sector in sectors.items()]
+    kinds = [(key, "Médio", side, "Período Médio", "Swell Bom") for key, side in sectors.items()]
     hours = [hour(80, swell_key=1)] * 9 + [hour(80, "2021-11-01", swell_key=1, is_good_surf=True)]
     hours += [hour(90, swell_key=2)] * 9 + [hour(62.5, swell_key=1, rating_score=3)] * 99
     patterns = marts.mart_swell_patterns(frame(spark, FACT, hours), frame(spark, SWELLS, kinds))
