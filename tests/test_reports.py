@@ -6,7 +6,7 @@ import pytest
 
 from swellframe.plans import agreement, changes, marts, profiles, spots, summaries
 from swellframe.queries.catalog import QUERIES
-from tests.tables import frame, input_rows, tuples, utc, values, write_folder
+from tests.tables import frame, input_rows, payload, tuples, utc, values, write_folder
 
 FACT = """spot_id bigint, datetime_utc timestamp, swell_key bigint, weather_key bigint,
     surf_quality_index double, session_potential_score double, rating_score int,
@@ -187,3 +187,16 @@ def test_an_empty_class_is_counted_as_zero(spark, tmp_path):
 def test_a_ranked_report_comes_in_the_order_of_its_ranks(spark, small_data, name, rank):
     ranks = [row[rank] for row in QUERIES[name](spark, small_data).collect()]
     assert ranks == sorted(ranks) and len(set(ranks)) > 2
+
+
+def test_a_new_load_in_another_unit_shows_as_drift(spark, tmp_path):
+    stored = [{"record_id": n, "spot_id": 1, "epoch_s": n, "speed": 18 * n} for n in (1, 2)]
+    landed = payload(1, "wind", [{"timestamp": n, "speed": 5 * n} for n in (1, 2)])
+    data_dir = write_folder(tmp_path, {"bronze_wind": stored, "feed_payloads": [landed]})
+    drift = QUERIES["landed_data_drift"](spark, data_dir)
+    rows = tuples(drift, "measure", "side", "mean_value", "distribution_gap")
+    assert len(rows) == 18
+    assert [row for row in rows if row[2:] != (None, None)] == [
+        ("wind_speed_kph", "landed", 7.5, 1.0),
+        ("wind_speed_kph", "stored", 27.0, 1.0),
+    ]

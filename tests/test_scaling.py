@@ -14,7 +14,7 @@ from swellframe.sources import feeds, payloads
 from swellframe.sources.inputs import read_input
 from swellframe.sources.scratch import materialize
 from swellframe.streaming.arrivals import watch
-from tests.tables import bronze_tables, values
+from tests.tables import bronze_tables, tuples, values
 
 
 @pytest.fixture
