@@ -17,7 +17,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.config import ConfigError, MartSwitches, Settings, load_settings
-from swellframe.jobs import backfill, bronze, etl, fetch, late_weather, layers
+from swellframe.jobs import backfill, bronze, etl, fetch, late_weather, layers, refresh
 from swellframe.jobs.storing import BuildError, require_success
 from swellframe.plans import audit
 from swellframe.queries.catalog import QUERIES
@@ -25,7 +25,6 @@ from swellframe.session import build_session
 from swellframe.sources.feeds import FEED_NAMES, FEEDS, Feed, feed_named
 from swellframe.sources.inputs import input_path, read_bronze, read_input
 from swellframe.sources.provider import Provider
-from swellframe.sources.response_files import read_response_files
 from swellframe.sources.table import Grain, MissingTableError
 from swellframe.sources.warehouse import Warehouse
 from swellframe.sources.weather_csv import read_weather_files
@@ -93,14 +92,22 @@ def _run(spark: SparkSession, settings: Settings, args: Namespace) -> None:
         *(["tests"] if args.skip_tests else []),
     ]
     warehouse = _warehouse(spark, args)
-    weather = args.weather_files or f"{args.files}/weather"
-    landed = args.data or etl.LandedFiles(args.files, weather, args.spot_id)
-    etl.run_etl(warehouse, landed, settings, args.resume, skip, args.stop_after)
+    etl.run_etl(warehouse, _landed(args), settings, args.resume, skip, args.stop_after)
     summary = warehouse.table(etl.SUMMARY)
     if args.stop_after == "summary" and summary.exists():
         _show(summary.read())
 
 
+def _refresh(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Apply a landed load to the stored layers; run it again to finish one that stopped."""
+    refresh.apply_load(_warehouse(spark, args), *etl.read_landed(spark, _landed(args)), settings)
+
+
+def _export(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Keep the landed responses and weather lines as files that 'run --files' can load."""
+    etl.export_files(spark, args.data, args.output)
+
+
 def _fetch(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Request the planned windows that have no logged success, and land the responses."""
     start, end = args.start_date or settings.start_date, args.start_date or settings.end_date
@@ -222,9 +229,14 @@ def _feeds(args: Namespace) -> Sequence[Feed]:
     return [feed_named(args.feed)] if args.feed else FEEDS
 
 
+def _landed(args: Namespace) -> str | etl.LandedFiles:
+    weather = args.weather_files or f"{args.files}/weather"
+    return args.data or etl.LandedFiles(args.files, weather, args.spot_id)
+
+
 def _payloads(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.files:
-        return read_response_files(spark, args.files, args.spot_id)
+        return etl.read_responses(spark, args.files, args.spot_id)
     return read_input(spark, args.data, "feed_payloads")
 
 
@@ -279,17 +291,23 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--data", help="folder with the input tables")
     origin.add_argument("--files", help="folder with the landed files, below spot_id=<id> or not")
     landed.add_argument("--spot-id", type=int, default=0, help="for files below no spot_id=<id>")
+    both = shared()
+    both.add_argument("--weather-files", help="with --files: their folder (default: FILES/weather)")
     output = shared()
     output.add_argument("--output", help="write Parquet to this new folder instead of printing")
 
-    run = add("run", _run, landed, stored)
-    run.add_argument("--weather-files", help="with --files: their folder (default: FILES/weather)")
+    run = add("run", _run, landed, both, stored)
     run.add_argument("--skip-bronze", action="store_true", help="start from the stored bronze")
     run.add_argument("--skip-transform", action="store_true", help="build no silver, gold or marts")
     run.add_argument("--skip-tests", action="store_true", help="run no data tests")
     run.add_argument("--stop-after", choices=etl.STAGES, default="summary", help="the last stage")
     run.add_argument("--resume", metavar="RUN_ID", help="finish the run with this id")
 
+    add("refresh", _refresh, landed, both, stored)
+    export = add("export", _export, data)
+    export.add_argument("--output", required=True, help="new folder for the files")
+    export.set_defaults(config=None)
+
     fetching = add("fetch", _fetch, data, stored, window)
     fetching.add_argument("--url", required=True, help=f"base address; token in ${TOKEN_VARIABLE}")
     fetching.add_argument("--connections", type=int, default=2, help="requests open at once")

@@ -201,6 +201,11 @@ def stg_tides(bronze: DataFrame) -> DataFrame:
     paired = with_previous(
         tide_levels(bronze), ["spot_id"], "datetime_utc", "tide_height_m", name="previous_m"
     )
+    return with_tide_change(paired)
+
+
+def with_tide_change(paired: DataFrame) -> DataFrame:
+    """Turn each tide level's ``previous_m`` into its trend and its change."""
     change = "(tide_height_m - previous_m)"
     return paired.withColumns(
         {"tide_trend": labels.tide_trend(change), "tide_change_rate_mh": F.expr(change)}

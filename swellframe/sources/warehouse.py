@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellframe.sources.files import Folder
@@ -43,9 +43,11 @@ HOURLY_TABLES = frozenset(
 TEXT_TABLES: dict[str, FileFormat] = {"bronze_weather": "csv", "run_summary": "json"}
 
 # Columns that identify a delivered record, in the order that decides which one came first. Only
-# adopted rows have a ``record_id``, and they precede all rows that were loaded after them.
+# adopted rows have a ``record_id``, and they precede all rows that were loaded after them. Only
+# rows that a refresh added have a ``load_number``, and they follow all that it found stored.
 _DELIVERY_ORDER = {
     "record_id": "record_id IS NULL AS is_loaded, record_id",
+    "load_number": "load_number",
     "fetch_id": "fetch_id",
     "record_pos": "record_pos",
     "line_id": "line_id",
@@ -57,9 +59,10 @@ def layer_of(table: str) -> str:
     return LAYERS.get(table.partition("_")[0], AUDIT_LAYER)
 
 
-def _delivery(rows: DataFrame) -> Column:
+def with_delivery_order(rows: DataFrame) -> DataFrame:
+    """Give bronze rows a ``record_id`` that sorts by delivery."""
     parts = [part for column, part in _DELIVERY_ORDER.items() if column in rows.columns]
-    return F.expr(f"struct({', '.join(parts)})")
+    return rows.withColumn("record_id", F.expr(f"struct({', '.join(parts)})"))
 
 
 @dataclass(frozen=True)
@@ -123,7 +126,7 @@ class Warehouse:
         one running number, which would cost a pass over all the data to assign.
         """
         return {
-            name.removeprefix("bronze_"): rows.withColumn("record_id", _delivery(rows))
+            name.removeprefix("bronze_"): with_delivery_order(rows)
             for name, rows in self.read(f"bronze_{one}" for one in series).items()
         }
 

@@ -1,5 +1,7 @@
 """Comparing Spark results with each other and with the plain SQL, regardless of row order."""
 
+from datetime import datetime
+
 import duckdb
 import pandas as pd
 import pyarrow as pa
@@ -23,6 +25,30 @@ def sql_result(name: str, data_dir: str) -> pa.Table:
         return connection.sql(plain_sql.statement(name)).to_arrow_table()
 
 
+def landed_as_bronze(data_dir: str) -> dict[str, list[dict]]:
+    """What has landed in a data folder, flattened by the plain SQL into rows of bronze."""
+
+    def records(definition):
+        for row in sql_result(definition, data_dir).to_pylist():
+            epochs = {
+                name: int((row[name] - datetime(1970, 1, 1)).total_seconds())
+                for name in ("datetime_utc", "midnight", "dawn", "sunrise", "sunset", "dusk")
+                if row.get(name)
+            }
+            record_id = row["fetch_id"] * 1_000 + row["record_pos"]
+            yield {**row, **epochs, "epoch_s": epochs.get("datetime_utc"), "record_id": record_id}
+
+    weather = sql_result("weather_csv_import", data_dir).to_pylist()
+    tables = {
+        "bronze_swells": list(records("flatten_swell_components")),
+        "bronze_sunlight": list(records("flatten_sunlight")),
+        "bronze_weather": [{**row, "record_id": row["line_id"]} for row in weather],
+    }
+    for row in records("flatten_hourly_feeds"):
+        tables.setdefault(f"bronze_{row['feed']}", []).append(row)
+    return tables
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Columns, types and rows must agree. Doubles may differ in their last few bits."""
     actual, expected = _normalised(actual), _normalised(expected)

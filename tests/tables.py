@@ -101,6 +101,11 @@ def write_folder(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     return str(folder)
 
 
+def read_rows(data_dir: str, table: str) -> list[dict]:
+    """The rows of an input table of a data folder."""
+    return pq.read_table(input_path(data_dir, table)).to_pylist()
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns (by default all) in rising order, nulls first, with instants in UTC."""
     chosen = rows.select(*columns) if columns else rows
