@@ -8,6 +8,7 @@ are summed. Main text shows in that curve as a *surge* above a threshold and las
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from functools import partial
 from html.parser import HTMLParser
 from itertools import accumulate, groupby
@@ -26,6 +27,7 @@ _TEXT_BLOCKS = {
 }
 _ARTICLES = {"article", "main"}
 _FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
+_MARGINS = _FURNITURE - {"form", "header"}
 _LAYOUT = {"body", "center", "details", "div", "section", *_ARTICLES, *_FURNITURE}
 _UNSEEN = {
     *"audio button canvas iframe noscript object script select style svg".split(),
@@ -41,9 +43,16 @@ _FURNITURE_WORDS = {
 }
 _WRAPPER_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
 
+# Where two words meet in a name such as commentList. Generated names have shorter humps.
+_HUMP = re.compile("(?<=[a-z]{3})(?=[A-Z][a-z]{3})")
+
 # On a page that marks its article, text elsewhere counts for this share of its length.
 _WEIGHT_OUTSIDE_ARTICLE = 0.1
 
+# The line and column of a start tag, which name an element in both readings of a page.
+_Place = tuple[int, int]
+_Attributes = list[tuple[str, str | None]]
+
 
 class _Line(NamedTuple):
     text: str = ""
@@ -53,6 +62,8 @@ class _Line(NamedTuple):
 
 class _Context(NamedTuple):
     tag: str = ""
+    place: _Place = (0, 0)
+    unseen: bool = False
     skipped: bool = False
     in_article: bool = False
     in_link: bool = False
@@ -80,7 +91,7 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
             the peak does, so that a very short article is found too. All stretches that reach it
             are kept, but if the heaviest lies in a marked article, only those in one.
     """
-    lines = _Stripper(window).strip(html)
+    lines = _lines_of(html, window)
     outside = _WEIGHT_OUTSIDE_ARTICLE if any(line.in_article for line in lines) else 1
     weights = [line.length * (1 if line.in_article else outside) for line in lines]
     totals = [0, *accumulate(weights + [0] * window)]
@@ -103,12 +114,31 @@ def _extract_all(window: int, surge: int, pages: pa.Array) -> list[pa.Array]:
     return [pa.array([main_text(html, window, surge) for html in pages.to_pylist()], pa.string())]
 
 
+def _lines_of(html: str, window: int) -> list[_Line]:
+    """A page's lines, read again if most of its text lies in wrappers that look like furniture."""
+    stripper = _Stripper(window)
+    lines = stripper.strip(html)
+    if not stripper.wrappers or any(line.in_article for line in lines):
+        return lines
+    unwrapped = _Stripper(window, spared=stripper.wrappers).strip(html)
+    before, after = (sum(line.length for line in each) for each in (lines, unwrapped))
+    return unwrapped if after > 2 * before else lines
+
+
 class _Stripper(HTMLParser):
-    """Turns one page into lines. The length of a line leaves out the text of its links."""
+    """Turns one page into lines. The length of a line leaves out the text of its links.
 
-    def __init__(self, window: int) -> None:
+    The ``spared`` elements are not furniture, whatever they are called. Those that may deserve this
+    are gathered in ``wrappers``.
+    """
+
+    def __init__(self, window: int, spared: Collection[_Place] = ()) -> None:
         super().__init__()
+        self.wrappers: set[_Place] = set()
         self._window = window
+        self._spared = spared
+        self._form: _Place = (0, 0)
+        self._found_headline = False
         self._lines: list[_Line] = []
         self._pieces: list[str] = []
         self._linked = 0
@@ -127,20 +157,26 @@ class _Stripper(HTMLParser):
         """As in a browser, ``<![`` begins a comment, however it goes on."""
         return self.parse_bogus_comment(start)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def handle_starttag(self, tag: str, attrs: _Attributes) -> None:
         is_block = tag in _LAYOUT or tag in _TEXT_BLOCKS
         if is_block and tag != "br":
             self.handle_endtag("p")
         if tag == self._stack[-1].tag and tag in ("a", "dd", "dt", "li", "td", "th", "tr"):
             self.handle_endtag(tag)
-        outer = self._stack[-1]
+        outer, place = self._stack[-1], self.getpos()
+        unseen = outer.unseen or _is_unseen(tag, attrs)
+        spared = tag == "main" or place in self._spared
         inner = _Context(
             tag,
-            tag != "main" and (outer.skipped or _is_skipped(tag, attrs, outer)),
+            place,
+            unseen,
+            unseen or (not spared and (outer.skipped or _is_furniture(tag, attrs, outer))),
             outer.in_article or tag in _ARTICLES,
             outer.in_link or tag == "a",
         )
         self._separate(inner, outer)
+        if not unseen:
+            self._note_wrappers(inner)
         if tag not in _VOID:
             self._stack.append(inner)
             self._open[tag] += 1
@@ -159,6 +195,21 @@ class _Stripper(HTMLParser):
             self._linked += len(data.strip()) if context.in_link else 0
             self._in_article = context.in_article
 
+    def _note_wrappers(self, inner: _Context) -> None:
+        """Suspect a form around an article or a menu, and all around the page's headline."""
+        if inner.tag == "form":
+            self._form = inner.place
+        if inner.tag not in ("article", "nav", "h1") or any(self._open[tag] for tag in _MARGINS):
+            return
+        if inner.tag != "h1" and self._open["form"]:
+            self.wrappers.add(self._form)
+        elif inner.tag == "h1" and not self._found_headline:
+            # One in a masthead or a banner only names the site.
+            in_page_form = self._open["form"] > 0 and self._form in self.wrappers
+            self._found_headline = inner.in_article or in_page_form or not inner.skipped
+            if inner.in_article and inner.skipped:
+                self.wrappers.update(each.place for each in self._stack)
+
     def _separate(self, inner: _Context, outer: _Context) -> None:
         """Outside articles, layout leaves a blank line. An article's edge leaves a full dive."""
         if inner.tag in _LAYOUT or inner.tag in _TEXT_BLOCKS:
@@ -172,18 +223,26 @@ class _Stripper(HTMLParser):
         self._pieces, self._linked = [], 0
 
 
-def _is_skipped(tag: str, attrs: list[tuple[str, str | None]], outer: _Context) -> bool:
+def _is_unseen(tag: str, attrs: _Attributes) -> bool:
+    # A page that is hidden as a whole only waits for its scripts to show it.
+    hidden = tag not in ("html", "body") and any(
+        name == "hidden"
+        or (name == "style" and "display:none" in (value or "").lower().replace(" ", ""))
+        for name, value in attrs
+    )
+    return hidden or tag in _UNSEEN
+
+
+def _is_furniture(tag: str, attrs: _Attributes, outer: _Context) -> bool:
     if tag in ("html", "body"):
         return False
     words = set()
     for name, value in attrs:
-        value = (value or "").lower()
-        if name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
-            return True
-        if name in ("class", "id", "role"):
-            names = (each for each in value.split() if not each.startswith(_WRAPPER_PREFIXES))
-            words.update(re.findall("[a-z]+", " ".join(names)))
-    if tag in _UNSEEN or not words.isdisjoint(_FURNITURE_WORDS):
+        if value and name in ("class", "id", "role"):
+            names = _HUMP.sub("-", value).lower().split()
+            telling = (each for each in names if not each.startswith(_WRAPPER_PREFIXES))
+            words.update(re.findall("[a-z]+", " ".join(telling)))
+    if not words.isdisjoint(_FURNITURE_WORDS):
         return True
     # An article's own header holds its headline.
     return not outer.in_article if "header" in (tag, *words) else tag in _FURNITURE

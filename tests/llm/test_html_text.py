@@ -28,6 +28,40 @@ def test_the_distribution_alone_finds_the_text_in_unmarked_layout():
     assert main_text(html) == f"Short\n{FIRST}\nYes.\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form>{menu}<article>{story}</article>{rest}</form>",
+        "<form>{menu}<div>{story}</div>{rest}</form>",
+        '{menu}<div class="content-sidebar-wrap"><article>{story}</article>{rest}</div>',
+        '{menu}<article class="post comments-open">{story}{rest}</article>',
+        '<form><div id="nav-push">\n{menu}<article class="share">{story}</article>{rest}',
+        '{menu}<div class="hasSidebar xAdQz">{story}</div>{rest}',
+    ],
+)
+def test_a_wrapper_that_looks_like_furniture_loses_no_article(layout):
+    rest = f"""<div class="commentList"><article><h1>Re</h1>{OTHER * 9}</article></div>
+    <div class="sidebar">{OTHER}</div><footer>{OTHER}</footer>"""
+    story = f"<h1>Hi</h1><p>{FIRST}</p><p class=ad>{OTHER}</p>"
+    html = layout.format(menu=f"<nav>{LINKS}</nav>", story=story, rest=rest)
+    assert main_text(html) == f"Hi\n{FIRST}"
+
+
+@pytest.mark.parametrize(
+    "other",
+    [
+        f'<div class="related"><article><h1>Next</h1>{OTHER}</article></div>',
+        f"<aside><article><h1>Next</h1>{OTHER * 9}</article></aside>",
+        f"<form><h1>Sign in</h1>{OTHER * 9}</form>",
+        f"<main hidden>{OTHER * 9}</main>",
+        f"<template><main><article><h1>Next</h1>{OTHER * 9}</article></main></template>",
+    ],
+    ids=range(5),
+)
+def test_teasers_and_hidden_articles_do_not_replace_unmarked_text(other):
+    assert main_text(f"{other}<div><p>{FIRST}</p></div>") == FIRST
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
