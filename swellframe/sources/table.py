@@ -133,10 +133,15 @@ class Table:
         )
         return {period for period in map(_period_of, version.folders()) if low <= period <= high}
 
-    def read_between(self, first: date, last: date) -> DataFrame:
-        """The rows of some UTC dates, from their own periods only; all, without a time column."""
-        rows = self.read(self.periods_between(first, last))
-        if self.time_column is None:
+    def read_between(self, first: date, last: date, with_period: bool = False) -> DataFrame:
+        """The rows of some UTC dates, from their own periods only; all, without a time column.
+
+        ``with_period`` adds the partition column ``period``, if the table has partitions, so that
+        a later filter or join on it skips the files of the other periods.
+        """
+        version = self._required_version()
+        rows = self._scan(version, version.folders(self.periods_between(first, last)), with_period)
+        if self.time_column is None or (first, last) == (date.min, date.max):
             return rows
         return rows.where(date_of(self.time_column).between(first.isoformat(), last.isoformat()))
 
@@ -214,12 +219,18 @@ class Table:
         digits = F.year(day).cast("long") * 10_000 + F.month(day) * 100 + F.day(day)
         return F.floor(digits / 10 ** _DIGITS_DROPPED[grain])
 
-    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
+    def _scan(
+        self, version: Version, folders: Sequence[str], with_period: bool = False
+    ) -> DataFrame:
+        schema, options = StructType.fromJson(version.schema), dict(READ_OPTIONS)
+        if with_period and version.grain != "whole":
+            schema = schema.add(_PERIOD, "long")
+            # The periods lie below the folders of several writes, which Spark refuses by default.
+            options.update(basePath=f"{self.path}/data", ignoreInvalidPartitionPaths="true")
         if not folders:
             return no_rows(self.spark, schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, self.file_format, schema, **READ_OPTIONS)
+        return self.spark.read.load(paths, self.file_format, schema, **options)
 
     def _publish(
         self,

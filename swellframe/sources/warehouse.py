@@ -134,11 +134,10 @@ class Warehouse:
         """Make every stored table available to ``spark.sql`` under its name.
 
         With a ``first`` or ``last`` UTC date, the hourly tables show only those days, and the files
-        of other periods are not even listed.
+        of other periods are not even listed. A partitioned table also shows its ``period``, such as
+        202103, and a condition on that opens only the files concerned.
         """
-        names = self.names()
+        names, span = self.names(), (first or date.min, last or date.max)
         for name in names:
-            table, span = self.table(name), (first or date.min, last or date.max)
-            rows = table.read_between(*span) if first or last else table.read()
-            rows.createOrReplaceTempView(name)
+            self.table(name).read_between(*span, with_period=True).createOrReplaceTempView(name)
         return names

@@ -179,6 +179,22 @@ def test_a_warehouse_names_all_missing_tables_and_serves_the_rest_to_sql(spark,
     assert tuples(spark.sql("SELECT count(*) FROM dim_date")) == [(3,)]
 
 
+def test_a_condition_on_the_period_opens_no_other_files(spark, warehouse, rows):
+    table = warehouse.table("stg_wind")
+    for key in (1, 2):
+        written = rows((key, "2021-01-31 23:59", "a"), (key, "2021-02-01", "b"))
+        table.append(written.withColumnRenamed("at", "datetime_utc"))
+    warehouse.register_views()
+    assert values(spark.table("stg_wind"), "period") == [202101, 202101, 202102, 202102]
+    # January's files are spoilt for the test, so a query that opened one would fail.
+    for file in Path(table.path).glob("data/*/period=202101/*.parquet"):
+        file.write_bytes(b"?" * file.stat().st_size)
+    february = spark.sql("SELECT key, value FROM stg_wind WHERE period = 202102")
+    assert tuples(february) == [(1, "b"), (2, "b")]
+    with pytest.raises(Exception, match="period=202101"):
+        spark.table("stg_wind").collect()
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second
