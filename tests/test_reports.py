@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from swellframe.plans import agreement, changes, marts, profiles, spots, summaries
+from swellframe.plans import agreement, changes, marts, profiles, sessions, spots, summaries
 from swellframe.queries.catalog import QUERIES
 from tests.tables import frame, input_rows, payload, tuples, utc, values, write_folder
 
@@ -146,6 +146,94 @@ def test_the_tide_range_follows_the_local_day(spark):
     ]
 
 
+def test_digests_weigh_every_row_of_a_mart_the_same(spark):
+    columns = """time_period string, season string, avg_surf_quality double, pct_good_surf double,
+        avg_wave_height double, biggest_waves double, total_observations bigint,
+        total_sessions bigint"""
+    rows = [("Dawn", "Verão", 60, 10, 1, 2.25, 1, 1), ("Dawn", "Verão", 70.5, 25, 2.5, 2, 99, 9)]
+    mart = frame(spark, columns, [*rows, ("Night", "Outono", 40, 0, None, None, 5, 4)])
+    assert tuples(summaries.summary_by_time_period(mart)) == [
+        ("Dawn", 65.2, 17.5, 1.8, 100),
+        ("Night", 40.0, 0.0, None, 5),
+    ]
+    assert tuples(summaries.summary_by_season(mart)) == [
+        ("Outono", 40.0, 0.0, None, None, 4),
+        ("Verão", 65.2, 17.5, 1.8, 2.2, 10),
+    ]
+
+
+def test_each_weather_combination_counts_under_both_factors(spark):
+    columns = """wind_effect string, temp_comfort string, avg_surf_quality double,
+        success_rate_pct double, total_sessions bigint"""
+    mart = frame(spark, columns, [("Offshore", "Ideal", 80, 50, 5), ("Onshore", "Ideal", 41, 0, 7)])
+    assert tuples(summaries.summary_by_weather_factor(mart)) == [
+        ("temp_comfort", "Ideal", 60.5, 25.0, 12),
+        ("wind_effect", "Offshore", 80.0, 50.0, 5),
+        ("wind_effect", "Onshore", 41.0, 0.0, 7),
+    ]
+
+
+def test_calls_to_go_and_alerts_are_counted_per_level(spark):
+    columns = """target_surfer string, final_recommendation string, special_alert string,
+        surf_quality double, beginner_score int, advanced_score int, wave_height double"""
+    advice = [
+        ("Todos", sessions.GO_SURF, sessions.NO_ALERT, 90, 80, 70, 1),
+        ("Todos", "Skip", "Vento", 30, 20, 10, 2),
+        ("Todos", "Skip", "Vento", 10, 0, 10, None),
+    ]
+    digest = summaries.summary_by_surfer_level(frame(spark, columns, advice))
+    assert tuples(digest) == [("Todos", 3, 1, 2, 43.3, 33.3, 30.0, 1.5)]
+
+
+def test_swell_rows_are_counted_per_spot_and_time(spark):
+    rows = [{"epoch_s": 0}] * 4 + [{"epoch_s": 1}, {"epoch_s": 0, "spot_id": 2}]
+    histogram = profiles.components_per_timestamp(input_rows(spark, "bronze_swells", *rows))
+    assert tuples(histogram) == [(1, 2, 1, 4, 2.0), (4, 1, 1, 4, 2.0)]
+
+
+def test_the_height_bias_takes_only_complete_pairs(spark):
+    columns = """spot_id bigint, wave_height_min_m double, wave_height_raw_min_m double,
+        wave_height_max_m double, wave_height_raw_max_m double"""
+    surf = frame(spark, columns, [(1, 1, 0.7, 2, 2.5), (1, 1, 0.9, 9, None), (2, None, 1, 1, 1)])
+    assert tuples(profiles.raw_height_bias(surf)) == [(1, 2, 0.2, 1, -0.5), (2, 0, None, 1, 0.0)]
+
+
+def test_a_swell_without_a_period_counts_only_where_none_is_needed(spark):
+    columns = """spot_id bigint, swell_1_height_m double, swell_1_period_s double,
+        swell_2_height_m double, swell_3_height_m double, primary_swell_category string,
+        primary_swell_direction string"""
+    rows = [(1, 1, 8, 0.5, None, "Médio", "Sul"), (1, 2, 12, None, None, "Grande", "Sul")]
+    swells = frame(spark, columns, [*rows, (1, 6, None, 1.5, None, "Grande", "Leste")])
+    assert tuples(profiles.swell_statistics(swells)) == [
+        (1, 3, 1.0, 2.0, 1.5, 8.0, 12.0, 10.0, pytest.approx(1), 3.0, 1.0, None)
+    ]
+    assert tuples(profiles.swell_category_frequency(swells)) == [
+        ("combination", "Grande", "Sul", "Período Longo", 1),
+        ("combination", "Médio", "Sul", "Período Médio", 1),
+        ("direction", "ALL", "Leste", "ALL", 1),
+        ("direction", "ALL", "Sul", "ALL", 2),
+        ("height", "Grande", "ALL", "ALL", 2),
+        ("height", "Médio", "ALL", "ALL", 1),
+    ]
+
+
+def test_an_unmeasured_day_counts_but_has_no_length(spark):
+    days = [(1, "Verão", 13), (1, "Verão", 14), (1, "Verão", None), (1, "Inverno", None)]
+    sunlight = frame(spark, "spot_id bigint, season string, daylight_duration_hours double", days)
+    assert tuples(profiles.daylight_by_season(sunlight)) == [
+        (1, "Inverno", 1, 0, None, None, None),
+        (1, "Verão", 3, 2, 13.5, 13.0, 14.0),
+    ]
+
+
+@pytest.mark.parametrize(("largest", "days"), [(True, [2, 3]), (False, [4, 2])])
+def test_the_earlier_of_two_equal_extremes_comes_first(spark, largest, days):
+    rows = [(1, utc(f"2021-01-0{day}"), level) for day, level in enumerate([None, 2, 2, -1], 1)]
+    tides = frame(spark, "spot_id bigint, datetime_utc timestamp, level double", rows[::-1])
+    listed = profiles.extremes(tides, "level", 2, largest)
+    assert [when.day for when in values(listed, "datetime_utc", "list_position")] == days
+
+
 def test_statistics_of_two_sides_and_the_gap_between_them(spark):
     stored = frame(spark, "x double, y double", [(1, 7), (2, None), (2.000001, None), (5, None)])
     landed = frame(spark, "x double, y double", [(2.000001, None), (9, None)])
