@@ -46,6 +46,9 @@ _WRAPPER_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
 # Where two words meet in a name such as commentList. Generated names have shorter humps.
 _HUMP = re.compile("(?<=[a-z]{3})(?=[A-Z][a-z]{3})")
 
+# Eight digits already exceed every code point, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 # On a page that marks its article, text elsewhere counts for this share of its length.
 _WEIGHT_OUTSIDE_ARTICLE = 0.1
 
@@ -147,6 +150,7 @@ class _Stripper(HTMLParser):
         self._open: Counter[str] = Counter()
 
     def strip(self, html: str) -> list[_Line]:
+        html = _LONG_REFERENCE.sub(r"&#\1", html)
         # A tag that the end of the page cuts off is not text.
         cut_off = re.compile(r"<[a-zA-Z/!?]").search(html, html.rfind(">") + 1)
         self.feed(html[: cut_off.start() if cut_off else None] + "<br>")

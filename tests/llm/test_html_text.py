@@ -73,8 +73,9 @@ def test_teasers_and_hidden_articles_do_not_replace_unmarked_text(other):
         ("</div></p><![odd]><p>a<![endif]></p>", "a"),
         (f"<nav>{LINKS}</nav>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
+        (f"<p title='&#{'1' * 5_000}'>&#{'0' * 5_000}65; &#{'9' * 5_000};", "A \ufffd"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_awkward_markup(html, text):
     assert main_text(html) == text
