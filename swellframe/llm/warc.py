@@ -7,7 +7,7 @@ fields, and of ``http_head`` and ``payload``, the two parts of its block.
 
 import gzip
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -33,6 +33,8 @@ _FIELDS = {
 }
 _CONCURRENT_TO = "WARC-Concurrent-To"
 _BLANK_LINE = b"\r\n\r\n"
+_MAGIC = b"WARC/1."
+_MAX_LENGTH_DIGITS = 64
 
 _RECORD = pa.schema(
     {
@@ -89,8 +91,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the ``.warc.gz`` and ``.warc`` files at or below a path.
 
     Compressed files are streamed, so a task holds only a batch of records; a plain file is loaded
-    whole. Nothing is dropped silently: a record that is cut off or has no valid length, and bytes
-    that are no record, give a row whose ``fault`` says so, and reading goes on at the next record.
+    whole. Nothing is dropped silently: a record that is cut off or whose length is missing or
+    wrong, and bytes that are no record, give a row whose ``fault`` says so, and reading goes on at
+    the next record.
     """
 
     def files(pattern: str) -> DataFrameReader:
@@ -136,8 +139,13 @@ def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _parse(pieces: Iterator[bytes]) -> Iterable[dict]:
     """The records of one file, from the pieces that lie between its blank lines."""
-    for piece in pieces:
-        stray, magic, header = piece.partition(b"WARC/1.")
+    put_back: list[bytes] = []
+
+    def take() -> bytes | None:
+        return put_back.pop() if put_back else next(pieces, None)
+
+    for piece in iter(take, None):
+        stray, magic, header = piece.partition(_MAGIC)
         if stray.strip():
             yield {"payload": stray, "fault": "not a record"}
         if not magic:
@@ -147,22 +155,38 @@ def _parse(pieces: Iterator[bytes]) -> Iterable[dict]:
         record = {column: named.get(name.lower()) for column, name in _FIELDS.items()}
         record["concurrent_to"] = [text for name, text in fields if name == _CONCURRENT_TO.lower()]
         stated = named.get("content-length", "")
-        if not stated.isdecimal():
+        if not stated.isdecimal() or len(stated) > _MAX_LENGTH_DIGITS:
             yield {**record, "payload": b"", "fault": "no length"}
             continue
 
-        parts, length, gathered = [], int(stated), 0
-        while gathered <= length and (part := next(pieces, None)) is not None:
-            parts += [part, _BLANK_LINE]
-            gathered += len(part) + len(_BLANK_LINE)
-        if gathered <= length:
-            record["fault"], parts = "cut off", parts[:-1]
-        record["payload"] = b"".join(parts)[:length]
+        record["payload"], record["fault"], surplus = _read_block(take, int(stated))
+        put_back += reversed(surplus.split(_BLANK_LINE))
         if (record["content_type"] or "").startswith("application/http"):
             record["http_head"], _, record["payload"] = record["payload"].partition(_BLANK_LINE)
         yield record
 
 
+def _read_block(take: Callable[[], bytes | None], length: int) -> tuple[bytes, str | None, bytes]:
+    """A record's block, its fault if it has one, and the bytes that were read beyond it.
+
+    If no record ends at the stated ``length``, the block ends where the next one seems to begin.
+    """
+    parts, gathered = [], -len(_BLANK_LINE)
+    while gathered < length and (part := take()) is not None:
+        parts.append(part)
+        gathered += len(_BLANK_LINE) + len(part)
+    data = _BLANK_LINE.join(parts)
+    surplus = data[length:]
+    if len(data) < length:
+        fault = "cut off"
+    elif surplus.startswith(_BLANK_LINE) or surplus.lstrip()[: len(_MAGIC)] in (b"", _MAGIC):
+        return data[:length], None, surplus
+    else:
+        fault = "wrong length"
+    block, start, rest = data.partition(_BLANK_LINE + _MAGIC)
+    return block, fault, start + rest
+
+
 def _header_fields(header: bytes) -> list[tuple[str, str]]:
     unfolded = header.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
     lines = (line.partition(":") for line in unfolded.split("\r\n")[1:])

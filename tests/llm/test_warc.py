@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import re
 import zlib
+from itertools import product
 
 from swellframe.llm.captures import assemble_captures, page_inventory, page_records
 from swellframe.llm.warc import read_warc, write_warc
@@ -60,21 +61,50 @@ def test_small_payloads_can_be_stored_again(spark):
     assert tuples(records, "payload") == [(b"ab",), (b"ab",), (b"abc",)]
 
 
-def test_foreign_files_are_read_and_their_faults_reported(spark, tmp_path):
-    def record(name, block, length=None):
-        header = f"WARC/1.0\r\nwarc-record-id:\r\n {name}\r\nContent-Length: {length or len(block)}"
-        return header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+def foreign(name, block, length=None):
+    header = f"WARC/1.0\r\nwarc-record-id:\r\n {name}\r\nContent-Length: {length or len(block)}"
+    return header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
 
+def test_foreign_files_are_read_and_their_faults_reported(spark, tmp_path):
     binary = bytes(range(256)) + b"\r\n"
-    data = record("a", binary) + b"junk" + record("b", b"", "?") + record("c", b"")
-    data += record("d", b"abc", 99)[:-4]
+    data = foreign("a", binary) + b"junk" + foreign("b", b"", "?") + foreign("c", b"")
+    data += foreign("d", b"abc", 99)[:-4]
     (tmp_path / "plain.warc").write_bytes(data)
     (tmp_path / "packed.warc.gz").write_bytes(gzip.compress(data))
-    expected = [("a", binary, None), (None, b"\r\njunk", "not a record"), ("b", b"", "no length")]
+    expected = [("a", binary, None), (None, b"junk", "not a record"), ("b", b"", "no length")]
     expected += [("c", b"", None), ("d", b"abc", "cut off")]
     same(tuples(read_warc(spark, str(tmp_path)), "record_id", "payload", "fault"), expected * 2)
 
 
+def test_a_wrong_length_is_reported_and_costs_no_other_record(spark, tmp_path):
+    # Each first record is damaged on purpose.
+    damaged = {
+        ("short", b"abcdef", "wrong length"): foreign("short", b"abcdef", 2),
+        ("long", b"abcdef", "wrong length"): foreign("long", b"abcdef", 30),
+        ("vast", b"abcdef", "cut off"): foreign("vast", b"abcdef", 10**12),
+        ("endless", b"", "no length"): foreign("endless", b"", "9" * 5_000),
+        ("tight", b"abc", None): foreign("tight", b"abc")[:-2],
+    }
+    for (name, *_), data in damaged.items():
+        data += foreign("next", b"x\r\n") + foreign("last", b"abc")[:-5]
+        (tmp_path / f"{name}.warc").write_bytes(data)
+        (tmp_path / f"{name}.warc.gz").write_bytes(gzip.compress(data))
+    others = [("next", b"x\r\n", None), ("last", b"ab", "cut off")] * len(damaged)
+    read = read_warc(spark, str(tmp_path))
+    same(tuples(read, "record_id", "payload", "fault"), [*damaged, *others] * 2)
+
+
+def test_blocks_may_end_in_any_line_breaks(spark, tmp_path):
+    bits = (b"\r", b"\n", b"\r\n", b"WARC/1.1", b"")
+    blocks = sorted({b"".join(each) for each in product(bits, repeat=4)})
+    data = b"".join(foreign(number, block) for number, block in enumerate(blocks))
+    (tmp_path / "plain.warc").write_bytes(data)
+    (tmp_path / "packed.warc.gz").write_bytes(gzip.compress(data))
+    expected = [(str(number), block, None) for number, block in enumerate(blocks)]
+    same(tuples(read_warc(spark, str(tmp_path)), "record_id", "payload", "fault"), expected * 2)
+
+
 def test_links_are_followed_in_either_direction(spark):
     records = [
         *[("r1", "response", []), ("q1", "request", ["r1"]), ("m1", "metadata", ["r1", "q1"])],
