@@ -37,6 +37,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # That pattern looks across a position only near an apostrophe and where white space ends.
 _CLEAN_CUT = regex.compile(r"(?s)(?<!'.?)(?!')(?:(?<!\p{White_Space})|(?=\p{White_Space}))")
 
+# A long piece of white space. Matching a million characters of it overflows the leaves' encoder.
+_LONG_BLANK = regex.compile(r"(?<!\p{White_Space})(\p{White_Space}{10000,})(?!\P{White_Space})")
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -54,8 +57,15 @@ class Tokenizer:
 
     @cached_property
     def _leaves(self) -> tiktoken.Encoding:
+        return self._encoding(SPLIT_PATTERN)
+
+    @cached_property
+    def _blanks(self) -> tiktoken.Encoding:
+        return self._encoding(r"\s+")
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
         return tiktoken.Encoding(
-            "leaves", pat_str=SPLIT_PATTERN, mergeable_ranks=dict(self.ranks), special_tokens={}
+            "pieces", pat_str=pattern, mergeable_ranks=dict(self.ranks), special_tokens={}
         )
 
     def encode(self, text: str) -> list[int]:
@@ -82,13 +92,20 @@ class Tokenizer:
         while True:
             back, start = self._edge(text, seam, left, back, -1)
             ahead, end = self._edge(text, seam, right, ahead, +1)
-            window = self._leaves.encode_ordinary(text[start:end])
+            window = self._encode_window(text[start:end])
             left_stays = back == len(left) or window[0] == left[-back]
             right_stays = ahead == len(right) or window[-1] == right[ahead - 1]
             if left_stays and right_stays:
                 return left[:-back] + window + right[ahead:]
             back, ahead = back if left_stays else 2 * back, ahead if right_stays else 2 * ahead
 
+    def _encode_window(self, text: str) -> list[int]:
+        """Encode the text around a seam. Unlike a leaf, it may have grown to any length."""
+        ids = []
+        for number, part in enumerate(_LONG_BLANK.split(text)):
+            ids += (self._blanks if number % 2 else self._leaves).encode_ordinary(part)
+        return ids
+
     def _edge(
         self, text: str, seam: int, ids: list[int], count: int, direction: int
     ) -> tuple[int, int]:

@@ -54,6 +54,18 @@ def test_ids_follow_from_merging_by_rank(ranks):
     assert Tokenizer(ranks, 8).encode(text) == list(merge_by_merge(ranks, text))
 
 
+@pytest.mark.parametrize("ending", ["", "x", " x", "\t'll"])
+def test_long_blanks_are_encoded_as_one_piece(ranks, ending):
+    text = "a" + "\n" * 50_001 + ending + "\n" * 30_002 + ending
+    assert Tokenizer(ranks).encode(text) == in_one_go(ranks)(text)
+
+
+def test_millions_of_blank_lines_are_encoded():
+    tokenizer = Tokenizer.load()
+    pair, single, letter = (tokenizer.ranks[token] for token in (b"\n\n", b"\n", b"x"))
+    assert tokenizer.encode("\n" * 2_000_001 + "x") == [pair] * 1_000_000 + [single, letter]
+
+
 def test_odd_rows_make_the_round_trip(spark):
     tokenizer = Tokenizer.load()
     whole = in_one_go(tokenizer.ranks)
