@@ -5,17 +5,16 @@ Contexts grow one word at a time while they stay frequent. One is retained if it
 distribution diverges enough from that of its suffix, and then so are all its suffixes. A token is
 predicted from the longest retained context that precedes it.
 
-The root is the add-one distribution over the whole vocabulary, which grows with the corpus and so
-stays a distributed table. The rest of the tree is counted over every training token, but holds only
-word sequences with a share of at least ``min_share`` of them. There can be no more than
-``1 / min_share`` of those per length, whatever the corpus, which is why tasks may have a copy.
+The root is the add-one distribution over the whole vocabulary. The tree grows with the corpus, so
+it is counted, smoothed and pruned in distributed tables, under the keys of ``word_sequences``.
 
-Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token.
+A token's log probability is the root's, plus what each retained context before it changes against
+its own suffix. So a text's score is a sum of weights, one for each word sequence in it.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,64 +24,60 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swellframe.llm.batches import (
-    Words,
-    group_sums,
-    owners_of,
-    slices,
-    split_words,
-    whole_text,
-    with_results,
-)
+from swellframe.llm.batches import owners_of, slices, whole_text, with_results
 from swellframe.llm.tables import stored
+from swellframe.llm.word_sequences import (
+    ALPHABET_SIZE,
+    KeyFilter,
+    Sequences,
+    key_filter,
+    key_hashes,
+    spell,
+    split_tokens,
+)
 
-END = ""
-
-# The end token is always the first symbol of the alphabet. Whatever is not frequent is absent.
-_END_SYMBOL, _ABSENT = 0, -1
-
-
-class Level(NamedTuple):
-    """The contexts of one length, and the frequent sequences that extend them by a word.
-
-    Attributes:
-        keys: Per sequence, the number of its context times the alphabet's size, plus its symbol.
-        log_next: Per sequence, the log10 probability of its last word after its context.
-        log_rest: Per context, what any other word's log10 probability gains over the suffix's.
-        retained: Per context, whether it is a node of the tree.
-    """
+# Tasks have a copy of so many weights. The others are joined, which gives the same scores.
+MAX_HEAD_ROWS = 500_000
 
-    keys: pd.Index
-    log_next: np.ndarray
-    log_rest: np.ndarray
-    retained: np.ndarray
+# The keys are joined in parts, one after the other, so that only one part's shuffle is on disk.
+_JOIN_PARTS = 3
 
 
 class SuffixTree(NamedTuple):
     """A fitted model.
 
     Attributes:
-        vocabulary: Every training ``token`` with its ``count``.
         n_tokens: The number of training tokens.
         root_total: The root's denominator: that number plus the vocabulary's size plus one.
-        alphabet: The frequent tokens, numbered by their position.
-        counts: Their counts.
-        levels: The contexts of one word, of two, and so on.
+        max_depth: The most words in a context.
+        alphabet: The commonest tokens, which keys abbreviate.
+        states: Every retained ``context``, how often it was ``seen``, and ``log_rest``: what a word
+            without a probability of its own gains there over the suffix's log10 probability.
+        weights: By ``key``, every training token and every frequent extension of a state, with its
+            ``count`` and the ``weight`` that each occurrence adds to the root's score.
     """
 
-    vocabulary: DataFrame
     n_tokens: int
     root_total: int
+    max_depth: int
     alphabet: pa.Array
+    states: DataFrame
+    weights: DataFrame
+
+
+class _Head(NamedTuple):
+    """The commonest rows of a tree's weights."""
+
+    hashes: pd.Index
+    keys: pa.Array
     counts: np.ndarray
-    levels: list[Level]
+    weights: np.ndarray
 
 
 def fit_suffix_tree(
     docs: DataFrame,
     text_col: str = "text",
     max_depth: int = 4,
-    min_share: float = 1e-6,
     min_count: int = 3,
     prior_tokens: float = 10.0,
     strictness: float = 1.0,
@@ -94,8 +89,7 @@ def fit_suffix_tree(
 
     Args:
         max_depth: The most words in a context.
-        min_share: The least share of all tokens that makes a word sequence frequent.
-        min_count: The least count that does, which decides in a small corpus.
+        min_count: The least count that makes a word sequence frequent, in a corpus of any size.
         prior_tokens: How many tokens' worth of its suffix's distribution smooths that of a context.
         strictness: A factor on the divergence that a context must show; 1 is the Bayesian
             information criterion.
@@ -104,24 +98,31 @@ def fit_suffix_tree(
     counted = texts.mapInArrow(_count_tokens, "token string, count long")
     vocabulary = stored(counted.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
     n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    frequent = F.col("count") >= max(min_count, math.ceil(min_share * n_tokens))
-    letters = vocabulary.where(frequent | (F.col("token") == END)).toArrow().sort_by("token")
-    alphabet, counts = letters["token"].combine_chunks(), [letters["count"].to_numpy()]
-
-    spelt = with_results(texts, texts["text"], partial(_spell, alphabet), {"symbols": "array<int>"})
-    spelt = stored(spelt.select("symbols"), "symbols")
-    keys: list[pd.Index] = []
-    while len(keys) < max_depth and len(counts[-1]):
-        count = partial(_count_extensions, len(alphabet), tuple(keys))
-        totals = spelt.mapInArrow(count, "key long, count long").groupBy("key")
-        found = totals.agg(F.sum("count").alias("count")).where(frequent).toArrow().sort_by("key")
-        keys.append(pd.Index(found["key"].to_numpy()))
-        counts.append(found["count"].to_numpy())
-
     root_total = n_tokens + n_distinct + 1
+    commonest = vocabulary.orderBy(F.desc("count"), "token").limit(ALPHABET_SIZE)
+    alphabet = pa.array([row.token for row in commonest.collect()], pa.string())
+    spelt = with_results(
+        vocabulary, F.col("token"), lambda tokens: [spell(alphabet, tokens)], {"key": "string"}
+    )
+    from_root = ((F.col("count") + 1) / root_total).alias("probability")
+    words = stored(spelt.select("key", "count", from_root), "words")
+
+    frequent = F.col("count") >= min_count
+    level, levels, filters = words.where(frequent), [], []
+    for depth in range(1, max_depth + 1):
+        filters.append(key_filter(level))
+        count = partial(_count_extensions, alphabet, tuple(filters))
+        totals = texts.mapInArrow(count, "key string, count long").groupBy("key")
+        found = totals.agg(F.sum("count").alias("count")).where(frequent)
+        level = stored(_smooth(found, level, depth, prior_tokens), "sequences")
+        levels.append(level)
+
+    none = _smooth(words.limit(0), words, 1, prior_tokens)
+    sequences = reduce(DataFrame.unionByName, levels, none)
     price = strictness * math.log(max(n_tokens, 1)) / 2
-    levels = _grow(keys, counts, root_total, prior_tokens, price)
-    return SuffixTree(vocabulary, n_tokens, root_total, alphabet, counts[0], levels)
+    states = stored(_retain(sequences, prior_tokens, price), "states")
+    weights = stored(_weigh(words, sequences, states), "weights")
+    return SuffixTree(n_tokens, root_total, max_depth, alphabet, states, weights)
 
 
 def score_texts(
@@ -129,9 +130,8 @@ def score_texts(
 ) -> DataFrame:
     """Score every whole text.
 
-    Frequent words are scored where the text lies. A rare word always falls back on the root, so its
-    count is a separate term of the sum, and only those words are joined with the vocabulary. The
-    join so has no hot training word, and no text is shuffled.
+    The commonest sequences are scored where the text lies, and all others that the tree may hold
+    are joined with its weights. The join so has no hot training sequence, and no text is shuffled.
 
     A null text counts as empty and is scored for its end token. Ids may be null or repeated; rows
     that are equal in id and text give one result. Other columns are ignored.
@@ -143,19 +143,23 @@ def score_texts(
     texts = docs.select(docs[id_col].alias("doc_id"), whole_text(docs[text_col]).alias("text"))
     types = {
         "sums": "struct<n_tokens: long, n_known: long, base_score: double, score: double>",
-        "rare": "array<struct<token: string, times: long>>",
+        "rare": "array<struct<key: string, times: long>>",
     }
-    score = partial(_score_locally, tree.alphabet, tree.counts, tree.root_total, tree.levels)
+    head, known = _head(tree.weights), key_filter(tree.weights)
+    score = partial(_score_locally, tree.alphabet, tree.root_total, tree.max_depth, head, known)
     scored = with_results(texts.withColumn("check", F.hash("text")), texts["text"], score, types)
     scored = stored(scored.drop("text"), "scores")
 
-    known = scored.select("doc_id", "check", F.inline("rare")).join(tree.vocabulary, "token")
-    gain = F.col("times") * F.log10(F.col("count") + 1)
-    gains = known.groupBy("doc_id", "check").agg(
-        F.sum("times").alias("found"), F.sum(gain).alias("gain")
+    rare = scored.select("doc_id", "check", F.inline("rare"))
+    parts = (F.pmod(F.xxhash64("key"), F.lit(_JOIN_PARTS)) == n for n in range(_JOIN_PARTS))
+    gains = reduce(
+        DataFrame.union,
+        (stored(_gains(rare.where(part), tree.weights.where(part)), "gains") for part in parts),
     )
     copies = F.count("sums")
-    found, gain = (F.coalesce(F.sum(name), F.lit(0)) / copies for name in ("found", "gain"))
+    found, gain, weight = (
+        F.coalesce(F.sum(name), F.lit(0)) / copies for name in ("found", "gain", "weight")
+    )
     return (
         scored.drop("rare")
         .unionByName(gains, allowMissingColumns=True)
@@ -164,133 +168,153 @@ def score_texts(
             F.max("sums.n_tokens").alias("n_tokens"),
             (F.max("sums.n_known") + found.cast("long")).alias("n_known"),
             (F.max("sums.base_score") + gain).alias("base_score"),
-            (F.max("sums.score") + gain).alias("score"),
+            (F.max("sums.score") + gain + weight).alias("score"),
         )
         .drop("check")
     )
 
 
-def _tokens(texts: pa.Array) -> Words:
-    vocabulary, codes, offsets = split_words(pc.ascii_lower(texts))
-    return Words(
-        pa.concat_arrays([vocabulary, pa.array([END], vocabulary.type)]),
-        np.insert(codes, offsets[1:], len(vocabulary)),
-        offsets + np.arange(len(offsets)),
-    )
-
-
-def _symbols(alphabet: pa.Array, tokens: Words) -> np.ndarray:
-    return pc.index_in(tokens.vocabulary, alphabet).fill_null(_ABSENT).to_numpy()[tokens.codes]
-
-
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in slices(batch.column(0) for batch in batches):
-        tokens = _tokens(texts)
+        tokens = split_tokens(texts)
         yield pa.record_batch({"token": tokens.vocabulary, "count": np.bincount(tokens.codes)})
 
 
-def _spell(alphabet: pa.Array, texts: pa.Array) -> list[pa.Array]:
-    tokens = _tokens(texts)
-    return [pa.ListArray.from_arrays(tokens.offsets, _symbols(alphabet, tokens))]
-
-
-def _walk(
-    symbols: np.ndarray, alphabet_size: int, keys: Sequence[pd.Index]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For lengths 1, 2, ...: the positions at which frequent sequences end, and their numbers."""
-    ends = np.flatnonzero(symbols != _ABSENT)
-    numbers = symbols[ends].astype(np.int64)
-    yield ends, numbers
-    for known in keys:
-        ends, wanted = _extensions(symbols, alphabet_size, ends, numbers)
-        numbers = known.get_indexer(wanted)
-        ends, numbers = ends[numbers != _ABSENT], numbers[numbers != _ABSENT]
-        yield ends, numbers
-
-
-def _extensions(
-    symbols: np.ndarray, alphabet_size: int, ends: np.ndarray, numbers: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Ends and keys of the sequences, one word longer, whose prefix and suffix are frequent."""
-    extends = np.flatnonzero((np.diff(ends) == 1) & (symbols[ends[:-1]] != _END_SYMBOL))
-    longer_ends = ends[extends] + 1
-    return longer_ends, numbers[extends] * alphabet_size + symbols[longer_ends]
-
-
 def _count_extensions(
-    alphabet_size: int, keys: Sequence[pd.Index], batches: Iterator[pa.RecordBatch]
+    alphabet: pa.Array, filters: Sequence[KeyFilter], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Count the sequences, one word longer, whose prefix and suffix may both be frequent."""
     for texts in slices(batch.column(0) for batch in batches):
-        symbols = texts.flatten().to_numpy()
-        *_, longest = _walk(symbols, alphabet_size, keys)
-        _, wanted = _extensions(symbols, alphabet_size, *longest)
-        yield pa.record_batch(list(np.unique(wanted, return_counts=True)), ["key", "count"])
+        sequences = Sequences(alphabet, texts)
+        for frequent in filters:
+            ends_frequent = np.zeros(len(sequences.tokens.codes), bool)
+            ends_frequent[sequences.ends] = frequent.passes(sequences.hashes)[sequences.numbers]
+            sequences.lengthen(ends_frequent[sequences.ends] & ends_frequent[sequences.ends - 1])
+        counts = np.bincount(sequences.numbers)
+        yield pa.record_batch({"key": sequences.keys(np.arange(len(counts))), "count": counts})
+
+
+def _smooth(counts: DataFrame, shorter: DataFrame, depth: int, prior: float) -> DataFrame:
+    """Each sequence's ``probability`` after its ``context``, and that of its suffix."""
+    ends = {
+        "context": F.substring_index("key", " ", depth),
+        "suffix": F.substring_index("key", " ", -depth),
+    }
+    probability = (F.col("count") + prior * F.col("inherited")) / (F.col("seen") + prior)
+    return (
+        counts.withColumns(ends)
+        .join(shorter.selectExpr("key AS suffix", "probability AS inherited"), "suffix")
+        .join(shorter.selectExpr("key AS context", "count AS seen"), "context")
+        .select("key", "count", "context", "seen", "inherited", probability.alias("probability"))
+    )
 
 
-def _grow(
-    keys: list[pd.Index], counts: list[np.ndarray], root_total: int, prior: float, price: float
-) -> list[Level]:
-    """Smooth every context's distribution, and retain those whose divergence pays its ``price``.
+def _retain(sequences: DataFrame, prior: float, price: float) -> DataFrame:
+    """The contexts whose divergence pays its ``price``, and all their suffixes.
 
     A context has a probability of its own for each frequent next word, and scales its suffix's
     probabilities of all other words to fill the rest. ``price`` is in nats per such probability.
     """
-    alphabet_size, levels, parents = len(counts[0]), [], []
-    probability, parent = (counts[0] + 1) / root_total, None
-    for depth, level_keys in enumerate(keys):
-        seen, count = counts[depth], counts[depth + 1]
-        context, symbol = np.divmod(level_keys.to_numpy(), alphabet_size)
-        per_context = partial(np.bincount, context, minlength=len(seen))
-        suffix = symbol
-        if depth:
-            suffix = keys[depth - 1].get_indexer(parent[context] * alphabet_size + symbol)
-        inherited = probability[suffix]
-        probability = (count + prior * inherited) / (seen[context] + prior)
-        rest_count = seen - per_context(count)
-        rest_inherited = np.maximum(1 - per_context(inherited), np.finfo(float).eps)
-        scale = (rest_count / rest_inherited + prior) / (seen + prior)
-        divergence = per_context(count * np.log(probability / inherited))
-        divergence = divergence + rest_count * np.log(scale)
-        retained = (divergence > price * per_context()) & (per_context() > 0)
-        levels.append(Level(level_keys, np.log10(probability), np.log10(scale), retained))
-        parents.append(parent)
-        parent = suffix
-    for depth in range(len(levels) - 1, 0, -1):
-        levels[depth - 1].retained[parents[depth][levels[depth].retained]] = True
-    return levels
+    rest_count = F.col("seen") - F.sum("count")
+    rest_inherited = F.greatest(1 - F.sum("inherited"), F.lit(math.ulp(1.0)))
+    scale = (rest_count / rest_inherited + prior) / (F.col("seen") + prior)
+    divergence = F.sum(F.col("count") * F.log(F.col("probability") / F.col("inherited")))
+    divergence = divergence + rest_count * F.log(scale)
+    contexts = sequences.groupBy("context", "seen").agg(
+        F.log10(scale).alias("log_rest"), (divergence > price * F.count("*")).alias("diverges")
+    )
+    contexts = stored(contexts, "contexts")
+    parts = F.split("context", " ")
+    suffixes = F.transform(
+        parts, lambda _, start: F.concat_ws(" ", F.slice(parts, start + 1, F.size(parts)))
+    )
+    retained = contexts.where("diverges").select(F.explode(suffixes).alias("context")).distinct()
+    return contexts.join(retained, "context", "left_semi").drop("diverges")
+
+
+def _weigh(words: DataFrame, sequences: DataFrame, states: DataFrame) -> DataFrame:
+    """A state scales whatever follows it; a frequent next word trades that for its own ratio."""
+    own = F.log10(F.col("probability") / F.col("inherited")) - F.col("log_rest")
+    return (
+        words.select("key", "count", F.lit(0.0).alias("weight"))
+        .union(states.select("context", "seen", "log_rest"))
+        .union(sequences.join(states.drop("seen"), "context").select("key", "count", own))
+        .groupBy("key", "count")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _gains(rare: DataFrame, weights: DataFrame) -> DataFrame:
+    """What sequences outside the head add to their texts' known tokens, base score and score."""
+    word_times = F.when(~F.col("key").contains(" "), F.col("times"))
+    return (
+        rare.join(weights, "key")
+        .groupBy("doc_id", "check")
+        .agg(
+            F.sum(word_times).alias("found"),
+            F.sum(word_times * F.log10(F.col("count") + 1)).alias("gain"),
+            F.sum(F.col("times") * F.col("weight")).alias("weight"),
+        )
+    )
+
+
+def _head(weights: DataFrame) -> _Head:
+    sizes = weights.groupBy("count").agg(F.count("*").alias("rows")).toArrow()
+    sizes = sizes.sort_by([("count", "descending")])
+    too_many = np.cumsum(sizes["rows"].to_numpy()) > MAX_HEAD_ROWS
+    floor = int(sizes["count"].to_numpy()[too_many].max(initial=0))
+    rows = weights.where(F.col("count") > floor).toArrow()
+    keys = rows["key"].combine_chunks()
+    # Of keys with one hash, all but the first are left to the join.
+    hashes, firsts = np.unique(key_hashes(keys), return_index=True)
+    values = (rows[name].to_numpy()[firsts] for name in ("count", "weight"))
+    return _Head(pd.Index(hashes), keys.take(firsts), *values)
 
 
 def _score_locally(
-    alphabet: pa.Array, counts: np.ndarray, root_total: int, levels: list[Level], texts: pa.Array
+    alphabet: pa.Array,
+    root_total: int,
+    max_depth: int,
+    head: _Head,
+    known: KeyFilter,
+    texts: pa.Array,
 ) -> list[pa.Array]:
-    """Each text's sums as if its rare words were unknown, and those words."""
-    tokens = _tokens(texts)
-    symbols = _symbols(alphabet, tokens)
-    base = np.log10((np.append(counts, 0) + 1) / root_total)[symbols]
-    score = base.copy()
-    sequences = _walk(symbols, len(alphabet), [level.keys for level in levels])
-    ends, contexts = next(sequences)
-    for level, (longer_ends, longer) in zip(levels, sequences, strict=True):
-        is_state = level.retained[contexts]
-        score[ends[is_state] + 1] += level.log_rest[contexts[is_state]]
-        after_state = level.retained[level.keys.to_numpy()[longer] // len(alphabet)]
-        score[longer_ends[after_state]] = level.log_next[longer[after_state]]
-        ends, contexts = longer_ends, longer
-
-    is_rare = symbols == _ABSENT
-    sums = {
-        "n_tokens": np.diff(tokens.offsets),
-        "n_known": group_sums(~is_rare, tokens.offsets).astype(np.int64),
-        "base_score": group_sums(base, tokens.offsets),
-        "score": group_sums(score, tokens.offsets),
-    }
-    pairs = owners_of(tokens.offsets)[is_rare] << 32 | tokens.codes[is_rare]
-    pairs, times = np.unique(pairs, return_counts=True)
-    rare = [tokens.vocabulary.take(pairs & 0xFFFFFFFF), times]
+    """Each text's sums over the sequences of the head, and the keys of those that are to join."""
+    sequences = Sequences(alphabet, texts)
+    owners, n_tokens = owners_of(sequences.tokens.offsets), np.diff(sequences.tokens.offsets)
+    per_text = partial(np.bincount, minlength=len(texts))
+    weight, rare_owners, rare = np.zeros(len(texts)), [], []
+    for depth in range(max_depth + 1):
+        passed = known.passes(sequences.hashes)
+        keys = sequences.keys(np.flatnonzero(passed))
+        rows = head.hashes.get_indexer(sequences.hashes[passed])
+        same = pc.equal(head.keys.take(pa.array(rows, mask=rows < 0)), keys).fill_null(False)
+
+        chosen = passed[sequences.numbers]
+        owner = owners[sequences.ends[chosen]]
+        key = (np.cumsum(passed) - 1)[sequences.numbers[chosen]]
+        in_head = same.to_numpy(zero_copy_only=False)[key]
+        pairs, times = np.unique(owner[~in_head] << 32 | key[~in_head], return_counts=True)
+        rare_owners.append(pairs >> 32)
+        rare_keys = keys.take(pairs & 0xFFFFFFFF)
+        rare.append(pa.StructArray.from_arrays([rare_keys, times], ["key", "times"]))
+
+        owner, row = owner[in_head], rows[key[in_head]]
+        weight += per_text(owner, head.weights[row])
+        if not depth:
+            n_known = per_text(owner)
+            base = per_text(owner, np.log10(head.counts[row] + 1)) - n_tokens * np.log10(root_total)
+        if depth < max_depth:
+            # The suffix of a sequence with a weight has one too.
+            sequences.lengthen(chosen)
+
+    sums = {"n_tokens": n_tokens, "n_known": n_known, "base_score": base, "score": base + weight}
+    owner = np.concatenate(rare_owners)
+    order = np.argsort(owner, kind="stable")
     return [
         pa.StructArray.from_arrays(list(sums.values()), list(sums)),
         pa.ListArray.from_arrays(
-            np.searchsorted(pairs >> 32, np.arange(len(tokens.offsets))),
-            pa.StructArray.from_arrays(rare, ["token", "times"]),
+            np.searchsorted(owner[order], np.arange(len(texts) + 1)),
+            pa.concat_arrays(rare).take(order),
         ),
     ]

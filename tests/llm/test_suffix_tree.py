@@ -86,12 +86,37 @@ def test_scores_equal_those_of_the_plain_tree(spark):
         chances = [plain.probability(state, word) for word in [*plain.words, b"unknown"]]
         assert sum(chances) == pytest.approx(1)
     assert tree.n_tokens == plain.total
-    assert sum(level.retained.sum() for level in tree.levels) == len(plain.states) - 1
+    assert tree.states.count() == len(plain.states) - 1
     expected = sorted(((doc_id, *plain.row(text)) for doc_id, text in rows), key=repr)
     actual = tuples(score_texts(frame(spark, rows + rows[:2]), tree))
     assert actual == [pytest.approx(row) for row in expected]
 
 
+def test_a_rare_phrase_is_learnt_however_large_the_corpus(spark):
+    training = ["wind " * 10_000] * 310 + ["kelp tangles fins"] * 3
+    rows = [(1, "kelp tangles fins"), (2, "fins tangles kelp")]
+    tree, plain = fit_suffix_tree(frame(spark, enumerate(training))), PlainTree(training)
+
+    assert tree.n_tokens > 3_000_000 and (b"kelp",) in plain.states
+    actual = tuples(score_texts(frame(spark, rows), tree))
+    assert actual == [pytest.approx((doc_id, *plain.row(text))) for doc_id, text in rows]
+
+
+@pytest.mark.parametrize("head_rows", [0, 20])
+def test_scores_do_not_depend_on_how_much_a_task_holds(spark, monkeypatch, head_rows):
+    monkeypatch.setattr("swellframe.llm.suffix_tree.MAX_HEAD_ROWS", head_rows)
+    monkeypatch.setattr("swellframe.llm.suffix_tree.ALPHABET_SIZE", 3)
+    monkeypatch.setattr("swellframe.llm.word_sequences.MAX_FILTER_CELLS", 1)
+    like_keys = '! " # !! !wind'
+    training = [phrases(seed, 12) for seed in range(150)] + [like_keys] * 4
+    rows = [(n, phrases(n, 9)) for n in range(140, 160)] + [(160, like_keys), (161, None)]
+    tree, plain = fit_suffix_tree(frame(spark, enumerate(training))), PlainTree(training)
+
+    assert tree.states.count() == len(plain.states) - 1
+    actual = tuples(score_texts(frame(spark, rows + rows[:2]), tree))
+    assert actual == [pytest.approx((doc_id, *plain.row(text))) for doc_id, text in rows]
+
+
 def test_contexts_help_on_held_out_documents(spark, small_data):
     held_out = text_likelihoods(spark, small_data).where("held_out")
     assert held_out.agg(F.sum("score") > F.sum("base_score")).first()[0]
