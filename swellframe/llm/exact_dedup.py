@@ -10,6 +10,7 @@ Every row's outcome is appended to a ledger, from which the row that stays is ch
 built-in DataFrame functions; no Python runs on the executors.
 """
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -20,8 +21,8 @@ from pyspark.sql.types import StringType, StructType
 
 from swellframe.llm.tables import broadcast_if_small, salted_join, stored
 from swellframe.session import session_settings
+from swellframe.sources.files import Folder
 from swellframe.sources.scratch import scratch_folder
-from swellframe.sources.table import Table
 
 _STATE_SETTINGS = {
     f"spark.sql.streaming.stateStore.{name}": value
@@ -36,6 +37,8 @@ _STATE_SETTINGS = {
     }.items()
 }
 
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def without_white_space(text: Column) -> Column:
     """A text with all ASCII white space deleted."""
@@ -92,10 +95,20 @@ class DedupStream:
         with session_settings(self.spark, _STATE_SETTINGS):
             query = writer.start()
         query.awaitTermination()
-        return _elect(self._ledger().read())
+        return _elect(self._ledger())
+
+    def _ledger(self) -> DataFrame:
+        ledger = Folder(self.spark, f"{self.folder}/ledger")
+        writes = {tag: self._finished_write(tag) for tag in ledger.names()}
+        if unfinished := [tag for tag, path in writes.items() if path is None]:
+            raise RuntimeError(f"{ledger.path} has entries without a finished write: {unfinished}")
+        return self.spark.read.parquet(*writes.values())
 
-    def _ledger(self) -> Table:
-        return Table(self.spark, f"{self.folder}/ledger")
+    def _finished_write(self, tag: str) -> str | None:
+        """The folder of the attempt at a batch that Spark has committed, if there is one."""
+        attempts = Folder(self.spark, f"{self.folder}/ledger/{tag}")
+        finished = (name for name in attempts.names() if attempts.has(f"{name}/_SUCCESS"))
+        return next((f"{attempts.path}/{name}" for name in finished), None)
 
     def _text(self) -> Column:
         return F.coalesce(self.text_col, F.lit(""))
@@ -130,7 +143,7 @@ class DedupStream:
     def _record(self, batch: DataFrame, tag: str, schema: StructType) -> None:
         # Reading the batch is what commits the state, so a repeated batch must be read as well.
         batch = stored(batch, "digests")
-        if self._ledger().has_tag(tag):
+        if self._finished_write(tag):
             return
         rows = batch.where(F.col("first").isNull()).select("digest", "row.*")
         firsts = batch.where(F.col("first").isNotNull()).select(
@@ -139,7 +152,9 @@ class DedupStream:
         sightings = stored(salted_join(rows, firsts, "digest", "place"), "sightings")
         hits = sightings.where(F.col("place") != F.col("first_place"))
         collisions = self._collisions(hits.select("place", "first_place"), schema)
-        self._ledger().append(sightings.join(collisions, "place", "left"), tag)
+        # Each attempt has a folder of its own, so a retry need not delete what a stopped run left.
+        attempt = f"{self.folder}/ledger/{tag}/{uuid.uuid4().hex}"
+        sightings.join(collisions, "place", "left").write.options(**_MARK_SUCCESS).parquet(attempt)
 
     def _collisions(self, hits: DataFrame, schema: StructType) -> DataFrame:
         """The hits whose bytes differ from those of the first row, with their own bytes."""

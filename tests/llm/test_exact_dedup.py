@@ -2,11 +2,13 @@
 
 import hashlib
 import json
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from swellframe.llm.exact_dedup import DedupStream, drop_exact_copies
@@ -38,21 +40,32 @@ def test_odd_rows_in_a_single_file(spark, tmp_path):
     assert report.where("doc_id = 2").first().digest == hashlib.sha256(b"ab").hexdigest()
 
 
-def test_state_outlives_batches_and_a_crash(spark, tmp_path, break_once):
+def test_state_outlives_batches_and_a_crash(spark, tmp_path, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def stop_before_the_commit(writer, path, **options):
+        write(writer, path, **options)
+        if "/ledger/" in path:
+            Path(path, "_SUCCESS").unlink()
+            raise OSError("power cut")
+
     source, store = tmp_path / "docs", tmp_path / "store"
     stream = DedupStream(spark, str(source), str(store), files_per_batch=1)
     land(source, "1.parquet", [(5, "ab"), (6, "cd")])
     stream.catch_up()
 
     land(source, "2.parquet", [(1, "ab"), (2, "new"), (9, "a b")])
-    break_once("ledger")
-    with pytest.raises(StreamingQueryException, match="power cut"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(DataFrameWriter, "parquet", stop_before_the_commit)
         stream.catch_up()
     same(
         tuples(stream.catch_up(), *VERDICT, "first_id"),
         [(5, 9, 3, False, 5), (1, 9, 3, False, 5), (9, 9, 3, True, 5)]
         + [(6, 6, 1, True, 6), (2, 2, 1, True, 2)],
     )
+    committed = sorted(store.glob("ledger/batch-*/*/_SUCCESS"))
+    assert [pq.read_table(mark.parent).num_rows for mark in committed] == [2, 3]
+    assert len(list(store.glob("ledger/batch-1/*"))) == 2
     settings = json.loads((store / "state/offsets/1").read_text().splitlines()[1])["conf"]
     assert "RocksDB" in settings["spark.sql.streaming.stateStore.providerClass"]
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
