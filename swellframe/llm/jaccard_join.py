@@ -110,7 +110,8 @@ def similar_pairs(
     index = _index(docs, id_col, text_col, similarity)
     apart = index.indexed.select("set_id", "size", F.lit(_NO_CROWD).cast("long").alias("crowd"))
     links = verified_links(_routes(index, apart), index.indexed, similarity, spanning=False)
-    names = index.indexed.select("set_id", "least.key.id")
+    links = stored(links, "links")
+    names = index.indexed.select("set_id", "least.key.id").hint("merge")
     named = links.join(names.toDF("a", "id_a"), "a").join(names.toDF("b", "id_b"), "b")
     ends = F.sort_array(F.array("id_a", "id_b"))
     members = salted_join(index.rows, index.sets.select("digest", "least"), "digest", "key", "left")
@@ -301,6 +302,6 @@ def _components(index: _Index, similarity: Similarity) -> DataFrame:
     )
     leaders = linked.groupBy("component").agg(F.min("least").alias("leader"))
     led = salted_join(linked, leaders, "component", "set_id").select("digest", "leader")
-    sets = index.sets.join(stored(led, "leaders"), "digest", "left")
+    sets = index.sets.join(stored(led, "leaders").hint("merge"), "digest", "left")
     sets = sets.select("digest", F.coalesce("leader", "least").alias("least"))
     return salted_join(index.rows, sets, "digest", "key", "left")

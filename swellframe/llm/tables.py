@@ -10,7 +10,12 @@ from swellframe.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+_BROADCAST_BY_ESTIMATE = "spark.sql.autoBroadcastJoinThreshold"
+_BROADCAST_BY_MEASURE = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 _WHILE_STORING = {
+    # Estimates go by compressed files, and overlook that one text may yield thousands of rows.
+    _BROADCAST_BY_ESTIMATE: "-1",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Once the rows are in shared storage, nothing reads the shuffles that led to them again.
@@ -21,8 +26,13 @@ _WHILE_STORING = {
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into the shared checkpoint folder, where they outlive any executor."""
-    with session_settings(rows.sparkSession, _WHILE_STORING):
+    """Compute rows once into the shared checkpoint folder, where they outlive any executor.
+
+    A side of a join is broadcast only if it is marked so, or once Spark has measured it as small.
+    """
+    conf = rows.sparkSession.conf
+    small = conf.get(_BROADCAST_BY_MEASURE, None) or conf.get(_BROADCAST_BY_ESTIMATE)
+    with session_settings(rows.sparkSession, {**_WHILE_STORING, _BROADCAST_BY_MEASURE: small}):
         return materialize(rows, purpose)
 
 
@@ -42,12 +52,13 @@ def salted_join(
     """Join ``lookup`` to ``rows``, spreading the rows of a hot key over all partitions.
 
     A lookup row is repeated only for the salts that its key's rows really have, so rare keys cost
-    no copies. ``spread_by`` names a column that differs between the rows of one key.
+    no copies. ``spread_by`` names a column that differs between the rows of one key. Both sides
+    grow with the corpus, so neither is broadcast, however small its files are.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    repeated = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    repeated = salted.select(key, "_salt").distinct().join(lookup.hint("merge"), key)
+    return salted.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def balanced_sample(rows: DataFrame, label: str, keys: Sequence[str], max_rows: int) -> DataFrame:

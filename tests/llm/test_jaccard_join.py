@@ -1,6 +1,7 @@
 """The partition join against a comparison of all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -8,10 +9,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from swellframe.llm import jaccard_join, tiles
+from swellframe.llm import jaccard_join, tables, tiles
 from swellframe.llm.components import connected_components
 from swellframe.llm.jaccard_join import drop_near_copies, similar_components, similar_pairs
 from swellframe.llm.segments import Similarity
+from swellframe.sources.scratch import materialize
 from tests.llm.corpus import edited, frame, prose, same, tuples, words
 
 
@@ -81,6 +83,19 @@ def test_a_shared_passage_alone_makes_no_candidates(spark):
     assert jaccard_join._allocated_lookups(index).select("set_id").distinct().count() < 5
 
 
+def test_only_the_counted_sets_are_planned_as_a_broadcast(spark, monkeypatch, capsys):
+    def explained(rows, purpose):
+        rows.explain("formatted")
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(tables, "materialize", explained)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    similar_components(frame(spark, [(1, prose(1, 50)), (2, prose(1, 49))])).explain("formatted")
+    sent = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert [re.sub(r"#\d+L?", "", each) for each in sent] == ["[digest, size, own, lower, least]"]
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+
+
 def test_odd_rows(spark):
     long = words(1, 60_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS"), (5, "two\tWORDS")]
