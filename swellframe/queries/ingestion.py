@@ -8,6 +8,7 @@ from swellframe.config import DEFAULT_SETTINGS, Settings
 from swellframe.functions.times import date_of, instant_of, wall_clock
 from swellframe.jobs import backfill, bronze
 from swellframe.plans import audit
+from swellframe.session import small_sorts
 from swellframe.sources import feeds
 from swellframe.sources.archive import Archive, with_archive_place
 from swellframe.sources.inputs import read_bronze, read_input
@@ -149,7 +150,8 @@ def repair_failed_windows(
 def _backfilled(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     existing = read_input(spark, data_dir, f"bronze_{feed.name}")
-    backfill.adopt(warehouse, {feed.name: backfill.distinct_readings(existing, feed)})
+    with small_sorts(existing):
+        backfill.adopt(warehouse, {feed.name: backfill.distinct_readings(existing, feed)})
     return backfill.backfill(warehouse, _payloads(spark, data_dir), feed)
 
 

@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from swellframe.functions.times import HOUR
+from swellframe.operators.frames import conform
 from swellframe.operators.ranking import value_range
 from swellframe.plans import hourly, quality, sessions, silver, star
 from swellframe.queries import shared
 from swellframe.queries.catalog import QUERIES
 from swellframe.sources import feeds, payloads
-from swellframe.sources.inputs import read_input
+from swellframe.sources.inputs import input_path, read_input
 from swellframe.sources.scratch import materialize
 from swellframe.streaming.arrivals import watch
+from tests.stages import stages_run
 from tests.tables import bronze_tables, tuples, values
 
 
@@ -147,6 +149,22 @@ def test_copies_of_a_swell_record_collapse_before_the_shuffle(fixed_plans, awkwa
     assert shuffled_rows(silver.stg_swells(copied)) == shuffled_rows(silver.stg_swells(swells))
 
 
+def test_a_larger_backfill_sorts_in_more_tasks(fixed_plans, empty_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("swellframe.session.SPLIT_BYTES", 32 << 10, raising=False)
+    monkeypatch.setattr("swellframe.session.ROWS_PER_SORT", 4_000, raising=False)
+    readings = fixed_plans.range(60_000).selectExpr("id AS record_id", "1 AS spot_id", "id epoch_s")
+    for name, rows in {"bronze_swells": readings, "feed_payloads": readings.limit(0)}.items():
+        writer = conform(rows, read_input(fixed_plans, empty_data, name).schema).write
+        writer.option("parquet.block.size", 16 << 10).parquet(input_path(str(tmp_path), name))
+    settings = fixed_plans.conf.getAll
+
+    with stages_run(fixed_plans) as stages:
+        merged = QUERIES["backfill_swells"](fixed_plans, str(tmp_path))
+    assert merged.count() == 60_000 and fixed_plans.conf.getAll == settings
+    assert 1_000 < max(each.shuffleWriteRecords() / each.numTasks() for each in stages) < 5_000
+    assert 1_000 < max(each.shuffleReadRecords() / each.numTasks() for each in stages) < 5_000
+
+
 def test_a_regular_series_shuffles_a_small_share_of_its_hours(fixed_plans):
     hours = fixed_plans.range(32_000).selectExpr(
         "1L AS spot_id", f"id * {HOUR} AS epoch_s", "1D AS speed"
