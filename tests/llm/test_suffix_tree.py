@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from swellframe.llm.queries import text_likelihoods
 from swellframe.llm.suffix_tree import fit_suffix_tree, score_texts
-from tests.llm.corpus import frame, prose, tuples
+from swellframe.session import session_settings
+from tests.llm.corpus import frame, prose, tuples, words
+from tests.stages import stages_run
 
 
 def tokens(text):
@@ -117,6 +119,26 @@ def test_scores_do_not_depend_on_how_much_a_task_holds(spark, monkeypatch, head_
     assert actual == [pytest.approx((doc_id, *plain.row(text))) for doc_id, text in rows]
 
 
+def test_scores_do_not_depend_on_the_number_of_buckets(spark, monkeypatch):
+    monkeypatch.setattr("swellframe.llm.suffix_tree.MAX_HEAD_ROWS", 0)
+    monkeypatch.setattr("swellframe.llm.suffix_tree._TEXT_BYTES_PER_BUCKET", 1_000)
+    monkeypatch.setattr("swellframe.llm.suffix_tree._WEIGHTS_PER_BUCKET", 5)
+    training = [phrases(seed, 12) for seed in range(150)]
+    rows = [(n, phrases(n, 9)) for n in range(140, 160)] + [(160, None)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        tree, plain = fit_suffix_tree(frame(spark, enumerate(training))), PlainTree(training)
+        actual = tuples(score_texts(frame(spark, rows), tree))
+    assert actual == [pytest.approx((doc_id, *plain.row(text))) for doc_id, text in rows]
+
+
+def test_sequences_are_counted_without_shuffling_a_row_for_each(spark):
+    chance, vocabulary = random.Random(1), words(1, 1_000)
+    texts = [" ".join(chance.choices(vocabulary, k=1_000)) for _ in range(50)]
+    with stages_run(spark) as stages:
+        fit_suffix_tree(frame(spark, enumerate(texts)), max_depth=1)
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 5_000
+
+
 def test_contexts_help_on_held_out_documents(spark, small_data):
     held_out = text_likelihoods(spark, small_data).where("held_out")
     assert held_out.agg(F.sum("score") > F.sum("base_score")).first()[0]
