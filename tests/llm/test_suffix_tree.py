@@ -139,6 +139,28 @@ def test_sequences_are_counted_without_shuffling_a_row_for_each(spark):
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 5_000
 
 
+def test_frequent_sequences_are_weighed_without_shuffling_a_row_for_each(spark):
+    chance, vocabulary = random.Random(1), words(1, 300)
+    texts = [" ".join(chance.choices(vocabulary, k=1_000)) for _ in range(10)]
+    with stages_run(spark) as stages:
+        tree = fit_suffix_tree(frame(spark, enumerate(texts * 8)))
+        score_texts(frame(spark, enumerate(texts)), tree).collect()
+    assert tree.states.count() > 5_000
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 5_000
+
+
+def test_the_training_texts_are_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def watched(text):
+        reads.add(1)
+        return text
+
+    docs = frame(spark, enumerate(phrases(seed, 12) for seed in range(20)))
+    fit_suffix_tree(docs.withColumn("text", F.udf(watched).asNondeterministic()("text")))
+    assert reads.value == 20
+
+
 def test_contexts_help_on_held_out_documents(spark, small_data):
     held_out = text_likelihoods(spark, small_data).where("held_out")
     assert held_out.agg(F.sum("score") > F.sum("base_score")).first()[0]

@@ -1,8 +1,11 @@
-"""Which side of a join is sent to every task."""
+"""Which side of a join is sent to every task, and how long stored rows last."""
+
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from swellframe.llm.tables import broadcast_if_small, stored
+from swellframe.llm.tables import broadcast_if_small, stored, stored_meanwhile
 
 
 @pytest.mark.parametrize(("count", "is_broadcast"), [(100, True), (101, False)])
@@ -12,3 +15,12 @@ def test_rows_are_broadcast_by_their_count_and_not_their_files(spark, capsys, co
     kept.explain()
     assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast
     assert kept.count() == 200 - count
+
+
+def test_rows_stored_for_a_block_free_their_own_folder_and_no_other(spark):
+    with stored_meanwhile(spark.range(5), "numbers") as rows:
+        folder = Path(urlparse(rows.inputFiles()[0]).path).parents[1]
+        lasting = stored(rows, "numbers")
+        assert folder.exists()
+    assert not folder.exists()
+    assert sorted(row.id for row in lasting.collect()) == [0, 1, 2, 3, 4]
