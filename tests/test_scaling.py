@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swellframe.functions.times import HOUR
+from swellframe.jobs import backfill, layers
 from swellframe.operators.frames import conform
 from swellframe.operators.ranking import value_range
 from swellframe.plans import hourly, quality, sessions, silver, star
@@ -15,6 +16,7 @@ from swellframe.sources import feeds, payloads
 from swellframe.sources.inputs import input_path, read_input
 from swellframe.sources.scratch import materialize
 from swellframe.streaming.arrivals import watch
+from tests.compare import assert_same_rows
 from tests.stages import stages_run
 from tests.tables import bronze_tables, tuples, values
 
@@ -165,6 +167,23 @@ def test_a_larger_backfill_sorts_in_more_tasks(fixed_plans, empty_data, tmp_path
     assert 1_000 < max(each.shuffleReadRecords() / each.numTasks() for each in stages) < 5_000
 
 
+def test_a_long_history_is_stored_and_cleaned_in_one_small_shuffle(spark, warehouse, empty_data):
+    readings = spark.range(120_000).selectExpr(
+        "id AS record_id",
+        "id DIV 1200 AS spot_id",
+        f"id % 1200 * {HOUR} AS epoch_s",
+        "pmod(hash(id), 400) / 10 AS speed",
+    )
+    wind = conform(readings, read_input(spark, empty_data, "bronze_wind").schema)
+    with stages_run(spark) as stages:
+        backfill.adopt(warehouse, {"wind": wind})
+        layers.build_silver(warehouse, warehouse.bronze(["wind"]))
+    stored = warehouse.table("stg_wind").read()
+    assert 0 < sum(each.shuffleWriteBytes() for each in stages) < 5 * 120_000
+    assert len(stored.inputFiles()) == 2
+    assert_same_rows(stored, silver.stg_wind(wind))
+
+
 def test_a_regular_series_shuffles_a_small_share_of_its_hours(fixed_plans):
     hours = fixed_plans.range(32_000).selectExpr(
         "1L AS spot_id", f"id * {HOUR} AS epoch_s", "1D AS speed"
