gold_layer_build: hand readings to Arrow more cheaply

Symptom: Storing silver and gold took 1,853 CPU seconds per input GB, and the costliest stage only passed silver rows on to be packed.
Evidence: A JVM profile had 35% of task samples in Spark measuring the Arrow batch again after every row, and each row for the fact carried the empty columns of six other series.
Fix: End those batches at 4,096 rows instead of at a byte count, and pack each series with only its own columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3188 -> 2071 s, shuffle 1.29 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 864 -> 864 MB; at 6 GB of input CPU 15491 -> 9479 s, shuffle 7.59 -> 7.52 GB, spill 0.00 -> 0.00 GB, read 9.47 -> 9.47 GB, longest task 75 -> 13 s, peak JVM execution memory of a task 856 -> 856 MB; with hot keys, at 1 GB of input CPU 3444 -> 2236 s, shuffle 1.29 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 864 -> 864 MB.

@@ -17,6 +17,7 @@ from swellframe.operators.areas import divide, gather
 from swellframe.operators.frames import stack
 from swellframe.plans import condition_marts, marts, sessions, silver, star
 from swellframe.plans.star import DIMENSION_KEYS, Star
+from swellframe.session import batches_by_rows
 from swellframe.sources.inputs import ALL_SERIES, HOURLY_SERIES, reading_time
 from swellframe.sources.warehouse import Warehouse
 
@@ -101,7 +102,8 @@ def build_dimensions(
         "dim_swell": partial(star.dim_swell, series["swells"]),
         "dim_weather": lambda: star.dim_weather(*air, divide(*air)),
     }
-    require_success(store_tables(warehouse, builders, run_id))
+    with batches_by_rows(warehouse.spark):
+        require_success(store_tables(warehouse, builders, run_id))
 
 
 def build_fact(

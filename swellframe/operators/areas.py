@@ -5,7 +5,7 @@ window, join and partitioned write. Here they travel once, as compressed columns
 partitioned by area. Whatever has the column ``AREA`` among its keys then needs no further shuffle.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -69,23 +69,30 @@ def divide(*frames: DataFrame) -> Areas | None:
     return Areas(spots, days, max(total // ROWS_PER_SORT + 1, cores))
 
 
-def gather(rows: DataFrame, areas: Areas | None) -> DataFrame:
+def gather(rows: DataFrame | Sequence[DataFrame], areas: Areas | None) -> DataFrame:
     """The rows with the column ``AREA`` and partitioned by it; without areas, just the rows.
 
+    Several frames arrive as their ``union_all``, but each travels with its own columns only.
+
     Spark takes the result for as small as its packets, so hint a merge join where it is joined.
     """
+    frames = [rows] if isinstance(rows, DataFrame) else rows
+    united = union_all(frames)
     if areas is None:
-        return rows
+        return united
+    schema = united.schema.toNullable()
+    columns = to_arrow_schema(schema)
 
-    @F.arrow_udf(ArrayType(rows.schema.toNullable()))
+    @F.arrow_udf(ArrayType(schema))
     def opened(packets: pa.Array) -> pa.Scalar:
-        table = pq.ParquetFile(packets[0].as_buffer()).read(use_threads=False)
+        sent = pq.ParquetFile(packets[0].as_buffer()).read(use_threads=False)
+        table = pa.concat_tables([columns.empty_table(), sent], promote_options="permissive")
         structs = table.to_struct_array().combine_chunks()
         return pa.ListArray.from_arrays([0, len(structs)], structs)[0]
 
     # Each packet is a window of its own, as a window keeps the partitioning and a map does not.
     return (
-        _packets(rows.withColumn(AREA, areas.number()))
+        union_all(_packets(each.withColumn(AREA, areas.number())) for each in frames)
         .repartition(areas.tasks, AREA)
         .withColumn("number", F.monotonically_increasing_id())
         .withColumn("rows", opened("packet").over(Window.partitionBy(AREA, "number")))
@@ -105,7 +112,7 @@ def align(frames: Mapping[str, DataFrame], areas: Areas | None) -> DataFrame:
         rows = frames[name] if name == spine else frames[name].dropna(subset=_SPOT_TIME)
         return rows.select(*_SPOT_TIME, F.struct(*rows.drop(*_SPOT_TIME).columns).alias(name))
 
-    rows = gather(union_all(map(nested, frames)), areas)
+    rows = gather([nested(name) for name in frames], areas)
     least = rows.groupBy(*area_of(rows), *_SPOT_TIME).agg(*(F.min(n).alias(n) for n in frames))
     return least.where(F.isnotnull(spine))
 

@@ -19,6 +19,13 @@ _RISING_COLUMNS = (
     "datetime_local",
 )
 
+# Under any lower byte limit, Spark measures every column of an Arrow batch again after each row.
+# Instead, a batch ends at the number of rows that Spark's Parquet reader holds at once anyway.
+_BATCHES_BY_ROWS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "4096",
+}
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
@@ -70,9 +77,15 @@ def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {name: str(size) for name, size in sizes.items()})
 
 
+def batches_by_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Bound Arrow batches by rows, not bytes. For short rows, such as readings to be gathered."""
+    return session_settings(spark, _BATCHES_BY_ROWS)
+
+
 def bulk_work(spark: SparkSession) -> AbstractContextManager[None]:
     """Write compact files from splits that a task can sort, and join gathered rows in place."""
     settings = {
+        **_BATCHES_BY_ROWS,
         "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES * 2),
         "spark.sql.files.openCostInBytes": str(SPLIT_BYTES // 32),
         "spark.sql.requireAllClusterKeysForCoPartition": "false",

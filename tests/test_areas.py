@@ -7,9 +7,10 @@ from swellframe.config import MartSwitches, Settings
 from swellframe.functions.times import DAY, HOUR
 from swellframe.jobs import backfill, etl, layers, refresh
 from swellframe.operators import areas
-from swellframe.operators.frames import AREA
+from swellframe.operators.frames import AREA, union_all
 from swellframe.plans import hourly, increments, sessions, silver, star
 from swellframe.sources.inputs import read_bronze
+from swellframe.sources.table import Table
 from tests.compare import assert_same_rows, sql_result
 from tests.tables import frame, instant, tuples, values
 
@@ -35,6 +36,44 @@ def test_gathering_changes_no_value(spark, monkeypatch):
     assert tuples(gathered.select(as_text)) == tuples(rows.select(as_text))
 
 
+def test_aligned_frames_are_packed_without_each_others_columns(spark, capsys):
+    rows = frame(spark, "spot_id bigint, datetime_utc timestamp, x double", [(1, instant(0), 1.0)])
+    areas.align({"wind": rows, "tides": rows}, areas.Areas(F.lit(0), days=7, tasks=2)).explain()
+    packed = [line for line in capsys.readouterr().out.splitlines() if "MapInArrow" in line]
+    carried = [[name for name in ("wind", "tides") if f"{name}#" in line] for line in packed]
+    assert carried == [["wind"], ["tides"]]
+
+
+def test_gathered_frames_equal_their_union_with_nulls_repeats_and_no_rows(spark):
+    keys = "spot_id bigint, datetime_utc timestamp"
+    texts = frame(spark, f"{keys}, text string", [(1, instant(0), ""), (None, instant(DAY), None)])
+    frames = [
+        frame(spark, f"{keys}, x double", [(1, instant(0), float("nan")), (2, None, None)] * 2),
+        texts.selectExpr("struct(text, 1 AS one) AS nested", *hourly.SPOT_HOUR),
+        frame(spark, f"{keys}, flag boolean", []),
+    ]
+    gathered = areas.gather(frames, areas.Areas(F.lit(0), days=7, tasks=2)).drop(AREA)
+    as_text = F.to_json(F.struct("*"))
+    assert tuples(gathered.select(as_text)) == tuples(union_all(frames).select(as_text))
+
+
+def test_silver_and_gold_are_stored_with_batches_bounded_by_rows(
+    spark, warehouse, empty_data, monkeypatch
+):
+    replace, limits, settings = Table.replace, set(), spark.conf.getAll
+
+    def watched(table, rows, tag=None):
+        names = (f"spark.sql.execution.arrow.max{unit}PerBatch" for unit in ("Bytes", "Records"))
+        limits.add(tuple(map(spark.conf.get, names)))
+        replace(table, rows, tag)
+
+    monkeypatch.setattr(Table, "replace", watched)
+    layers.build_silver(warehouse, read_bronze(spark, empty_data))
+    layers.build_gold(warehouse)
+    assert limits == {(str(2**31 - 1), "4096")}
+    assert spark.conf.getAll == settings
+
+
 def test_many_spots_and_a_busy_one_are_cut_into_small_areas(spark, any_size, monkeypatch):
     monkeypatch.setattr(areas, "ROWS_PER_SORT", 500)
     rows = spark.range(12_000).selectExpr(
