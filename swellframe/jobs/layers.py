etl_from_landed_files: reuse what the run has already read

Symptom: A rebuild from 0.03 GB of landed data read 17,956,956 rows in 104 file scans.
Evidence: Silver was counted again to size the gold tasks, the run summary recounted eleven tables that the data tests had just counted, and five stages of 374 tasks each opened every weather file.
Fix: Pass those results on within the run: size gold from the bronze counts, take the summary's counts from the test results, and stage the weather lines once for both the import and the quarantine.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2787 -> 2507 s, shuffle 1.57 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.07 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 476 -> 437 MB; at 6 GB of input CPU 10936 -> 8368 s, shuffle 9.25 -> 8.28 GB, spill 0.00 -> 0.00 GB, read 22.75 -> 20.48 GB, longest task 245 -> 258 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2890 -> 2357 s, shuffle 1.58 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.08 GB, longest task 53 -> 35 s, peak JVM execution memory of a task 476 -> 437 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from swellframe.config import DEFAULT_SETTINGS, Settings, Thresholds
 from swellframe.functions.times import date_of
 from swellframe.jobs.storing import Builders, Failures, require_success, store_tables
-from swellframe.operators.areas import divide, gather
+from swellframe.operators.areas import Areas, Counted, Size, at_most, divide, gather, size_of
 from swellframe.operators.frames import stack
 from swellframe.plans import condition_marts, marts, sessions, silver, star
 from swellframe.plans.star import DIMENSION_KEYS, Star
@@ -21,6 +21,9 @@ from swellframe.session import batches_by_rows
 from swellframe.sources.inputs import ALL_SERIES, HOURLY_SERIES, reading_time
 from swellframe.sources.warehouse import Warehouse
 
+# The sizes of the hourly bronze series that a run has cleaned. No silver table is larger.
+Sizes = Mapping[str, Size]
+
 FACT = "fact_surf_conditions"
 RECOMMENDATIONS = "mart_session_recommendations"
 SILVER_TABLES = tuple(f"stg_{series}" for series in ALL_SERIES)
@@ -61,7 +64,7 @@ _BRONZE_ONLY = (
 )
 
 
-def gathered_bronze(series: str, rows: DataFrame) -> DataFrame:
+def gathered_bronze(series: str, rows: DataFrame, size: Size | None = None) -> DataFrame:
     """A bronze series laid out so that cleaning and storing it take no further shuffle.
 
     Sunlight stays as it is: it has only a row per day, and its days are local ones.
@@ -69,7 +72,7 @@ def gathered_bronze(series: str, rows: DataFrame) -> DataFrame:
     if series not in HOURLY_SERIES:
         return rows
     readings = rows.drop(*_BRONZE_ONLY).withColumn("datetime_utc", reading_time(series))
-    return gather(readings, divide(readings))
+    return gather(readings, divide(Counted(readings, size) if size else readings))
 
 
 def build_silver(
@@ -77,14 +80,20 @@ def build_silver(
     bronze: Mapping[str, DataFrame],
     settings: Settings = DEFAULT_SETTINGS,
     run_id: str | None = None,
-) -> None:
-    """Clean the seven bronze series into the silver tables."""
+) -> Sizes:
+    """Clean the seven bronze series into the silver tables, and return what had to be counted."""
+    sizes = {}
 
     def cleaned(series: str) -> DataFrame:
-        return silver.clean(series, gathered_bronze(series, bronze[series]), settings.time_zone)
+        rows = bronze[series]
+        if series in HOURLY_SERIES:
+            sizes[series] = size_of(rows.withColumn("datetime_utc", reading_time(series)))
+        gathered = gathered_bronze(series, rows, sizes.get(series))
+        return silver.clean(series, gathered, settings.time_zone)
 
     builders = {f"stg_{series}": partial(cleaned, series) for series in bronze}
     require_success(store_tables(warehouse, builders, run_id, bulk=builders))
+    return sizes
 
 
 def read_silver(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -93,27 +102,33 @@ def read_silver(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def build_dimensions(
-    warehouse: Warehouse, series: Mapping[str, DataFrame], run_id: str | None = None
+    warehouse: Warehouse,
+    series: Mapping[str, DataFrame],
+    run_id: str | None = None,
+    sizes: Sizes | None = None,
 ) -> None:
     """Store the date, swell and weather dimensions of the silver series."""
     air = series["wind"], series["weather"]
     builders = {
         "dim_date": partial(star.dim_date, series["surf"]),
         "dim_swell": partial(star.dim_swell, series["swells"]),
-        "dim_weather": lambda: star.dim_weather(*air, divide(*air)),
+        "dim_weather": lambda: star.dim_weather(*air, _areas(series, ["wind", "weather"], sizes)),
     }
     with batches_by_rows(warehouse.spark):
         require_success(store_tables(warehouse, builders, run_id))
 
 
 def build_fact(
-    warehouse: Warehouse, series: Mapping[str, DataFrame], run_id: str | None = None
+    warehouse: Warehouse,
+    series: Mapping[str, DataFrame],
+    run_id: str | None = None,
+    sizes: Sizes | None = None,
 ) -> None:
     """Store the hourly fact of the silver series, keyed to the stored dimensions."""
 
     def fact() -> DataFrame:
         dimensions = warehouse.read(DIMENSION_KEYS).values()
-        areas = divide(*(series[name] for name in HOURLY_SERIES))
+        areas = _areas(series, HOURLY_SERIES, sizes)
         return star.fact_surf_conditions(series, *dimensions, areas=areas)
 
     require_success(store_tables(warehouse, {FACT: fact}, run_id, bulk=[FACT]))
@@ -197,3 +212,10 @@ def mart_report(warehouse: Warehouse, names: Iterable[str], failures: Failures)
 
     figures = {name: failed if name in failures else stored(name) for name in names}
     return stack(figures or {"none": failed.limit(0)}, "table_name")
+
+
+def _areas(
+    series: Mapping[str, DataFrame], names: Iterable[str], sizes: Sizes | None
+) -> Areas | None:
+    """Areas for some silver series. Those whose bronze size is known are not counted again."""
+    return divide(*(at_most(series[name], (sizes or {}).get(name)) for name in names))

@@ -7,6 +7,7 @@ partitioned by area. Whatever has the column ``AREA`` among its keys then needs
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -44,26 +45,58 @@ class Areas:
         return F.shiftleft(F.coalesce(first_day, F.lit(0)), 32) + spots
 
 
-def divide(*frames: DataFrame) -> Areas | None:
+class Size(NamedTuple):
+    """Rows in all, in the fullest month, per spot of that month, and in any one spot's month."""
+
+    total: int
+    fullest_month: int
+    per_spot: float
+    busiest_spot: int
+
+
+class Counted(NamedTuple):
+    """Rows that ``divide`` need not count, because their size or a bound on it is known."""
+
+    rows: DataFrame
+    size: Size
+
+
+def size_of(*frames: DataFrame) -> Size:
+    """Count the frames' rows by spot and month, in one scan of those two columns."""
+    month = F.trunc(date_of("datetime_utc"), "month").alias("month")
+    spots = _times(frames).groupBy(month, "spot_id").count()
+    months = spots.groupBy("month").agg(
+        F.sum("count").alias("size"), F.max("count").alias("most"), F.count("*").alias("n")
+    )
+    figures = "sum(size)", "max(size)", "max_by(size / n, size)", "max(most)"
+    return Size(*(figure or 0 for figure in months.selectExpr(*figures).first()))
+
+
+def at_most(rows: DataFrame, size: Size | None) -> DataFrame | Counted:
+    """Rows for ``divide`` that are what is left of others, of that size if it is known.
+
+    If those had more than a task's worth of one spot, that may have been copies that are gone now,
+    so the rows are left to be counted.
+    """
+    return Counted(rows, size) if size and size.busiest_spot <= ROWS_PER_SORT else rows
+
+
+def divide(*frames: DataFrame | Counted) -> Areas | None:
     """Areas of which a task can sort the frames' rows. These are counted, so should be scans.
 
     None if Spark's own shuffles serve better: for few rows, and where even one day of a spot is
     too much for a task, as with masses of copies, which those shuffles collapse beforehand.
     """
-    times = union_all(rows.select(*_SPOT_TIME) for rows in frames)
-    sizes = times.groupBy(F.trunc(date_of("datetime_utc"), "month").alias("month"), "spot_id")
-    months = (
-        sizes.count()
-        .groupBy("month")
-        .agg(F.sum("count").alias("size"), F.max("count").alias("most"), F.count("*").alias("n"))
-    )
-    figures = "coalesce(sum(size), 0)", "max(size)", "max_by(n, size)", "max(most)"
-    total, fullest_month, its_spots, busiest_spot = months.selectExpr(*figures).first()
+    counted = [each for each in frames if isinstance(each, Counted)]
+    if others := [each for each in frames if not isinstance(each, Counted)]:
+        counted.append(Counted(_times(others), size_of(*others)))
+    sizes = (each.size for each in counted)
+    total, fullest_month, per_spot, busiest_spot = map(sum, zip(*sizes, strict=True))
     if total < MIN_ROWS or busiest_spot > _MONTH_DAYS * ROWS_PER_SORT:
         return None
-    spots = F.lit(0)
+    times, spots = _times([each.rows for each in counted]), F.lit(0)
     if fullest_month > ROWS_PER_SORT:
-        spots = value_range(times, "spot_id", max(its_spots * ROWS_PER_SORT // fullest_month, 1))
+        spots = value_range(times, "spot_id", max(int(ROWS_PER_SORT / per_spot), 1))
     days = min(_MONTH_DAYS * ROWS_PER_SORT // busiest_spot, _MONTH_DAYS)
     cores = times.sparkSession.sparkContext.defaultParallelism
     return Areas(spots, days, max(total // ROWS_PER_SORT + 1, cores))
@@ -117,6 +150,10 @@ def align(frames: Mapping[str, DataFrame], areas: Areas | None) -> DataFrame:
     return least.where(F.isnotnull(spine))
 
 
+def _times(frames: Sequence[DataFrame]) -> DataFrame:
+    return union_all(rows.select(*_SPOT_TIME) for rows in frames)
+
+
 def _packets(rows: DataFrame) -> DataFrame:
     """Each task's rows by area, as small Parquet files. Executors need none of this package."""
     packet_rows, buffer_bytes = ROWS_PER_PACKET, BUFFER_BYTES

@@ -153,18 +153,28 @@ def _nulls(rows: DataFrame) -> DataFrame:
     )
 
 
-def inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Layer, size and time span of each table. Figures that are not selected are not computed."""
-    sizes = stack({name: _size(name, rows) for name, rows in tables.items()}, "table_name")
+def inventory(
+    tables: Mapping[str, DataFrame], row_counts: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Layer, size and time span of each table. Figures that are not selected are not computed.
+
+    A table that is in ``row_counts`` is not read, and has only its layer and that count.
+    """
+    known = row_counts or {}
+    figures = {name: _size(name, rows, known.get(name)) for name, rows in tables.items()}
+    sizes = stack(figures, "table_name")
     return sizes.withColumn("total_records", F.sum("row_count").over(Window.partitionBy()))
 
 
-def _size(name: str, rows: DataFrame) -> DataFrame:
+def _size(name: str, rows: DataFrame, row_count: int | None) -> DataFrame:
+    layer = f"'{layer_of(name)}' AS layer"
+    if row_count is not None:
+        return rows.sparkSession.sql(f"SELECT {layer}, {row_count}L AS row_count")
     spot = "spot_id" if "spot_id" in rows.columns else "bigint(NULL)"
     times = [column for column in ("datetime_utc", "date_utc") if column in rows.columns]
     time = times[0] if times else "cast(NULL AS timestamp_ltz)"
     return rows.selectExpr(
-        f"'{layer_of(name)}' AS layer",
+        layer,
         "count(*) AS row_count",
         f"count(DISTINCT {spot}) AS spot_count",
         f"bigint({len(rows.columns)}) AS column_count",

@@ -89,6 +89,18 @@ def test_masses_of_copies_are_left_to_collapse_before_a_plain_shuffle(spark, any
     assert areas.divide(copies) is None
 
 
+def test_known_sizes_give_small_areas_unless_copies_swelled_them(spark, any_size, monkeypatch):
+    monkeypatch.setattr(areas, "ROWS_PER_SORT", 500)
+    rows = spark.range(3_000).selectExpr(
+        "id % 100 AS spot_id", "timestamp_seconds(id * 200) AS datetime_utc"
+    )
+    bounded = areas.at_most(rows, areas.size_of(rows))
+    sizes = rows.union(rows).groupBy(areas.divide(bounded, bounded).number()).count()
+    assert 400 < max(values(sizes, "count")) <= 500
+    copies = rows.union(rows.selectExpr("1L", "timestamp_seconds(0)"))
+    assert areas.divide(areas.at_most(rows, areas.size_of(copies))).days == 31
+
+
 def test_masks_mark_exactly_their_own_days(spark):
     numbers = spark.range(-200, 200)
     rows = numbers.selectExpr("id & 1 AS spot_id", "date_from_unix_date(int(id >> 1)) AS day")
