@@ -142,7 +142,10 @@ def daylight_by_hour(sunlight: DataFrame, zone: str = UTC) -> DataFrame:
 
 
 def hourly_conditions(
-    series: Mapping[str, DataFrame], zone: str = UTC, areas: Areas | None = None
+    series: Mapping[str, DataFrame],
+    zone: str = UTC,
+    areas: Areas | None = None,
+    spine: DataFrame | None = None,
 ) -> DataFrame:
     """One row per spot and hour that has a surf reading; the other series are null if absent.
 
@@ -151,7 +154,8 @@ def hourly_conditions(
     weather reading from one whose reading is all nulls.
 
     Any series but surf may be left out, which saves its scan and shuffle. With ``areas``, the
-    series share one compressed shuffle, and the hours stay gathered.
+    series share one compressed shuffle, and the hours stay gathered. Without them, ``spine`` may
+    stand in for the surf series: hours that are aligned already, and keep all their columns.
     """
     measures = {
         name: [each for each in columns if each in series[name].columns]
@@ -162,7 +166,7 @@ def hourly_conditions(
         return _gathered_conditions(series, measures, zone, areas)
     firsts = {name: first_in_hour(series[name], columns) for name, columns in measures.items()}
     weather = firsts.pop("weather", None)
-    hours = align_hourly(firsts.pop("surf"), *firsts.values())
+    hours = align_hourly(firsts.pop("surf") if spine is None else spine, *firsts.values())
     if weather is not None:
         marked = weather.withColumn("has_weather", F.lit(True))
         hours = align_hourly(hours, marked).withColumn("has_weather", flag("has_weather"))
@@ -219,6 +223,8 @@ def with_scores(hours: DataFrame) -> DataFrame:
     )
 
 
-def scored_hours(series: Mapping[str, DataFrame], areas: Areas | None = None) -> DataFrame:
+def scored_hours(
+    series: Mapping[str, DataFrame], areas: Areas | None = None, spine: DataFrame | None = None
+) -> DataFrame:
     """The hourly conditions with their scores: what the fact holds, less its id and keys."""
-    return with_scores(hourly_conditions(series, areas=areas))
+    return with_scores(hourly_conditions(series, areas=areas, spine=spine))

@@ -55,6 +55,10 @@ WEATHER_MEASURES = (
 
 SPOTS_PER_SORT = 100_000
 
+# The series that are joined before the hours are numbered. Tides and sunlight add only a column
+# each to that shuffle, and spare the tasks of the last join two sorts.
+_NUMBERED_SERIES = ("surf", "tides", "sunlight")
+
 DIMENSION_SERIES = ("surf", "swells", "wind", "weather")
 DIMENSION_KEYS = {"dim_date": "date_key", "dim_swell": "swell_key", "dim_weather": "weather_key"}
 FACT_COLUMNS = (
@@ -284,21 +288,40 @@ def fact_surf_conditions(
     for every class that fits. That weighs hours unevenly, and is only for comparison with a fact
     that was built that way.
     """
-    hours = scored_hours(series, areas)
     # Spots grow while the time span does not, so even one hour is sorted in several parts.
-    hour, spots = F.col("datetime_utc"), spot_ranges(series["surf"], areas)
+    spots = spot_ranges(series["surf"], areas)
     if fan_out:
+        hours = scored_hours(series, areas)
         keyed = with_keys(hours, dates, swells, weathers, matched=3)
         order = ["spot_id", "swell_key", "weather_key"]
-        fact = number_in_blocks(keyed, "fact_id", hour, order, part=spots)
+        fact = number_in_blocks(keyed, "fact_id", F.col("datetime_utc"), order, part=spots)
     else:
-        # The surf series alone tells how many rows each part has.
-        surf = hourly_conditions({"surf": series["surf"].select(*SPOT_HOUR)}, areas=areas)
-        numbered = number_in_blocks(hours, "fact_id", hour, ["spot_id"], counted=surf, part=spots)
-        fact = with_keys(numbered, dates, swells, weathers)
+        hours = _numbered_hours(series, spots, areas)
+        fact = with_keys(hours, dates, swells, weathers)
     return fact.select(*FACT_COLUMNS, *hours.drop(AREA, *FACT_COLUMNS).columns)
 
 
+def _numbered_hours(
+    series: Mapping[str, DataFrame], spots: Column, areas: Areas | None
+) -> DataFrame:
+    """The scored hours with ``fact_id``, numbered in place if gathered, else while narrow."""
+    hour = F.col("datetime_utc")
+    # The surf series alone tells how many rows each part has. Unknown times count as the earliest;
+    # left null, they would be filtered for one use of the counts only, and all be counted twice.
+    surf = hourly_conditions({"surf": series["surf"].select(*SPOT_HOUR)}, areas=areas)
+    earliest = F.timestamp_micros(F.lit(-(2**63)))
+    counted = surf.withColumn("datetime_utc", F.coalesce(hour, earliest))
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return number_in_blocks(rows, "fact_id", hour, ["spot_id"], counted=counted, part=spots)
+
+    if areas:
+        return numbered(scored_hours(series, areas))
+    narrow = {name: rows for name, rows in series.items() if name in _NUMBERED_SERIES}
+    others = {name: rows for name, rows in series.items() if name not in narrow}
+    return scored_hours(others, spine=numbered(hourly_conditions(narrow)))
+
+
 def spot_ranges(rows: DataFrame, areas: Areas | None) -> Column:
     """The parts in which the spots of one hour are numbered. Areas are such parts already."""
     return F.col(AREA) if areas else value_range(rows, "spot_id", SPOTS_PER_SORT)

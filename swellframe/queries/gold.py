@@ -49,7 +49,8 @@ def scored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_surf_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly fact: measures, scores, three dimension keys and a gapless id in time order."""
-    series = shared_series(spark, data_dir, swell_power=True)
+    # Sharing a series costs a shuffle of its own, which only the ranking of the swells repays.
+    series = shared_series(spark, data_dir, shared=["swells"], swell_power=True)
     fact = star.fact_surf_conditions(series, *star.dimensions(series))
     return fact.select(*star.FACT_COLUMNS)
 

@@ -86,6 +86,44 @@ def test_the_fact_broadcasts_only_the_two_bounded_dimensions(plan_of):
     assert re.search(r"row_number\(\) windowspecdefinition\(_block#\d+, [^)]*spot_id", plan)
 
 
+def test_the_fact_is_numbered_before_the_other_series_widen_it(plan_of):
+    exchanges = re.findall(r"\) Exchange\n(Input .*)\nArguments: (.*)", plan_of(layers.FACT))
+    by_hour = " ".join(columns for columns, keys in exchanges if "_block" in keys)
+    assert "wave_height_avg_m" in by_hour and not re.search("swell|wind|temperature", by_hour)
+
+
+def test_the_fact_shuffles_surf_wind_and_weather_only_by_the_hour(
+    fixed_plans, awkward_data, monkeypatch
+):
+    stored = []
+
+    def watched(rows, purpose):
+        stored.append(purpose)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(shared, "materialize", watched)
+    QUERIES[layers.FACT](fixed_plans, awkward_data)
+    assert stored == ["swells"]
+
+
+def test_fact_ids_with_null_keys_and_repeated_readings(spark):
+    keys = [(2, 0), (2, 0), (2, 60), (None, 0), (None, 0), (1, None), (1, HOUR), (1, 0)]
+    surf = [
+        {"spot_id": spot, "epoch_s": time, "surf_max": float(place)}
+        for place, (spot, time) in enumerate(keys)
+    ]
+    wind = [{**row, "speed": row["surf_max"]} for row in surf]
+    series = silver.readings(bronze_tables(spark, surf=surf, wind=wind), swell_power=True)
+    fact = star.fact_surf_conditions(series, *star.dimensions(series))
+    assert tuples(fact, "fact_id", "spot_id", "wave_height_max_m", "wind_speed_kph") == [
+        (None, 1, 5.0, None),
+        (2, None, 3.0, None),
+        (3, 1, 7.0, 7.0),
+        (4, 2, 0.0, 0.0),
+        (5, 1, 6.0, 6.0),
+    ]
+
+
 def test_one_crowded_hour_is_numbered_in_several_parts(spark, monkeypatch):
     monkeypatch.setattr(star, "SPOTS_PER_SORT", 10)
     spots = [(-7) ** (n % 20) + n for n in range(40)]
